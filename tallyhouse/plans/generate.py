@@ -1,0 +1,42 @@
+"""Generating a whole invented shop."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.quality.conform import conformed_columns
+from tallyhouse.quality.validation import table_row_counts
+from tallyhouse.schema import TABLES
+from tallyhouse.sources.outputs import Location, OutputFolder
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.synthesis import master_data, trade
+from tallyhouse.synthesis.profile import Profile
+
+
+def generate_shop(spark: SparkSession, output: Location, profile: Profile | None = None) -> DataFrame:
+    """Publish the eleven tables of an invented shop, parents first, and return their sizes.
+
+    The tables are typed and keep every declared rule, so `output` can be the source of any job.
+    """
+    profile = profile or Profile()
+    shop: dict[str, DataFrame] = {}
+
+    def ids(name: str, count: int) -> DataFrame:
+        return spark.range(1, count + 1).toDF(name)
+
+    with OutputFolder(spark, output).publish("generated") as version:
+
+        def add(**tables: DataFrame) -> None:
+            shop.update(version.write_all({name: rows.select(conformed_columns(TABLES[name])) for name, rows in tables.items()}))
+
+        add(
+            stores=master_data.invent_stores(ids("store_id", profile.stores), profile),
+            customers=master_data.invent_customers(ids("customer_id", profile.customers), profile),
+            categories=master_data.invent_categories(ids("category_id", profile.categories)),
+        )
+        add(
+            products=master_data.invent_products(ids("product_id", profile.products), shop["stores"], shop["categories"], profile),
+            promotions=master_data.invent_promotions(ids("promo_id", profile.promotions), shop["stores"], profile),
+        )
+        checkouts = materialize(trade.invent_checkouts(ids("checkout_id", profile.orders), shop, profile))
+        add(**trade.book_with_random_offers(checkouts, shop, profile))
+        add(**trade.invent_returns(spark, shop, profile))
+    return table_row_counts(spark, shop)

@@ -1,0 +1,5 @@
+"""Invented shop data of any size, for demos, tests and load tests.
+
+Every value is a draw on the row's id, so generation is parallel and repeatable. Invented checkouts
+and returns go through the same pricing, promotion, payment and refund rules as real ones.
+"""

@@ -1,0 +1,128 @@
+"""Invented stores, customers, categories, products and promotions.
+
+Each function takes a table with the ids to invent rows for and returns the rows in landed form.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.functions.columns import literal, named
+from tallyhouse.functions.draws import Draws
+from tallyhouse.functions.money import charge
+from tallyhouse.functions.times import day_of
+from tallyhouse.operators.codes import CodeFormat
+from tallyhouse.operators.ranking import ranked
+from tallyhouse.operators.sampling import with_drawn_parent
+from tallyhouse.orders.catalog import with_lifecycle
+from tallyhouse.schema import CATEGORIES, CUSTOMERS, PRODUCTS, PROMOTIONS, STORES
+from tallyhouse.synthesis import words
+from tallyhouse.synthesis.profile import Profile
+
+# How the platform's master data is distributed.
+COUNTRY = "United Kingdom"
+PLAN_MIX = {"Basic": 50, "Growth": 35, "Pro": 15}
+STORE_STATUS_MIX = {"active": 85, "suspended": 10, "closed": 5}
+OPT_IN_SHARE = 0.35
+PRICE_BANDS = ((5, 30), (30, 80), (80, 300))
+COST_SHARE = (0.40, 0.70)
+ACTIVE_SHARE = 0.90
+PROMO_TYPE_MIX = {"percent": 60, "fixed": 35, "free_shipping": 5}
+PROMO_VALUES = {"percent": (5, 10, 15, 20, 25), "fixed": (2, 5, 8, 10, 15), "free_shipping": (0,)}
+MIN_SPENDS = (0, 10, 20, 30, 50)
+PROMO_DAYS = (14, 30, 60, 90)
+LAST_PROMO_START = timedelta(days=30)
+
+
+def _town(draws: Draws) -> str:
+    return f"{draws.choice('town', words.TOWN_STEMS)} || {draws.choice('town ending', words.TOWN_ENDINGS)}"
+
+
+def _some_day(draws: Draws, profile: Profile) -> str:
+    return day_of(draws.time("day", profile.opening, profile.horizon))
+
+
+def _with_any(rows: DataFrame, parents: DataFrame, key: str, draws: Draws) -> DataFrame:
+    return with_drawn_parent(rows, ranked(parents.select(key), [key]), draws, key)
+
+
+def invent_stores(ids: DataFrame, profile: Profile) -> DataFrame:
+    """A merchant for each `store_id`."""
+    draws = profile.draws("store_id")
+    columns = named(
+        store_name=f"{draws.choice('founder', words.LAST_NAMES)} || ' ' || {draws.choice('shop', words.SHOP_WORDS)}",
+        plan_type=draws.weighted("plan", PLAN_MIX),
+        signup_date=_some_day(draws, profile),
+        store_city=_town(draws),
+        store_country=literal(COUNTRY),
+        store_status=draws.weighted("status", STORE_STATUS_MIX),
+    )
+    return ids.select("store_id", *columns).selectExpr(*STORES.landed_casts)
+
+
+def invent_customers(ids: DataFrame, profile: Profile) -> DataFrame:
+    """A shopper for each `customer_id`. The id is part of the email, which makes that unique."""
+    draws = profile.draws("customer_id")
+    names = named(first_name=draws.choice("first name", words.FIRST_NAMES), last_name=draws.choice("last name", words.LAST_NAMES))
+    columns = named(
+        email="lower(first_name || '.' || last_name) || '.' || customer_id || '@example.test'",
+        signup_date=_some_day(draws, profile),
+        customer_city=_town(draws),
+        customer_country=literal(COUNTRY),
+        marketing_opt_in=draws.chance("opt-in", OPT_IN_SHARE),
+    )
+    return ids.select("customer_id", *names).select("*", *columns).selectExpr(*CUSTOMERS.landed_casts)
+
+
+def invent_categories(ids: DataFrame) -> DataFrame:
+    """A category for each `category_id` from 1 up to the number of known names."""
+    names = f"array({', '.join(map(literal, words.CATEGORY_NAMES))})"
+    return (
+        ids.where(f"category_id BETWEEN 1 AND {len(words.CATEGORY_NAMES)}")
+        .select("category_id", *named(category_name=f"element_at({names}, INT(category_id))"))
+        .select("*", *named(category_desc="category_name || ' products'"))
+        .selectExpr(*CATEGORIES.landed_casts)
+    )
+
+
+def invent_products(ids: DataFrame, stores: DataFrame, categories: DataFrame, profile: Profile) -> DataFrame:
+    """A listing for each `product_id`, in any of the stores and categories."""
+    draws = profile.draws("product_id")
+    listed = _with_any(_with_any(ids.select("product_id"), stores, "store_id", draws), categories, "category_id", draws)
+    prices = ", ".join(draws.number("price", low, high) for low, high in PRICE_BANDS)
+    columns = named(
+        product_name=" || ' ' || ".join(
+            draws.choice(f"name {place}", choices)
+            for place, choices in enumerate((words.PRODUCT_QUALITIES, words.PRODUCT_MATERIALS, words.PRODUCT_FORMS))
+        ),
+        unit_cost=charge(f"unit_price * {draws.number('cost', *COST_SHARE)}"),
+        is_active=draws.chance("active", ACTIVE_SHARE),
+        created_date=_some_day(draws, profile),
+    )
+    price = charge(f"array({prices})[{draws.choice('price band', range(len(PRICE_BANDS)))}]")
+    return listed.select("*", *named(unit_price=price)).select("*", *columns).selectExpr(*PRODUCTS.landed_casts)
+
+
+def invent_promotions(ids: DataFrame, stores: DataFrame, profile: Profile, codes: CodeFormat | None = None) -> DataFrame:
+    """An offer for each `promo_id`, in any of the stores. Those still running on the last day are active."""
+    draws = profile.draws("promo_id")
+    values = " ".join(f"WHEN {literal(kind)} THEN {draws.choice('value', sizes)}" for kind, sizes in PROMO_VALUES.items())
+    offers = (
+        _with_any(ids.select("promo_id"), stores, "store_id", draws)
+        .select(
+            "*",
+            *named(
+                promo_type=draws.weighted("type", PROMO_TYPE_MIX),
+                min_spend=draws.choice("minimum spend", MIN_SPENDS),
+                start_date=day_of(draws.time("start", profile.opening, profile.horizon - LAST_PROMO_START)),
+            ),
+        )
+        .select("*", *named(promo_value=f"CASE promo_type {values} END", end_date=f"start_date + {draws.choice('days', PROMO_DAYS)}"))
+    )
+    coded = (codes or CodeFormat()).with_codes(offers, "promo_id", "promo_code", profile.seed)
+    return (
+        with_lifecycle(coded, profile.horizon.date(), as_of=profile.horizon.date() - timedelta(days=1))
+        .drop("end_date")
+        .withColumnsRenamed({"effective_end": "end_date", "new_status": "promo_status"})
+        .selectExpr(*PROMOTIONS.landed_casts)
+    )

@@ -1,0 +1,39 @@
+"""How large an invented shop is and how it behaves."""
+
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
+
+from tallyhouse.functions.draws import DEFAULT_SEED, Draws
+
+
+@dataclass(frozen=True)
+class Profile:
+    """Sizes and rates of an invented shop. Its history ends at `horizon`; the clock is never read."""
+
+    seed: int = DEFAULT_SEED
+    horizon: datetime = datetime(2025, 12, 31)
+    history_days: int = 730
+
+    stores: int = 500
+    customers: int = 5_000
+    categories: int = 40
+    products: int = 8_000
+    promotions: int = 1_200
+    orders: int = 20_000
+    max_returns: int | None = 8_000
+
+    typical_basket_size: int = 3
+    promo_seeking_share: float = 0.60
+    return_share: float = 0.10
+
+    @property
+    def opening(self) -> datetime:
+        return self.horizon - timedelta(self.history_days)
+
+    def draws(self, *key: str) -> Draws:
+        return Draws(*key, seed=self.seed)
+
+    def scaled(self, factor: float) -> "Profile":
+        """The same shop at `factor` times the size. The categories stay as they are."""
+        sizes = ("stores", "customers", "products", "promotions", "orders", "max_returns")
+        return replace(self, **{name: max(1, round(size * factor)) for name in sizes if (size := getattr(self, name))})

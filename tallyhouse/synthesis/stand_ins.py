@@ -1,0 +1,61 @@
+"""Stand-ins for the tables of a real shop, for staging systems and load tests.
+
+A stand-in has the real table's ids, or points at real rows, so it can take that table's place without
+breaking a foreign key. Nothing else of the real table gets into it.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.shop import Shop, Source, open_shop
+from tallyhouse.synthesis.master_data import invent_customers, invent_products, invent_promotions, invent_stores
+from tallyhouse.synthesis.profile import Profile
+from tallyhouse.synthesis.trade import book_with_random_offers, invent_checkouts, invent_returns
+
+# The real tables set the sizes, so the number of returns is not capped either.
+LIKE_THE_SHOP = Profile(max_returns=None)
+
+
+def synth_stores(spark: SparkSession, source: Source, *, profile: Profile = LIKE_THE_SHOP) -> DataFrame:
+    """Replace every store by an invented merchant with the same id."""
+    return invent_stores(open_shop(spark, source)["stores"], profile)
+
+
+def synth_customers(spark: SparkSession, source: Source, *, profile: Profile = LIKE_THE_SHOP) -> DataFrame:
+    """Replace every customer by an invented shopper with the same id, which removes all personal data."""
+    return invent_customers(open_shop(spark, source)["customers"], profile)
+
+
+def synth_catalog(spark: SparkSession, source: Source, *, profile: Profile = LIKE_THE_SHOP) -> DataFrame:
+    """Replace every product by an invented listing in an existing store and category, hiding real costs."""
+    shop = open_shop(spark, source)
+    return invent_products(shop["products"], shop["stores"], shop["categories"], profile)
+
+
+def synth_promotions(spark: SparkSession, source: Source, *, profile: Profile = LIKE_THE_SHOP) -> DataFrame:
+    """Replace every promotion by an invented offer of an existing store, with a unique code."""
+    shop = open_shop(spark, source)
+    return invent_promotions(shop["promotions"], shop["stores"], profile)
+
+
+def _checkouts_like(shop: Shop, profile: Profile) -> DataFrame:
+    return invent_checkouts(shop["checkouts"].select("checkout_id").distinct(), shop, profile)
+
+
+def synth_orders(spark: SparkSession, source: Source, *, profile: Profile = LIKE_THE_SHOP) -> DataFrame:
+    """Invent a basket from the real catalogue for every checkout, as load-test traffic; one row per line."""
+    checkouts = _checkouts_like(open_shop(spark, source), profile)
+    return checkouts.selectExpr("checkout_id", "store_id", "customer_id", "order_datetime", "order_status", "inline(basket)")
+
+
+def synth_checkout(spark: SparkSession, source: Source, *, profile: Profile = LIKE_THE_SHOP) -> DataFrame:
+    """Book that invented traffic at real prices and promotions; one row per order, with its payment."""
+    shop = open_shop(spark, source)
+    booked = book_with_random_offers(materialize(_checkouts_like(shop, profile)), shop, profile)
+    return booked["store_orders"].join(booked["payments"], "order_id")
+
+
+def synth_returns(spark: SparkSession, source: Source, *, profile: Profile = LIKE_THE_SHOP) -> DataFrame:
+    """Invent returns for a share of the real returnable orders; one row per item, with its return."""
+    tables = invent_returns(spark, open_shop(spark, source), profile)
+    return tables["order_returns"].join(tables["return_items"], "return_id")

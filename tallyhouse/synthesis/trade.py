@@ -1,0 +1,154 @@
+"""Invented trade at a given shop: checkouts, the orders that they become, and returns."""
+
+from statistics import NormalDist
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import named
+from tallyhouse.functions.rules import ITEM_REFUND, STACK_LIMIT, capped_refund
+from tallyhouse.operators.ranking import ranked, top_per_group, with_dense_ids
+from tallyhouse.operators.sampling import Pool, draw_exactly, shuffled, with_drawn_parent
+from tallyhouse.orders.catalog import active_catalog
+from tallyhouse.orders.checkout import BOOKABLE, ORDER_TABLES, number_orders, split_orders, with_payment
+from tallyhouse.orders.offers import eligible_pairs, with_discounts
+from tallyhouse.orders.pricing import with_charges
+from tallyhouse.orders.refunds import returnable_orders
+from tallyhouse.schema import CHECKOUTS, ORDER_RETURNS, PAYMENT_METHODS, RETURN_ITEMS
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.shop import Shop
+from tallyhouse.synthesis import words
+from tallyhouse.synthesis.profile import Profile
+
+# Who orders where: a loyal fifth, an occasional half or anyone, at the oldest tenth of stores or any.
+CUSTOMER_POOLS = (Pool(20, share=0.2), Pool(50, share=0.5, skip=0.2), Pool(30))
+STORE_POOLS = (Pool(40, share=0.1), Pool(60))
+
+# How orders, payments and returns are distributed.
+ORDER_STATUS_MIX = {"paid": 10, "shipped": 15, "delivered": 70, "cancelled": 5}
+LINE_QUANTITY = (1, 4)
+PRICE_FACTOR = (0.95, 1.05)
+TAX_RATE = (0.05, 0.20)
+FREE_SHIPPING_SHARE = 0.15
+SHIPPING_FEE = (1, 5)
+STACK_SIZE_MIX = {1: 85, 2: 12, 3: 3}
+PAYMENT_DELAY_MINUTES = (1, 120)
+GATEWAY_STATUS_MIX = {"succeeded": 95, "failed": 3, "refunded": 1.5, "partial_refund": 0.5}
+VOIDED_SHARE = 0.70
+RETURN_DELAY_DAYS = (2, 45)
+RETURN_PROGRESS = ("requested", "approved", "received", "refunded")
+RETURN_REASON_MIX = {"damaged": 30, "late": 20, "not_as_described": 35, "changed_mind": 15}
+RETURNED_LINES_MIX = {1: 75, 2: 25}
+RETURN_NOTE_SHARE = 0.30
+
+
+def invent_checkouts(ids: DataFrame, shop: Shop, profile: Profile) -> DataFrame:
+    """A checkout for each `checkout_id`, by one of the shop's customers, of different products of one store."""
+    draws = profile.draws("checkout_id")
+    catalog = materialize(active_catalog(ids.sparkSession, shop))
+    customers = shuffled(shop["customers"].select("customer_id"), profile.draws("customer_id"))
+    visits = with_drawn_parent(ids.select("checkout_id"), customers, draws, "customer", CUSTOMER_POOLS)
+    placed = draws.time("time", profile.opening, profile.horizon)
+    status = draws.weighted("status", ORDER_STATUS_MIX)
+    columns = named(
+        order_datetime=placed,
+        received_at=placed,
+        order_status=status,
+        shipping_fee=f"if({draws.chance('free shipping', FREE_SHIPPING_SHARE)}, 0, {draws.number('shipping', *SHIPPING_FEE)})",
+        tax_rate=draws.number("tax", *TAX_RATE),
+        promo_slots=f"if({draws.chance('seeks offers', profile.promo_seeking_share)}, {draws.weighted('stack', STACK_SIZE_MIX)}, 0)",
+        payment_method=draws.choice("method", PAYMENT_METHODS),
+        gateway_status=draws.weighted("gateway", GATEWAY_STATUS_MIX),
+        payment_delay_minutes=draws.integer("delay", *PAYMENT_DELAY_MINUTES),
+        voided=f"{status} = 'cancelled' AND {draws.chance('voided', VOIDED_SHARE)}",
+    )
+    baskets = _with_baskets(_with_stores(visits, shop["stores"], catalog, profile), catalog, profile)
+    return baskets.select("*", *columns).selectExpr(*CHECKOUTS.landed_casts)
+
+
+def _with_stores(visits: DataFrame, stores: DataFrame, catalog: DataFrame, profile: Profile) -> DataFrame:
+    """Add a `store_id` and its `catalog_size`. A visitor of a store with too little to sell tries one other."""
+    draws = profile.draws("checkout_id")
+    ranges = catalog.where("position = 1").select("store_id", "catalog_size", "meets_minimum")
+    any_store = ranked(stores.select("store_id").join(ranges, "store_id", "left"), ["store_id"])
+    selling_store = ranked(ranges.selectExpr("store_id AS other_store", "catalog_size AS other_size"), ["other_store"])
+    drawn = with_drawn_parent(visits, any_store, draws, "store", STORE_POOLS)
+    return with_drawn_parent(drawn, selling_store, draws, "other store").select(
+        *visits.columns,
+        *named(store_id="if(meets_minimum, store_id, other_store)", catalog_size="if(meets_minimum, catalog_size, other_size)"),
+    )
+
+
+def basket_size_mix(typical_size: int) -> dict[int, float]:
+    """The whole part of a normal draw around the typical size with deviation 1, but at least 1."""
+    below = NormalDist(typical_size, 1).cdf
+    return {size: below(size + 1) - (below(size) if size > 1 else 0) for size in range(1, typical_size + 6)}
+
+
+def _with_baskets(visits: DataFrame, catalog: DataFrame, profile: Profile) -> DataFrame:
+    """Draw distinct catalogue positions (Floyd's algorithm), so that no visit meets a store's whole range."""
+    size = f"least(catalog_size, {profile.draws('checkout_id').weighted('basket', basket_size_mix(profile.typical_basket_size))})"
+    pick = profile.draws("checkout_id", "upto").integer("product", 1, "upto")
+    step = f"(taken, upto) -> array_append(taken, if(array_contains(taken, {pick}), upto, {pick}))"
+    positions = f"aggregate(sequence(catalog_size - {size} + 1, catalog_size), CAST(array() AS ARRAY<BIGINT>), {step})"
+    draws = profile.draws("checkout_id", "product_id")
+    line = f"struct(product_id, {draws.integer('quantity', *LINE_QUANTITY)}, {draws.number('factor', *PRICE_FACTOR)})"
+    return (
+        visits.select("checkout_id", "store_id", "customer_id", *named(position=f"explode({positions})"))
+        .join(catalog, ["store_id", "position"])
+        .groupBy("checkout_id", "store_id", "customer_id")
+        .agg(*named(basket=f"sort_array(collect_list({line}))"))
+    )
+
+
+def book_with_random_offers(checkouts: DataFrame, shop: Shop, profile: Profile) -> dict[str, DataFrame]:
+    """The four order tables, with ids from 1, for distinct checkouts whose shoppers pick offers at random."""
+    charged = materialize(with_charges(checkouts, shop["products"]).where(BOOKABLE))
+    ticket = F.expr(profile.draws("checkout_id", "promo_id").ticket("offer"))
+    pairs = eligible_pairs(charged.where("promo_slots > 0"), shop["promotions"])
+    picked = (
+        top_per_group(pairs, ["checkout_id"], [ticket, "promo_id"], STACK_LIMIT)
+        .where("position <= promo_slots")
+        .groupBy("checkout_id")
+        .agg(*named(picked="sort_array(collect_list(struct(promo_id, promo_type, promo_value)))"))
+    )
+    offered = charged.join(picked, "checkout_id", "left").select(*charged.columns, *named(offers="coalesce(picked, array())"))
+    first_ids = {table.primary_key: 0 for table in ORDER_TABLES}
+    return split_orders(number_orders(with_payment(with_discounts(offered)), first_ids))
+
+
+def invent_returns(spark: SparkSession, shop: Shop, profile: Profile) -> dict[str, DataFrame]:
+    """`order_returns` and `return_items`: one return of one or two lines for a share of the returnable orders."""
+    draws = profile.draws("order_id")
+    returns = draw_exactly(returnable_orders(spark, shop), profile.return_share, draws, profile.max_returns).select(
+        "*",
+        *named(
+            return_id="draw_no",
+            return_request_date=f"timestampadd(DAY, {draws.integer('return delay', *RETURN_DELAY_DAYS)}, order_datetime)",
+            return_status=draws.choice("return status", RETURN_PROGRESS),
+            return_reason_group=draws.weighted("return reason", RETURN_REASON_MIX),
+            lines_returned=draws.weighted("returned lines", RETURNED_LINES_MIX),
+        ),
+    )
+
+    draws = profile.draws("order_item_id")
+    lines = shop["order_items"].where("quantity > 0").join(returns, "order_id")
+    note = f"{draws.choice('complaint', words.RETURN_COMPLAINTS)} || ', ' || {draws.choice('wish', words.RETURN_WISHES)}"
+    picked = (
+        top_per_group(lines, ["order_id"], [F.expr(draws.ticket("returned")), "order_item_id"], max(RETURNED_LINES_MIX))
+        .where("position <= lines_returned")
+        .select("*", *named(return_quantity=draws.integer("returned units", 1, "quantity")))
+        .select(
+            "return_id",
+            "order_item_id",
+            "return_quantity",
+            *named(refund_amount=ITEM_REFUND, item_reason_detail=f"if({draws.chance('note', RETURN_NOTE_SHARE)}, {note}, NULL)"),
+        )
+    )
+    items = with_dense_ids(picked, "return_item_id", ["return_id", "order_item_id"])
+    totals = items.groupBy("return_id").agg(*named(items_total="sum(refund_amount)"))
+    refund = named(refund_total=capped_refund("coalesce(items_total, 0)", "amount_paid"))
+    return {
+        ORDER_RETURNS.name: returns.join(totals, "return_id", "left").select("*", *refund).selectExpr(*ORDER_RETURNS.landed_casts),
+        RETURN_ITEMS.name: items.selectExpr(*RETURN_ITEMS.landed_casts),
+    }

@@ -1,0 +1,34 @@
+"""The words from which invented names are put together."""
+
+FIRST_NAMES = """
+    Ada Alfie Amara Arjun Beth Callum Carys Dev Edie Emeka Farah Finlay Grace Hamza Imogen Isla
+    Jonah Kit Leila Magnus Mei Niamh Omar Orla Priya Rhys Rosa Sami Tess Theo Una Zara
+""".split()
+LAST_NAMES = """
+    Abbott Ahmed Barlow Chen Davies Doyle Ellery Fraser Gill Hartley Ibrahim Jarvis Kaur Lowe Mercer Nowak
+    Okafor Patel Quinn Rees Sandhu Thorne Upton Vance Walsh Whitlock Yates Young
+""".split()
+TOWN_STEMS = "Ash Bram Cold Dun Elm Fair Glen Har King Lang Mill North Oak Red Stan West".split()
+TOWN_ENDINGS = "borough bridge bury field ford ham mouth ton wick worth".split()
+SHOP_WORDS = "Bazaar Brothers Collective Depot Goods Market Outfitters Pantry Supplies Traders Workshop".split()
+
+PRODUCT_QUALITIES = "Classic Compact Deluxe Everyday Folding Handmade Light Modern Rugged Slim Soft Vintage".split()
+PRODUCT_MATERIALS = "Bamboo Canvas Ceramic Copper Cotton Glass Leather Linen Oak Slate Steel Wool".split()
+PRODUCT_FORMS = "Basket Box Bundle Case Holder Kit Pack Rack Selection Set Stand Tray".split()
+
+CATEGORY_NAMES = """
+    Antiques Aquatics Baking Bathroom Bedding Cameras Camping Candles Ceramics Cheese Comics Computing
+    Confectionery Cycling Eyewear Fishing Flowers Fragrance Furniture Haberdashery Hats Hardware Instruments
+    Knitwear Luggage Maps Motoring Nursery Party Preserves Puzzles Records Rugs Running Seeds Skincare
+    Spices Storage Swimming Watches
+""".split()
+
+RETURN_COMPLAINTS = (
+    "The box was crushed",
+    "It does not fit",
+    "The colour is not as shown",
+    "It came too late",
+    "A part is missing",
+    "I ordered it by mistake",
+)
+RETURN_WISHES = ("please refund me.", "I am sending it back.", "no replacement is needed.", "please collect it.")
