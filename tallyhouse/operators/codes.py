@@ -56,4 +56,4 @@ def with_unique_codes(rows: DataFrame, name: str, taken: DataFrame, form: CodeFo
     free = ranked(candidates.join(taken.select(name).distinct(), name, "left_anti"), ["id"])
     if reach > form.capacity and free.count() < needed:
         raise ValueError(f"{form} has too few free codes for {needed} rows; use more letters or digits")
-    return holders.join(free, "position").select(*rows.columns, name)
+    return holders.join(free.select("position", name), "position").select(*rows.columns, name)

@@ -1,0 +1,130 @@
+"""Invented data keeps every rule and has the intended shape."""
+
+from collections import Counter, defaultdict
+
+import pytest
+
+from tallyhouse import open_shop
+from tallyhouse.analytics.stores import store_margin
+from tallyhouse.operators.parallel import in_parallel
+from tallyhouse.plans.generate import generate_shop
+from tallyhouse.sources.outputs import OutputFolder
+from tallyhouse.statements import statement
+from tallyhouse.synthesis import stand_ins
+from tallyhouse.synthesis.profile import Profile
+from tests.support import ask, rows_of
+
+
+@pytest.fixture(scope="module")
+def output(spark, tmp_path_factory):
+    folder = OutputFolder(spark, tmp_path_factory.mktemp("generated"))
+    generate_shop(spark, folder.path)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def generated(output):
+    return output.latest().path
+
+
+def test_sizes_follow_the_profile(generated):
+    sizes = dict(ask(generated, statement("table_row_counts")))
+    exact = {"stores": 500, "customers": 5000, "categories": 40, "products": 8000, "promotions": 1200, "payments": 20_000}
+    assert sizes.items() >= exact.items() and sizes["store_orders"] == 20_000
+    assert sizes["order_items"] == pytest.approx(2.52 * 20_000, rel=0.02)
+    assert sizes["order_returns"] == len(ask(generated, statement("returnable_orders"))) // 10
+    assert sizes["return_items"] == pytest.approx(1.21 * sizes["order_returns"], rel=0.04)
+
+
+@pytest.mark.parametrize("check", ["not_null_violations", "check_violations", "unique_violations", "foreign_key_violations"])
+def test_no_declared_rule_is_broken(generated, check):
+    assert {violations for _, _, violations in ask(generated, statement(check))} == {0}
+
+
+@pytest.mark.parametrize(
+    "audit",
+    [
+        "vocabulary_violations",
+        "payment_exceptions",
+        "order_total_reconciliation",
+        "applied_promotion_audit",
+        "return_item_audit",
+        "over_refunded_orders",
+    ],
+)
+def test_audits_find_nothing(generated, audit):
+    assert ask(generated, statement(audit)) == []
+
+
+def test_refund_totals_differ_from_their_items_only_by_the_cap(generated):
+    assert all(explained for *_, explained in ask(generated, statement("mismatched_refunds")))
+
+
+@pytest.mark.parametrize(
+    ("rows", "condition", "share"),
+    [
+        ("stores", "plan_type = 'Growth'", 0.35),
+        ("stores", "store_status = 'active'", 0.85),
+        ("customers", "marketing_opt_in", 0.35),
+        ("products", "is_active", 0.9),
+        ("products", "unit_price BETWEEN 30 AND 80", 1 / 3),
+        ("products", "unit_cost BETWEEN 0.4 * unit_price - 0.01 AND 0.7 * unit_price + 0.01", 1),
+        ("promotions", "promo_type = 'percent' AND promo_value IN (5, 10, 15, 20, 25)", 0.6),
+        ("promotions", "end_date <= '2025-12-31' AND end_date - start_date BETWEEN 14 AND 90", 1),
+        ("store_orders", "store_id <= 50", 0.46),
+        ("store_orders", "order_status = 'delivered'", 0.7),
+        ("store_orders", "shipping_fee = 0", 0.15),
+        ("order_items", "quantity = 4", 0.25),
+        ("order_items JOIN store_orders o USING (order_id) JOIN products p USING (product_id)", "o.store_id = p.store_id", 1),
+        ("(SELECT count(*) AS n FROM order_items GROUP BY order_id, product_id)", "n = 1", 1),
+        ("payments", "payment_status = 'failed'", 0.03 + 0.97 * 0.05 * 0.7),
+        ("order_returns", "return_reason_group = 'damaged'", 0.3),
+        ("return_items", "item_reason_detail IS NOT NULL", 0.3),
+    ],
+)
+def test_values_are_distributed_as_intended(generated, rows, condition, share):
+    [(found, count)] = ask(generated, f"SELECT avg(({condition})::INT), count(*) FROM {rows}")
+    assert abs(found - share) <= 4 * (share * (1 - share) / count) ** 0.5
+
+
+def test_reports_run_on_the_generated_folder(spark, output):
+    assert store_margin(spark, output.path).count() == 20
+
+
+def test_scaling_grows_everything_but_the_categories():
+    larger = Profile().scaled(2.5)
+    assert (larger.orders, larger.max_returns, larger.categories) == (50_000, 20_000, 40)
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (stand_ins.synth_stores, "stores"),
+        (stand_ins.synth_customers, "customers"),
+        (stand_ins.synth_catalog, "products"),
+        (stand_ins.synth_promotions, "promotions"),
+    ],
+)
+def test_a_stand_in_has_the_ids_and_types_of_its_table(spark, rough_shop, job, name):
+    real, invented = open_shop(spark, rough_shop)[name], job(spark, rough_shop)
+    rows = rows_of(invented)
+    assert invented.dtypes == real.dtypes and not any(None in row for row in rows)
+    assert sorted(row[0] for row in rows) == sorted(row[0] for row in ask(rough_shop, f"FROM {name}"))
+
+
+def test_invented_trade_fits_the_real_shop_however_it_is_partitioned(spark, small_shop):
+    reshuffled = {name: rows.repartition(3) for name, rows in open_shop(spark, small_shop).items()}
+    sources = {stand_ins.synth_orders: small_shop, stand_ins.synth_checkout: reshuffled, stand_ins.synth_returns: small_shop}
+    lines, orders, returns = in_parallel(spark, lambda job: job(spark, sources[job]).collect(), sources).values()
+
+    on_sale = set(ask(small_shop, "SELECT store_id, product_id FROM products WHERE is_active = 1"))
+    assert {(line.store_id, line.product_id) for line in lines} <= on_sale
+    visits = {line.checkout_id: (line.store_id, line.customer_id, line.order_datetime) for line in lines}
+    assert [(len(visits),)] == ask(small_shop, "SELECT count(DISTINCT checkout_id) FROM checkouts")
+    assert Counter(visits.values()) == Counter((o.store_id, o.customer_id, o.order_datetime) for o in orders)
+
+    paid = {order: amount for order, *_, amount in ask(small_shop, statement("returnable_orders"))}
+    refunds = defaultdict(int)
+    for item in returns:
+        refunds[item.return_id] += item.refund_amount
+    assert returns and all(item.refund_total == max(0, min(refunds[item.return_id], paid[item.order_id])) for item in returns)
