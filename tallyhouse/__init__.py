@@ -1,6 +1,6 @@
 """Tallyhouse: loading, checking, booking and analysing the data of a multi-store shop on Spark."""
 
 from tallyhouse.session import build_session
-from tallyhouse.sources.shop import open_shop
+from tallyhouse.sources.shop import open_shop, register_views
 
-__all__ = ["build_session", "open_shop"]
+__all__ = ["build_session", "open_shop", "register_views"]

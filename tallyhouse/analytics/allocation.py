@@ -4,42 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import facts
-from tallyhouse.functions.columns import named
-from tallyhouse.functions.money import ONE_CENT, amount, pro_rata
+from tallyhouse.functions.columns import named, summed
+from tallyhouse.functions.money import amount, cents, from_cents
 from tallyhouse.operators.groups import Groups
 from tallyhouse.sources.shop import Shop, Source, open_shop
 
 
-def category_allocations(shop: Shop) -> DataFrame:
-    """`cat_revenue`, `cat_cost` and the decimal `discount_share` per live order and existing category.
+def order_category_sales(shop: Shop) -> DataFrame:
+    """The `revenue` and `cost` per live order and existing category, with the order's own totals.
 
-    The window sees an order only after its lines are summed, so never more rows than categories.
+    `order_revenue` and `order_discount` are what a category's share of the discount follows from. All
+    four are in cents. The window sees an order's sums, so never more rows than there are categories.
     """
-    per_category = (
-        shop["order_items"]
-        .join(facts.categorised_products(shop), "product_id")
-        .groupBy("order_id", "category_id")
-        .agg(*named(cat_revenue=amount("sum(line_total)"), cat_cost=amount(f"sum({facts.LINE_COST})")))
-    )
-    discounts = facts.with_promotion_use(facts.live_orders(shop).select("order_id"), shop)
-    # Most orders have no discount and need no long division.
-    share = f"if(total_discount = 0, 0, {pro_rata('total_discount', 'cat_revenue', 'order_revenue')})"
+    lines = shop["order_items"].join(facts.categorised_products(shop), "product_id")
+    lines = lines.select("order_id", "category_id", *named(revenue=facts.LINE_REVENUE, cost=facts.LINE_COST))
     return (
-        per_category.join(discounts, "order_id")
-        .select("*", *named(order_revenue="sum(cat_revenue) OVER (PARTITION BY order_id)"))
-        .select(*per_category.columns, *named(discount_share=f"if(order_revenue = 0, NULL, {share})"))
+        Groups.of(shop["order_items"], "order_id")
+        .gather(lines)
+        .groupBy("order_id", "category_id")
+        .agg(*summed("revenue", "cost"))
+        .select("*", *named(order_revenue="sum(revenue) OVER (PARTITION BY order_id)"))
+        .join(_order_discounts(shop), "order_id")
     )
 
 
+def _order_discounts(shop: Shop) -> DataFrame:
+    orders = facts.with_promotion_use(facts.live_orders(shop).select("order_id"), shop)
+    return orders.select("order_id", *named(order_discount=cents("total_discount")))
+
+
 def allocate_discounts(spark: SparkSession, source: Source) -> DataFrame:
     """Give revenue and cost per order and category, and split the order's discount by that revenue.
 
     Shares are not rounded. They are null for an order without revenue to split by.
     """
     shop = open_shop(spark, source)
-    allocations = category_allocations(shop).join(shop["categories"], "category_id")
-    share = named(allocated_promo_discount="CAST(discount_share AS DOUBLE)")
-    return allocations.select("order_id", "category_id", "category_name", "cat_revenue", "cat_cost", *share)
+    figures = named(
+        cat_revenue=from_cents("revenue"),
+        cat_cost=from_cents("cost"),
+        # Adding 0 turns the -0.0 of a negative line without a discount into 0.0.
+        allocated_promo_discount="try_divide(DOUBLE(order_discount) * revenue, 100 * order_revenue) + 0",
+    )
+    sales = order_category_sales(shop).join(shop["categories"], "category_id")
+    return sales.select("order_id", "category_id", "category_name", *figures)
 
 
 def line_discount_allocation(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,33 +57,21 @@ def line_discount_allocation(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = open_shop(spark, source)
     orders = Groups.of(shop["order_items"], "order_id")
-    discounts = facts.with_promotion_use(facts.live_orders(shop).select("order_id"), shop).select(
-        "order_id", *named(discount=_cents("total_discount"))
-    )
-    lines = shop["order_items"].select("order_item_id", "order_id", "line_total", *named(weight=_cents("line_total")))
-    lines = orders.with_totals(orders.lookup(lines, discounts, "order_item_id"), order_weight="sum(weight)")
+    weight = named(weight=f"greatest({facts.LINE_REVENUE}, 0)")
+    lines = shop["order_items"].select("order_item_id", "order_id", "line_total", *weight)
+    lines = orders.lookup(lines, _order_discounts(shop), "order_item_id")
 
-    claim = "CAST(discount AS DECIMAL(19)) * CAST(weight AS DECIMAL(18))"
-    has_claim = "discount > 0 AND weight > 0"
-    shares = lines.select(
+    # The product of two amounts in cents can exceed 64 bits.
+    claim = "CAST(order_discount AS DECIMAL(19)) * CAST(weight AS DECIMAL(18))"
+    has_claim = "order_discount > 0 AND weight > 0"
+    shares = orders.with_totals(lines, order_weight="sum(weight)").select(
         "*",
         *named(
-            cents=f"if({has_claim}, {claim} DIV order_weight, 0)",
-            remainder=f"if({has_claim}, CAST({claim} % order_weight AS BIGINT), 0)",
+            share=f"if({has_claim}, {claim} DIV order_weight, 0)",
+            remainder=f"if({has_claim}, BIGINT({claim} % order_weight), 0)",
         ),
     )
-    spare_cent = "if(remainder > 0 AND position <= discount - total_cents, 1, 0)"
-    return (
-        orders.ranked(shares, [F.desc("remainder"), "order_item_id"], sums=["cents"])
-        .select("*", *named(allocated_discount=amount(f"(cents + {spare_cent}) * {ONE_CENT}")))
-        .select(
-            "order_item_id",
-            "order_id",
-            "allocated_discount",
-            *named(net_line_total=amount("line_total - allocated_discount")),
-        )
-    )
-
-
-def _cents(money: str) -> str:
-    return f"CAST(100 * greatest({money}, 0) AS BIGINT)"
+    allocated = from_cents("share + if(remainder > 0 AND position <= order_discount - total_share, 1, 0)")
+    figures = named(allocated_discount=allocated, net_line_total=amount(f"line_total - {allocated}"))
+    by_remainder = orders.ranked(shares, [F.desc("remainder"), "order_item_id"], sums=["share"])
+    return by_remainder.select("order_item_id", "order_id", *figures)

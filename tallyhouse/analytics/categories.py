@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import facts
-from tallyhouse.analytics.allocation import category_allocations
+from tallyhouse.analytics.allocation import order_category_sales
 from tallyhouse.functions.columns import first_label, literal, named
-from tallyhouse.functions.money import amount, amount_or_zero, percent
+from tallyhouse.functions.money import amount, amount_or_zero, from_cents, percent, pro_rata
 from tallyhouse.sources.shop import Source, open_shop
 
 
@@ -15,7 +15,8 @@ def category_refunds(spark: SparkSession, source: Source) -> DataFrame:
     shop = open_shop(spark, source)
     return (
         facts.accepted_return_items(shop)
-        .join(facts.categorised_products(shop), "product_id")
+        .join(shop["products"], "product_id")
+        .join(shop["categories"], "category_id")
         .groupBy("category_id", *named(reason="coalesce(return_reason_group, 'unknown')"), "category_name")
         .agg(
             *named(
@@ -44,15 +45,17 @@ def category_net_margin(spark: SparkSession, source: Source, *, risk_pct: float
         .groupBy("category_id")
         .agg(*named(refunded=amount("sum(refunded)")))
     )
+    share = pro_rata(*map(from_cents, ("order_discount", "revenue", "order_revenue")))
+    share = f"CASE WHEN order_revenue = 0 THEN NULL WHEN order_discount = 0 THEN 0 ELSE {share} END"
     # Eight places are enough for the rest, and put shares such as 1/3 + 2/3 back on a whole number.
     sales = (
-        category_allocations(shop)
+        order_category_sales(shop)
         .groupBy("category_id")
         .agg(
             *named(
-                gross_revenue=amount("sum(cat_revenue)"),
-                total_cost=amount("sum(cat_cost)"),
-                discounts="CAST(sum(discount_share) AS DECIMAL(24, 8))",
+                gross_revenue=from_cents("sum(revenue)"),
+                total_cost=from_cents("sum(cost)"),
+                discounts=f"CAST(sum({share}) AS DECIMAL(24, 8))",
             )
         )
     )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics import facts
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.money import amount, amount_or_zero, average, percent
-from tallyhouse.functions.rules import segment_of
+from tallyhouse.functions.money import average, from_cents, percent, total
+from tallyhouse.functions.rules import SEGMENT_RANK, segment_of
 from tallyhouse.functions.times import month_number, month_of
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.sources.shop import Source, open_shop
@@ -28,7 +28,7 @@ def segment_aov(spark: SparkSession, source: Source) -> DataFrame:
     per_customer = (
         facts.with_promotion_use(facts.customer_orders(shop), shop)
         .groupBy("customer_id")
-        .agg(*named(placed="count(*)", spend="sum(order_total)", promos="sum(promos_used)", promoted="sum(used_any_promo)"))
+        .agg(*named(placed="count(*)", spend=total("order_total"), promos="sum(promos_used)", promoted="sum(used_any_promo)"))
     )
     return (
         per_customer.groupBy(*named(customer_segment=segment_of("placed")))
@@ -41,13 +41,13 @@ def segment_aov(spark: SparkSession, source: Source) -> DataFrame:
                 pct_orders_with_promo=percent("sum(promoted)", "sum(placed)"),
             )
         )
-        .orderBy(F.expr("orders / customers"))
+        .orderBy(F.expr(SEGMENT_RANK))
     )
 
 
 def customer_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all customers, and sort them into deciles, by revenue less cost, promotions and refunds."""
-    net = " - ".join(amount_or_zero(f"sum({name})") for name in ("revenue", "cost", "discounts", "refunds"))
+    net = " - ".join(f"sum({part})" for part in facts.CONTRIBUTION_PARTS)
     customers = (
         facts.order_contributions(open_shop(spark, source))
         .where("customer_id IS NOT NULL")
@@ -57,8 +57,8 @@ def customer_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
                 orders="count(*)",
                 first_order_at="min(order_datetime)",
                 last_order_at="max(order_datetime)",
-                revenue=amount_or_zero("sum(revenue)"),
-                net_contribution=amount(net),
+                revenue=from_cents("sum(revenue)"),
+                net_contribution=from_cents(net),
             )
         )
     )

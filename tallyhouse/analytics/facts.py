@@ -6,14 +6,19 @@ tables of an order to each other would multiply their amounts.
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.columns import named
-from tallyhouse.functions.money import amount, amount_or_zero
+from tallyhouse.functions.columns import named, summed
+from tallyhouse.functions.money import amount_or_zero, cents, total
 from tallyhouse.functions.rules import ACCEPTED_RETURN, LIVE_ORDER
 from tallyhouse.operators.rows import stack
 from tallyhouse.orders.refunds import distinct_return_items
 from tallyhouse.sources.shop import Shop
 
-LINE_COST = amount("quantity * unit_cost")
+# What an order line earns and what it costs at the product's current cost, in cents.
+LINE_REVENUE = cents("line_total")
+LINE_COST = f"quantity * {cents('unit_cost')}"
+LINE_MARGIN = f"{LINE_REVENUE} - {LINE_COST}"
+
+CONTRIBUTION_PARTS = ("revenue", "cost", "discounts", "refunds")
 
 
 def live_orders(shop: Shop) -> DataFrame:
@@ -34,13 +39,13 @@ def live_lines(shop: Shop) -> DataFrame:
 
 def categorised_products(shop: Shop) -> DataFrame:
     """The products whose category exists, with their cost and category."""
-    categories = shop["categories"].select("category_id", "category_name")
-    return shop["products"].select("product_id", "category_id", "unit_cost").join(categories, "category_id")
+    products = shop["products"].select("product_id", "category_id", "unit_cost")
+    return products.join(shop["categories"], "category_id", "left_semi")
 
 
 def promotions_per_order(shop: Shop, **more: str) -> DataFrame:
     """`promos_used`, `total_discount` and further aggregates for each order with applied promotions."""
-    totals = named(promos_used="count(*)", total_discount=amount("sum(discount_amount_applied)"), **more)
+    totals = named(promos_used="count(*)", total_discount=total("discount_amount_applied"), **more)
     return shop["order_promotions"].groupBy("order_id").agg(*totals)
 
 
@@ -63,19 +68,23 @@ def accepted_return_items(shop: Shop) -> DataFrame:
     return distinct_return_items(shop).join(accepted, "return_id").join(lines, "order_item_id")
 
 
-def order_contributions(shop: Shop, with_refunds: bool = True) -> DataFrame:
-    """Every live order with its `revenue`, `cost`, `discounts` and `refunds`, null where it has none.
+def order_contributions(shop: Shop, with_deductions: bool = True) -> DataFrame:
+    """Every live order with its `CONTRIBUTION_PARTS` in cents, or with only its `revenue` and `cost`.
 
-    The three child tables are stacked as postings and summed in a single shuffle.
+    The child tables are stacked as postings and summed in a single shuffle. Unknown costs count as 0.
     """
     lines = shop["order_items"].join(shop["products"].select("product_id", "unit_cost"), "product_id", "left")
-    postings = [
-        lines.select("order_id", *named(revenue="line_total", cost=LINE_COST)),
-        shop["order_promotions"].select("order_id", *named(discounts="discount_amount_applied")),
-    ]
-    if with_refunds:
-        postings.append(accepted_return_items(shop).select("order_id", *named(refunds="refund_amount")))
+    postings = [lines.select("order_id", *named(revenue=LINE_REVENUE, cost=LINE_COST))]
+    if with_deductions:
+        postings += [
+            shop["order_promotions"].select("order_id", *named(discounts=cents("discount_amount_applied"))),
+            accepted_return_items(shop).select("order_id", *named(refunds=cents("refund_amount"))),
+        ]
     ledger = stack(postings)
-    totals = ledger.groupBy("order_id").agg(*named(**{name: amount(f"sum({name})") for name in ledger.columns[1:]}))
-    orders = live_orders(shop).select("order_id", "store_id", "customer_id", "order_datetime")
-    return orders.join(totals, "order_id", "left")
+    parts = ledger.columns[1:]
+    return (
+        live_orders(shop)
+        .select("order_id", "store_id", "customer_id", "order_datetime")
+        .join(ledger.groupBy("order_id").agg(*summed(*parts)), "order_id", "left")
+        .fillna(0, parts)
+    )

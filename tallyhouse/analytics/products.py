@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics import facts
 from tallyhouse.functions.columns import first_label, literal, named
-from tallyhouse.functions.money import amount, amount_or_zero, average, percent
+from tallyhouse.functions.money import amount, amount_or_zero, average, cents, from_cents, percent, total
 from tallyhouse.functions.times import month_of
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.sources.shop import Shop, Source, open_shop
@@ -18,7 +18,7 @@ def _sold_products(shop: Shop) -> DataFrame:
     return (
         facts.live_lines(shop)
         .groupBy("product_id")
-        .agg(*named(units_sold="sum(quantity)", revenue=amount("sum(line_total)")))
+        .agg(*named(units_sold="sum(quantity)", revenue=total("line_total")))
         .join(shop["products"], "product_id")
         .select("*", *named(cost=amount("units_sold * unit_cost")))
         .select("*", *named(gross_margin=amount("revenue - cost")))
@@ -36,7 +36,7 @@ def product_returns(spark: SparkSession, source: Source) -> DataFrame:
         facts.accepted_return_items(open_shop(spark, source))
         .where("product_id IS NOT NULL")
         .groupBy("product_id")
-        .agg(*named(units_returned="sum(return_quantity)", refunds=amount("sum(refund_amount)")))
+        .agg(*named(units_returned="sum(return_quantity)", refunds=total("refund_amount")))
     )
 
 
@@ -84,7 +84,7 @@ def product_price_history(spark: SparkSession, source: Source) -> DataFrame:
                 units="sum(quantity)",
                 min_price=amount("min(unit_price_at_purchase)"),
                 max_price=amount("max(unit_price_at_purchase)"),
-                avg_price=average("sum(quantity * unit_price_at_purchase)", "sum(quantity)"),
+                avg_price=average(from_cents(f"sum(quantity * {cents('unit_price_at_purchase')})"), "sum(quantity)"),
             )
         )
     )
@@ -106,8 +106,8 @@ def product_revenue_classes(
     to `b_share`. The long tail is class C.
     """
     earning = product_sales(spark, source).where("revenue > 0").select("product_id", "revenue")
-    earlier, total = amount("running_revenue - revenue"), amount("total_revenue")
-    classes = {"A": f"{earlier} < {literal(a_share)} * {total}", "B": f"{earlier} < {literal(b_share)} * {total}"}
+    earlier, overall = amount("running_revenue - revenue"), amount("total_revenue")
+    classes = {"A": f"{earlier} < {literal(a_share)} * {overall}", "B": f"{earlier} < {literal(b_share)} * {overall}"}
     return ranked(earning, [F.desc("revenue"), "product_id"], sums=["revenue"]).select(
         "product_id",
         "revenue",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics import facts
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.money import amount, amount_or_zero, average, exact_percent, percent
+from tallyhouse.functions.money import amount, average, cents, exact_percent, from_cents, percent, total
 from tallyhouse.functions.rules import RISKY_DISCOUNT_SHARE, deep_discount
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.groups import Groups
@@ -42,7 +42,7 @@ def promo_discount_ratio(spark: SparkSession, source: Source, *, top: int = 20)
     usage = (
         shop["order_promotions"]
         .groupBy("order_id", "promo_id")
-        .agg(*named(applications="count(*)", discount="sum(discount_amount_applied)"))
+        .agg(*named(applications="count(*)", discount=total("discount_amount_applied")))
         .join(facts.live_orders(shop), "order_id")
         .groupBy("promo_id")
         .agg(
@@ -146,7 +146,7 @@ def promo_before_during(spark: SparkSession, source: Source) -> DataFrame:
     daily = (
         facts.live_orders(shop)
         .groupBy("store_id", *named(day=day_of("order_datetime")))
-        .agg(*named(orders="count(*)", subtotal=amount("sum(order_subtotal)")))
+        .agg(*named(orders="count(*)", subtotal=f"sum({cents('order_subtotal')})"))
     )
     first_day = "date_sub(start_date, datediff(end_date, start_date))"
     trade = (
@@ -163,11 +163,16 @@ def promo_before_during(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         offers.join(trade, "promo_id", "left")
+        .fillna(0)
         .select(
             "promo_id",
             "store_id",
-            *named(**{name: f"coalesce({name}, 0)" for name in ("orders_before", "orders_during")}),
-            *named(**{name: amount_or_zero(name) for name in ("subtotal_before", "subtotal_during")}),
+            "orders_before",
+            "orders_during",
+            *named(
+                subtotal_before=from_cents("subtotal_before"),
+                subtotal_during=from_cents("subtotal_during"),
+                change_pct=percent("subtotal_during - subtotal_before", "subtotal_before"),
+            ),
         )
-        .select("*", *named(change_pct=percent("subtotal_during - subtotal_before", "subtotal_before")))
     )

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import facts
-from tallyhouse.functions.columns import named
-from tallyhouse.functions.money import amount, amount_or_zero, average, percent
+from tallyhouse.functions.columns import named, summed
+from tallyhouse.functions.money import amount, average, from_cents, percent, total
 from tallyhouse.functions.times import month_of
+from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.shop import Source, open_shop
 
@@ -18,17 +19,18 @@ def store_margin(spark: SparkSession, source: Source, *, min_orders: int = 20, t
     promotions and refunds, and a line whose cost is unknown adds to revenue but not to margin.
     """
     shop = open_shop(spark, source)
+    sums = summed("revenue", "cost", "margin")
     per_order = (
         shop["order_items"]
         .join(shop["products"].select("product_id", "unit_cost"), "product_id")
-        .select("order_id", "line_total", *named(line_cost=facts.LINE_COST))
+        .select("order_id", *named(revenue=facts.LINE_REVENUE, cost=facts.LINE_COST, margin=facts.LINE_MARGIN))
         .groupBy("order_id")
-        .agg(*named(revenue="sum(line_total)", cost="sum(line_cost)", margin="sum(line_total - line_cost)"))
+        .agg(*sums)
     )
     return (
         per_order.join(facts.live_orders(shop), "order_id")
         .groupBy("store_id")
-        .agg(*named(orders="count(*)", revenue="sum(revenue)", cost="sum(cost)", margin="sum(margin)"))
+        .agg(*named(orders="count(*)"), *sums)
         .where(f"orders >= {min_orders:d} AND margin > 0")
         .join(shop["stores"], "store_id")
         .select(
@@ -36,10 +38,10 @@ def store_margin(spark: SparkSession, source: Source, *, min_orders: int = 20, t
             "store_name",
             "orders",
             *named(
-                total_revenue=amount("revenue"),
-                total_cost=amount("cost"),
-                total_gross_margin=amount("margin"),
-                gross_margin_per_order=average("margin", "orders"),
+                total_revenue=from_cents("revenue"),
+                total_cost=from_cents("cost"),
+                total_gross_margin=from_cents("margin"),
+                gross_margin_per_order=average(from_cents("margin"), "orders"),
                 margin_pct=percent("margin", "revenue"),
             ),
         )
@@ -54,7 +56,7 @@ def store_monthly_contribution(spark: SparkSession, source: Source) -> DataFrame
     A refund counts in the month of the order, whenever it was requested. The change is null unless
     the store also traded in the calendar month before.
     """
-    sums = {name: amount_or_zero(f"sum({name})") for name in ("revenue", "cost", "discounts", "refunds")}
+    sums = {part: from_cents(f"sum({part})") for part in facts.CONTRIBUTION_PARTS}
     by_month = "OVER (PARTITION BY store_id ORDER BY order_month)"
     consecutive = f"lag(order_month) {by_month} = add_months(order_month, -1)"
     change = f"if({consecutive}, net_contribution - lag(net_contribution) {by_month}, NULL)"
@@ -77,7 +79,7 @@ def top_products_per_store(spark: SparkSession, source: Source, *, top: int = 3)
     margins = (
         facts.live_lines(shop)
         .groupBy("store_id", "product_id")
-        .agg(*named(units_sold="sum(quantity)", revenue="sum(line_total)"))
+        .agg(*named(units_sold="sum(quantity)", revenue=total("line_total")))
         .join(costs, "product_id")
         .select("store_id", "product_id", "units_sold", *named(gross_margin=amount("revenue - units_sold * unit_cost")))
     )
@@ -96,39 +98,38 @@ def margin_cube(spark: SparkSession, source: Source) -> DataFrame:
     A dimension that is summed over shows '(all)' and sets a bit of `rollup_level`: 4 for the plan,
     2 for the category and 1 for the quarter.
 
-    An order has one plan and one quarter, so its count adds up along both. Only the category
-    subtotal has to be taken per order, which spares a distinct count over eight copies of the lines.
+    An order has one plan and one quarter, so its count adds up along both. Across categories it is
+    counted with its first one. That spares a distinct count over eight copies of the lines.
     """
     shop = open_shop(spark, source)
-    sums = {name: f"sum({name})" for name in ("units", "revenue", "gross_margin")}
-    per_order = (
-        shop["order_items"]
-        .join(facts.categorised_products(shop), "product_id")
-        .select(
-            "order_id",
-            "category_name",
-            *named(units="quantity", revenue="line_total", gross_margin=amount(f"line_total - {facts.LINE_COST}")),
-        )
-        .groupingSets([["order_id", "category_name"], ["order_id"]], "order_id", "category_name")
-        .agg(*named(**sums))
-    )
-    quarter = "concat(year(order_datetime), '-Q', quarter(order_datetime))"
-    per_store = (
-        per_order.join(facts.live_orders(shop).select("order_id", "store_id", *named(order_quarter=quarter)), "order_id")
-        .groupBy("store_id", "category_name", "order_quarter")
-        .agg(*named(orders="count(*)", **sums))
-    )
     dimensions = ("plan_type", "category_name", "order_quarter")
-    subtotals = [dimensions, ("plan_type", "category_name"), ("category_name", "order_quarter"), ("category_name",)]
-    level = "if(plan_type IS NULL, 4, 0) + if(category_name IS NULL, 2, 0) + if(order_quarter IS NULL, 1, 0)"
+    sums = summed("units", "revenue", "margin")
+    figures = named(units="quantity", revenue=facts.LINE_REVENUE, margin=facts.LINE_MARGIN)
+    lines = shop["order_items"].join(shop["products"], "product_id").join(shop["categories"], "category_id")
+    quarter = named(order_quarter="concat(year(order_datetime), '-Q', quarter(order_datetime))")
+    orders = facts.live_orders(shop).join(shop["stores"], "store_id").select("order_id", "plan_type", *quarter)
+    cells = (
+        Groups.of(shop["order_items"], "order_id")
+        .gather(lines.select("order_id", "category_name", *figures))
+        .groupBy("order_id", "category_name")
+        .agg(*sums)
+        .select("*", *named(place="row_number() OVER (PARTITION BY order_id ORDER BY category_name)"))
+        .join(orders, "order_id")
+        .groupBy(*dimensions)
+        .agg(*named(orders_with="count(*)", orders_led="count_if(place = 1)"), *sums)
+    )
     return (
-        per_store.join(shop["stores"].select("store_id", "plan_type"), "store_id")
-        .groupingSets(subtotals, *dimensions)
-        .agg(*named(orders="sum(orders)", **sums))
+        cells.cube(*dimensions)
+        .agg(*named(rollup_level="INT(grouping_id())"), *summed("orders_with", "orders_led"), *sums)
+        .where("orders_with > 0")
         .select(
-            *named(rollup_level=level, **{name: f"coalesce({name}, '(all)')" for name in dimensions}),
-            "orders",
-            "units",
-            *named(revenue=amount("revenue"), gross_margin=amount("gross_margin")),
+            "rollup_level",
+            *named(
+                **{dimension: f"coalesce({dimension}, '(all)')" for dimension in dimensions},
+                orders="if(rollup_level & 2 = 0, orders_with, orders_led)",
+                units="units",
+                revenue=from_cents("revenue"),
+                gross_margin=from_cents("margin"),
+            ),
         )
     )

@@ -15,6 +15,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def summed(*names: str) -> list[Column]:
+    """The sums of these columns under their own names, for `agg`."""
+    return named(**{name: f"sum({name})" for name in names})
+
+
 def literal(value: Value) -> str:
     """A SQL literal. Times have no zone, and a float such as 0.3 becomes that exact decimal."""
     if isinstance(value, str):
@@ -28,6 +33,11 @@ def literal(value: Value) -> str:
     return f"({Decimal(str(value)):f})"
 
 
+def array_of(values: Iterable[Value]) -> str:
+    """An array literal."""
+    return f"array({', '.join(map(literal, values))})"
+
+
 def one_of(sql: str, values: Iterable[Value]) -> str:
     """Whether the expression equals one of the values exactly."""
     return f"{sql} IN ({', '.join(map(literal, values))})"

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from itertools import accumulate
 
-from tallyhouse.functions.columns import Value, literal
+from tallyhouse.functions.columns import Value, array_of, literal
 
 DEFAULT_SEED = 42
 
@@ -52,7 +52,7 @@ class Draws:
     def choice(self, label: str, values: Sequence[Value]) -> str:
         """One of the values, each equally likely."""
         index = self.integer(label, 0, len(values) - 1)
-        return f"array({', '.join(map(literal, values))})[CAST({index} AS INT)]"
+        return f"{array_of(values)}[CAST({index} AS INT)]"
 
     def weighted(self, label: str, weights: Mapping[Value, float]) -> str:
         """One of the mapping's keys, with a probability proportional to its weight."""

@@ -1,4 +1,4 @@
-"""Exact money arithmetic. Amounts are decimals throughout and ties round away from zero."""
+"""Exact money arithmetic. Amounts are decimals or whole cents, and ties round away from zero."""
 
 ONE_CENT = "0.01"
 
@@ -13,6 +13,24 @@ def amount_or_zero(sql: str) -> str:
     return amount(f"coalesce({sql}, 0)")
 
 
+def cents(sql: str) -> str:
+    """A stored amount as a whole number of cents, which Spark sums about twice as fast as wide decimals.
+
+    The way through a double is the quick one, and is exact for amounts of up to fifteen digits.
+    """
+    return f"BIGINT(rint(100 * DOUBLE({sql})))"
+
+
+def from_cents(sql: str) -> str:
+    """A whole number of cents as a reported figure."""
+    return amount(f"CAST({sql} AS DECIMAL(18)) * {ONE_CENT}")
+
+
+def total(sql: str) -> str:
+    """The aggregate that sums a stored amount exactly; null if there is nothing to sum."""
+    return from_cents(f"sum({cents(sql)})")
+
+
 def charge(sql: str) -> str:
     """An amount that can be charged or refunded: whole cents, never negative. Unknown stays null."""
     return amount(f"if(({sql}) < 0, 0, {sql})")
@@ -27,9 +45,9 @@ def ratio(numerator: str, denominator: str) -> str:
     return f"try_divide(CAST({numerator} AS DECIMAL(20, 2)), {amount(denominator)})"
 
 
-def average(total: str, count: str) -> str:
+def average(summed: str, count: str) -> str:
     """A total per item, rounded to hundredths."""
-    return amount(ratio(total, count))
+    return amount(ratio(summed, count))
 
 
 def exact_percent(part: str, whole: str) -> str:
@@ -42,7 +60,7 @@ def percent(part: str, whole: str) -> str:
     return amount(exact_percent(part, whole))
 
 
-def pro_rata(total: str, part: str, whole: str) -> str:
-    """The share of one order's `total` that falls to `part`, to sixteen places; null if `whole` is 0."""
-    product = f"CAST({amount(total)} * {amount(part)} AS DECIMAL(24, 4))"
+def pro_rata(shared: str, part: str, whole: str) -> str:
+    """The share of one order's `shared` amount that falls to `part`, to sixteen places; null if `whole` is 0."""
+    product = f"CAST({amount(shared)} * {amount(part)} AS DECIMAL(24, 4))"
     return f"try_divide({product}, {amount(whole)})"

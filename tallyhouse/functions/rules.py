@@ -1,6 +1,6 @@
 """The business definitions that the jobs share. Statuses always compare exactly."""
 
-from tallyhouse.functions.columns import first_label, literal, one_of
+from tallyhouse.functions.columns import array_of, first_label, literal, one_of
 from tallyhouse.functions.money import charge
 from tallyhouse.functions.times import midnight
 
@@ -26,12 +26,13 @@ MIN_CATALOG_SIZE = 5
 # The number of live orders with which a customer enters each segment.
 OCCASIONAL_FROM = 2
 REPEAT_FROM = 6
+SEGMENTS = {"One-Time": 1, "Occasional": OCCASIONAL_FROM, "Repeat": REPEAT_FROM}
+SEGMENT_RANK = f"array_position({array_of(SEGMENTS)}, customer_segment)"
 
 
 def segment_of(orders: str) -> str:
     """The segment of a customer with that many live orders."""
-    thresholds = {"Repeat": REPEAT_FROM, "Occasional": OCCASIONAL_FROM, "One-Time": 1}
-    return first_label({segment: f"{orders} >= {threshold}" for segment, threshold in thresholds.items()})
+    return first_label({segment: f"{orders} >= {SEGMENTS[segment]}" for segment in reversed(SEGMENTS)})
 
 
 def deep_discount(share: float = RISKY_DISCOUNT_SHARE) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics import facts
 from tallyhouse.functions.columns import literal, named
 from tallyhouse.functions.draws import DEFAULT_SEED
-from tallyhouse.functions.money import amount
+from tallyhouse.functions.money import total
 from tallyhouse.functions.times import day_of
 from tallyhouse.models.logistic import fit_probability
 from tallyhouse.sources.scratch import materialize
@@ -66,7 +66,7 @@ def customer_behaviour_clusters(
         .agg(
             *named(
                 orders="count(*)",
-                spend=amount("sum(order_total)"),
+                spend=total("order_total"),
                 recency_days=f"datediff({literal(as_of)}, {day_of('max(order_datetime)')})",
                 promo_share="avg(used_any_promo)",
             )

@@ -59,6 +59,7 @@ def promo_causal_uplift(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("promo_id")
         .agg(*named(discount="sum(discount_amount_applied)"))
     )
+    surplus_cents = "margin - rate * exposure * quiet_margin / quiet_orders"
     return (
         offers.join(_with_rates(stores, factors).drop("switches"), "store_id", "left")
         .join(credited, "promo_id", "left")
@@ -73,7 +74,7 @@ def promo_causal_uplift(spark: SparkSession, source: Source) -> DataFrame:
                 extra_orders="orders - rate * exposure",
                 extra_orders_stderr="sqrt(rate * variance + pow(rate * exposure, 2) / quiet_orders)",
                 discount_cost=amount_or_zero("discount"),
-                extra_margin=amount("margin - rate * exposure * quiet_margin / quiet_orders - coalesce(discount, 0)"),
+                extra_margin=amount(f"({surplus_cents}) / 100 - coalesce(discount, 0)"),
             ),
         )
     )
@@ -81,9 +82,9 @@ def promo_causal_uplift(spark: SparkSession, source: Source) -> DataFrame:
 
 def _timeline(shop: Shop, offers: DataFrame) -> DataFrame:
     """One row per store and day with an order or a change of offers: `running` holds until `next_day`."""
-    trade = facts.order_contributions(shop, with_refunds=False).select(
+    trade = facts.order_contributions(shop, with_deductions=False).select(
         "store_id",
-        *named(day=day_of("order_datetime"), orders="1", margin="DOUBLE(coalesce(revenue, 0) - coalesce(cost, 0))"),
+        *named(day=day_of("order_datetime"), orders="1", margin="revenue - cost"),
     )
     changes = offers.where("start_date < end_date").selectExpr("store_id", "stack(2, start_date, 1, end_date, -1) AS (day, change)")
     by_day = "OVER (PARTITION BY store_id ORDER BY day)"

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.draws import Draws
+from tallyhouse.operators.groups import Groups
 from tallyhouse.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges `a`-`b`, each linked `node` with its `component` (the lowest node) and its `size`.
 
-    In each step every node merges into the member of its neighbourhood with the lowest lottery
-    ticket. The graph shrinks by a constant factor per step whatever its shape, so even a long chain
-    takes a logarithmic number of ever cheaper steps. No neighbourhood is gathered in one place.
+    In each step every node merges into the member of its neighbourhood with the lowest ticket. The
+    first tickets are the ids, which folds a star around its lowest node at once. After that they are
+    random, so the graph shrinks by a constant factor per step whatever its shape, and even a long
+    chain takes a logarithmic number of ever cheaper steps. No neighbourhood is gathered in one place.
     """
     edges = materialize(edges.select("a", "b").where("a <> b"))
     merges = []
@@ -21,21 +23,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merged_into)
         edges = materialize(_contract(edges, merged_into))
 
-    roots = merges.pop() if merges else edges.selectExpr("a AS node", "b AS root")
-    for earlier in reversed(merges):
-        later = roots.selectExpr("node AS root", "root AS final_root")
-        roots = earlier.join(later, "root", "left").selectExpr("node", "coalesce(final_root, root) AS root")
-    # With both sides read from checkpoints, adaptive execution can split a giant component in the join.
-    roots = materialize(roots) if merges else roots
-    summaries = materialize(roots.groupBy("root").agg(*named(component="min(node)", size="count(*)")))
-    return roots.join(summaries, "root").drop("root")
+    roots = merges[-1] if merges else edges.selectExpr("a AS node", "b AS root")
+    for earlier in reversed(merges[:-1]):
+        followed = earlier.join(roots.selectExpr("node AS root", "root AS final_root"), "root", "left")
+        roots = materialize(followed.selectExpr("node", "coalesce(final_root, root) AS root"))
+    return Groups.of(roots, "root").with_totals(roots, component="min(node)", size="count(*)").drop("root")
 
 
 def _pick_representatives(edges: DataFrame, step: int) -> DataFrame:
-    ticket = {column: Draws(column, seed=step).ticket("merge") for column in ("a", "b", "winner")}
-    winners = edges.select("a", "b", *named(winner=f"if({ticket['a']} < {ticket['b']}, a, b)"))
-    ends = winners.select(*named(node="explode(array(a, b))"), "winner")
-    return ends.groupBy("node").agg(*named(root=f"min_by(winner, {ticket['winner']})"))
+    ticket = Draws("candidate", seed=step).ticket("merge") if step else "candidate"
+    ends = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
+    candidates = ends.selectExpr("node", "explode(array(a, b)) AS candidate")
+    return candidates.groupBy("node").agg(*named(root=f"min_by(candidate, {ticket})"))
 
 
 def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:

@@ -53,6 +53,13 @@ class Groups:
         repeated = per_group.select("*", *named(_salt=f"explode(sequence(0, if({self._is_hot}, {salts - 1}, 0)))"))
         return salted.join(repeated, [*self.key, "_salt"], how).drop("_salt")
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Partition the rows by the key once, so that the steps that follow on it need no shuffle of their own.
+
+        If a group is hot the rows stay spread out instead, to be aggregated before they are shuffled.
+        """
+        return rows if self.hot else rows.repartition(*self.key)
+
     def with_totals(self, rows: DataFrame, **aggregates: str) -> DataFrame:
         """Give every row aggregates over its whole group, such as ``weight="sum(line_total)"``."""
         over = f"OVER (PARTITION BY {', '.join(self.key)})"

@@ -20,7 +20,7 @@ def ranked(rows: DataFrame, order_by: Ordering, sums: Sequence[str] = (), series
 
     The rows are range-partitioned into slices, each slice is numbered on its own, and what the
     earlier slices hold is added. Slice boundaries come from a sample, so the slices are
-    checkpointed: a retried task must see the same ones.
+    written out: a retried task must see the same ones.
 
     `series` restarts the numbering for each value of a non-null expression that has *few* values.
     What is broadcast is one row per slice plus one per series. For many groups, see `Groups.ranked`.

@@ -8,11 +8,11 @@ from tallyhouse.functions.columns import literal, named
 from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.parallel import in_parallel
 from tallyhouse.operators.rows import stack
-from tallyhouse.quality.conform import conformed_columns, with_declared_columns
+from tallyhouse.quality.conform import conformed_columns
 from tallyhouse.quality.screening import VALID, reject_key_clashes, with_reasons
 from tallyhouse.schema import DATABASE, ORDER_ITEMS, TIERS, Table
 from tallyhouse.sources.outputs import Location, OutputFolder, Version
-from tallyhouse.sources.shop import Source, open_shop
+from tallyhouse.sources.shop import Source, open_shop, with_declared_columns
 
 LOAD_REPORT = "load_report"
 

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.analytics.categories import category_net_margin
 from tallyhouse.analytics.customers import segment_aov
@@ -11,6 +12,7 @@ from tallyhouse.analytics.products import product_return_rates
 from tallyhouse.analytics.promotions import promo_discount_ratio, promo_stacking_risk
 from tallyhouse.analytics.stores import store_margin
 from tallyhouse.functions.columns import literal, named
+from tallyhouse.functions.rules import SEGMENT_RANK
 from tallyhouse.operators.parallel import in_parallel
 from tallyhouse.operators.rows import stack
 from tallyhouse.sources.outputs import Location, OutputFolder
@@ -20,20 +22,31 @@ HEADLINES = "headlines"
 
 
 class Report(NamedTuple):
-    """A report, what each of its rows is about, and the row's key figure."""
+    """A report, what each of its rows is about, and the row's key figure.
+
+    Rows are sorted by that figure, or by `rank` if there is one, and then by subject.
+    """
 
     run: Callable[[SparkSession, Source], DataFrame]
     subject: str
     headline: str
+    ascending: bool = False
+    rank: str | None = None
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """The rows in one sorted partition. Every report is a top list or has a row per segment or category."""
+        order = [F.expr(self.rank or self.headline), F.expr(self.subject)]
+        in_order = rows.repartition(1).sortWithinPartitions(order, ascending=[self.ascending, True])
+        return in_order.selectExpr("INT(monotonically_increasing_id()) + 1 AS position", "*")
 
 
 REPORTS = {
     "store_margin": Report(store_margin, "store_id", "gross_margin_per_order"),
-    "segment_aov": Report(segment_aov, "customer_segment", "avg_order_value"),
+    "segment_aov": Report(segment_aov, "customer_segment", "avg_order_value", ascending=True, rank=SEGMENT_RANK),
     "promo_discount_ratio": Report(promo_discount_ratio, "promo_id", "discount_to_revenue_pct"),
     "promo_stacking_risk": Report(promo_stacking_risk, "'all'", "avg_discount_pct"),
     "product_return_rates": Report(product_return_rates, "product_id", "return_rate_pct"),
-    "category_net_margin": Report(category_net_margin, "category_id", "net_margin_pct"),
+    "category_net_margin": Report(category_net_margin, "category_id", "net_margin_pct", ascending=True),
 }
 
 
@@ -48,13 +61,8 @@ def analysis_report_pack(spark: SparkSession, source: Source, output: Location |
 
         def publish(name: str) -> DataFrame:
             report = REPORTS[name]
-            written = version.write(name, _numbered(report.run(spark, shop)))
+            written = version.write(name, report.numbered(report.run(spark, shop)))
             subject = f"CAST({report.subject} AS STRING)"
             return written.select(*named(report=literal(name), position="position", subject=subject, headline=report.headline))
 
         return version.write(HEADLINES, stack(in_parallel(spark, publish, REPORTS).values()))
-
-
-def _numbered(report: DataFrame) -> DataFrame:
-    """Number a sorted report. None grows with trade: each is a top list or has a row per segment or category."""
-    return report.coalesce(1).select(*named(position="CAST(monotonically_increasing_id() + 1 AS INT)"), "*")

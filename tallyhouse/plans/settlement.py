@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.columns import first_label, named
 from tallyhouse.functions.money import amount
 from tallyhouse.functions.rules import capped_refund
+from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.rows import update_by_key
 from tallyhouse.orders.refunds import distinct_return_items, returnable_orders, with_refund_due
 from tallyhouse.sources.outputs import Location, OutputFolder
@@ -45,13 +46,14 @@ def _outcomes(spark: SparkSession, shop: Shop, quotes: DataFrame) -> DataFrame:
     to_price = quotes.groupBy("return_id").agg(
         *named(open_items="count(*)", due="sum(refund_due)", items_order=f"if({of_one_order}, min(line_order), NULL)")
     )
+    returnable = returnable_orders(spark, shop).select("order_id", "payment_id", "amount_paid")
     outcome = {"untouched": "open_items IS NULL", "settled": "items_order = order_id AND payment_id IS NOT NULL"}
     items_total = "coalesce(priced, 0) + if(outcome = 'settled', due, 0)"
     return (
-        shop["order_returns"]
+        Groups.of(shop["order_returns"], "order_id")
+        .lookup(shop["order_returns"], returnable, "return_id", "left")
         .join(already_priced, "return_id", "left")
         .join(to_price, "return_id", "left")
-        .join(returnable_orders(spark, shop).select("order_id", "payment_id", "amount_paid"), "order_id", "left")
         .select("*", *named(outcome=first_label(outcome, "held")))
         .select(
             "return_id",

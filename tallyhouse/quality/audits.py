@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.facts import promotions_per_order
 from tallyhouse.functions.columns import first_label, named
-from tallyhouse.functions.money import ONE_CENT, amount, amount_or_zero
+from tallyhouse.functions.money import ONE_CENT, amount, amount_or_zero, total
 from tallyhouse.functions.rules import ACCEPTED_RETURN, ORDER_TOTAL, STACK_LIMIT, amount_due, offer_runs_at
 from tallyhouse.operators.groups import Groups
 from tallyhouse.orders.refunds import distinct_return_items, returnable_orders
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Source, open_shop
 
 
@@ -25,7 +26,7 @@ def payment_exceptions(spark: SparkSession, source: Source) -> DataFrame:
         .select("payment_id", "order_id", "amount_paid", "payment_datetime", *named(failed="payment_status = 'failed'"))
         .distinct()
         .groupBy("order_id")
-        .agg(*named(payments="count(*)", paid="sum(amount_paid)", failed="max(failed)", paid_at="min(payment_datetime)"))
+        .agg(*named(payments="count(*)", paid=total("amount_paid"), failed="max(failed)", paid_at="min(payment_datetime)"))
     )
     problems = {
         "no_order": "booked IS NULL",
@@ -58,7 +59,7 @@ def order_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame
     total is checked against the order's own stored amounts, so one error is not reported twice.
     """
     shop = open_shop(spark, source)
-    lines = shop["order_items"].groupBy("order_id").agg(*named(line_sum="sum(line_subtotal)"))
+    lines = shop["order_items"].groupBy("order_id").agg(*named(line_sum=total("line_subtotal")))
     expected = {"order_subtotal": "line_sum", "discount_total": "total_discount", "order_total": ORDER_TOTAL}
     comparisons = ", ".join(f"'{column}', {amount(column)}, {amount_or_zero(sql)}" for column, sql in expected.items())
     return (
@@ -102,7 +103,7 @@ def over_refunded_orders(spark: SparkSession, source: Source) -> DataFrame:
     returns = shop["order_returns"].where(ACCEPTED_RETURN)
     returns = returns.select("return_id", "order_id", "return_request_date", "refund_total")
     payments = shop["payments"].select("payment_id", "order_id", "amount_paid").distinct()
-    paid = payments.groupBy("order_id").agg(*named(paid="sum(amount_paid)"))
+    paid = payments.groupBy("order_id").agg(*named(paid=total("amount_paid")))
     orders = Groups.of(returns, "order_id")
     in_sequence = orders.ranked(
         orders.lookup(returns, paid, "return_id", "left"), ["return_request_date", "return_id"], sums=["refund_total"]
@@ -163,10 +164,12 @@ def return_item_audit(spark: SparkSession, source: Source) -> DataFrame:
     returns = shop["order_returns"].selectExpr(
         "return_id", "order_id", "return_status", "return_request_date", "customer_id AS claimant", "TRUE AS return_found"
     )
-    items = distinct_return_items(shop).join(returns, "return_id", "left").where("NOT return_status <=> 'rejected'")
+    items = distinct_return_items(shop).join(returns, "return_id", "left")
+    items = materialize(items.where("NOT return_status <=> 'rejected'"))
     lines = shop["order_items"].selectExpr("order_item_id", "quantity", "order_id AS line_order", "TRUE AS line_found")
-    by_line = Groups.of(shop["return_items"], "order_item_id")
+    by_line = Groups.of(items, "order_item_id")
     counted = by_line.ranked(items, ["return_item_id"], sums=["return_quantity"])
+    counted = by_line.lookup(counted, lines, "return_item_id", "left")
     problems = {
         "unknown_return": "return_found IS NULL",
         "unknown_line": "line_found IS NULL",
@@ -177,8 +180,8 @@ def return_item_audit(spark: SparkSession, source: Source) -> DataFrame:
         "over_returned": "running_return_quantity > quantity",
     }
     return (
-        by_line.lookup(counted, lines, "return_item_id", "left")
-        .join(returnable_orders(spark, shop), "order_id", "left")
+        Groups.of(items, "order_id")
+        .lookup(counted, returnable_orders(spark, shop), "return_item_id", "left")
         .select("return_item_id", "return_id", "order_item_id", *named(problem=first_label(problems)))
         .where("problem IS NOT NULL")
     )

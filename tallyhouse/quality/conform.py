@@ -5,18 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.text import strict_date, strict_flag
 from tallyhouse.schema import CUSTOMERS, FLAG, TEXT_DATE, Field, Table
-from tallyhouse.sources.shop import Source, open_shop
-
-
-def with_declared_columns(rows: DataFrame, table: Table) -> DataFrame:
-    """Exactly the table's columns. An omitted one takes its default, or null; a stored null stays null."""
-    present = set(rows.columns)
-    omitted = {
-        field.name: f"CAST({field.default or 'NULL'} AS {field.kind.landed.simpleString()})"
-        for field in table.fields
-        if field.name not in present
-    }
-    return rows.select(*named(**{name: omitted.get(name, name) for name in table.columns}))
+from tallyhouse.sources.shop import Source, open_shop, with_declared_columns
 
 
 def _conformed(field: Field) -> str:
@@ -24,7 +13,7 @@ def _conformed(field: Field) -> str:
         return strict_date(field.name)
     if field.kind == FLAG:
         return strict_flag(field.name)
-    typed = f"try_cast({field.name} AS {field.kind.landed.simpleString()})"
+    typed = f"try_cast({field.name} AS {field.landed_type})"
     return f"left({typed}, {field.max_length})" if field.max_length else typed
 
 

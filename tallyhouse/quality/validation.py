@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.columns import literal, named
+from tallyhouse.functions.columns import literal, named, summed
 from tallyhouse.functions.money import ONE_CENT
 from tallyhouse.functions.text import match_key
 from tallyhouse.operators.groups import Groups
@@ -44,6 +44,8 @@ def validation_report(spark: SparkSession, source: Source) -> DataFrame:
     paid_orders = shop["payments"].groupBy("order_id").count()
     item_refunds = shop["return_items"].groupBy("return_id").agg(*named(items_total="sum(refund_amount)"))
     returns = shop["order_returns"].join(item_refunds, "return_id", "left")
+    mismatched = returns.where(f"abs(refund_total - coalesce(items_total, 0)) > {ONE_CENT}")
+    exceeding_pairs = "sum(refunds * (running_payments - payments))"
     return stack(
         [
             table_row_counts(spark, shop).selectExpr("'rows_' || table_name AS check_name", "row_count AS result"),
@@ -53,23 +55,24 @@ def validation_report(spark: SparkSession, source: Source) -> DataFrame:
             ),
             _check("orders_without_payment", shop["store_orders"].join(paid_orders, "order_id", "left_anti")),
             _check("duplicate_payment_order_ids", paid_orders, "sum(count) - count(order_id)"),
-            _check("refund_total_mismatches", returns.where(f"abs(refund_total - coalesce(items_total, 0)) > {ONE_CENT}")),
-            _check("refunds_exceeding_amount_paid", _returns_with_smaller_payments(shop), "sum(running_is_payment)"),
+            _check("refund_total_mismatches", mismatched),
+            _check("refunds_exceeding_amount_paid", _amounts_in_order(shop), exceeding_pairs),
             _check("duplicate_customer_emails", shop["customers"], "count(*) - count(DISTINCT email)"),
         ]
     )
 
 
-def _returns_with_smaller_payments(shop: Shop) -> DataFrame:
-    """Each return with, in `running_is_payment`, how many payments of its order are below its refund.
+def _amounts_in_order(shop: Shop) -> DataFrame:
+    """How many `refunds` and `payments` of an order have each amount, and the `running_payments` up to it.
 
-    Sorting an order's refunds and payments together by amount counts those pairs without forming them.
+    From that follows how many pairs have a refund above a payment, without forming the pairs.
     """
-    refunds = shop["order_returns"].selectExpr("order_id", "refund_total AS value", "0 AS is_payment")
-    payments = shop["payments"].selectExpr("order_id", "amount_paid AS value", "1 AS is_payment")
+    refunds = shop["order_returns"].selectExpr("order_id", "refund_total AS value", "1 AS refunds", "0 AS payments")
+    payments = shop["payments"].selectExpr("order_id", "amount_paid AS value", "0 AS refunds", "1 AS payments")
     amounts = refunds.unionByName(payments).where("order_id IS NOT NULL AND value IS NOT NULL")
-    counted = Groups.of(amounts, "order_id").ranked(amounts, ["value", "is_payment"], sums=["is_payment"])
-    return counted.where("is_payment = 0")
+    orders = Groups.of(amounts, "order_id")
+    counted = orders.gather(amounts).groupBy("order_id", "value").agg(*summed("refunds", "payments"))
+    return orders.ranked(counted, ["value"], sums=["payments"])
 
 
 def orphan_rows(spark: SparkSession, source: Source) -> DataFrame:

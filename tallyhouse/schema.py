@@ -48,6 +48,10 @@ class Field:
     parent: str | None = None
     vocabulary: tuple[str, ...] = ()
 
+    @property
+    def landed_type(self) -> str:
+        return self.kind.landed.simpleString()
+
     @property
     def out_of_range(self) -> str | None:
         """The condition under which a value breaks the column's range rule, if it has one."""
@@ -94,7 +98,7 @@ class Table:
     @property
     def landed_casts(self) -> list[str]:
         """For `selectExpr`: computed rows as this table's landed columns."""
-        return [f"CAST({field.name} AS {field.kind.landed.simpleString()}) AS {field.name}" for field in self.fields]
+        return [f"CAST({field.name} AS {field.landed_type}) AS {field.name}" for field in self.fields]
 
     @property
     def loaded_schema(self) -> T.StructType:

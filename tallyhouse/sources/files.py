@@ -26,3 +26,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it is either there or not, also on an object store."""
     storage, location = _locate(spark, path)
     storage.create(location, False).close()
+
+
+def remove_own_folder(spark: SparkSession, path: str, at_exit: bool = False) -> None:
+    """Remove a scratch folder that this application made, now or when the application ends."""
+    storage, location = _locate(spark, path)
+    if at_exit:
+        storage.deleteOnExit(location)
+    else:
+        storage.delete(location, True)

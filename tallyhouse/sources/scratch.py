@@ -1,30 +1,60 @@
 """Intermediate results on the cluster's shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources import files
+
+_tables_in_scope: ContextVar[list[str] | None] = ContextVar("tables_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
+    if folder := spark.conf.get("spark.checkpoint.dir", None):
+        return folder.rstrip("/")
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
+    if context.getCheckpointDir() is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    return f"{shared_folder(spark)}/tallyhouse/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a reliable checkpoint, and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once, into a scratch table that lasts until the application or `scratch_scope` ends.
+
+    A table is used instead of `checkpoint()` because Spark then knows its true size and decides on
+    broadcasts by that. A checkpoint keeps the estimate of the plan behind it, which can be too low,
+    and which grows without bound when a loop joins checkpoints to each other.
+    """
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "scratch")
+    rows.write.parquet(path)
+    if (scope := _tables_in_scope.get()) is not None:
+        scope.append(path)
+    else:
+        files.remove_own_folder(spark, path, at_exit=True)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block makes as soon as it ends, for applications that run for long."""
+    made: list[str] = []
+    outer = _tables_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(outer)
+        for path in made:
+            files.remove_own_folder(spark, path)

@@ -1,47 +1,68 @@
 """The shop's tables by name, read with their declared schemas."""
 
+import os
+from abc import abstractmethod
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.columns import named
 from tallyhouse.schema import TABLES, Table
-from tallyhouse.sources import files
+from tallyhouse.sources import files, sqlite
 from tallyhouse.sources.outputs import Location, OutputFolder
+from tallyhouse.sources.scratch import materialize
 
 Shop = Mapping[str, DataFrame]
 Source = Location | Shop
 
-FORMATS = ("parquet", "csv")
-
 
 def open_shop(spark: SparkSession, source: Source) -> Shop:
     """The tables of a source, which is one of:
 
     - a folder of landed tables, each a file or folder named like `stores.parquet` or `stores.csv`;
     - the output folder of a load, of which the latest published version is read;
+    - a SQLite file;
     - a mapping from table name to DataFrame, for tables that live in a catalog or anywhere else.
     """
-    return source if isinstance(source, Mapping) else ShopFolder(spark, source)
+    if isinstance(source, Mapping):
+        return source
+    path = os.fspath(source).rstrip("/")
+    if path.endswith(sqlite.SUFFIXES) and os.path.isfile(path):
+        return _SqliteShop(spark, path)
+    if loaded := OutputFolder(spark, path).latest():
+        return _LoadedShop(spark, loaded.path)
+    return _LandedShop(spark, path)
+
+
+def register_views(shop: Shop) -> None:
+    """Make each table a temporary view of its own name, for ad hoc questions through `spark.sql`."""
+    for name, rows in shop.items():
+        rows.createOrReplaceTempView(name)
+
+
+def with_declared_columns(rows: DataFrame, table: Table) -> DataFrame:
+    """Exactly the table's columns. An omitted one takes its default, or null; a stored null stays null."""
+    present = set(rows.columns)
+    omitted = {f.name: f"CAST({f.default or 'NULL'} AS {f.landed_type})" for f in table.fields if f.name not in present}
+    return rows.selectExpr(*(f"{omitted.get(name, name)} AS {name}" for name in table.columns))
 
 
-class ShopFolder(Mapping[str, DataFrame]):
-    """The tables in a folder. Each is opened on first use, so a job needs only the ones it reads."""
+class _StoredShop(Mapping[str, DataFrame]):
+    """Tables at a path. Each is opened on first use, so a job needs only the ones that it reads."""
 
-    def __init__(self, spark: SparkSession, path: Location):
-        folder = OutputFolder(spark, path)
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._loaded = folder.latest()
-        self._path = self._loaded.path if self._loaded else folder.path
+        self._path = path
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
+            if not self._has(TABLES[name]):
+                raise FileNotFoundError(f"table '{name}' is missing from {self._path}")
             self._opened[name] = self._read(TABLES[name])
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
-        return name in TABLES and self._format_of(name) is not None
+        return name in TABLES and self._has(TABLES[name])
 
     def __iter__(self) -> Iterator[str]:
         return (name for name in TABLES if name in self)
@@ -49,25 +70,43 @@ class ShopFolder(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
-    def _format_of(self, name: str) -> str | None:
-        return next((form for form in FORMATS if files.exists(self._spark, f"{self._path}/{name}.{form}")), None)
+    @abstractmethod
+    def _has(self, table: Table) -> bool: ...
+
+    @abstractmethod
+    def _read(self, table: Table) -> DataFrame: ...
+
+
+class _LoadedShop(_StoredShop):
+    def _has(self, table: Table) -> bool:
+        return files.exists(self._spark, f"{self._path}/{table.name}.parquet")
+
+    def _read(self, table: Table) -> DataFrame:
+        return self._spark.read.schema(table.loaded_schema).parquet(f"{self._path}/{table.name}.parquet")
+
+
+class _LandedShop(_StoredShop):
+    def _has(self, table: Table) -> bool:
+        return any(files.exists(self._spark, f"{self._path}/{table.name}.{form}") for form in ("parquet", "csv"))
 
     def _read(self, table: Table) -> DataFrame:
-        form = self._format_of(table.name)
-        if form is None:
-            raise FileNotFoundError(f"table '{table.name}' is missing from {self._path}")
-        path = f"{self._path}/{table.name}.{form}"
-        if form == "csv":
-            return _read_csv(self._spark, path, table)
-        return self._spark.read.schema(table.loaded_schema if self._loaded else table.landed_schema).parquet(path)
-
-
-def _read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """A database export with a header line. Columns match by name, and unreadable values become null."""
-    text = spark.read.csv(path, header=True, enforceSchema=False, multiLine=True, escape='"')
-    present = set(text.columns)
-    typed = {}
-    for field in table.fields:
-        value = field.name if field.name in present else field.default or "NULL"
-        typed[field.name] = f"try_cast({value} AS {field.kind.landed.simpleString()})"
-    return text.select(*named(**typed))
+        stem, reader = f"{self._path}/{table.name}", self._spark.read
+        if files.exists(self._spark, f"{stem}.parquet"):
+            return reader.schema(table.landed_schema).parquet(f"{stem}.parquet")
+        return _from_text(reader.csv(f"{stem}.csv", header=True, enforceSchema=False, multiLine=True, escape='"'), table)
+
+
+class _SqliteShop(_StoredShop):
+    def _has(self, table: Table) -> bool:
+        return sqlite.stored_name(self._path, table) is not None
+
+    def _read(self, table: Table) -> DataFrame:
+        # Staging the table reads the file once and tells Spark how large the table is.
+        text = sqlite.read_as_text(self._spark, self._path, sqlite.stored_name(self._path, table))
+        return materialize(_from_text(text, table))
+
+
+def _from_text(text: DataFrame, table: Table) -> DataFrame:
+    """Text columns in landed form. They match by name, and unreadable values become null."""
+    typed = (f"try_cast({field.name} AS {field.landed_type}) AS {field.name}" for field in table.fields)
+    return with_declared_columns(text, table).selectExpr(*typed)

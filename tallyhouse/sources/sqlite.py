@@ -1,0 +1,55 @@
+"""Reading a shop that still lives in a SQLite file, to move it over or to report on it where it is."""
+
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.schema import Table
+from tallyhouse.session import shuffle_partitions
+
+SUFFIXES = (".db", ".sqlite", ".sqlite3")
+BATCH_ROWS = 10_000
+
+# Table names match without regard to case or underscores, and these two also go by a shorter name.
+SHORT_NAMES = {"store_orders": "orders", "order_returns": "returns"}
+
+
+def _address(path: str) -> str:
+    return f"{Path(path).resolve().as_uri()}?mode=ro"
+
+
+def stored_name(path: str, table: Table) -> str | None:
+    """What the file calls the table, if it has it."""
+    wanted = (table.name.replace("_", ""), SHORT_NAMES.get(table.name))
+    with closing(sqlite3.connect(_address(path), uri=True)) as database:
+        names = [name for (name,) in database.execute("SELECT name FROM sqlite_master WHERE type = 'table'")]
+    return next((name for name in names if name.lower().replace("_", "") in wanted), None)
+
+
+def read_as_text(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table with every column as text, since SQLite lets a column mix types.
+
+    Each task opens the file read-only and streams one range of row ids, so the file must be mounted
+    at the same path on every executor.
+    """
+    address, parts = _address(path), shuffle_partitions(spark)
+    with closing(sqlite3.connect(address, uri=True)) as database:
+        columns = [column for (column,) in database.execute("SELECT name FROM pragma_table_info(?)", [name])]
+        [(first,)], [(last,)] = (database.execute(f'SELECT ifnull({end}(rowid), 0) FROM "{name}"') for end in ("min", "max"))
+    width = (last - first) // parts + 1
+    values = ", ".join(f'CAST("{column}" AS TEXT)' for column in columns)
+    select = f'SELECT {values} FROM "{name}" WHERE rowid BETWEEN ? AND ?'
+
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(sqlite3.connect(address, uri=True)) as connection:
+            for start in (start for batch in batches for start in batch["id"].to_pylist()):
+                cursor = connection.execute(select, (start, start + width - 1))
+                while rows := cursor.fetchmany(BATCH_ROWS):
+                    yield pa.record_batch([pa.array(cells, pa.string()) for cells in zip(*rows, strict=True)], columns)
+
+    schema = ", ".join(f"`{column}` string" for column in columns)
+    return spark.range(first, last + 1, width, parts).mapInArrow(read_ranges, schema)

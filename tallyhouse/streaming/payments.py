@@ -83,7 +83,7 @@ def stream_order_payment_match(
     def write(version: Version, batch: DataFrame) -> None:
         concerned = batch.select("order_id").distinct()
         earlier = folder.read_appended("attempts", ATTEMPT_SCHEMA).join(concerned, "order_id", "left_semi")
-        arrived = version.write("attempts", batch.where("payment_id IS NOT NULL").select(payments.columns))
+        arrived = version.write("attempts", batch.where("payment_id IS NOT NULL").select(payments.columns).distinct())
         placed = stack([batch.where("payment_id IS NULL"), matches.read(batch)]).select(orders.columns).distinct()
         matches.upsert(version, _match(placed, arrived.unionByName(earlier), within_minutes))
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.schema import Table
 from tallyhouse.sources import files
 from tallyhouse.sources.outputs import Location, OutputFolder, Version
+from tallyhouse.sources.scratch import scratch_scope
 
 # A backlog is worked off in micro-batches of at most this much input, unless the session says otherwise.
 BATCH_BYTES_SETTING = "spark.tallyhouse.maxBytesPerBatch"
@@ -51,7 +52,7 @@ def start(
             # Stateful operators only commit their state once the batch has been computed.
             batch.write.format("noop").mode("append").save()
             return
-        with folder.publish(label) as version:
+        with scratch_scope(folder.spark), folder.publish(label) as version:
             write(version, batch)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder.path}/_stream")

@@ -13,6 +13,7 @@ from tallyhouse.functions.rules import (
     deep_discount,
     segment_of,
 )
+from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.orders.refunds import collected_payments, distinct_return_items, with_refund_due
 from tallyhouse.schema import ORDER_PROMOTIONS, RETURN_ITEMS, STORE_ORDERS
@@ -77,7 +78,8 @@ def stream_refund_totals(
         shop = open_shop(spark, source)
         returns = materialize(changed).join(shop["order_returns"], "return_id")
         due = named(refund_due=capped_refund("item_refund_total", "coalesce(amount_paid, 0)"))
-        totals.upsert(version, returns.join(collected_payments(shop), "order_id", "left").select("*", *due))
+        capped = Groups.of(returns, "order_id").lookup(returns, collected_payments(shop), "return_id", "left")
+        totals.upsert(version, capped.select("*", *due))
 
     await_all(start(sums, totals.folder, write, every))
     return totals.read()

@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.columns import literal, named
+from tallyhouse.functions.columns import array_of, literal, named
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.money import charge
 from tallyhouse.functions.times import day_of
@@ -76,7 +76,7 @@ def invent_customers(ids: DataFrame, profile: Profile) -> DataFrame:
 
 def invent_categories(ids: DataFrame) -> DataFrame:
     """A category for each `category_id` from 1 up to the number of known names."""
-    names = f"array({', '.join(map(literal, words.CATEGORY_NAMES))})"
+    names = array_of(words.CATEGORY_NAMES)
     return (
         ids.where(f"category_id BETWEEN 1 AND {len(words.CATEGORY_NAMES)}")
         .select("category_id", *named(category_name=f"element_at({names}, INT(category_id))"))

@@ -132,10 +132,11 @@ def invent_returns(spark: SparkSession, shop: Shop, profile: Profile) -> dict[st
     )
 
     draws = profile.draws("order_item_id")
-    lines = shop["order_items"].where("quantity > 0").join(returns, "order_id")
+    lines = shop["order_items"].where("quantity > 0")
     note = f"{draws.choice('complaint', words.RETURN_COMPLAINTS)} || ', ' || {draws.choice('wish', words.RETURN_WISHES)}"
     picked = (
         top_per_group(lines, ["order_id"], [F.expr(draws.ticket("returned")), "order_item_id"], max(RETURNED_LINES_MIX))
+        .join(returns, "order_id")
         .where("position <= lines_returned")
         .select("*", *named(return_quantity=draws.integer("returned units", 1, "quantity")))
         .select(
