@@ -28,7 +28,11 @@ def segment_aov(spark: SparkSession, source: Source) -> DataFrame:
     per_customer = (
         facts.with_promotion_use(facts.customer_orders(shop), shop)
         .groupBy("customer_id")
-        .agg(*named(placed="count(*)", spend=total("order_total"), promos="sum(promos_used)", promoted="sum(used_any_promo)"))
+        .agg(
+            *named(
+                placed="count(*)", spend=total("order_total"), promos="sum(promos_used)", promoted="sum(used_any_promo)"
+            )
+        )
     )
     return (
         per_customer.groupBy(*named(customer_segment=segment_of("placed")))

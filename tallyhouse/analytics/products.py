@@ -27,7 +27,8 @@ def _sold_products(shop: Shop) -> DataFrame:
 
 def product_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Give units, revenue, cost and gross margin of every product sold, at its current unit cost."""
-    return _sold_products(open_shop(spark, source)).select("product_id", "units_sold", "revenue", "cost", "gross_margin")
+    sold = _sold_products(open_shop(spark, source))
+    return sold.select("product_id", "units_sold", "revenue", "cost", "gross_margin")
 
 
 def product_returns(spark: SparkSession, source: Source) -> DataFrame:

@@ -116,9 +116,9 @@ def overlapping_promotions(spark: SparkSession, source: Source, *, share: float
     offers = shop["promotions"].select("promo_id", "store_id", "start_date", "end_date")
     stacked = _stacked_orders(shop).select("order_id", *named(high_risk=deep_discount(share)))
     applied = shop["order_promotions"].select("order_id", "promo_id")
-    stacked_offers = Groups.of(applied, "order_id").lookup(applied, stacked, "promo_id").distinct().join(offers, "promo_id")
+    stacked_offers = Groups.of(applied, "order_id").lookup(applied.distinct(), stacked, "promo_id")
     usage = (
-        overlapping_periods(stacked_offers, ["order_id", "high_risk", "store_id"], "promo_id")
+        overlapping_periods(stacked_offers.join(offers, "promo_id"), ["order_id", "high_risk", "store_id"], "promo_id")
         .groupBy("lower_id", "higher_id")
         .agg(*named(together="count(*)", risky="count_if(high_risk)"))
     )

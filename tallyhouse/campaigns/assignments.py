@@ -65,7 +65,9 @@ def split_cohorts(
     return with_cohorts(customers, shares, Draws("customer_id", seed=seed))
 
 
-def assign_unique_codes(spark: SparkSession, source: Source, *, letters: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+def assign_unique_codes(
+    spark: SparkSession, source: Source, *, letters: int = 5, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Issue every opted-in customer a promotion code that no other customer and no promotion has."""
     shop = open_shop(spark, source)
     customers = shop["customers"].where(OPTED_IN).select("customer_id")

@@ -38,6 +38,11 @@ def array_of(values: Iterable[Value]) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
+def doubles(values: Iterable[float]) -> str:
+    """An array literal of binary floating-point numbers, for fitted parameters."""
+    return f"array({', '.join(f'{value}D' for value in values)})"
+
+
 def one_of(sql: str, values: Iterable[Value]) -> str:
     """Whether the expression equals one of the values exactly."""
     return f"{sql} IN ({', '.join(map(literal, values))})"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics.facts import customer_orders
 from tallyhouse.functions.columns import literal, named
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.overlaps import similar_sets
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Shop, Source, open_shop
@@ -50,7 +51,8 @@ def store_communities(spark: SparkSession, source: Source, *, min_similarity: fl
     surprise = f"shared * ln(shared / {by_chance}) - shared + {by_chance}"
     links = materialize(
         similar_sets(audiences, min_similarity, MIN_SHARED_CUSTOMERS)
-        .where(f"shared >= greatest({MIN_SHARED_CUSTOMERS}, {by_chance}) AND {surprise} >= {2 * log(max(store_count, 1))}")
+        .where(f"shared >= greatest({MIN_SHARED_CUSTOMERS}, {by_chance})")
+        .where(f"{surprise} >= {2 * log(max(store_count, 1))}")
         .selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (store_id, partner)", "shared", "similarity")
     )
     closest = links.groupBy("store_id").agg(*named(best="max(struct(similarity, -partner, partner, shared))"))
@@ -92,5 +94,6 @@ def _merge_by_average_linkage(links: DataFrame, min_similarity: float) -> DataFr
         if choices.isEmpty():
             return communities
         merges = connected_components(choices).selectExpr("node AS community", "component")
-        merged = communities.join(merges, "community", "left").selectExpr("store_id", "coalesce(component, community) AS community")
-        communities = materialize(merged.join(merged.groupBy("community").agg(*named(members="count(*)")), "community"))
+        merged = communities.join(merges, "community", "left")
+        merged = materialize(merged.selectExpr("store_id", "coalesce(component, community) AS community"))
+        communities = Groups.of(merged, "community").with_totals(merged, members="count(*)")

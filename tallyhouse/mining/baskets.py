@@ -1,22 +1,22 @@
 """Products that are bought together. A basket is the set of distinct products of a live order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.analytics.facts import live_lines
 from tallyhouse.functions.columns import named
+from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.rows import stack
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Shop, Source, open_shop
 
-# A basket is bulky with more frequent products than this. The limit changes the work, not the result.
-BULKY_ABOVE = 256
-MASK_BITS = 63
+# A basket with more products than this is bulky. The limit changes the work, not the result.
+BULKY_ABOVE = 32
 
 
-def basket_items(shop: Shop) -> DataFrame:
-    """One row of `order_id` and `product_id` for each product in each basket."""
-    return live_lines(shop).where("product_id IS NOT NULL").select("order_id", "product_id").distinct()
+def basket_items(shop: Shop, by_order: Groups) -> DataFrame:
+    """One row of `order_id` and `product_id` for each product in each basket, with the basket's `size`."""
+    lines = live_lines(shop).where("product_id IS NOT NULL").select("order_id", "product_id")
+    return by_order.with_totals(by_order.gather(lines).distinct(), size="count(*)")
 
 
 def frequent_product_sets(
@@ -26,52 +26,79 @@ def frequent_product_sets(
 
     `lift` is how much more often a set occurs than if its products were bought independently.
 
-    Sets grow one product at a time, and only from sets that are frequent themselves (Apriori). The
-    largest bulky baskets are not expanded at all. A set that needs them is still found among the
-    other baskets, under a threshold lowered by their number, and they are counted in from bit masks.
+    Sets grow one product at a time, and only from sets that can be frequent themselves (Apriori).
+    Bulky baskets take part in that only with the products that are frequent among bulky baskets
+    alone. A frequent set with any other product must occur in an ordinary basket too, so it is
+    found there, and that product's few bulky baskets are then looked up to complete the count.
     """
-    items = materialize(basket_items(open_shop(spark, source)))
+    shop = open_shop(spark, source)
+    items = materialize(basket_items(shop, Groups.of(shop["order_items"], "order_id")))
     baskets = items.select("order_id").distinct().count()
-    popular = materialize(items.groupBy("product_id").count().where(f"count >= {min_orders:d}"))
-    items = items.join(popular.select("product_id"), "product_id")
-
-    bulky = items.groupBy("order_id").count().where(f"count > {bulky_above:d}").orderBy(F.desc("count"), "order_id")
-    set_aside = [row.order_id for row in bulky.take(min(min_orders // 2, MASK_BITS))]
-    slot = f"array_position(CAST(array({', '.join(map(str, set_aside))}) AS ARRAY<BIGINT>), order_id)"
-    masks = items.where(f"{slot} > 0").groupBy("product_id").agg(*named(mask=f"bit_or(shiftleft(1L, CAST({slot} AS INT)))"))
+    bulky = f"size > {bulky_above:d}"
+    products = materialize(
+        items.groupBy("product_id")
+        .agg(*named(own_baskets="count(*)", skipped=f"count_if({bulky})"))
+        .where(f"own_baskets >= {min_orders:d}")
+        .select("*", *named(deferred=f"if(skipped < {min_orders:d}, struct(skipped, product_id), NULL)"))
+    )
+    expanded = items.join(products, "product_id").where(f"NOT {bulky} OR deferred IS NULL")
+    candidates = _grow_sets(expanded, min_orders, max_size)
 
+    lift = f"aggregate(counts, orders / {baskets}, (lift, own) -> lift * {baskets} / own)"
     return (
-        _grow_sets(items.where(f"{slot} = 0"), min_orders - len(set_aside), max_size)
-        .select("*", *named(product_id="explode(members)"))
-        .join(popular.join(masks, "product_id", "left"), "product_id")
+        stack([candidates, _deferred_occurrences(candidates, items.where(bulky))])
         .groupBy("members")
-        .agg(*named(orders="max(support) + bit_count(bit_and(coalesce(mask, 0)))", counts="sort_array(collect_list(count))"))
+        .agg(*named(orders="sum(support)"))
         .where(f"orders >= {min_orders:d}")
+        .select("*", *named(product_id="explode(members)"))
+        .join(products, "product_id")
+        .groupBy("members", "orders")
+        .agg(*named(counts="sort_array(collect_list(own_baskets))"))
         .select(
             *named(product_ids="array_join(CAST(members AS ARRAY<STRING>), ',')", set_size="size(members)"),
             "orders",
-            *named(lift=f"aggregate(counts, orders / {baskets}, (lift, own) -> lift * {baskets} / own)"),
+            *named(lift=lift),
         )
     )
 
 
-def _grow_sets(items: DataFrame, min_support: int, max_size: int) -> DataFrame:
-    """The sorted `members` and the `support` of every frequent set of two or more products.
+def _grow_sets(items: DataFrame, min_orders: int, max_size: int) -> DataFrame:
+    """The sorted `members` and the `support` so far of every set of two or more that can be frequent.
 
-    A set is proposed in a basket only where two frequent sets there differ in just their last product.
+    `deferred` names the member with the fewest skipped baskets, which is the most that the set can
+    still gain. A set is proposed only where two smaller ones differ in just their last product.
     """
-    occurrences = items.select("order_id", *named(members="array(product_id)"))
+    occurrences = items.select("order_id", "deferred", *named(members="array(product_id)"))
     found = []
     for size in range(2, max_size + 1):
         stems = occurrences.select("*", *named(stem=f"slice(members, 1, {size - 2})", last="element_at(members, -1)"))
+        endings = stems.selectExpr("order_id", "stem", "last AS added", "deferred AS also_deferred")
         proposed = (
-            stems.join(stems.selectExpr("order_id", "stem", "last AS added"), ["order_id", "stem"])
+            stems.join(endings, ["order_id", "stem"])
             .where("last < added")
-            .select("order_id", *named(members="concat(members, array(added))"))
+            .select("order_id", *named(members="members || array(added)", deferred="least(deferred, also_deferred)"))
+        )
+        promising = materialize(
+            proposed.groupBy("members", "deferred")
+            .agg(*named(support="count(*)"))
+            .where(f"support + coalesce(deferred.skipped, 0) >= {min_orders:d}")
         )
-        frequent = materialize(proposed.groupBy("members").agg(*named(support="count(*)")).where(f"support >= {min_support}"))
-        found.append(frequent)
-        if size == max_size or frequent.isEmpty():
+        found.append(promising)
+        if size == max_size or promising.isEmpty():
             break
-        occurrences = materialize(proposed.join(frequent, "members", "left_semi"))
+        occurrences = materialize(proposed.join(promising, "members", "left_semi"))
     return stack(found)
+
+
+def _deferred_occurrences(candidates: DataFrame, bulky_items: DataFrame) -> DataFrame:
+    """A row with a `support` of 1 for each skipped basket that holds all `members` of a candidate."""
+    return (
+        candidates.select("members", "deferred.product_id")
+        .join(bulky_items, "product_id")
+        .select("members", "order_id", *named(product_id="explode(members)"))
+        .join(bulky_items, ["order_id", "product_id"], "left_semi")
+        .groupBy("members", "order_id")
+        .count()
+        .where("count = size(members)")
+        .select("members", *named(support="1L"))
+    )

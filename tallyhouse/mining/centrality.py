@@ -5,6 +5,8 @@ k² links. But what a product receives through a basket is simply the basket's t
 contribution. Each step therefore costs two sums over the basket items, however large a basket is.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import named
@@ -14,18 +16,22 @@ from tallyhouse.operators.rows import stack
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Source, open_shop
 
+STEPS_BETWEEN_CHECKS = 2
+
 
 def copurchase_product_rank(
     spark: SparkSession, source: Source, *, damping: float = 0.85, tolerance: float = 0.009
 ) -> DataFrame:
     """Score how central each product is among those bought together, and count its `neighbours`.
 
-    The score is the weighted PageRank, and each one is provably within `tolerance` of the exact value.
-    Products that were only ever bought alone have no links and get no row.
+    The score is the weighted PageRank, and each one is within a relative `tolerance` of the exact
+    value. Products that were only ever bought alone have no links and get no row.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("the damping must be from 0 to below 1, and the tolerance above 0")
     shop = open_shop(spark, source)
     by_order = Groups.of(shop["order_items"], "order_id")
-    items = materialize(by_order.with_totals(basket_items(shop), size="count(*)").where("size > 1"))
+    items = materialize(basket_items(shop, by_order).where("size > 1"))
     products = materialize(
         items.groupBy("product_id").agg(*named(weight="sum(size - 1)", largest_basket="max_by(order_id, size)"))
     )
@@ -34,33 +40,44 @@ def copurchase_product_rank(
 
 
 def _page_rank(items: DataFrame, products: DataFrame, by_order: Groups, damping: float, tolerance: float) -> DataFrame:
-    """Iterate with Chebyshev acceleration, which holds because the links are symmetric.
-
-    A product's `residual` is how far one plain step would move it. If every residual is at most
-    (1 - damping) * tolerance / 2 times 1/n + weight * min(score / weight), no score is off by more
-    than the tolerance: an error of the first shape spreads like the scores themselves, and one of
-    the second shape is stationary.
-    """
+    """Each product's `score`. A `residual` is how far one plain step of PageRank would move it."""
     by_product = Groups.of(items, "product_id")
-    count, all_weight = products.selectExpr("greatest(count(*), 1)", "coalesce(sum(weight), 1)").first()
-    teleport = f"{(1 - damping) / count}D"
-    start = f"{teleport} + {damping}D * weight / {all_weight}"
-    state = products.select("product_id", "weight", *named(score=start, previous=start))
-    boost = 1.0
-    while True:
+    even_share = 1 / max(products.count(), 1)
+    state = products.select("product_id", "weight", *named(score=f"{even_share}D", previous=f"{even_share}D"))
+    after_step = named(
+        **{name: f"max({name})" for name in ("weight", "score", "previous")},
+        residual=f"{(1 - damping) * even_share}D + {damping}D * sum(received) - max(score)",
+    )
+    for step, boost in enumerate(_chebyshev_boosts(damping), 1):
         sent = by_product.lookup(items, state.selectExpr("product_id", "score / weight AS sent"), "order_id")
         received = by_order.with_totals(sent, pooled="sum(sent)").selectExpr("product_id", "pooled - sent AS received")
-        kept = {name: f"max({name})" for name in ("weight", "score", "previous")}
-        residual = f"{teleport} + {damping}D * sum(received) - max(score)"
-        state = materialize(stack([state, received]).groupBy("product_id").agg(*named(**kept, residual=residual)))
-
-        # The smallest value of min(score / weight) under which every residual would be acceptable.
-        needed = f"max((abs(residual) / {(1 - damping) * tolerance / 2}D - {1 / count}D) / weight)"
-        if state.selectExpr(f"coalesce({needed} <= min(score / weight), TRUE)").first()[0]:
-            return state.selectExpr("product_id", "score + residual AS score")
+        state = materialize(stack([state, received]).groupBy("product_id").agg(*after_step))
+        if step % STEPS_BETWEEN_CHECKS == 0 and _is_accurate(state, even_share, damping, tolerance):
+            break
         score = f"previous + {boost}D * (score + residual - previous)"
-        state = state.select("product_id", "weight", *named(score=score, previous="score"))
-        boost = 1 / (1 - damping**2 * (2 if boost == 1 else boost) / 4)
+        state = state.selectExpr("product_id", "weight", f"{score} AS score", "score AS previous")
+    return state.selectExpr("product_id", "score + residual AS score")
+
+
+def _chebyshev_boosts(damping: float) -> Iterator[float]:
+    """How far to overshoot at each step. With symmetric links this takes under a third of the plain steps."""
+    yield 1.0
+    boost = 2.0
+    while True:
+        boost = 1 / (1 - damping**2 * boost / 4)
+        yield boost
+
+
+def _is_accurate(state: DataFrame, even_share: float, damping: float, tolerance: float) -> bool:
+    """Whether the residuals prove that every score is within the tolerance.
+
+    Residuals that are equal everywhere spread just as the scores do, and residuals in proportion to
+    weight do not spread at all. Either shape is amplified by 1 / (1 - damping) and may use up half
+    of the tolerance, so a residual is small enough if it is below the sum of the two allowances.
+    """
+    allowance = (1 - damping) * tolerance / 2
+    excess_per_weight = f"(abs(residual) / {allowance}D - {even_share}D) / weight"
+    return state.selectExpr(f"coalesce(max({excess_per_weight}) <= min(score / weight), TRUE)").first()[0]
 
 
 def _neighbour_counts(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -69,16 +86,17 @@ def _neighbour_counts(items: DataFrame, products: DataFrame) -> DataFrame:
     Baskets are bitmaps of 64 product ids per word. A product's largest basket is counted by its size
     and only probed for the words of the others, so one giant basket is never expanded for its members.
     """
-    bit = "shiftleft(1L, CAST(product_id & 63 AS INT))"
-    words = materialize(items.groupBy("order_id", *named(word="shiftright(product_id, 6)")).agg(*named(bits=f"bit_or({bit})")))
+    bits = named(bits="bit_or(shiftleft(1L, INT(product_id & 63)))")
+    words = materialize(items.groupBy("order_id", *named(word="shiftright(product_id, 6)")).agg(*bits))
+    counted_words = words.selectExpr("order_id AS largest_basket", "word", "bits AS counted")
     placed = items.join(products, "product_id")
+    in_largest = placed.where("order_id = largest_basket").selectExpr("product_id", "size - 1 AS found")
     beyond_largest = (
         placed.where("order_id <> largest_basket")
         .join(words, "order_id")
         .groupBy("product_id", "largest_basket", "word")
         .agg(*named(bits="bit_or(bits)"))
-        .join(words.selectExpr("order_id AS largest_basket", "word", "bits AS counted"), ["largest_basket", "word"], "left")
+        .join(counted_words, ["largest_basket", "word"], "left")
         .selectExpr("product_id", "bit_count(bits & ~coalesce(counted, 0)) AS found")
     )
-    in_largest = placed.where("order_id = largest_basket").selectExpr("product_id", "size - 1 AS found")
     return in_largest.unionByName(beyond_largest).groupBy("product_id").agg(*named(neighbours="sum(found)"))

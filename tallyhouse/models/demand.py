@@ -5,14 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import facts
-from tallyhouse.functions.columns import literal, named
+from tallyhouse.functions.columns import doubles, literal, named
 from tallyhouse.functions.times import day_of
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Source, open_shop
 
-# After how many days a sale counts half: for the volume of trade, and for its slowly changing mix.
-LEVEL_HALF_LIFE = 14
-MIX_HALF_LIFE = 180
+# How much of a week's weight is left a week later: for the volume of trade, and for its slower mix.
+VOLUME_MEMORY = 0.7
+MIX_MEMORY = 0.975
+
+# Whole weeks fade together, so that no weekday is favoured for lying closer to the forecast.
+WEEKS_AGO = "(-1 - day) DIV 7"
+FADED_UNITS = f"sum(units * pow({MIX_MEMORY}, {WEEKS_AGO}))"
 
 
 def category_demand_forecast(
@@ -33,25 +37,27 @@ def category_demand_forecast(
         .groupBy("category_id", "day")
         .agg(*named(units="sum(quantity)"))
     )
-    # Whole weeks fade together, so that no weekday is favoured for lying closer to the start.
-    past = daily.where("day < 0").select("*", *named(weeks_ago="(-1 - day) DIV 7"))
-    faded = f"sum(units * pow({0.5 ** (7 / MIX_HALF_LIFE)}D, weeks_ago))"
-    decay = f"{0.5 ** (7 / LEVEL_HALF_LIFE)}D"
-    weekly_volume = f"sum(units * pow({decay}, weeks_ago)) * (1 - {decay}) / (1 - pow({decay}, max(weeks_ago) + 1))"
-    by_weekday = past.selectExpr(
-        *(
-            f"coalesce({weekly_volume} * try_divide({faded} FILTER (WHERE pmod(day, 7) = {weekday}), pow({faded}, 2)), 0)"
-            for weekday in range(7)
-        )
+    past = daily.where("day < 0")
+    week_weights = f"(1 - pow({VOLUME_MEMORY}, max({WEEKS_AGO}) + 1)) / (1 - {VOLUME_MEMORY})"
+    weekly_volume, all_units, *weekday_units = past.selectExpr(
+        f"sum(units * pow({VOLUME_MEMORY}, {WEEKS_AGO})) / ({week_weights})",
+        FADED_UNITS,
+        *(f"{FADED_UNITS} FILTER (WHERE pmod(day, 7) = {weekday})" for weekday in range(7)),
     ).first()
-    forecast = f"coalesce(mix, 0) * array({', '.join(f'{units}D' for units in by_weekday)})[day % 7]"
+    platform = doubles(weekly_volume * units / all_units if units else 0 for units in weekday_units)
     return (
         shop["categories"]
         .select("category_id", *named(day=f"explode(sequence(0, {days - 1:d}))"))
-        .join(past.groupBy("category_id").agg(*named(mix=faded)), "category_id", "left")
+        .join(
+            past.groupBy("category_id").agg(*named(share=f"{FADED_UNITS} / {all_units or 1}D")), "category_id", "left"
+        )
         .join(daily, ["category_id", "day"], "left")
         .select(
             "category_id",
-            *named(forecast_date=f"date_add({literal(start)}, day)", actual_units="coalesce(units, 0)", forecast_units=forecast),
+            *named(
+                forecast_date=f"date_add({literal(start)}, day)",
+                actual_units="coalesce(units, 0)",
+                forecast_units=f"round(coalesce(share, 0) * {platform}[day % 7], 4)",
+            ),
         )
     )

@@ -26,22 +26,11 @@ def product_category_model(spark: SparkSession, source: Source, *, learn_before:
     is_example = f"stored_category_id IS NOT NULL AND (CAST(created_date AS STRING) < {literal(learn_before)}) IS TRUE"
     examples, listings = products.where(is_example), products.where(f"NOT ({is_example})")
 
-    most_common, chance = (
-        examples.groupBy("category_id")
-        .count()
-        .selectExpr("max_by(category_id, struct(count, -category_id))", "coalesce(sum(pow(count, 2)) / pow(sum(count), 2), 0)")
-        .first()
-    )
-    # The windows see one row per category of a clue, however many listings have it.
-    votes = materialize(
-        _clues(examples, "category_id")
-        .groupBy("clue", "category_id")
-        .count()
-        .select("*", *named(uses="sum(count) OVER (PARTITION BY clue)", agreeing="sum(count * (count - 1D)) OVER (PARTITION BY clue)"))
-        .select("*", *named(reliability=f"(agreeing + 1) / (uses * (uses - 1D) + 2) - {chance}D"))
-        .where(f"reliability > {MIN_RELIABILITY}")
-        .select("clue", "category_id", *named(vote="CAST(reliability * count / uses AS DECIMAL(8, 7))"))
-    )
+    sizes = examples.groupBy("category_id").count()
+    most_common, chance_agreement = sizes.selectExpr(
+        "max_by(category_id, struct(count, -category_id))", "coalesce(sum(pow(count, 2)) / pow(sum(count), 2), 0)"
+    ).first()
+    votes = materialize(_votes(examples, chance_agreement))
     winners = (
         _clues(listings, "product_id")
         .join(votes, "clue")
@@ -56,6 +45,23 @@ def product_category_model(spark: SparkSession, source: Source, *, learn_before:
     )
 
 
+def _votes(examples: DataFrame, chance_agreement: float) -> DataFrame:
+    """Each reliable clue's `vote` per category; a decimal, so that sums do not depend on their order.
+
+    The windows see one row per category of a clue, however many listings have it.
+    """
+    per_clue = "OVER (PARTITION BY clue)"
+    return (
+        _clues(examples, "category_id")
+        .groupBy("clue", "category_id")
+        .count()
+        .select("*", *named(uses=f"sum(count) {per_clue}", agreeing_pairs=f"sum(count * (count - 1D)) {per_clue}"))
+        .select("*", *named(reliability=f"(agreeing_pairs + 1) / (uses * (uses - 1D) + 2) - {chance_agreement}D"))
+        .where(f"reliability > {MIN_RELIABILITY}")
+        .select("clue", "category_id", *named(vote="CAST(reliability * count / uses AS DECIMAL(8, 7))"))
+    )
+
+
 def _clues(products: DataFrame, keep: str) -> DataFrame:
     name = ascii_lower("coalesce(product_name, '')")
     words = f"array_distinct(regexp_extract_all({name}, {literal(WORD)}, 0))"

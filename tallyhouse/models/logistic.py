@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.scratch import materialize
 
 REGULARISATION = 1e-3
+# Further digits are noise from the order in which partitions are summed, and would make reruns differ.
+WEIGHT_DIGITS = 4
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str) -> str:
@@ -26,5 +29,6 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str)
     model = LogisticRegression(regParam=REGULARISATION, maxIter=50, tol=1e-4).fit(
         training.withColumn("features", array_to_vector(F.col("features")))
     )
-    terms = [f"({weight}D) * ({feature})" for weight, feature in zip(model.coefficients.toArray(), features, strict=True)]
-    return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
+    *weights, intercept = np.round([*model.coefficients.toArray(), model.intercept], WEIGHT_DIGITS)
+    terms = [f"({weight}D) * ({feature})" for weight, feature in zip(weights, features, strict=True)]
+    return f"1 / (1 + exp(-({intercept}D + {' + '.join(terms)})))"

@@ -13,6 +13,7 @@ from tallyhouse.sources.shop import Source, open_shop
 
 # Whose track record is a feature, and how many average lines each record is diluted with.
 PRIOR_LINES = {"category_id": 100, "product_id": 100, "customer_id": 30}
+# Training lines fall into folds 0 to 4 by their order. Lines to be scored are fold 5.
 FOLDS = 5
 
 
@@ -40,15 +41,16 @@ def return_risk_model(spark: SparkSession, source: Source, *, cutoff: datetime =
             ),
         )
     )
-    training = f"fold < {FOLDS}"
-    (overall,) = lines.where(training).selectExpr("(count_if(was_returned) + 1) / (count(*) + 2)").first()
-
-    records = in_parallel(spark, lambda key: materialize(_track_records(lines.where(training), key, overall)), PRIOR_LINES)
+    is_example = f"fold < {FOLDS}"
+    examples = lines.where(is_example)
+    (overall,) = examples.selectExpr("(count_if(was_returned) + 1) / (count(*) + 2)").first()
+    records = in_parallel(spark, lambda key: materialize(_track_records(examples, key, overall)), PRIOR_LINES)
     for key, record in records.items():
         lines = lines.join(record, key, "left")
+
     features = ["log_price", *(f"coalesce({key}_record[fold], 0)" for key in records)]
-    probability = fit_probability(lines.where(training), features, "was_returned")
-    return lines.where(f"NOT {training}").select("order_item_id", "was_returned", *named(return_probability=probability))
+    estimate = named(return_probability=fit_probability(lines.where(is_example), features, "was_returned"))
+    return lines.where(f"NOT {is_example}").select("order_item_id", "was_returned", *estimate)
 
 
 def _track_records(lines: DataFrame, key: str, overall: float) -> DataFrame:

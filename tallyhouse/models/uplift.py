@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import facts
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import doubles, named
 from tallyhouse.functions.money import amount, amount_or_zero
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.periods import join_periods
@@ -86,7 +86,9 @@ def _timeline(shop: Shop, offers: DataFrame) -> DataFrame:
         "store_id",
         *named(day=day_of("order_datetime"), orders="1", margin="revenue - cost"),
     )
-    changes = offers.where("start_date < end_date").selectExpr("store_id", "stack(2, start_date, 1, end_date, -1) AS (day, change)")
+    changes = offers.where("start_date < end_date").selectExpr(
+        "store_id", "stack(2, start_date, 1, end_date, -1) AS (day, change)"
+    )
     by_day = "OVER (PARTITION BY store_id ORDER BY day)"
     return (
         stack([trade, changes])
@@ -123,7 +125,7 @@ def _quiet_trade(timeline: DataFrame) -> DataFrame:
 
 def _elapsed(factors: np.ndarray) -> str:
     """A SQL array that gives, for each slot, the sum of the factors of all earlier days."""
-    return f"array({', '.join(f'{total}D' for total in np.cumsum([0.0, *factors]))})"
+    return doubles(np.cumsum([0.0, *factors]))
 
 
 def _with_rates(stores: DataFrame, factors: np.ndarray) -> DataFrame:
@@ -135,9 +137,12 @@ def _with_rates(stores: DataFrame, factors: np.ndarray) -> DataFrame:
 def _fit_day_factors(stores: DataFrame, quiet_orders: np.ndarray) -> np.ndarray:
     """Alternate between store rates and day factors until they settle (iterative proportional fitting)."""
     factors = quiet_orders
-    for _ in range(MAX_FITTING_PASSES if quiet_orders.any() else 0):
-        # Every store starts out quiet. Summing rates as stores leave and rejoin gives each day's quiet rate.
-        turns = _with_rates(stores, factors).selectExpr("rate", "inline(array_prepend(switches, struct(0 AS slot, 1 AS turn)))")
+    if not factors.any():
+        return factors
+    # Every store starts out quiet. Summing rates as stores leave and rejoin gives each day's quiet rate.
+    every_turn = "inline(array_prepend(switches, struct(0 AS slot, 1 AS turn)))"
+    for _ in range(MAX_FITTING_PASSES):
+        turns = _with_rates(stores, factors).selectExpr("rate", every_turn)
         changes = turns.groupBy("slot").agg(*named(change="sum(turn * rate)")).toArrow()
         quiet_rate = np.cumsum(np.bincount(changes["slot"], changes["change"], minlength=len(factors)))
         refitted = np.divide(quiet_orders, quiet_rate, out=np.zeros_like(factors), where=quiet_orders > 0)

@@ -40,7 +40,8 @@ class CodeFormat:
         number = f"(_high * {lows} + _low)"
         letters = [f"chr(65 + {number} DIV {10**self.digits * 26**place} % 26)" for place in range(self.letters)]
         digits = f"lpad(CAST({number} % {10**self.digits} AS STRING), {self.digits}, '0')"
-        return mixed.selectExpr(*rows.columns, f"concat({', '.join([literal(self.prefix), *letters, digits])}) AS {name}")
+        code = " || ".join([literal(self.prefix), *letters, digits])
+        return mixed.selectExpr(*rows.columns, f"{code} AS {name}")
 
 
 def with_unique_codes(rows: DataFrame, name: str, taken: DataFrame, form: CodeFormat, draws: Draws) -> DataFrame:

@@ -40,4 +40,4 @@ def _pick_representatives(edges: DataFrame, step: int) -> DataFrame:
 def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = edges.join(merged_into.selectExpr(f"node AS {end}", f"root AS root_{end}"), end)
-    return edges.where("root_a <> root_b").selectExpr("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b").distinct()
+    return edges.selectExpr("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b").where("a <> b").distinct()

@@ -35,9 +35,10 @@ class Groups:
         """
         partitions = shuffle_partitions(rows.sparkSession)
         sampled = rows.select(*key).sample(SAMPLE_FRACTION, seed=0).select(*named(key_hash=_hash_of(key)))
-        largest = sampled.rollup("key_hash").count().orderBy(F.desc("count")).limit(partitions + 1)
-        sizes = dict(largest.collect())
-        threshold = max(MIN_SAMPLED_ROWS, sizes.pop(None, 0) / partitions)
+        counted = sampled.rollup("key_hash").count().where(f"count > {MIN_SAMPLED_ROWS}")
+        sizes = dict(counted.orderBy(F.desc("count")).take(partitions + 1))
+        # The rollup's grand total, which has no hash, is the size of the sample.
+        threshold = sizes.pop(None, 0) / partitions
         return cls(key, tuple(sorted(key_hash for key_hash, size in sizes.items() if size > threshold)))
 
     def lookup(self, rows: DataFrame, per_group: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:

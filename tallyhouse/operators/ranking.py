@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 Ordering = Sequence[str | Column]
@@ -28,7 +27,7 @@ def ranked(rows: DataFrame, order_by: Ordering, sums: Sequence[str] = (), series
     ordering = ["_series", *order_by]
     sliced = materialize(
         rows.select("*", *named(_series=series))
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *ordering)
+        .repartitionByRange(*ordering)
         .sortWithinPartitions(*ordering)
         .select("*", *named(_slice="spark_partition_id()", _row="monotonically_increasing_id()"))
     )

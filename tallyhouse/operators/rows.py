@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import literal, named
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -36,3 +36,13 @@ def highest_ids(*tables: DataFrame) -> dict[str, int]:
     keys = [table.columns[0] for table in tables]
     ids = stack(table.select(key) for table, key in zip(tables, keys, strict=True))
     return ids.agg(*named(**{key: f"coalesce(max({key}), 0)" for key in keys})).first().asDict()
+
+
+def id_range(rows: DataFrame, column: str) -> str:
+    """The condition that a column lies between its lowest and highest value in these rows.
+
+    Ids grow with time, so a batch spans few of them. As a filter on a large table that the batch is
+    about to be joined with, the range lets Parquet skip most of that table unread.
+    """
+    low, high = rows.selectExpr(f"min({column})", f"max({column})").first()
+    return "FALSE" if low is None else f"{column} >= {literal(low)} AND {column} <= {literal(high)}"

@@ -17,7 +17,7 @@ from tallyhouse.operators.ranking import ranked, top_per_group
 
 
 def _share_of(share: float, rows: str) -> str:
-    """floor(share * rows), in decimals because 0.1 * 30 is not 3 in binary floating point."""
+    """floor(share * rows), in decimals because 0.29 * 100 is below 29 in binary floating point."""
     return f"CAST(floor({literal(share)} * {rows}) AS BIGINT)"
 
 
@@ -29,8 +29,9 @@ def shuffled(rows: DataFrame, draws: Draws) -> DataFrame:
 def draw_exactly(rows: DataFrame, fraction: float, draws: Draws, cap: int | None = None) -> DataFrame:
     """Exactly min(floor(fraction * n), cap) of the n rows, without replacement, numbered by `draw_no`."""
     size = _share_of(fraction, "row_count")
-    drawn = shuffled(rows, draws).where(f"position <= {size}" + (f" AND position <= {cap:d}" if cap is not None else ""))
-    return drawn.select(*named(draw_no="position"), *rows.columns)
+    if cap is not None:
+        size = f"least({size}, {cap:d})"
+    return shuffled(rows, draws).where(f"position <= {size}").select(*named(draw_no="position"), *rows.columns)
 
 
 def draw_per_group(rows: DataFrame, group: str, k: int, draws: Draws) -> DataFrame:
@@ -72,4 +73,5 @@ def with_drawn_parent(
     ]
     pool = draws.weighted(f"{label} pool", {index: pool.weight for index, pool in enumerate(pools)})
     drawn = rows.select("*", *named(_drawn=f"array({', '.join(positions)})[{pool}]"))
-    return drawn.join(parents.withColumnRenamed("position", "_drawn").drop("row_count"), "_drawn", "left").drop("_drawn")
+    by_position = parents.withColumnRenamed("position", "_drawn").drop("row_count")
+    return drawn.join(by_position, "_drawn", "left").drop("_drawn")

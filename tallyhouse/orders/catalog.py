@@ -15,17 +15,15 @@ def active_catalog(spark: SparkSession, source: Source, *, min_products: int = M
     """Number each store's sellable products, and tell whether it has enough of them to take orders."""
     active = open_shop(spark, source)["products"].where(ACTIVE_PRODUCT)
     active = active.select("product_id", "store_id", *named(unit_price=amount("unit_price")))
-    return (
-        Groups.of(active, "store_id")
-        .ranked(active, ["product_id"])
-        .select(*active.columns, "position", *named(catalog_size="row_count", meets_minimum=f"row_count >= {min_products:d}"))
-    )
+    sizes = named(catalog_size="row_count", meets_minimum=f"row_count >= {min_products:d}")
+    return Groups.of(active, "store_id").ranked(active, ["product_id"]).select(*active.columns, "position", *sizes)
 
 
 def with_lifecycle(promotions: DataFrame, horizon: date, as_of: date) -> DataFrame:
     """Add `effective_end`, which is cut at the horizon, and the `new_status` that follows from it."""
     end = f"least(end_date, {literal(horizon)})"
-    return promotions.select("*", *named(effective_end=end, new_status=f"if({end} > {literal(as_of)}, 'active', 'expired')"))
+    status = f"if({end} > {literal(as_of)}, 'active', 'expired')"
+    return promotions.select("*", *named(effective_end=end, new_status=status))
 
 
 def promo_lifecycle(

@@ -51,14 +51,14 @@ def number_orders(orders: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
     One pass serves all four tables, since the ids before an order's lines are a running sum of line
     counts, and likewise for its promotions.
     """
-    sized = orders.drop("basket").select("*", *named(line_count="size(lines)", promo_count="size(discounts)"))
-    return ranked(sized, ARRIVAL_ORDER, sums=["line_count", "promo_count"]).select(
+    sized = orders.drop("basket").select("*", *named(line_count="size(lines)", promos_applied="size(discounts)"))
+    return ranked(sized, ARRIVAL_ORDER, sums=["line_count", "promos_applied"]).select(
         "*",
         *named(
             order_id=f"{last_ids['order_id']} + position",
             payment_id=f"{last_ids['payment_id']} + position",
             items_before=f"{last_ids['order_item_id']} + running_line_count - line_count",
-            promos_before=f"{last_ids['order_promo_id']} + running_promo_count - promo_count",
+            promos_before=f"{last_ids['order_promo_id']} + running_promos_applied - promos_applied",
         ),
     )
 
@@ -66,7 +66,7 @@ def number_orders(orders: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
 def split_orders(numbered: DataFrame) -> dict[str, DataFrame]:
     """Split numbered nested orders into the rows of `ORDER_TABLES`, by table name."""
     lines = numbered.selectExpr("order_id", "items_before", "inline(lines)")
-    discounts = numbered.selectExpr("order_id", "promos_before", "order_datetime", "posexplode(discounts) AS (slot, applied)")
+    discounts = numbered.selectExpr("*", "posexplode(discounts) AS (slot, applied)")
     rows = {
         STORE_ORDERS: numbered,
         ORDER_ITEMS: lines.selectExpr("*", "items_before + line_no AS order_item_id"),
@@ -89,7 +89,9 @@ def settle_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Give the single payment of every bookable checkout: the full order total, or 0 if it failed."""
     shop = open_shop(spark, source)
     orders = quote(distinct_checkouts(shop), shop).where(BOOKABLE)
-    return orders.select("checkout_id", "payment_datetime", "payment_method", "payment_status", "amount_paid", "currency")
+    return orders.select(
+        "checkout_id", "payment_datetime", "payment_method", "payment_status", "amount_paid", "currency"
+    )
 
 
 def assign_order_ids(spark: SparkSession, source: Source) -> DataFrame:
@@ -103,5 +105,7 @@ def assign_order_ids(spark: SparkSession, source: Source) -> DataFrame:
     last_item = f"if(items > 0, {last['order_item_id']} + running_items, NULL)"
     return ranked(arrivals, ARRIVAL_ORDER, sums=["items"]).select(
         "checkout_id",
-        *named(order_id=f"{last['order_id']} + position", first_item_id=f"{last_item} - items + 1", last_item_id=last_item),
+        *named(
+            order_id=f"{last['order_id']} + position", first_item_id=f"{last_item} - items + 1", last_item_id=last_item
+        ),
     )

@@ -19,7 +19,7 @@ from tallyhouse.sources.shop import Source, open_shop
 
 
 def _running_offers(events: DataFrame, promotions: DataFrame, time: str) -> DataFrame:
-    offers = promotions.select("promo_id", "store_id", "promo_type", "promo_value", "min_spend", "start_date", "end_date")
+    offers = promotions.drop("promo_code", "promo_status")
     return join_periods(events, offers, ["store_id"], day_of(time)).where(offer_runs_at(time))
 
 
@@ -64,10 +64,11 @@ def with_discounts(orders: DataFrame) -> DataFrame:
         "CASE offer.promo_type WHEN 'percent' THEN order_subtotal * offer.promo_value * 0.01"
         " WHEN 'fixed' THEN offer.promo_value ELSE shipping_fee END"
     )
+    claim = f"struct(offer.promo_id, {worth} AS worth)"
     granted = f"if(claimed > cap, {amount(pro_rata('cap', 'claim.worth', 'claimed'))}, claim.worth)"
-    discount = f"struct(claim.promo_id AS promo_id, claim.worth AS uncapped_discount, {granted} AS discount_amount_applied)"
+    discount = f"struct(claim.promo_id, claim.worth AS uncapped_discount, {granted} AS discount_amount_applied)"
     return (
-        orders.select("*", *named(claims=f"transform(offers, offer -> struct(offer.promo_id AS promo_id, {worth} AS worth))"))
+        orders.select("*", *named(claims=f"transform(offers, offer -> {claim})"))
         .select("*", *named(claimed=_sum_of("claims.worth"), cap=charge("order_subtotal + shipping_fee")))
         .select("*", *named(discounts=f"transform(claims, claim -> {discount})"))
         .select("*", *named(discount_total=_sum_of("discounts.discount_amount_applied")))

@@ -1,10 +1,9 @@
 """Booking checkouts into the order tables, each exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.functions.columns import named
-from tallyhouse.operators.rows import highest_ids
+from tallyhouse.operators.rows import highest_ids, id_range, stack
 from tallyhouse.orders.checkout import BOOKABLE, ORDER_TABLES, number_orders, quote, split_orders
 from tallyhouse.orders.pricing import distinct_checkouts
 from tallyhouse.schema import CHECKOUTS, STORE_ORDERS
@@ -13,9 +12,10 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Shop, Source, open_shop
 
 JOURNAL = "checkout_journal"
-JOURNAL_AMOUNTS = ("order_subtotal", "tax_amount", "discount_total", "order_total", "amount_paid")
-JOURNAL_SCHEMA = "checkout_id bigint, outcome string, order_id bigint, line_count int, promo_count int, " + ", ".join(
-    f"{name} decimal(18, 2)" for name in JOURNAL_AMOUNTS
+JOURNAL_SCHEMA = (
+    "checkout_id bigint, outcome string, order_id bigint, line_count int, order_subtotal decimal(18, 2),"
+    " tax_amount decimal(18, 2), promos_applied int, discount_total decimal(18, 2), order_total decimal(18, 2),"
+    " amount_paid decimal(18, 2)"
 )
 
 
@@ -29,6 +29,8 @@ class OrderBook:
 
     def __init__(self, folder: OutputFolder):
         self.folder = folder
+        self._highest_ids: dict[str, int] = {}
+        self._versions_read = 0
 
     def journal(self) -> DataFrame:
         """One row per checkout so far: 'booked', with its order id and amounts, or 'rejected'."""
@@ -44,24 +46,36 @@ class OrderBook:
 
     def book(self, version: Version, shop: Shop) -> None:
         """Write into `version` the bookings of those checkouts of the shop that the journal lacks."""
-        pending = distinct_checkouts(shop).join(self.journal(), "checkout_id", "left_anti")
+        pending = distinct_checkouts(shop)
+        if version.number > 0:
+            dealt_with = self.journal().where(id_range(shop["checkouts"], "checkout_id"))
+            pending = pending.join(dealt_with, "checkout_id", "left_anti")
         quotes = materialize(quote(pending, shop))
         orders = number_orders(quotes.where(BOOKABLE), self._last_ids(shop))
         rejected = quotes.where(f"NOT {BOOKABLE}").selectExpr(*CHECKOUTS.columns, "rejection AS reason")
-        journal = orders.select(
-            "checkout_id", *named(outcome="'booked'"), "order_id", "line_count", "promo_count", *JOURNAL_AMOUNTS
-        ).unionByName(rejected.select("checkout_id", F.lit("rejected").alias("outcome")), allowMissingColumns=True)
+        outcomes = [
+            orders.selectExpr("*", "'booked' AS outcome"), rejected.selectExpr("checkout_id", "'rejected' AS outcome")
+        ]
+        journal = stack(outcomes).select(StructType.fromDDL(JOURNAL_SCHEMA).names)
 
         tables = split_orders(orders)
         version.write(STORE_ORDERS.name, tables.pop(STORE_ORDERS.name))
         version.write_all({**tables, "quarantine/checkouts": rejected, JOURNAL: journal})
 
     def _last_ids(self, shop: Shop) -> dict[str, int]:
-        """The highest id in each order table, here or in the shop, which may not have any orders yet."""
-        sources = (self.tables(), shop)
-        return highest_ids(
-            *(source[table.name].select(table.primary_key) for table in ORDER_TABLES for source in sources if table.name in source)
-        )
+        """The highest id in each order table, here or in the shop, which may not have any orders yet.
+
+        The shop's tables are scanned once. A later call reads only the versions published since.
+        """
+        versions = self.folder.versions()
+        unread = versions[self._versions_read :]
+        tables = [self.folder.read_versions(table.name, unread, table.landed_schema) for table in ORDER_TABLES]
+        if not self._highest_ids:
+            tables += [shop[table.name].select(table.primary_key) for table in ORDER_TABLES if table.name in shop]
+        for key, highest in highest_ids(*tables).items():
+            self._highest_ids[key] = max(highest, self._highest_ids.get(key, highest))
+        self._versions_read = len(versions)
+        return self._highest_ids
 
 
 def checkout_booking(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
@@ -73,9 +87,4 @@ def checkout_booking(spark: SparkSession, source: Source, output: Location | Non
     book = OrderBook(OutputFolder.at(spark, output, "bookings"))
     with book.folder.publish("booking") as version:
         book.book(version, open_shop(spark, source))
-    return (
-        book.journal()
-        .where("outcome = 'booked'")
-        .withColumnRenamed("promo_count", "promos_applied")
-        .select("checkout_id", "order_subtotal", "tax_amount", "promos_applied", "discount_total", "order_total", "amount_paid")
-    )
+    return book.journal().where("outcome = 'booked'").drop("outcome", "order_id", "line_count")

@@ -7,8 +7,15 @@ from tallyhouse.quality.validation import table_row_counts
 from tallyhouse.schema import TABLES
 from tallyhouse.sources.outputs import Location, OutputFolder
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.synthesis import master_data, trade
+from tallyhouse.synthesis.master_data import (
+    invent_categories,
+    invent_customers,
+    invent_products,
+    invent_promotions,
+    invent_stores,
+)
 from tallyhouse.synthesis.profile import Profile
+from tallyhouse.synthesis.trade import book_with_random_offers, invent_checkouts, invent_returns
 
 
 def generate_shop(spark: SparkSession, output: Location, profile: Profile | None = None) -> DataFrame:
@@ -25,18 +32,19 @@ def generate_shop(spark: SparkSession, output: Location, profile: Profile | None
     with OutputFolder(spark, output).publish("generated") as version:
 
         def add(**tables: DataFrame) -> None:
-            shop.update(version.write_all({name: rows.select(conformed_columns(TABLES[name])) for name, rows in tables.items()}))
+            typed = {name: rows.select(conformed_columns(TABLES[name])) for name, rows in tables.items()}
+            shop.update(version.write_all(typed))
 
         add(
-            stores=master_data.invent_stores(ids("store_id", profile.stores), profile),
-            customers=master_data.invent_customers(ids("customer_id", profile.customers), profile),
-            categories=master_data.invent_categories(ids("category_id", profile.categories)),
+            stores=invent_stores(ids("store_id", profile.stores), profile),
+            customers=invent_customers(ids("customer_id", profile.customers), profile),
+            categories=invent_categories(ids("category_id", profile.categories)),
         )
         add(
-            products=master_data.invent_products(ids("product_id", profile.products), shop["stores"], shop["categories"], profile),
-            promotions=master_data.invent_promotions(ids("promo_id", profile.promotions), shop["stores"], profile),
+            products=invent_products(ids("product_id", profile.products), shop["stores"], shop["categories"], profile),
+            promotions=invent_promotions(ids("promo_id", profile.promotions), shop["stores"], profile),
         )
-        checkouts = materialize(trade.invent_checkouts(ids("checkout_id", profile.orders), shop, profile))
-        add(**trade.book_with_random_offers(checkouts, shop, profile))
-        add(**trade.invent_returns(spark, shop, profile))
+        checkouts = materialize(invent_checkouts(ids("checkout_id", profile.orders), shop, profile))
+        add(**book_with_random_offers(checkouts, shop, profile))
+        add(**invent_returns(spark, shop, profile))
     return table_row_counts(spark, shop)

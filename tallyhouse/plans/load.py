@@ -101,6 +101,11 @@ def _sizes(stages: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
         .agg(*named(**{stage: f"sum(size) FILTER (WHERE stage = {literal(stage)})" for stage in stages}))
         .select(
             "table_name",
-            *named(rows_read="read", repeated_rows="read - rejected - loaded", rejected_rows="rejected", loaded_rows="loaded"),
+            *named(
+                rows_read="read",
+                repeated_rows="read - rejected - loaded",
+                rejected_rows="rejected",
+                loaded_rows="loaded",
+            ),
         )
     )

@@ -62,7 +62,7 @@ def analysis_report_pack(spark: SparkSession, source: Source, output: Location |
         def publish(name: str) -> DataFrame:
             report = REPORTS[name]
             written = version.write(name, report.numbered(report.run(spark, shop)))
-            subject = f"CAST({report.subject} AS STRING)"
-            return written.select(*named(report=literal(name), position="position", subject=subject, headline=report.headline))
+            figures = named(subject=f"STRING({report.subject})", headline=report.headline)
+            return written.select(*named(report=literal(name)), "position", *figures)
 
         return version.write(HEADLINES, stack(in_parallel(spark, publish, REPORTS).values()))

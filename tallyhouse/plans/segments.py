@@ -31,7 +31,9 @@ def customer_segment_upsert(spark: SparkSession, source: Source, output: Locatio
     segments = KeyedTable(folder, "customer_segments", SEGMENT_SCHEMA, ["customer_id"])
 
     if not folder.versions():
-        labels = named(customer_segment=segment_of("orders"), previous_segment=segment_of("orders"), merge_action="'unchanged'")
+        labels = named(
+            customer_segment=segment_of("orders"), previous_segment=segment_of("orders"), merge_action="'unchanged'"
+        )
         with folder.publish("history") as version:
             segments.upsert(version, _per_customer(customer_orders(shop)).select("*", *labels))
 

@@ -24,12 +24,12 @@ def refund_settlement(spark: SparkSession, source: Source, output: Location | No
     """
     shop = open_shop(spark, source)
     open_items = distinct_return_items(shop).where("refund_amount IS NULL")
-    quotes = materialize(with_refund_due(open_items, shop).select("return_item_id", "return_id", "line_order", "refund_due"))
+    quotes = materialize(with_refund_due(open_items, shop))
 
     with OutputFolder.at(spark, output, "refunds").publish("settlement") as version:
         outcomes = version.write("settlement_report", _outcomes(spark, shop, quotes))
         settled = outcomes.where("outcome = 'settled'").select("return_id", "refund_total")
-        priced = quotes.join(settled, "return_id", "left_semi").select("return_item_id", *named(refund_amount="refund_due"))
+        priced = quotes.join(settled, "return_id").selectExpr("return_item_id", "refund_due AS refund_amount")
         version.write_all(
             {
                 "order_returns": update_by_key(shop["order_returns"], settled, "return_id"),
@@ -49,6 +49,7 @@ def _outcomes(spark: SparkSession, shop: Shop, quotes: DataFrame) -> DataFrame:
     returnable = returnable_orders(spark, shop).select("order_id", "payment_id", "amount_paid")
     outcome = {"untouched": "open_items IS NULL", "settled": "items_order = order_id AND payment_id IS NOT NULL"}
     items_total = "coalesce(priced, 0) + if(outcome = 'settled', due, 0)"
+    new_total = capped_refund(items_total, "amount_paid")
     return (
         Groups.of(shop["order_returns"], "order_id")
         .lookup(shop["order_returns"], returnable, "return_id", "left")
@@ -61,7 +62,7 @@ def _outcomes(spark: SparkSession, shop: Shop, quotes: DataFrame) -> DataFrame:
             *named(
                 items_priced="if(outcome = 'settled', open_items, 0)",
                 item_refund_total=amount(items_total),
-                refund_total=amount(f"if(outcome = 'settled', {capped_refund(items_total, 'amount_paid')}, refund_total)"),
+                refund_total=amount(f"if(outcome = 'settled', {new_total}, refund_total)"),
             ),
         )
     )

@@ -11,6 +11,7 @@ from tallyhouse.quality.validation import validation_report
 from tallyhouse.sources.outputs import Location, OutputFolder
 from tallyhouse.sources.shop import Source
 
+STAGE_FOLDERS = ("database", "validation", "reports")
 VALIDATION_REPORT = "validation_report"
 
 
@@ -24,7 +25,7 @@ def load_validate_analyse(spark: SparkSession, source: Source, output: Location
     Returns the loaded table sizes, the check results and the report headlines in one table.
     """
     run = OutputFolder.at(spark, output, "workflow").path
-    database, validation, reports = (OutputFolder(spark, f"{run}/{name}") for name in ("database", "validation", "reports"))
+    database, validation, reports = (OutputFolder(spark, f"{run}/{name}") for name in STAGE_FOLDERS)
 
     if not database.versions():
         database_load(spark, source, database.path)
@@ -46,4 +47,6 @@ def load_validate_analyse(spark: SparkSession, source: Source, output: Location
 def _results(
     stage: str, rows: DataFrame, name: str, result: str, position: str = "1", subject: str = "CAST(NULL AS STRING)"
 ) -> DataFrame:
-    return rows.select(*named(stage=literal(stage), name=name, position=position, subject=subject, result=amount(result)))
+    return rows.select(
+        *named(stage=literal(stage), name=name, position=position, subject=subject, result=amount(result))
+    )

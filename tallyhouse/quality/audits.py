@@ -26,7 +26,11 @@ def payment_exceptions(spark: SparkSession, source: Source) -> DataFrame:
         .select("payment_id", "order_id", "amount_paid", "payment_datetime", *named(failed="payment_status = 'failed'"))
         .distinct()
         .groupBy("order_id")
-        .agg(*named(payments="count(*)", paid=total("amount_paid"), failed="max(failed)", paid_at="min(payment_datetime)"))
+        .agg(
+            *named(
+                payments="count(*)", paid=total("amount_paid"), failed="max(failed)", paid_at="min(payment_datetime)"
+            )
+        )
     )
     problems = {
         "no_order": "booked IS NULL",
@@ -66,7 +70,9 @@ def order_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame
         shop["store_orders"]
         .join(lines, "order_id", "left")
         .join(promotions_per_order(shop), "order_id", "left")
-        .selectExpr("order_id", f"stack({len(expected)}, {comparisons}) AS (column_name, stored_amount, expected_amount)")
+        .selectExpr(
+            "order_id", f"stack({len(expected)}, {comparisons}) AS (column_name, stored_amount, expected_amount)"
+        )
         .select("*", *named(gap=amount("stored_amount - expected_amount")))
         .where(f"abs(gap) > {ONE_CENT}")
     )
@@ -162,7 +168,12 @@ def return_item_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = open_shop(spark, source)
     returns = shop["order_returns"].selectExpr(
-        "return_id", "order_id", "return_status", "return_request_date", "customer_id AS claimant", "TRUE AS return_found"
+        "return_id",
+        "order_id",
+        "return_status",
+        "return_request_date",
+        "customer_id AS claimant",
+        "TRUE AS return_found",
     )
     items = distinct_return_items(shop).join(returns, "return_id", "left")
     items = materialize(items.where("NOT return_status <=> 'rejected'"))

@@ -43,8 +43,11 @@ def not_null_violations(spark: SparkSession, source: Source) -> DataFrame:
 def check_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Count the negative amounts and the quantities below 1 in every such column. A null passes."""
     shop = open_shop(spark, source)
-    rules = {table: {f.name: f"count_if({f.out_of_range})" for f in table.fields if f.out_of_range} for table in DATABASE}
-    return stack(_tally(shop[table.name], table, counts) for table, counts in rules.items() if counts)
+    return stack(
+        _tally(shop[table.name], table, counts)
+        for table in DATABASE
+        if (counts := {f.name: f"count_if({f.out_of_range})" for f in table.fields if f.out_of_range})
+    )
 
 
 def unique_violations(spark: SparkSession, source: Source) -> DataFrame:

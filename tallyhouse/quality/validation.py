@@ -81,7 +81,11 @@ def orphan_rows(spark: SparkSession, source: Source) -> DataFrame:
     return stack(
         shop[table.name]
         .join(shop[table.field(column).parent].select(column), column, "left_anti")
-        .select(*named(table_name=literal(table.name), column_name=literal(column), row_id=table.primary_key, missing_id=column))
+        .select(
+            *named(
+                table_name=literal(table.name), column_name=literal(column), row_id=table.primary_key, missing_id=column
+            )
+        )
         for table, column in ORPHAN_CHECKS.values()
     )
 

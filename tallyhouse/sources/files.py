@@ -1,37 +1,31 @@
 """The few file operations that Spark's readers and writers lack, on any storage Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     return storage.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    storage, location = _locate(spark, folder)
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
+    storage, location = locate(spark, folder)
     if not storage.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(entry.getPath().getName() for entry in storage.listStatus(location, matching))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it is either there or not, also on an object store."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     storage.create(location, False).close()
-
-
-def remove_own_folder(spark: SparkSession, path: str, at_exit: bool = False) -> None:
-    """Remove a scratch folder that this application made, now or when the application ends."""
-    storage, location = _locate(spark, path)
-    if at_exit:
-        storage.deleteOnExit(location)
-    else:
-        storage.delete(location, True)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import named
+from tallyhouse.operators.rows import id_range
 from tallyhouse.sources.outputs import OutputFolder, Version
 
 SNAPSHOT_INTERVAL = 16
@@ -30,8 +31,9 @@ class KeyedTable:
         """The current rows: all of them, or only those whose key occurs in `keys`."""
         versions = self._versions_since_snapshot()
         rows = self.folder.read_versions(self.name, versions, self._stored_schema)
-        if keys is not None:
-            rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
+        if keys is not None and versions:
+            nearby = rows.where(id_range(keys, self.key[0]))
+            rows = nearby.join(keys.select(self.key).distinct(), self.key, "left_semi")
         if len(versions) > 1:
             rows = self._newest(rows)
         return rows.where("NOT _withdrawn").select(*self._types)
@@ -42,7 +44,7 @@ class KeyedTable:
         rows = changes.select(*named(**typed, _withdrawn=withdraw_if, _version=str(version.number)))
         if version.number > 0 and version.number % SNAPSHOT_INTERVAL == 0:
             stored = self.folder.read_versions(self.name, self._versions_since_snapshot(), self._stored_schema)
-            rows = self._newest(rows.unionByName(stored)).where("NOT _withdrawn")
+            rows = self._newest(rows.unionByName(stored)).where("NOT _withdrawn").sortWithinPartitions(self.key)
         version.write(self.name, rows)
 
     def _versions_since_snapshot(self) -> list[Version]:

@@ -57,6 +57,7 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: Location):
         self.spark = spark
         self.path = os.fspath(path).rstrip("/")
+        self._known: list[Version] = []
 
     @classmethod
     def at(cls, spark: SparkSession, path: Location | None, purpose: str) -> "OutputFolder":
@@ -64,8 +65,12 @@ class OutputFolder:
         return cls(spark, path or fresh_folder(spark, purpose))
 
     def versions(self) -> list[Version]:
-        """The published versions, oldest first."""
-        return [self._version(name) for name in files.list_names(self.spark, f"{self.path}/_published")]
+        """The published versions, oldest first. Versions never change, so only later ones are looked for."""
+        known = self._known or self._published("*")
+        while known and (following := self._published(f"{known[-1].number + 1:08d}.*")):
+            known = known + following
+        self._known = known
+        return known
 
     def latest(self) -> Version | None:
         versions = self.versions()
@@ -100,6 +105,9 @@ class OutputFolder:
             raise RuntimeError(f"another run published to {self.path} in the meantime; run again")
         files.create_marker(self.spark, f"{self.path}/_published/{name}")
 
+    def _published(self, pattern: str) -> list[Version]:
+        return [self._version(name) for name in files.list_names(self.spark, f"{self.path}/_published", pattern)]
+
     def _next_number(self) -> int:
         latest = self.latest()
         return latest.number + 1 if latest else 0

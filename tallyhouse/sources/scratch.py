@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import files
 
-_tables_in_scope: ContextVar[list[str] | None] = ContextVar("tables_in_scope", default=None)
+_current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,21 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
     rows.write.parquet(path)
-    if (scope := _tables_in_scope.get()) is not None:
-        scope.append(path)
+    storage, just_written = files.locate(spark, path)
+    if scope := _current_scope.get():
+        scope.callback(storage.delete, just_written, True)
     else:
-        files.remove_own_folder(spark, path, at_exit=True)
+        storage.deleteOnExit(just_written)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables that the block makes as soon as it ends, for applications that run for long."""
-    made: list[str] = []
-    outer = _tables_in_scope.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_current_scope.reset, _current_scope.set(scope))
         yield
-    finally:
-        _tables_in_scope.reset(outer)
-        for path in made:
-            files.remove_own_folder(spark, path)

@@ -93,7 +93,8 @@ class _LandedShop(_StoredShop):
         stem, reader = f"{self._path}/{table.name}", self._spark.read
         if files.exists(self._spark, f"{stem}.parquet"):
             return reader.schema(table.landed_schema).parquet(f"{stem}.parquet")
-        return _from_text(reader.csv(f"{stem}.csv", header=True, enforceSchema=False, multiLine=True, escape='"'), table)
+        text = reader.csv(f"{stem}.csv", header=True, enforceSchema=False, multiLine=True, escape='"')
+        return _from_text(text, table)
 
 
 class _SqliteShop(_StoredShop):

@@ -39,7 +39,8 @@ def read_as_text(spark: SparkSession, path: str, name: str) -> DataFrame:
     address, parts = _address(path), shuffle_partitions(spark)
     with closing(sqlite3.connect(address, uri=True)) as database:
         columns = [column for (column,) in database.execute("SELECT name FROM pragma_table_info(?)", [name])]
-        [(first,)], [(last,)] = (database.execute(f'SELECT ifnull({end}(rowid), 0) FROM "{name}"') for end in ("min", "max"))
+        (first,) = database.execute(f'SELECT ifnull(min(rowid), 0) FROM "{name}"').fetchone()
+        (last,) = database.execute(f'SELECT ifnull(max(rowid), 0) FROM "{name}"').fetchone()
     width = (last - first) // parts + 1
     values = ", ".join(f'CAST("{column}" AS TEXT)' for column in columns)
     select = f'SELECT {values} FROM "{name}" WHERE rowid BETWEEN ? AND ?'

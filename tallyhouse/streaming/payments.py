@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import first_label, named
 from tallyhouse.operators.groups import Groups
-from tallyhouse.operators.rows import stack
+from tallyhouse.operators.rows import id_range, stack
 from tallyhouse.schema import PAYMENTS, STORE_ORDERS
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.outputs import Location, OutputFolder, Version
@@ -44,9 +44,9 @@ def stream_payment_intake(
 
     def write(version: Version, batch: DataFrame) -> None:
         by_order = Groups.of(batch, "order_id")
-        orders = open_shop(spark, source)["store_orders"].selectExpr("order_id", "TRUE AS booked")
-        rivals = batch.unionByName(accepted.read(batch).drop("outcome")).distinct()
-        rivals = by_order.lookup(rivals, orders, "payment_id", "left")
+        orders = open_shop(spark, source)["store_orders"].where(id_range(batch, "order_id"))
+        rivals = by_order.gather(batch.unionByName(accepted.read(batch).drop("outcome"))).distinct()
+        rivals = by_order.lookup(rivals, orders.selectExpr("order_id", "TRUE AS booked"), "payment_id", "left")
         rivals = by_order.with_totals(rivals, first_valid_id=f"min(if({invalid}, NULL, payment_id))")
         judged = materialize(rivals.select("*", *named(outcome=first_label(outcomes, "accepted"))))
         accepted.upsert(version, judged.where("outcome = 'accepted'"))
@@ -81,8 +81,7 @@ def stream_order_payment_match(
     )
 
     def write(version: Version, batch: DataFrame) -> None:
-        concerned = batch.select("order_id").distinct()
-        earlier = folder.read_appended("attempts", ATTEMPT_SCHEMA).join(concerned, "order_id", "left_semi")
+        earlier = folder.read_appended("attempts", ATTEMPT_SCHEMA).where(id_range(batch, "order_id"))
         arrived = version.write("attempts", batch.where("payment_id IS NOT NULL").select(payments.columns).distinct())
         placed = stack([batch.where("payment_id IS NULL"), matches.read(batch)]).select(orders.columns).distinct()
         matches.upsert(version, _match(placed, arrived.unionByName(earlier), within_minutes))

@@ -26,9 +26,9 @@ STATE_SETTINGS = {
 }
 
 
-def read_stream(spark: SparkSession, source: Location, table: Table) -> DataFrame:
+def read_stream(spark: SparkSession, landing: Location, table: Table) -> DataFrame:
     """The Parquet files of a landed table as a stream, with the table's declared schema."""
-    folder = os.fspath(source).rstrip("/")
+    folder = os.fspath(landing).rstrip("/")
     if not files.exists(spark, f"{folder}/{table.name}.parquet"):
         raise FileNotFoundError(f"table '{table.name}' is missing from {folder}")
     # A file stream wants a folder or a pattern; the pattern also matches a table that is a single file.
@@ -52,7 +52,7 @@ def start(
             # Stateful operators only commit their state once the batch has been computed.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(folder.spark), folder.publish(label) as version:
+        with scratch_scope(), folder.publish(label) as version:
             write(version, batch)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder.path}/_stream")

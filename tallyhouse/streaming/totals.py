@@ -15,6 +15,7 @@ from tallyhouse.functions.rules import (
 )
 from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.rows import id_range
 from tallyhouse.orders.refunds import collected_payments, distinct_return_items, with_refund_due
 from tallyhouse.schema import ORDER_PROMOTIONS, RETURN_ITEMS, STORE_ORDERS
 from tallyhouse.sources.keyed import KeyedTable
@@ -34,6 +35,12 @@ SEGMENT_SCHEMA = (
 )
 
 
+def _with_rows_of(table: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """Join the totals that a batch changed to a static table, reading only the part that can match."""
+    changed = materialize(changed)
+    return table.where(id_range(changed, key)).join(changed, key)
+
+
 def stream_stacking_alerts(
     spark: SparkSession,
     source: Location,
@@ -52,7 +59,7 @@ def stream_stacking_alerts(
     stacks = facts.promotions_per_order(applied, last_applied_at="max(applied_datetime)").where("promos_used > 1")
 
     def write(version: Version, changed: DataFrame) -> None:
-        orders = materialize(changed).join(facts.live_orders(open_shop(spark, source)), "order_id")
+        orders = _with_rows_of(facts.live_orders(open_shop(spark, source)), changed, "order_id")
         alerts.upsert(version, orders, withdraw_if=f"NOT {deep_discount(share)}")
 
     await_all(start(stacks, alerts.folder, write, every))
@@ -76,7 +83,7 @@ def stream_refund_totals(
 
     def write(version: Version, changed: DataFrame) -> None:
         shop = open_shop(spark, source)
-        returns = materialize(changed).join(shop["order_returns"], "return_id")
+        returns = _with_rows_of(shop["order_returns"], changed, "return_id")
         due = named(refund_due=capped_refund("item_refund_total", "coalesce(amount_paid, 0)"))
         capped = Groups.of(returns, "order_id").lookup(returns, collected_payments(shop), "return_id", "left")
         totals.upsert(version, capped.select("*", *due))

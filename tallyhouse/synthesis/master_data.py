@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.columns import array_of, literal, named
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.money import charge
+from tallyhouse.functions.text import ascii_lower
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.codes import CodeFormat
 from tallyhouse.operators.ranking import ranked
@@ -63,9 +64,11 @@ def invent_stores(ids: DataFrame, profile: Profile) -> DataFrame:
 def invent_customers(ids: DataFrame, profile: Profile) -> DataFrame:
     """A shopper for each `customer_id`. The id is part of the email, which makes that unique."""
     draws = profile.draws("customer_id")
-    names = named(first_name=draws.choice("first name", words.FIRST_NAMES), last_name=draws.choice("last name", words.LAST_NAMES))
+    names = named(
+        first_name=draws.choice("first name", words.FIRST_NAMES), last_name=draws.choice("last name", words.LAST_NAMES)
+    )
     columns = named(
-        email="lower(first_name || '.' || last_name) || '.' || customer_id || '@example.test'",
+        email=ascii_lower("concat_ws('.', first_name, last_name, customer_id) || '@example.test'"),
         signup_date=_some_day(draws, profile),
         customer_city=_town(draws),
         customer_country=literal(COUNTRY),
@@ -103,10 +106,14 @@ def invent_products(ids: DataFrame, stores: DataFrame, categories: DataFrame, pr
     return listed.select("*", *named(unit_price=price)).select("*", *columns).selectExpr(*PRODUCTS.landed_casts)
 
 
-def invent_promotions(ids: DataFrame, stores: DataFrame, profile: Profile, codes: CodeFormat | None = None) -> DataFrame:
+def invent_promotions(
+    ids: DataFrame, stores: DataFrame, profile: Profile, codes: CodeFormat | None = None
+) -> DataFrame:
     """An offer for each `promo_id`, in any of the stores. Those still running on the last day are active."""
     draws = profile.draws("promo_id")
-    values = " ".join(f"WHEN {literal(kind)} THEN {draws.choice('value', sizes)}" for kind, sizes in PROMO_VALUES.items())
+    values = " ".join(
+        f"WHEN {literal(kind)} THEN {draws.choice('value', sizes)}" for kind, sizes in PROMO_VALUES.items()
+    )
     offers = (
         _with_any(ids.select("promo_id"), stores, "store_id", draws)
         .select(
@@ -117,7 +124,12 @@ def invent_promotions(ids: DataFrame, stores: DataFrame, profile: Profile, codes
                 start_date=day_of(draws.time("start", profile.opening, profile.horizon - LAST_PROMO_START)),
             ),
         )
-        .select("*", *named(promo_value=f"CASE promo_type {values} END", end_date=f"start_date + {draws.choice('days', PROMO_DAYS)}"))
+        .select(
+            "*",
+            *named(
+                promo_value=f"CASE promo_type {values} END", end_date=f"start_date + {draws.choice('days', PROMO_DAYS)}"
+            ),
+        )
     )
     coded = (codes or CodeFormat()).with_codes(offers, "promo_id", "promo_code", profile.seed)
     return (

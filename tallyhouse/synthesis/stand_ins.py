@@ -6,6 +6,7 @@ breaking a foreign key. Nothing else of the real table gets into it.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Shop, Source, open_shop
 from tallyhouse.synthesis.master_data import invent_customers, invent_products, invent_promotions, invent_stores
@@ -39,13 +40,17 @@ def synth_promotions(spark: SparkSession, source: Source, *, profile: Profile =
 
 
 def _checkouts_like(shop: Shop, profile: Profile) -> DataFrame:
-    return invent_checkouts(shop["checkouts"].select("checkout_id").distinct(), shop, profile)
+    # Bare ids are so small that Spark would otherwise leave the inventing to very few tasks.
+    ids = shop["checkouts"].select("checkout_id").distinct()
+    return invent_checkouts(ids.repartition(shuffle_partitions(ids.sparkSession)), shop, profile)
 
 
 def synth_orders(spark: SparkSession, source: Source, *, profile: Profile = LIKE_THE_SHOP) -> DataFrame:
     """Invent a basket from the real catalogue for every checkout, as load-test traffic; one row per line."""
     checkouts = _checkouts_like(open_shop(spark, source), profile)
-    return checkouts.selectExpr("checkout_id", "store_id", "customer_id", "order_datetime", "order_status", "inline(basket)")
+    return checkouts.selectExpr(
+        "checkout_id", "store_id", "customer_id", "order_datetime", "order_status", "inline(basket)"
+    )
 
 
 def synth_checkout(spark: SparkSession, source: Source, *, profile: Profile = LIKE_THE_SHOP) -> DataFrame:

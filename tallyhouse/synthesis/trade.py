@@ -50,13 +50,15 @@ def invent_checkouts(ids: DataFrame, shop: Shop, profile: Profile) -> DataFrame:
     visits = with_drawn_parent(ids.select("checkout_id"), customers, draws, "customer", CUSTOMER_POOLS)
     placed = draws.time("time", profile.opening, profile.horizon)
     status = draws.weighted("status", ORDER_STATUS_MIX)
+    ships_free = draws.chance("free shipping", FREE_SHIPPING_SHARE)
+    seeks_offers = draws.chance("seeks offers", profile.promo_seeking_share)
     columns = named(
         order_datetime=placed,
         received_at=placed,
         order_status=status,
-        shipping_fee=f"if({draws.chance('free shipping', FREE_SHIPPING_SHARE)}, 0, {draws.number('shipping', *SHIPPING_FEE)})",
+        shipping_fee=f"if({ships_free}, 0, {draws.number('shipping', *SHIPPING_FEE)})",
         tax_rate=draws.number("tax", *TAX_RATE),
-        promo_slots=f"if({draws.chance('seeks offers', profile.promo_seeking_share)}, {draws.weighted('stack', STACK_SIZE_MIX)}, 0)",
+        promo_slots=f"if({seeks_offers}, {draws.weighted('stack', STACK_SIZE_MIX)}, 0)",
         payment_method=draws.choice("method", PAYMENT_METHODS),
         gateway_status=draws.weighted("gateway", GATEWAY_STATUS_MIX),
         payment_delay_minutes=draws.integer("delay", *PAYMENT_DELAY_MINUTES),
@@ -75,11 +77,14 @@ def _with_stores(visits: DataFrame, stores: DataFrame, catalog: DataFrame, profi
     drawn = with_drawn_parent(visits, any_store, draws, "store", STORE_POOLS)
     return with_drawn_parent(drawn, selling_store, draws, "other store").select(
         *visits.columns,
-        *named(store_id="if(meets_minimum, store_id, other_store)", catalog_size="if(meets_minimum, catalog_size, other_size)"),
+        *named(
+            store_id="if(meets_minimum, store_id, other_store)",
+            catalog_size="if(meets_minimum, catalog_size, other_size)",
+        ),
     )
 
 
-def basket_size_mix(typical_size: int) -> dict[int, float]:
+def _basket_size_mix(typical_size: int) -> dict[int, float]:
     """The whole part of a normal draw around the typical size with deviation 1, but at least 1."""
     below = NormalDist(typical_size, 1).cdf
     return {size: below(size + 1) - (below(size) if size > 1 else 0) for size in range(1, typical_size + 6)}
@@ -87,7 +92,8 @@ def basket_size_mix(typical_size: int) -> dict[int, float]:
 
 def _with_baskets(visits: DataFrame, catalog: DataFrame, profile: Profile) -> DataFrame:
     """Draw distinct catalogue positions (Floyd's algorithm), so that no visit meets a store's whole range."""
-    size = f"least(catalog_size, {profile.draws('checkout_id').weighted('basket', basket_size_mix(profile.typical_basket_size))})"
+    wanted = profile.draws("checkout_id").weighted("basket", _basket_size_mix(profile.typical_basket_size))
+    size = f"least(catalog_size, {wanted})"
     pick = profile.draws("checkout_id", "upto").integer("product", 1, "upto")
     step = f"(taken, upto) -> array_append(taken, if(array_contains(taken, {pick}), upto, {pick}))"
     positions = f"aggregate(sequence(catalog_size - {size} + 1, catalog_size), CAST(array() AS ARRAY<BIGINT>), {step})"
@@ -112,7 +118,8 @@ def book_with_random_offers(checkouts: DataFrame, shop: Shop, profile: Profile)
         .groupBy("checkout_id")
         .agg(*named(picked="sort_array(collect_list(struct(promo_id, promo_type, promo_value)))"))
     )
-    offered = charged.join(picked, "checkout_id", "left").select(*charged.columns, *named(offers="coalesce(picked, array())"))
+    offers = named(offers="coalesce(picked, array())")
+    offered = charged.join(picked, "checkout_id", "left").select(*charged.columns, *offers)
     first_ids = {table.primary_key: 0 for table in ORDER_TABLES}
     return split_orders(number_orders(with_payment(with_discounts(offered)), first_ids))
 
@@ -120,36 +127,40 @@ def book_with_random_offers(checkouts: DataFrame, shop: Shop, profile: Profile)
 def invent_returns(spark: SparkSession, shop: Shop, profile: Profile) -> dict[str, DataFrame]:
     """`order_returns` and `return_items`: one return of one or two lines for a share of the returnable orders."""
     draws = profile.draws("order_id")
+    delay = draws.integer("return delay", *RETURN_DELAY_DAYS)
     returns = draw_exactly(returnable_orders(spark, shop), profile.return_share, draws, profile.max_returns).select(
         "*",
         *named(
             return_id="draw_no",
-            return_request_date=f"timestampadd(DAY, {draws.integer('return delay', *RETURN_DELAY_DAYS)}, order_datetime)",
+            return_request_date=f"timestampadd(DAY, {delay}, order_datetime)",
             return_status=draws.choice("return status", RETURN_PROGRESS),
             return_reason_group=draws.weighted("return reason", RETURN_REASON_MIX),
             lines_returned=draws.weighted("returned lines", RETURNED_LINES_MIX),
         ),
     )
+    items = _returned_items(returns, shop["order_items"], profile)
+    totals = items.groupBy("return_id").agg(*named(items_total="sum(refund_amount)"))
+    refund = named(refund_total=capped_refund("coalesce(items_total, 0)", "amount_paid"))
+    headers = returns.join(totals, "return_id", "left").select("*", *refund)
+    return {
+        ORDER_RETURNS.name: headers.selectExpr(*ORDER_RETURNS.landed_casts),
+        RETURN_ITEMS.name: items.selectExpr(*RETURN_ITEMS.landed_casts),
+    }
 
+
+def _returned_items(returns: DataFrame, lines: DataFrame, profile: Profile) -> DataFrame:
+    """Some units of `lines_returned` different lines of each returned order, priced and numbered."""
     draws = profile.draws("order_item_id")
-    lines = shop["order_items"].where("quantity > 0")
-    note = f"{draws.choice('complaint', words.RETURN_COMPLAINTS)} || ', ' || {draws.choice('wish', words.RETURN_WISHES)}"
+    complaint, wish = draws.choice("complaint", words.RETURN_COMPLAINTS), draws.choice("wish", words.RETURN_WISHES)
+    note = f"if({draws.chance('note', RETURN_NOTE_SHARE)}, {complaint} || ', ' || {wish}, NULL)"
+    at_random = [F.expr(draws.ticket("returned")), "order_item_id"]
     picked = (
-        top_per_group(lines, ["order_id"], [F.expr(draws.ticket("returned")), "order_item_id"], max(RETURNED_LINES_MIX))
+        top_per_group(lines.where("quantity > 0"), ["order_id"], at_random, max(RETURNED_LINES_MIX))
         .join(returns, "order_id")
         .where("position <= lines_returned")
-        .select("*", *named(return_quantity=draws.integer("returned units", 1, "quantity")))
+        .select("*", *named(return_quantity=draws.integer("returned units", 1, "quantity"), item_reason_detail=note))
         .select(
-            "return_id",
-            "order_item_id",
-            "return_quantity",
-            *named(refund_amount=ITEM_REFUND, item_reason_detail=f"if({draws.chance('note', RETURN_NOTE_SHARE)}, {note}, NULL)"),
+            "return_id", "order_item_id", "return_quantity", "item_reason_detail", *named(refund_amount=ITEM_REFUND)
         )
     )
-    items = with_dense_ids(picked, "return_item_id", ["return_id", "order_item_id"])
-    totals = items.groupBy("return_id").agg(*named(items_total="sum(refund_amount)"))
-    refund = named(refund_total=capped_refund("coalesce(items_total, 0)", "amount_paid"))
-    return {
-        ORDER_RETURNS.name: returns.join(totals, "return_id", "left").select("*", *refund).selectExpr(*ORDER_RETURNS.landed_casts),
-        RETURN_ITEMS.name: items.selectExpr(*RETURN_ITEMS.landed_casts),
-    }
+    return with_dense_ids(picked, "return_item_id", ["return_id", "order_item_id"])

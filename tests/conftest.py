@@ -12,9 +12,10 @@ from tests.support import table, write_shop
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         # The tests run many short queries, which the optimising JIT compiler only slows down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -100,7 +101,9 @@ def tea_shop(tmp_path_factory):
             (4, 4, 2, 10),
         ),
         order_returns=table(
-            "return_id order_id customer_id return_status refund_total", (1, 1, 1, "requested", 10), (2, 3, 2, "refunded", 1)
+            "return_id order_id customer_id return_status refund_total",
+            (1, 1, 1, "requested", 10),
+            (2, 3, 2, "refunded", 1),
         ),
         return_items=table("return_item_id return_id order_item_id refund_amount", (1, 1, 1, 10), (2, 2, 4, 5)),
     )

@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from tallyhouse import schema
-from tests.support import write_shop
+from tests.support import land
 
 SIZES = {
     "stores": 40,
@@ -26,8 +26,11 @@ SIZES = {
     "return_items": 13000,
     "checkouts": 1500,
 }
+FILES_PER_TABLE = 4
 AMOUNTS = ("-5", "-0.01", "0", "0", "0.01", "0.05", "1", "3", "3.33", "5", "10", "10", "10.01", "25", "50", "99.99")
-DAY_TEXTS = ("2023-02-30", "2023-7-4", "", "0000-01-01", "0001-01-01", "2024-02-29", " 2023-01-01", "2023-01-01\n", None)
+DAY_TEXTS = (
+    "2023-02-30", "2023-7-4", "", "0000-01-01", "0001-01-01", "2024-02-29", " 2023-01-01", "2023-01-01\n", None
+)
 # The first day is in a month with a daylight-saving change in many zones.
 FIRST_DAY = date(2024, 3, 1)
 
@@ -52,11 +55,15 @@ class _Dice(random.Random):
 
     def time(self):
         minutes = self.choice((0, 0, 120, 121, 150, 720, 840))
-        return datetime.combine(self.day(), datetime.min.time()) + timedelta(minutes=minutes, microseconds=self.mostly(0, 1))
+        return datetime.combine(self.day(), datetime.min.time()) + timedelta(
+            minutes=minutes, microseconds=self.mostly(0, 1)
+        )
 
     def name(self, stem, variety):
         name = f"{stem}{self.randint(1, variety)}"
-        return self.mostly(name, name.upper(), f" {name} ", f"É{name}", f"é{name}", "", " ", None, "𝔞" * 150 + name, share=0.15)
+        return self.mostly(
+            name, name.upper(), f" {name} ", f"É{name}", f"é{name}", "", " ", None, "𝔞" * 150 + name, share=0.15
+        )
 
     def day_text(self):
         return self.mostly(f"2023-{self.randint(1, 12):02d}-15", *DAY_TEXTS)
@@ -68,14 +75,28 @@ class _Dice(random.Random):
 def _checkout(dice: _Dice) -> tuple:
     placed = dice.time()
     basket = [
-        (dice.key("products", True), dice.mostly(dice.randint(1, 3), 0, -1, None), dice.mostly("1.005", "0.5", "-1", None))
+        (
+            dice.key("products", True),
+            dice.mostly(dice.randint(1, 3), 0, -1, None),
+            dice.mostly("1.005", "0.5", "-1", None),
+        )
         for _ in range(dice.randint(1, 3))
     ]
     return (
         *(dice.key("stores"), dice.key("customers", True), placed),
         placed + timedelta(hours=dice.choice((0, 1, 72, 73)), microseconds=dice.choice((0, 1))),
-        *(dice.word(schema.ORDER_STATUSES), dice.money(), dice.choice(("0", "0.05", "0.125", "-0.1")), dice.randint(-1, 5)),
-        *(dice.word(schema.PAYMENT_METHODS), dice.word(schema.PAYMENT_STATUSES), dice.randint(-5, 200), dice.random() < 0.5),
+        *(
+            dice.word(schema.ORDER_STATUSES),
+            dice.money(),
+            dice.choice(("0", "0.05", "0.125", "-0.1")),
+            dice.randint(-1, 5),
+        ),
+        *(
+            dice.word(schema.PAYMENT_METHODS),
+            dice.word(schema.PAYMENT_STATUSES),
+            dice.randint(-5, 200),
+            dice.random() < 0.5,
+        ),
         dice.mostly(basket, None, [], [None]),
     )
 
@@ -84,28 +105,84 @@ def _promotion(dice: _Dice) -> tuple:
     start = dice.day()
     end = dice.mostly(start + timedelta(dice.choice((-3, 0, 1, 9, 30, 90))), date(9999, 12, 31))
     code = f"PX{dice.randint(1, 400)}"
-    return dice.key("stores"), code, dice.word(schema.PROMO_TYPES), dice.money(), dice.money(), start, end, dice.word(schema.PROMO_STATUSES)
+    return dice.key("stores"), code, dice.word(schema.PROMO_TYPES), dice.money(), dice.money(), start, end, dice.word(
+        schema.PROMO_STATUSES
+    )
 
 
 def rough_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of all twelve tables."""
     d = _Dice(seed)
     invent = {
-        "stores": lambda: (d.name("shop", 9), d.word(schema.PLAN_TYPES), d.day_text(), d.name("town", 5), None, d.word(schema.STORE_STATUSES)),
-        "customers": lambda: (d.name("ann", 15), d.name("lee", 15), d.name("a@b", 2500), d.day_text(), d.name("town", 9), None, d.flag()),
+        "stores": lambda: (
+            d.name("shop", 9),
+            d.word(schema.PLAN_TYPES),
+            d.day_text(),
+            d.name("town", 5),
+            None,
+            d.word(schema.STORE_STATUSES),
+        ),
+        "customers": lambda: (
+            d.name("ann", 15), d.name("lee", 15), d.name("a@b", 2500), d.day_text(), d.name("town", 9), None, d.flag()
+        ),
         "categories": lambda: (f"kind{d.randint(1, 20)}", None),
-        "products": lambda: (d.key("stores"), d.key("categories", True), d.name("thing", 50), d.money(), d.mostly(d.choice(AMOUNTS[:9]), None), d.flag(), d.day_text()),
+        "products": lambda: (
+            d.key("stores"),
+            d.key("categories", True),
+            d.name("thing", 50),
+            d.money(),
+            d.mostly(d.choice(AMOUNTS[:9]), None),
+            d.flag(),
+            d.day_text(),
+        ),
         "promotions": lambda: _promotion(d),
-        "store_orders": lambda: (d.key("stores"), d.key("customers", True), d.time(), d.word(schema.ORDER_STATUSES, None), *(d.money() for _ in range(5))),
-        "order_items": lambda: (d.key("store_orders"), d.key("products", True), d.mostly(d.randint(1, 4), 0, -1), d.money(), d.money(), d.mostly("0", None, "-1"), d.money()),
-        "payments": lambda: (d.key("store_orders"), d.time(), d.word(schema.PAYMENT_METHODS), d.word(schema.PAYMENT_STATUSES), d.money(), d.mostly("GBP", None)),
+        "store_orders": lambda: (
+            d.key("stores"),
+            d.key("customers", True),
+            d.time(),
+            d.word(schema.ORDER_STATUSES, None),
+            *(d.money() for _ in range(5)),
+        ),
+        "order_items": lambda: (
+            d.key("store_orders"),
+            d.key("products", True),
+            d.mostly(d.randint(1, 4), 0, -1),
+            d.money(),
+            d.money(),
+            d.mostly("0", None, "-1"),
+            d.money(),
+        ),
+        "payments": lambda: (
+            d.key("store_orders"),
+            d.time(),
+            d.word(schema.PAYMENT_METHODS),
+            d.word(schema.PAYMENT_STATUSES),
+            d.money(),
+            d.mostly("GBP", None),
+        ),
         "order_promotions": lambda: (d.key("store_orders"), d.key("promotions"), d.money(), d.time()),
-        "order_returns": lambda: (d.key("store_orders"), d.key("customers", True), d.time(), d.word(schema.RETURN_STATUSES), d.word(schema.RETURN_REASONS, None), d.money()),
-        "return_items": lambda: (d.key("order_returns"), d.key("order_items"), d.mostly(d.randint(1, 3), 0, -2), d.mostly(d.money(), None, share=0.25), d.mostly(None, "x" * 300)),
+        "order_returns": lambda: (
+            d.key("store_orders"),
+            d.key("customers", True),
+            d.time(),
+            d.word(schema.RETURN_STATUSES),
+            d.word(schema.RETURN_REASONS, None),
+            d.money(),
+        ),
+        "return_items": lambda: (
+            d.key("order_returns"),
+            d.key("order_items"),
+            d.mostly(d.randint(1, 3), 0, -2),
+            d.mostly(d.money(), None, share=0.25),
+            d.mostly(None, "x" * 300),
+        ),
         "checkouts": lambda: _checkout(d),
     }
     tables = {
-        name: [dict(zip(schema.TABLES[name].columns, (row_id, *invent[name]()), strict=True)) for row_id in range(1, size + 1)]
+        name: [
+            dict(zip(schema.TABLES[name].columns, (row_id, *invent[name]()), strict=True))
+            for row_id in range(1, size + 1)
+        ]
         for name, size in SIZES.items()
     }
     _tie_together(tables, d)
@@ -132,10 +209,15 @@ def _tie_together(tables: dict[str, list[dict]], dice: _Dice) -> None:
             claim["customer_id"] = order["customer_id"]
     returned_orders = {claim["return_id"]: claim["order_id"] for claim in tables["order_returns"]}
     for item in tables["return_items"]:
-        if item["order_item_id"] != 1 and (own := lines.get(returned_orders.get(item["return_id"]))) and dice.random() < 0.8:
+        if item["order_item_id"] != 1 and (
+            own := lines.get(returned_orders.get(item["return_id"]))
+        ) and dice.random() < 0.8:
             item["order_item_id"] = dice.choice(own)
 
 
 def write_rough_shop(folder: Path, seed: int = 1) -> Path:
-    """Land the rough shop in a folder."""
-    return write_shop(folder, **rough_tables(seed))
+    """Land the rough shop in a folder, each table in several files."""
+    for name, rows in rough_tables(seed).items():
+        for part in range(FILES_PER_TABLE):
+            land(folder, name, rows[part::FILES_PER_TABLE])
+    return folder

@@ -96,7 +96,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         return sorted(plain(rows), key=lambda row: [(value is None, value) for value in row])
 
     def same(one: object, other: object) -> bool:
-        return one == other or (isinstance(one, float) and other is not None and isclose(one, other, rel_tol=1e-12, abs_tol=1e-9))
+        return one == other or (
+            isinstance(one, float) and other is not None and isclose(one, other, rel_tol=1e-12, abs_tol=1e-9)
+        )
 
     actual, expected = ordered(actual), ordered(expected)
     for got, wanted in zip(actual, expected, strict=False):

@@ -109,7 +109,9 @@ def test_every_product_of_a_store_has_the_same_chance(spark, large_shop):
 @pytest.mark.parametrize(("shop", "asked", "given"), [("medium_shop", 2, 2), ("rough_shop", 9, 3)])
 def test_every_eligible_promotion_has_the_same_chance(request, spark, shop, asked, given):
     folder = request.getfixturevalue(shop)
-    eligible = dict(ask(folder, f"SELECT order_id, list(promo_id) FROM ({statement('eligible_promotions')}) GROUP BY 1"))
+    eligible = dict(
+        ask(folder, f"SELECT order_id, list(promo_id) FROM ({statement('eligible_promotions')}) GROUP BY 1")
+    )
     assert_fair_draws(rows_of(select_promotions(spark, folder, k=asked)), eligible, given)
 
 
@@ -127,7 +129,9 @@ def test_codes_avoid_those_that_promotions_already_have(spark, tmp_path):
     customers = [{"customer_id": n * 10**10, "marketing_opt_in": (1, 1, 0, 2, None)[n % 5]} for n in range(100)]
     first = dict(rows_of(assign_unique_codes(spark, write_shop(tmp_path / "a", customers=customers))))
     taken = [{"promo_id": n, "promo_code": code} for n, code in enumerate([*first.values(), *first.values()])]
-    second = dict(rows_of(assign_unique_codes(spark, write_shop(tmp_path / "b", customers=customers, promotions=taken))))
+    second = dict(
+        rows_of(assign_unique_codes(spark, write_shop(tmp_path / "b", customers=customers, promotions=taken)))
+    )
     assert len(first) == 40 and first.keys() == second.keys()
     codes = {*first.values(), *second.values()}
     assert len(codes) == 80 and all(re.fullmatch("PX[A-Z]{5}[0-9]{2}", code) for code in codes)

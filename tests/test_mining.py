@@ -21,7 +21,9 @@ def shop_of_baskets(folder, baskets):
     return write_shop(
         folder,
         store_orders=[{"order_id": order} for order in range(len(baskets))],
-        order_items=[{"order_item_id": n, "order_id": order, "product_id": product} for n, (order, product) in enumerate(lines)],
+        order_items=[
+            {"order_item_id": n, "order_id": order, "product_id": product} for n, (order, product) in enumerate(lines)
+        ],
     )
 
 
@@ -35,13 +37,16 @@ def shop_of_odd_shapes(tmp_path):
 @pytest.mark.parametrize("shop", ["rough_shop", "shop_of_odd_shapes"])
 def test_product_rank_is_within_one_percent_of_the_exact_solution(request, spark, shop):
     folder = request.getfixturevalue(shop)
-    baskets = ask(folder, f"SELECT list(DISTINCT product_id) FROM ({statement('live_lines')}) WHERE product_id NOT NULL GROUP BY order_id")
+    lines = f"FROM ({statement('live_lines')}) WHERE product_id NOT NULL"
+    baskets = ask(folder, f"SELECT list(DISTINCT product_id) {lines} GROUP BY order_id")
     links = Counter(pair for (basket,) in baskets for pair in permutations(basket, 2))
     place = {product: index for index, product in enumerate(sorted({product for product, _ in links}))}
     weights = np.zeros((len(place), len(place)))
     for (one, other), weight in links.items():
         weights[place[one], place[other]] = weight
-    exact = np.linalg.solve(np.eye(len(place)) - 0.85 * weights / weights.sum(0), np.full(len(place), 0.15 / len(place)))
+    exact = np.linalg.solve(
+        np.eye(len(place)) - 0.85 * weights / weights.sum(0), np.full(len(place), 0.15 / len(place))
+    )
 
     products, neighbours, scores = zip(*sorted(rows_of(copurchase_product_rank(spark, folder))), strict=True)
     assert list(products) == list(place) and list(neighbours) == list((weights > 0).sum(0))
@@ -65,7 +70,9 @@ def test_frequent_sets_are_exact_whichever_baskets_are_set_aside(spark, tmp_path
 
 def test_an_email_held_by_a_third_of_all_accounts_makes_one_cluster(spark, tmp_path):
     # The addresses are made up for the test.
-    customers = [{"customer_id": n, "email": f"own{n}@shop.test" if n % 3 else " Same@shop.test"} for n in range(15_000)]
+    customers = [
+        {"customer_id": n, "email": f"own{n}@shop.test" if n % 3 else " Same@shop.test"} for n in range(15_000)
+    ]
     clusters = rows_of(customer_identity_clusters(spark, write_shop(tmp_path, customers=customers)))
     assert_same_rows(clusters, [(n, n, 1) if n % 3 else (n, 0, 5000) for n in range(15_000)])
 
@@ -83,7 +90,9 @@ def test_planted_communities_are_found_despite_a_giant_store_and_a_reseller(spar
     shop = write_shop(
         tmp_path,
         stores=[{"store_id": store} for store in (giant, idle, *stores)],
-        store_orders=[{"order_id": n, "customer_id": customer, "store_id": store} for n, (customer, store) in enumerate(visits)],
+        store_orders=[
+            {"order_id": n, "customer_id": customer, "store_id": store} for n, (customer, store) in enumerate(visits)
+        ],
     )
     found = defaultdict(set)
     for store, community, size, closest, _ in rows_of(store_communities(spark, shop)):

@@ -55,7 +55,8 @@ def test_repeat_purchases_are_predicted_from_the_past_alone(spark, shop, medium_
     customers, past_orders, ordered_again, chance = columns_of(repeat_purchase_model(spark, shop))
     labels = """SELECT customer_id, count_if(order_datetime < '2025-07-01') AS past,
                        bool_or(order_datetime >= '2025-07-01' AND order_datetime < '2025-09-29')
-                FROM store_orders WHERE order_status <> 'cancelled' AND customer_id NOT NULL GROUP BY 1 HAVING past > 0"""
+                FROM store_orders WHERE order_status <> 'cancelled' AND customer_id NOT NULL
+                GROUP BY customer_id HAVING past > 0"""
     assert_same_rows(zip(customers, past_orders, ordered_again, strict=True), ask(medium_shop, labels))
     assert area_under_curve(ordered_again, chance) >= 0.72
     blinded = repeat_purchase_model(spark, without_orders_from(shop, "2025-07-01"))
@@ -87,7 +88,9 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark
 
     rows = sorted(rows_of(product_recommendations(spark, shop)))
     recommended = {(customer, product) for customer, _, product in rows}
-    assert [row[:2] for row in rows] == [(customer, position) for customer in sorted(owned) for position in range(1, 11)]
+    assert [row[:2] for row in rows] == [
+        (customer, position) for customer in sorted(owned) for position in range(1, 11)
+    ]
     assert len(recommended) == len(rows) and all(p in buyers and p not in owned[c] for c, p in recommended)
     assert len(recommended & later) >= 1.5 * len(baseline & later)
     assert sorted(rows_of(product_recommendations(spark, without_orders_from(shop, "2025-07-01")))) == rows
@@ -122,7 +125,9 @@ def test_models_answer_even_with_next_to_nothing_to_learn_from(spark, tmp_path):
     shop = write_shop(
         tmp_path,
         categories=table("category_id", (1,), (2,)),
-        products=table("product_id product_name created_date", (1, "Mug", "2020-01-01"), (2, None, None), (3, "茶" * 9000, "2024")),
+        products=table(
+            "product_id product_name created_date", (1, "Mug", "2020-01-01"), (2, None, None), (3, "茶" * 9000, "2024")
+        ),
         store_orders=table(
             "order_id customer_id order_datetime order_status",
             (1, 1, datetime(2025, 6, 30), "paid"),
@@ -141,7 +146,9 @@ def test_models_answer_even_with_next_to_nothing_to_learn_from(spark, tmp_path):
 def test_uplift_recovers_a_planted_effect_and_is_not_fooled_by_the_season(spark, tmp_path):
     """Trade triples in high season. Offers add two orders a day at store 1, one each at store 2 and none at store 3."""
     opening = datetime(2024, 1, 1)
-    offers = {1: (1, 10, 20, 2), 2: (2, 8, 16, 1), 3: (2, 12, 24, 1), 4: (3, 10, 20, 0), 5: (5, -9, 99, 0), 6: (4, 9, 3, 0)}
+    offers = {
+        1: (1, 10, 20, 2), 2: (2, 8, 16, 1), 3: (2, 12, 24, 1), 4: (3, 10, 20, 0), 5: (5, -9, 99, 0), 6: (4, 9, 3, 0)
+    }
     orders = [
         {"store_id": store, "order_datetime": opening + timedelta(day, hours=9)}
         for store in range(1, 6)
@@ -155,7 +162,12 @@ def test_uplift_recovers_a_planted_effect_and_is_not_fooled_by_the_season(spark,
         tmp_path,
         products=table("product_id unit_cost", (1, 6)),
         promotions=[
-            {"promo_id": promo, "store_id": store, "start_date": opening + timedelta(start), "end_date": opening + timedelta(end)}
+            {
+                "promo_id": promo,
+                "store_id": store,
+                "start_date": opening + timedelta(start),
+                "end_date": opening + timedelta(end),
+            }
             for promo, (store, start, end, _) in offers.items()
         ],
         store_orders=[{"order_id": n, **order} for n, order in enumerate(orders)],

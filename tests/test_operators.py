@@ -44,7 +44,9 @@ def test_hot_groups_get_the_same_results_as_a_plain_window(skewed):
     split, plain = Groups.of(skewed, "key"), Groups(("key",))
     assert len(split.hot) == 2
     assert_same_rows(*(rows_of(groups.ranked(skewed, ["value", "id"], sums=["value"])) for groups in (split, plain)))
-    assert_same_rows(*(rows_of(groups.with_totals(skewed, low="min(id)", size="count(*)")) for groups in (split, plain)))
+    assert_same_rows(
+        *(rows_of(groups.with_totals(skewed, low="min(id)", size="count(*)")) for groups in (split, plain))
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
@@ -74,10 +76,19 @@ def random_periods():
 
 def test_join_periods_finds_exactly_the_periods_that_hold_a_day(spark):
     periods = random_periods()
-    days = [date(1950, 1, 2), date(1950, 1, 3), date(3000, 1, 1), *(date(2024, 1, 1) + timedelta(n) for n in range(140))]
+    days = [
+        date(1950, 1, 2), date(1950, 1, 3), date(3000, 1, 1), *(date(2024, 1, 1) + timedelta(n) for n in range(140))
+    ]
     events = [(key, day) for key in (0, 1) for day in days]
-    joined = join_periods(frame(spark, "key day", events), frame(spark, "id key start_date end_date", periods), ["key"], "day")
-    expected = [(day, number) for key, day in events for number, own, start, end in periods if own == key and start <= day <= end]
+    joined = join_periods(
+        frame(spark, "key day", events), frame(spark, "id key start_date end_date", periods), ["key"], "day"
+    )
+    expected = [
+        (day, number)
+        for key, day in events
+        for number, own, start, end in periods
+        if own == key and start <= day <= end
+    ]
     assert_same_rows(rows_of(joined, "day id"), expected)
 
 
@@ -89,7 +100,7 @@ def test_overlapping_periods_lists_each_pair_once(spark):
 
 
 def test_connected_components_follow_a_long_chain_a_star_and_a_ring(spark):
-    chain, star, ring = range(-5, 300), range(1000, 1200), range(2000, 2007)
+    chain, star, ring = range(-5, 5000), range(7000, 7200), range(8000, 8007)
     edges = [(node, node + 1) for node in chain[:-1]] + [(star[-1], node) for node in star]
     edges += [(node, ring[place - 1]) for place, node in enumerate(ring)] * 2 + [(9999, 9999)]
     expected = [(node, nodes[0], len(nodes)) for nodes in (chain, star, ring) for node in nodes]

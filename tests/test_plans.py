@@ -83,7 +83,9 @@ def test_booking_in_stages_with_a_stop_books_each_checkout_once(spark, small_sho
         [(last,)] = ask(small_shop, f"SELECT max({key}) FROM {name}")
         ids = sorted(row_id for (row_id,) in rows_of(rows, key))
         assert ids and ids == list(range(last + 1, last + 1 + len(ids)))
-    assert order_total_reconciliation(spark, book.tables()).isEmpty() and payment_exceptions(spark, book.tables()).isEmpty()
+    assert order_total_reconciliation(spark, book.tables()).isEmpty() and payment_exceptions(
+        spark, book.tables()
+    ).isEmpty()
     assert book.added_to(shop)["store_orders"].count() == shop["store_orders"].count() + len(booked)
 
 
@@ -92,7 +94,9 @@ def test_booking_caps_a_stack_and_quarantines_with_reasons(spark, tmp_path):
     shop = write_shop(
         tmp_path / "landed",
         products=table("product_id unit_price is_active", (1, "1.00", 1), (2, 1, 0)),
-        promotions=table("promo_id promo_type promo_value start_date end_date", *[(n, "fixed", 9, *running) for n in range(4)]),
+        promotions=table(
+            "promo_id promo_type promo_value start_date end_date", *[(n, "fixed", 9, *running) for n in range(4)]
+        ),
         checkouts=table(
             "checkout_id order_datetime promo_slots basket",
             (1, datetime(2024, 1, 10), 9, [(1, 2, "1.005")]),
@@ -113,7 +117,9 @@ def test_settlement_updates_only_amounts_and_only_once(spark, medium_shop, tmp_p
     updated = {name: output.read(name) for name in ("order_returns", "return_items")}
     for name, changed in (("order_returns", "refund_total"), ("return_items", "refund_amount")):
         assert updated[name].dtypes == shop[name].dtypes
-        assert_same_rows(rows_of(updated[name].drop(changed)), ask(medium_shop, f"SELECT DISTINCT * EXCLUDE {changed} FROM {name}"))
+        assert_same_rows(
+            rows_of(updated[name].drop(changed)), ask(medium_shop, f"SELECT DISTINCT * EXCLUDE {changed} FROM {name}")
+        )
     assert_same_rows(*(rows_of(rows, "return_id refund_total") for rows in (updated["order_returns"], first)))
 
     second = refund_settlement(spark, {**shop, **updated}, tmp_path)
@@ -124,7 +130,9 @@ def test_settlement_updates_only_amounts_and_only_once(spark, medium_shop, tmp_p
 def test_the_report_pack_keeps_row_order_and_replaces_earlier_reports(spark, small_shop, tea_shop, tmp_path):
     output = OutputFolder(spark, tmp_path)
     analysis_report_pack(spark, small_shop, tmp_path)
-    assert rows_of(output.read("category_net_margin").drop("position")) == rows_of(category_net_margin(spark, small_shop))
+    assert rows_of(output.read("category_net_margin").drop("position")) == rows_of(
+        category_net_margin(spark, small_shop)
+    )
     analysis_report_pack(spark, tea_shop, tmp_path)
     assert [output.read(name).count() for name in REPORTS] == [0, 2, 3, 1, 0, 2]
 

@@ -54,7 +54,9 @@ def test_a_refund_cut_to_the_payment_is_explained(spark, tea_shop):
 
 def test_a_store_needs_twenty_orders_and_a_margin_and_ties_go_by_id(spark, tmp_path):
     orders_and_price = {1: (19, 9), 2: (20, 4), 3: (20, 5), 4: (21, 5), 5: (20, 5)}
-    sales = [(store * 100 + n, store, price) for store, (orders, price) in orders_and_price.items() for n in range(orders)]
+    sales = [
+        (store * 100 + n, store, price) for store, (orders, price) in orders_and_price.items() for n in range(orders)
+    ]
     shop = write_shop(
         tmp_path,
         stores=[{"store_id": store, "store_name": "Same"} for store in orders_and_price],
@@ -87,7 +89,9 @@ def test_a_margin_that_rounds_up_to_thirty_percent_is_still_at_risk(spark, tmp_p
         categories=table("category_id", (1,), (2,), (3,)),
         products=table("product_id category_id unit_cost", (1, 1, "700.04"), (2, 2, 700), (3, 3, 1)),
         store_orders=table("order_id", (1,), (2,)),
-        order_items=table("order_item_id order_id product_id line_total", (1, 1, 1, 1000), (2, 1, 2, 1000), (3, 2, 3, 0)),
+        order_items=table(
+            "order_item_id order_id product_id line_total", (1, 1, 1, 1000), (2, 1, 2, 1000), (3, 2, 3, 0)
+        ),
     )
     labels = rows_of(category_net_margin(spark, shop), "category_id net_margin_pct margin_status")
     assert labels == [(3, None, "Healthy"), (1, 30, "At Risk"), (2, 30, "Healthy")]

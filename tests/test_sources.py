@@ -1,13 +1,18 @@
 """Reading tables, publishing versions and upserting."""
 
+import sqlite3
+from contextlib import closing
+from datetime import datetime
+from types import SimpleNamespace
+
 import pytest
 
-from tallyhouse import open_shop
+from tallyhouse import open_shop, register_views
 from tallyhouse.quality.conform import conform_customers
-from tallyhouse.sources import keyed
+from tallyhouse.sources import files, keyed
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.outputs import OutputFolder
-from tallyhouse.sources.scratch import fresh_folder, shared_folder
+from tallyhouse.sources.scratch import fresh_folder, materialize, scratch_scope, shared_folder
 from tests.support import land, rows_of, table
 
 
@@ -30,6 +35,25 @@ def test_a_csv_export_is_read_by_column_name(spark, tmp_path):
     assert products == [(7, 'Mug, "large"\nblue', 9.5, None, 1)]
 
 
+def test_a_sqlite_file_is_read_in_ranges_with_its_mixed_types(spark, tmp_path):
+    orders = [(n * n, "2024-03-10 02:30:00", (7, 0.1 + 0.2, None)[n % 3]) for n in range(30)]
+    with closing(sqlite3.connect(tmp_path / "shop.db")) as database, database:
+        database.execute("CREATE TABLE Orders (order_id INTEGER PRIMARY KEY, order_datetime, order_total)")
+        database.execute("CREATE TABLE ReturnItems (return_item_id)")
+        database.executemany("INSERT INTO Orders VALUES (?, ?, ?)", orders)
+    shop = open_shop(spark, tmp_path / "shop.db")
+    assert list(shop) == ["store_orders", "return_items"] and shop["return_items"].isEmpty()
+    assert sorted(rows_of(shop["store_orders"], "order_id order_datetime order_total shipping_fee")) == [
+        (n * n, datetime(2024, 3, 10, 2, 30), (7, 0.3, None)[n % 3], 0) for n in range(30)
+    ]
+
+
+def test_views_answer_ad_hoc_sql(spark, tea_shop):
+    session = spark.newSession()
+    register_views(open_shop(session, tea_shop))
+    assert rows_of(session.sql("SELECT max(store_name) FROM stores JOIN store_orders USING (store_id)")) == [("Birch",)]
+
+
 def test_a_folder_has_just_the_tables_that_are_in_it(spark, tmp_path):
     land(tmp_path, "stores", [])
     shop = open_shop(spark, tmp_path)
@@ -78,3 +102,16 @@ def test_upserts_and_withdrawals_survive_snapshots(spark, tmp_path, monkeypatch)
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     one, other = fresh_folder(spark, "work"), fresh_folder(spark, "work")
     assert one != other and one.startswith(shared_folder(spark))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    kept = materialize(spark.range(1))
+    with scratch_scope():
+        passing = materialize(spark.range(1))
+    assert [files.exists(spark, rows.inputFiles()[0]) for rows in (kept, passing)] == [True, False]

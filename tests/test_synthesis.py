@@ -29,14 +29,18 @@ def generated(output):
 
 def test_sizes_follow_the_profile(generated):
     sizes = dict(ask(generated, statement("table_row_counts")))
-    exact = {"stores": 500, "customers": 5000, "categories": 40, "products": 8000, "promotions": 1200, "payments": 20_000}
+    exact = {
+        "stores": 500, "customers": 5000, "categories": 40, "products": 8000, "promotions": 1200, "payments": 20_000
+    }
     assert sizes.items() >= exact.items() and sizes["store_orders"] == 20_000
     assert sizes["order_items"] == pytest.approx(2.52 * 20_000, rel=0.02)
     assert sizes["order_returns"] == len(ask(generated, statement("returnable_orders"))) // 10
     assert sizes["return_items"] == pytest.approx(1.21 * sizes["order_returns"], rel=0.04)
 
 
-@pytest.mark.parametrize("check", ["not_null_violations", "check_violations", "unique_violations", "foreign_key_violations"])
+@pytest.mark.parametrize(
+    "check", ["not_null_violations", "check_violations", "unique_violations", "foreign_key_violations"]
+)
 def test_no_declared_rule_is_broken(generated, check):
     assert {violations for _, _, violations in ask(generated, statement(check))} == {0}
 
@@ -75,7 +79,11 @@ def test_refund_totals_differ_from_their_items_only_by_the_cap(generated):
         ("store_orders", "order_status = 'delivered'", 0.7),
         ("store_orders", "shipping_fee = 0", 0.15),
         ("order_items", "quantity = 4", 0.25),
-        ("order_items JOIN store_orders o USING (order_id) JOIN products p USING (product_id)", "o.store_id = p.store_id", 1),
+        (
+            "order_items JOIN store_orders o USING (order_id) JOIN products p USING (product_id)",
+            "o.store_id = p.store_id",
+            1,
+        ),
         ("(SELECT count(*) AS n FROM order_items GROUP BY order_id, product_id)", "n = 1", 1),
         ("payments", "payment_status = 'failed'", 0.03 + 0.97 * 0.05 * 0.7),
         ("order_returns", "return_reason_group = 'damaged'", 0.3),
@@ -114,7 +122,9 @@ def test_a_stand_in_has_the_ids_and_types_of_its_table(spark, rough_shop, job, n
 
 def test_invented_trade_fits_the_real_shop_however_it_is_partitioned(spark, small_shop):
     reshuffled = {name: rows.repartition(3) for name, rows in open_shop(spark, small_shop).items()}
-    sources = {stand_ins.synth_orders: small_shop, stand_ins.synth_checkout: reshuffled, stand_ins.synth_returns: small_shop}
+    sources = {
+        stand_ins.synth_orders: small_shop, stand_ins.synth_checkout: reshuffled, stand_ins.synth_returns: small_shop
+    }
     lines, orders, returns = in_parallel(spark, lambda job: job(spark, sources[job]).collect(), sources).values()
 
     on_sale = set(ask(small_shop, "SELECT store_id, product_id FROM products WHERE is_active = 1"))
@@ -127,4 +137,6 @@ def test_invented_trade_fits_the_real_shop_however_it_is_partitioned(spark, smal
     refunds = defaultdict(int)
     for item in returns:
         refunds[item.return_id] += item.refund_amount
-    assert returns and all(item.refund_total == max(0, min(refunds[item.return_id], paid[item.order_id])) for item in returns)
+    assert returns and all(
+        item.refund_total == max(0, min(refunds[item.return_id], paid[item.order_id])) for item in returns
+    )
