@@ -3,6 +3,8 @@
 An order's discount is always the sum of its applied promotions, not the total stored on the order.
 """
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tallyhouse.functions.rules import RISKY_DISCOUNT_SHARE, deep_discount
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.periods import join_periods, overlapping_periods
+from tallyhouse.orders.offers import eligible_promotions
 from tallyhouse.sources.shop import Shop, Source, open_shop
 
 
@@ -176,3 +179,24 @@ def promo_before_during(spark: SparkSession, source: Source) -> DataFrame:
             ),
         )
     )
+
+
+def promo_redemption(spark: SparkSession, source: Source) -> DataFrame:
+    """Give every promotion the share of the live orders that qualified for it which also used it.
+
+    A low share points to an offer that shoppers do not see, and no qualifying order to one that is
+    out of their reach.
+    """
+    shop = open_shop(spark, source)
+    uptake = (
+        eligible_promotions(spark, ChainMap({"store_orders": facts.live_orders(shop)}, shop))
+        .groupBy("promo_id")
+        .agg(*named(eligible_orders="count(*)", redeemed_orders="count_if(was_applied)"))
+    )
+    return (
+        shop["promotions"]
+        .select("promo_id", "store_id")
+        .join(uptake, "promo_id", "left")
+        .fillna(0, uptake.columns[1:])
+        .select("*", *named(redemption_pct=percent("redeemed_orders", "eligible_orders")))
+    )

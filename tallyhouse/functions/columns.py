@@ -1,5 +1,6 @@
 """Turning SQL text into columns, and Python values into SQL text."""
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
@@ -23,7 +24,8 @@ def summed(*names: str) -> list[Column]:
 def literal(value: Value) -> str:
     """A SQL literal. Times have no zone, and a float such as 0.3 becomes that exact decimal."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # An unescaped "${name}" would be replaced by that setting of the session.
+        return "'" + re.sub(r"['\\]|(?<=\$){", r"\\\g<0>", value) + "'"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value}'"
     if isinstance(value, date):

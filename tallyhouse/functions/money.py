@@ -61,6 +61,6 @@ def percent(part: str, whole: str) -> str:
 
 
 def pro_rata(shared: str, part: str, whole: str) -> str:
-    """The share of one order's `shared` amount that falls to `part`, to sixteen places; null if `whole` is 0."""
-    product = f"CAST({amount(shared)} * {amount(part)} AS DECIMAL(24, 4))"
+    """The share of one order's `shared` amount that falls to `part`, to twelve places; null if `whole` is 0."""
+    product = f"CAST({amount(shared)} * {amount(part)} AS DECIMAL(28, 4))"
     return f"try_divide({product}, {amount(whole)})"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.facts import live_lines
 from tallyhouse.functions.columns import literal, named
 from tallyhouse.operators.groups import Groups
-from tallyhouse.operators.ranking import ranked, top_per_group
+from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.rows import stack
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Source, open_shop
 
@@ -16,6 +17,10 @@ from tallyhouse.sources.shop import Source, open_shop
 PLATFORM_PRIOR = 6
 STORE_PRIOR = 5
 
+# Every product is in two popularity charts, its store's and the platform's, which are fetched by the page.
+CHARTS = "explode(array(STRING(store_id), 'platform'))"
+PAGE_SIZE = 16
+
 
 def product_recommendations(
     spark: SparkSession, source: Source, *, top: int = 10, cutoff: datetime = datetime(2025, 7, 1)
@@ -37,30 +42,37 @@ def product_recommendations(
         .agg(*named(purchases="count(*)"))
         .join(shop["products"].select("product_id", "store_id"), "product_id")
     )
-    popularity = materialize(history.groupBy("store_id", "product_id").agg(*named(buyers="count(*)")))
-    best_first = [F.desc("buyers"), "product_id"]
-    platform_chart = ranked(popularity, best_first, sums=["buyers"]).select(
-        *popularity.columns, "position", *named(prior=f"{PLATFORM_PRIOR} * buyers / total_buyers")
+    candidates = (
+        history.select("*", *named(chart=CHARTS))
+        .groupBy("customer_id", "chart")
+        .agg(*named(places=f"count(*) + {top:d}", purchases="sum(purchases)"))
+        .select("*", *named(page=f"explode(sequence(0, (places - 1) DIV {PAGE_SIZE}))"))
+        .join(materialize(_chart_pages(history)), ["chart", "page"])
+        .selectExpr("customer_id", "places", "purchases", "inline(entries)")
+        .where("position <= places")
+        .selectExpr("customer_id", "product_id", "purchases * store_share + prior AS score")
     )
-    store_charts = materialize(
-        Groups.of(popularity, "store_id")
-        .ranked(platform_chart.drop("position"), best_first, sums=["buyers"])
-        .select("store_id", "position", "product_id", "prior", *named(share=f"buyers / (total_buyers + {STORE_PRIOR})"))
+    owned = history.selectExpr("customer_id", "product_id", "TRUE AS owned")
+    unseen = (
+        Groups.of(history, "customer_id")
+        .gather(stack([candidates, owned]))
+        .groupBy("customer_id", "product_id")
+        .agg(*named(score="max(score)", owned="max(owned)"))
+        .where("owned IS NULL")
     )
+    best = top_per_group(unseen, ["customer_id"], [F.desc("score"), "product_id"], top)
+    return best.select("customer_id", "position", "product_id")
 
-    def places_needed(*chart: str) -> DataFrame:
-        owned = history.groupBy("customer_id", *chart).agg(*named(owned="count(*)", purchases="sum(purchases)"))
-        return owned.select("*", *named(position=f"explode(sequence(1, owned + {top:d}))"))
 
-    from_stores = places_needed("store_id").join(store_charts, ["store_id", "position"])
-    from_platform = places_needed().join(platform_chart, "position")
-    candidates = (
-        from_stores.selectExpr("customer_id", "product_id", "purchases * share + prior AS score", "FALSE AS bought")
-        .union(from_platform.selectExpr("customer_id", "product_id", "prior", "FALSE"))
-        .union(history.selectExpr("customer_id", "product_id", "NULL", "TRUE"))
-        .groupBy("customer_id", "product_id")
-        .agg(*named(score="max(score)", bought="bool_or(bought)"))
-        .where("NOT bought")
+def _chart_pages(history: DataFrame) -> DataFrame:
+    """The `entries` on each `page` of each `chart`, in which products are placed by their number of buyers."""
+    popularity = history.groupBy("store_id", "product_id").agg(*named(buyers="count(*)"))
+    listings = materialize(popularity.select("product_id", "buyers", *named(chart=CHARTS)))
+    store_share = f"if(chart = 'platform', 0, buyers / (total_buyers + {STORE_PRIOR}))"
+    prior = f"{PLATFORM_PRIOR} * buyers / {max(history.count(), 1)}"
+    return (
+        Groups.of(listings, "chart")
+        .ranked(listings, [F.desc("buyers"), "product_id"], sums=["buyers"])
+        .groupBy("chart", *named(page=f"(position - 1) DIV {PAGE_SIZE}"))
+        .agg(*named(entries=f"collect_list(struct(position, product_id, {store_share} store_share, {prior} prior))"))
     )
-    best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "product_id"], top)
-    return best.select("customer_id", "position", "product_id")

@@ -41,6 +41,10 @@ class Groups:
         threshold = sizes.pop(None, 0) / partitions
         return cls(key, tuple(sorted(key_hash for key_hash, size in sizes.items() if size > threshold)))
 
+    def split_by(self, rows: DataFrame, *more: str) -> "Groups":
+        """The finer groups with further key columns. They need no sample unless one of these groups is hot."""
+        return Groups.of(rows, *self.key, *more) if self.hot else Groups((*self.key, *more))
+
     def lookup(self, rows: DataFrame, per_group: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Join each row to its group's row in `per_group`; `how` is "inner" or one of the left joins.
 

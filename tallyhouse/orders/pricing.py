@@ -75,3 +75,12 @@ def price_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Flatten the checkouts into order lines at catalogue prices, marking those that cannot be sold."""
     shop = open_shop(spark, source)
     return priced_lines(distinct_checkouts(shop), shop["products"])
+
+
+def order_charges(spark: SparkSession, source: Source) -> DataFrame:
+    """Give every checkout its subtotal and tax before promotions, or the reason why it cannot be booked."""
+    shop = open_shop(spark, source)
+    charges = {name: f"if(rejection IS NULL, {name}, NULL)" for name in ("order_subtotal", "tax_amount")}
+    return with_charges(distinct_checkouts(shop), shop["products"]).select(
+        "checkout_id", "rejection", *named(**charges)
+    )

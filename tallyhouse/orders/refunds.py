@@ -26,12 +26,12 @@ def returnable_orders(spark: SparkSession, source: Source) -> DataFrame:
     return delivered.join(collected_payments(shop), "order_id")
 
 
-def with_refund_due(items: DataFrame, shop: Shop) -> DataFrame:
+def with_refund_due(items: DataFrame, order_items: DataFrame) -> DataFrame:
     """Add to return items their line's order (`line_order`), its price and the `refund_due` at that price.
 
     All three are null if the line does not exist.
     """
-    lines = shop["order_items"].select(
+    lines = order_items.select(
         "order_item_id", *named(line_order="order_id", unit_price_at_purchase=amount("unit_price_at_purchase"))
     )
     return items.join(lines, "order_item_id", "left").select("*", *named(refund_due=ITEM_REFUND))
@@ -40,7 +40,7 @@ def with_refund_due(items: DataFrame, shop: Shop) -> DataFrame:
 def item_refunds(spark: SparkSession, source: Source) -> DataFrame:
     """Quote every return item that is not priced yet, at the price paid and without discounts or tax."""
     shop = open_shop(spark, source)
-    quoted = with_refund_due(distinct_return_items(shop).where("refund_amount IS NULL"), shop)
+    quoted = with_refund_due(distinct_return_items(shop).where("refund_amount IS NULL"), shop["order_items"])
     return quoted.select(
         "return_item_id", "return_id", "order_item_id", "return_quantity", "unit_price_at_purchase", "refund_due"
     )

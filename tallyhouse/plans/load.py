@@ -5,11 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import literal, named
-from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.parallel import in_parallel
 from tallyhouse.operators.rows import stack
-from tallyhouse.quality.conform import conformed_columns
-from tallyhouse.quality.screening import VALID, reject_key_clashes, with_reasons
+from tallyhouse.quality.screening import VALID, screen_table, with_reasons
 from tallyhouse.schema import DATABASE, ORDER_ITEMS, TIERS, Table
 from tallyhouse.sources.outputs import Location, OutputFolder, Version
 from tallyhouse.sources.shop import Source, open_shop, with_declared_columns
@@ -37,7 +35,7 @@ def database_load(spark: SparkSession, source: Source, output: Location | None =
     with OutputFolder.at(spark, output, "database").publish("load") as version:
 
         def load(table: Table) -> None:
-            screened = _screen(landed[table], table, loaded, table.name in repeats)
+            screened = screen_table(landed[table], table, loaded, table.name in repeats)
             loaded[table.name], rejected[table.name] = _write_split(version, table, screened)
 
         for tier in TIERS:
@@ -65,20 +63,6 @@ def _tables_with_repeated_ids(landed: Mapping[Table, DataFrame]) -> set[str]:
     return {row.name for row in names.collect()}
 
 
-def _screen(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], ids_repeat: bool) -> DataFrame:
-    """The table's distinct rows in loaded form, each with the `reasons` for rejecting it."""
-    if ids_repeat:
-        # Different rows under one primary key have no natural winner; their content picks the same one each time.
-        content = named(_content="xxhash64(to_json(struct(*), map('timestampNTZFormat', 'yyyyMMddHHmmssSSSSSS')))")
-        screened = with_reasons(rows.distinct().select(*conformed_columns(table), *content), table, parents)
-        screened = reject_key_clashes(screened, Groups.of(rows, table.primary_key), "_content").drop("_content")
-    else:
-        screened = with_reasons(rows.select(*conformed_columns(table)), table, parents)
-    if table.unique:
-        screened = reject_key_clashes(screened, Groups.of(rows, *table.unique), table.primary_key)
-    return screened
-
-
 def _write_split(version: Version, table: Table, screened: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write the valid rows as the table and the others to its quarantine, screening them only once."""
     screened.persist()

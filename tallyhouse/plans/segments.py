@@ -9,9 +9,11 @@ from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.outputs import Location, OutputFolder
 from tallyhouse.sources.shop import Source, open_shop
 
-SEGMENT_SCHEMA = (
-    "customer_id bigint, orders bigint, last_order_at timestamp_ntz,"
-    " customer_segment string, previous_segment string, merge_action string"
+SEGMENT_TABLE = KeyedTable(
+    "customer_segments",
+    ("customer_id",),
+    "customer_id bigint, orders bigint, last_order_at timestamp_ntz, customer_segment string,"
+    " previous_segment string, merge_action string",
 )
 MERGED_CHECKOUTS = "merged_checkouts"
 
@@ -28,22 +30,20 @@ def customer_segment_upsert(spark: SparkSession, source: Source, output: Locatio
     """
     shop = open_shop(spark, source)
     folder = OutputFolder.at(spark, output, "segments")
-    segments = KeyedTable(folder, "customer_segments", SEGMENT_SCHEMA, ["customer_id"])
-
     if not folder.versions():
         labels = named(
             customer_segment=segment_of("orders"), previous_segment=segment_of("orders"), merge_action="'unchanged'"
         )
         with folder.publish("history") as version:
-            segments.upsert(version, _per_customer(customer_orders(shop)).select("*", *labels))
+            SEGMENT_TABLE.upsert(version, _per_customer(customer_orders(shop)).select("*", *labels))
 
     counted = folder.read_versions(MERGED_CHECKOUTS, folder.versions()[1:], "checkout_id bigint")
     arrivals = shop["checkouts"].where(f"{LIVE_ORDER} AND customer_id IS NOT NULL")
     arrivals = arrivals.select("checkout_id", "customer_id", "order_datetime").distinct()
     with folder.publish("merge") as version:
         batch = version.write(MERGED_CHECKOUTS, arrivals.join(counted, "checkout_id", "left_anti"))
-        segments.upsert(version, _merge(_per_customer(batch), segments.read(batch)))
-    return segments.read()
+        SEGMENT_TABLE.upsert(version, _merge(_per_customer(batch), SEGMENT_TABLE.read(folder, batch)))
+    return SEGMENT_TABLE.read(folder)
 
 
 def _per_customer(orders: DataFrame) -> DataFrame:

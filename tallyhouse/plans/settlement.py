@@ -24,7 +24,7 @@ def refund_settlement(spark: SparkSession, source: Source, output: Location | No
     """
     shop = open_shop(spark, source)
     open_items = distinct_return_items(shop).where("refund_amount IS NULL")
-    quotes = materialize(with_refund_due(open_items, shop))
+    quotes = materialize(with_refund_due(open_items, shop["order_items"]))
 
     with OutputFolder.at(spark, output, "refunds").publish("settlement") as version:
         outcomes = version.write("settlement_report", _outcomes(spark, shop, quotes))

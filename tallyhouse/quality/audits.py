@@ -78,6 +78,31 @@ def order_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+def order_line_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the order lines that were entered twice, sell another store's product or do not add up.
+
+    A line is 'entered_twice' if an earlier line of its order has the same product, quantity and price.
+    `line_total` is the revenue that the reports count for it.
+    """
+    shop = open_shop(spark, source)
+    sellers = shop["products"].selectExpr("product_id", "store_id AS seller")
+    by_order = Groups.of(shop["order_items"], "order_id")
+    lines = shop["order_items"].join(sellers, "product_id", "left")
+    lines = by_order.lookup(lines, shop["store_orders"].select("order_id", "store_id"), "order_item_id", "left")
+    alike = by_order.split_by(shop["order_items"], "product_id", "quantity", "unit_price_at_purchase")
+    problems = {
+        "entered_twice": "product_id IS NOT NULL AND order_item_id > first_entry",
+        "other_store": "seller <> store_id",
+        "wrong_subtotal": "line_subtotal <> quantity * unit_price_at_purchase",
+        "wrong_total": "line_total <> line_subtotal - coalesce(line_discount, 0)",
+    }
+    return (
+        alike.with_totals(lines, first_entry="min(order_item_id)")
+        .select("order_item_id", "order_id", *named(problem=first_label(problems), line_total=amount("line_total")))
+        .where("problem IS NOT NULL")
+    )
+
+
 def mismatched_refunds(spark: SparkSession, source: Source) -> DataFrame:
     """List the returns whose total is more than a cent off the sum of their items.
 
@@ -130,8 +155,7 @@ def applied_promotion_audit(spark: SparkSession, source: Source) -> DataFrame:
     shop = open_shop(spark, source)
     applied = shop["order_promotions"].select("order_promo_id", "order_id", "promo_id", "discount_amount_applied")
     by_order = Groups.of(applied, "order_id")
-    # A pair can only be hot inside a hot order.
-    by_pair = Groups.of(applied, "order_id", "promo_id") if by_order.hot else Groups(("order_id", "promo_id"))
+    by_pair = by_order.split_by(applied, "promo_id")
     in_sequence = by_pair.with_totals(by_order.ranked(applied, ["order_promo_id"]), first_use="min(order_promo_id)")
 
     orders = shop["store_orders"].selectExpr(
@@ -163,8 +187,7 @@ def applied_promotion_audit(spark: SparkSession, source: Source) -> DataFrame:
 def return_item_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Find the returned items that break the return rules. Items of rejected returns are ignored.
 
-    A line is over-returned from the item on with which the units returned, in id order, exceed the
-    units bought.
+    An item is 'over_returned' if it and the earlier items on its line return more units than were bought.
     """
     shop = open_shop(spark, source)
     returns = shop["order_returns"].selectExpr(

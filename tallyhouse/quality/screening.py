@@ -3,21 +3,49 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_labels, literal, named
+from tallyhouse.functions.columns import all_labels, named
 from tallyhouse.operators.groups import Groups
+from tallyhouse.quality.conform import conformed_columns
 from tallyhouse.schema import Table
+from tallyhouse.sources.shop import Shop
 
 VALID = "reasons = ''"
 
 
-def with_reasons(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+def screen_table(rows: DataFrame, table: Table, parents: Shop, ids_repeat: bool = True) -> DataFrame:
+    """A landed table's distinct rows in loaded form, each with the `reasons` for rejecting it.
+
+    Of different rows under one primary key, the first in sort order stands. Of the valid rows that
+    share the table's other unique key, the one with the lowest primary key does. Pass `ids_repeat`
+    as false for a table whose primary keys are known to differ, which spares it a shuffle.
+    """
+    if ids_repeat:
+        by_id = Groups.of(rows, table.primary_key)
+        distinct = by_id.ranked(by_id.gather(rows).distinct(), [F.asc_nulls_last(name) for name in table.columns])
+    else:
+        distinct = rows.selectExpr("*", "1 AS position")
+    columns = conformed_columns(table)
+    id_taken = {f"duplicate:{table.primary_key}": "position > 1"}
+    screened = with_reasons(distinct.select(*columns, "position"), table, parents, id_taken)
+    reasons = "reasons"
+    if table.unique:
+        first_valid = f"min(if({VALID}, {table.primary_key}, NULL))"
+        screened = Groups.of(rows.select(columns), *table.unique).with_totals(screened, _first_valid=first_valid)
+        reasons = f"if({VALID} AND {table.primary_key} > _first_valid, 'duplicate:{'+'.join(table.unique)}', reasons)"
+    return screened.selectExpr(*table.columns, f"{reasons} AS reasons")
+
+
+def with_reasons(rows: DataFrame, table: Table, parents: Shop, more: Mapping[str, str] | None = None) -> DataFrame:
     """Add `reasons`: every required, range and foreign key rule that the row breaks, or '' for none.
 
-    It reads like 'null:product_id,orphan:order_id,range:quantity'. Each parent's primary key must be
-    unique. The joins are between plain tables, where adaptive execution splits a hot key.
+    It reads like 'null:product_id,orphan:order_id,range:quantity'. `more` maps further reasons to their
+    conditions. Each parent's primary key must be unique. The joins are between plain tables, where
+    adaptive execution splits a hot key.
     """
-    broken = {f"null:{field.name}": f"{field.name} IS NULL" for field in table.fields if field.required}
+    broken = dict(more or {})
+    broken |= {f"null:{field.name}": f"{field.name} IS NULL" for field in table.fields if field.required}
     broken |= {f"range:{field.name}": field.out_of_range for field in table.fields if field.out_of_range}
     joined = rows
     for field in table.foreign_keys:
@@ -25,20 +53,3 @@ def with_reasons(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
         joined = joined.join(parents[field.parent].select(field.name, *named(**{found: "TRUE"})), field.name, "left")
         broken[f"orphan:{field.name}"] = f"{field.name} IS NOT NULL AND {found} IS NULL"
     return joined.selectExpr(*rows.columns, f"{all_labels(broken)} AS reasons")
-
-
-def reject_key_clashes(screened: DataFrame, groups: Groups, precedence: str) -> DataFrame:
-    """Among valid rows that share the key of `groups`, reject all but the one with the lowest `precedence`.
-
-    Clashes are found on the key columns alone, and only they are joined back to the full rows.
-    """
-    clashes = (
-        screened.where(VALID)
-        .groupBy(*groups.key)
-        .agg(*named(_winner=f"min({precedence})", _rivals="count(*)"))
-        .where("_rivals > 1")
-    )
-    reason = literal(f"duplicate:{'+'.join(groups.key)}")
-    reasons = f"if({VALID} AND {precedence} <> _winner, {reason}, reasons) AS reasons"
-    kept = [name for name in screened.columns if name != "reasons"]
-    return groups.lookup(screened, clashes, precedence, "left").selectExpr(*kept, reasons)

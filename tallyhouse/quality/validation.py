@@ -38,7 +38,8 @@ def validation_report(spark: SparkSession, source: Source) -> DataFrame:
     """Run every validation check: table sizes, orphans, one payment per order, refunds and emails.
 
     Returns one count per check, over the rows as stored. Findings never fail the job. A missing
-    foreign key counts as an orphan, and a missing email as a duplicate.
+    foreign key counts as an orphan, and a missing email as a duplicate. To run only some checks,
+    filter the result by `check_name`; Spark then leaves the others out.
     """
     shop = open_shop(spark, source)
     paid_orders = shop["payments"].groupBy("order_id").count()

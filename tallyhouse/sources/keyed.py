@@ -1,6 +1,6 @@
 """Upserts into a Parquet table, at the cost of the changed rows instead of the whole table."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -12,46 +12,48 @@ from tallyhouse.sources.outputs import OutputFolder, Version
 SNAPSHOT_INTERVAL = 16
 
 
+@dataclass(frozen=True)
 class KeyedTable:
-    """A table with one current row per key, in an output folder. Keys are never null.
+    """A table with one current row per key, as it is kept in an output folder. Keys are never null.
 
     A version holds only the rows that changed, and the newest row of a key wins on reading. Every
     `SNAPSHOT_INTERVAL`-th version holds the whole table, which bounds what a reader has to merge.
     Each version of the folder must therefore upsert the table, if only with no rows.
     """
 
-    def __init__(self, folder: OutputFolder, name: str, schema: str, key: Sequence[str]):
-        self.folder = folder
-        self.name = name
-        self.key = list(key)
-        self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-        self._stored_schema = f"{schema}, _withdrawn boolean, _version int"
+    name: str
+    key: tuple[str, ...]
+    schema: str
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, folder: OutputFolder, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or only those whose key occurs in `keys`."""
-        versions = self._versions_since_snapshot()
-        rows = self.folder.read_versions(self.name, versions, self._stored_schema)
+        versions = _since_snapshot(folder)
+        rows = self._stored(folder, versions)
         if keys is not None and versions:
             nearby = rows.where(id_range(keys, self.key[0]))
-            rows = nearby.join(keys.select(self.key).distinct(), self.key, "left_semi")
+            rows = nearby.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
         if len(versions) > 1:
             rows = self._newest(rows)
-        return rows.where("NOT _withdrawn").select(*self._types)
+        return rows.where("NOT _withdrawn").select(StructType.fromDDL(self.schema).names)
 
     def upsert(self, version: Version, changes: DataFrame, withdraw_if: str = "FALSE") -> None:
         """Replace or insert one row per key; rows that meet `withdraw_if` remove their key instead."""
-        typed = {name: f"CAST({name} AS {data_type})" for name, data_type in self._types.items()}
+        typed = {f.name: f"CAST({f.name} AS {f.dataType.simpleString()})" for f in StructType.fromDDL(self.schema)}
         rows = changes.select(*named(**typed, _withdrawn=withdraw_if, _version=str(version.number)))
         if version.number > 0 and version.number % SNAPSHOT_INTERVAL == 0:
-            stored = self.folder.read_versions(self.name, self._versions_since_snapshot(), self._stored_schema)
-            rows = self._newest(rows.unionByName(stored)).where("NOT _withdrawn").sortWithinPartitions(self.key)
+            stored = self._stored(version.folder, _since_snapshot(version.folder))
+            rows = self._newest(rows.unionByName(stored)).where("NOT _withdrawn").sortWithinPartitions(*self.key)
         version.write(self.name, rows)
 
-    def _versions_since_snapshot(self) -> list[Version]:
-        versions = self.folder.versions()
-        return versions[-(versions[-1].number % SNAPSHOT_INTERVAL + 1) :] if versions else []
+    def _stored(self, folder: OutputFolder, versions: list[Version]) -> DataFrame:
+        return folder.read_versions(self.name, versions, f"{self.schema}, _withdrawn boolean, _version int")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = ", ".join(name for name in rows.columns if name not in self.key)
-        newest = rows.groupBy(self.key).agg(*named(newest=f"max_by(struct({values}), _version)"))
+        newest = rows.groupBy(*self.key).agg(*named(newest=f"max_by(struct({values}), _version)"))
         return newest.select(*self.key, "newest.*")
+
+
+def _since_snapshot(folder: OutputFolder) -> list[Version]:
+    versions = folder.versions()
+    return versions[-(versions[-1].number % SNAPSHOT_INTERVAL + 1) :] if versions else []

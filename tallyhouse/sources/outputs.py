@@ -29,7 +29,7 @@ Location = str | os.PathLike
 class Version:
     """The tables written by one run. `label` says which run that was."""
 
-    spark: SparkSession
+    folder: "OutputFolder"
     path: str
     number: int
     label: str
@@ -37,18 +37,14 @@ class Version:
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.table_path(name))
-
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as read back from the files."""
         rows.write.parquet(self.table_path(name))
-        return self.read(name, rows.schema)
+        return self.folder.read_versions(name, [self], rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables side by side."""
-        return in_parallel(self.spark, lambda name: self.write(name, tables[name]), tables)
+        return in_parallel(self.folder.spark, lambda name: self.write(name, tables[name]), tables)
 
 
 class OutputFolder:
@@ -114,4 +110,4 @@ class OutputFolder:
 
     def _version(self, name: str) -> Version:
         number, _, label = name.rpartition(".")[0].partition(".")
-        return Version(self.spark, f"{self.path}/{name}", int(number), label)
+        return Version(self, f"{self.path}/{name}", int(number), label)

@@ -11,9 +11,13 @@ from tallyhouse.schema import CHECKOUTS
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.outputs import Location, OutputFolder, Version
 from tallyhouse.sources.shop import open_shop
-from tallyhouse.streaming.runner import await_all, read_stream, start
+from tallyhouse.streaming.runner import await_all, read_stream, start, without_redeliveries
 
-HOURLY_SCHEMA = "store_id bigint, hour_start timestamp_ntz, checkout_count bigint, cancelled bigint, units bigint"
+HOURLY_CHECKOUTS = KeyedTable(
+    "hourly_checkouts",
+    ("store_id", "hour_start"),
+    "store_id bigint, hour_start timestamp_ntz, checkout_count bigint, cancelled bigint, units bigint",
+)
 
 
 def stream_checkout_booking(
@@ -50,7 +54,6 @@ def stream_store_hourly_checkouts(
     watermark it gives the same result however the rows fall into batches.
     """
     folder = OutputFolder.at(spark, output, "hourly-checkouts")
-    hourly = KeyedTable(folder, "hourly_checkouts", HOURLY_SCHEMA, ["store_id", "hour_start"])
     checkouts = read_stream(spark, source, CHECKOUTS)
     too_late = f"received_at > timestampadd(HOUR, {max_delay_hours:d}, order_datetime)"
 
@@ -62,7 +65,7 @@ def stream_store_hourly_checkouts(
             "store_id",
             *named(hour_start=hour_of("order_datetime"), is_cancelled="order_status = 'cancelled'", units=units),
         )
-        .dropDuplicates(["checkout_id"])
+        .transform(without_redeliveries, "checkout_id")
         .groupBy("store_id", "hour_start")
         .agg(
             *named(
@@ -76,9 +79,9 @@ def stream_store_hourly_checkouts(
     def set_aside(version: Version, batch: DataFrame) -> None:
         version.write("checkouts", batch)
 
-    late = checkouts.where(too_late).dropDuplicates(["checkout_id"])
+    late = without_redeliveries(checkouts.where(too_late), "checkout_id")
     await_all(
-        start(counts, folder, hourly.upsert, every),
+        start(counts, folder, HOURLY_CHECKOUTS.upsert, every),
         start(late, OutputFolder(spark, f"{folder.path}/too_late"), set_aside, every),
     )
-    return hourly.read()
+    return HOURLY_CHECKOUTS.read(folder)

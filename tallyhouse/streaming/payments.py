@@ -20,10 +20,15 @@ INTAKE_SCHEMA = (
     "payment_id bigint, order_id bigint, payment_datetime timestamp_ntz, payment_method string,"
     " payment_status string, amount_paid decimal(18, 2), currency string, outcome string"
 )
+ACCEPTED_PAYMENTS = KeyedTable("payments", ("order_id",), INTAKE_SCHEMA)
+QUARANTINED_PAYMENTS = KeyedTable("quarantine/payments", ("payment_id",), INTAKE_SCHEMA)
+
 ATTEMPT_SCHEMA = "order_id bigint, payment_id bigint, payment_datetime timestamp_ntz, failed boolean"
-MATCH_SCHEMA = (
-    "order_id bigint, order_datetime timestamp_ntz, attempts bigint, outcome string,"
-    " payment_id bigint, paid_at timestamp_ntz"
+ORDER_OUTCOMES = KeyedTable(
+    "order_outcomes",
+    ("order_id",),
+    "order_id bigint, order_datetime timestamp_ntz, attempts bigint, outcome string, payment_id bigint,"
+    " paid_at timestamp_ntz",
 )
 
 
@@ -37,26 +42,26 @@ def stream_payment_intake(
     that arrives later displaces the accepted one. Returns every payment so far.
     """
     folder = OutputFolder.at(spark, output, "payment-intake")
-    accepted = KeyedTable(folder, "payments", INTAKE_SCHEMA, ["order_id"])
-    quarantine = KeyedTable(folder, "quarantine/payments", INTAKE_SCHEMA, ["payment_id"])
     invalid = "amount_paid < 0 OR currency IS NULL"
     outcomes = {"invalid": invalid, "unknown_order": "booked IS NULL", "surplus": "payment_id > first_valid_id"}
 
     def write(version: Version, batch: DataFrame) -> None:
         by_order = Groups.of(batch, "order_id")
         orders = open_shop(spark, source)["store_orders"].where(id_range(batch, "order_id"))
-        rivals = by_order.gather(batch.unionByName(accepted.read(batch).drop("outcome"))).distinct()
+        rivals = by_order.gather(batch.unionByName(ACCEPTED_PAYMENTS.read(folder, batch).drop("outcome"))).distinct()
         rivals = by_order.lookup(rivals, orders.selectExpr("order_id", "TRUE AS booked"), "payment_id", "left")
         rivals = by_order.with_totals(rivals, first_valid_id=f"min(if({invalid}, NULL, payment_id))")
         judged = materialize(rivals.select("*", *named(outcome=first_label(outcomes, "accepted"))))
-        accepted.upsert(version, judged.where("outcome = 'accepted'"))
+        accepted = judged.where("outcome = 'accepted'")
+        ACCEPTED_PAYMENTS.upsert(version, accepted)
         # A payment that is delivered again after its order has been booked leaves the quarantine.
-        released = judged.where("outcome = 'accepted'").join(quarantine.read(batch), "payment_id", "left_semi")
+        released = accepted.join(QUARANTINED_PAYMENTS.read(folder, batch), "payment_id", "left_semi")
         changes = judged.where("outcome <> 'accepted'").unionByName(released)
-        quarantine.upsert(version, changes, withdraw_if="outcome = 'accepted'")
+        QUARANTINED_PAYMENTS.upsert(version, changes, withdraw_if="outcome = 'accepted'")
 
     await_all(start(read_stream(spark, source, PAYMENTS), folder, write, every))
-    return accepted.read().unionByName(quarantine.read()).select("payment_id", "order_id", "amount_paid", "outcome")
+    payments = ACCEPTED_PAYMENTS.read(folder).unionByName(QUARANTINED_PAYMENTS.read(folder))
+    return payments.select("payment_id", "order_id", "amount_paid", "outcome")
 
 
 def stream_order_payment_match(
@@ -74,7 +79,6 @@ def stream_order_payment_match(
     arrives, and however late, the orders that it concerns are judged again.
     """
     folder = OutputFolder.at(spark, output, "payment-match")
-    matches = KeyedTable(folder, "order_outcomes", MATCH_SCHEMA, ["order_id"])
     orders = read_stream(spark, source, STORE_ORDERS).select("order_id", "order_datetime")
     payments = read_stream(spark, source, PAYMENTS).selectExpr(
         "order_id", "payment_id", "payment_datetime", "payment_status = 'failed' AS failed"
@@ -83,11 +87,12 @@ def stream_order_payment_match(
     def write(version: Version, batch: DataFrame) -> None:
         earlier = folder.read_appended("attempts", ATTEMPT_SCHEMA).where(id_range(batch, "order_id"))
         arrived = version.write("attempts", batch.where("payment_id IS NOT NULL").select(payments.columns).distinct())
-        placed = stack([batch.where("payment_id IS NULL"), matches.read(batch)]).select(orders.columns).distinct()
-        matches.upsert(version, _match(placed, arrived.unionByName(earlier), within_minutes))
+        concerned = stack([batch.where("payment_id IS NULL"), ORDER_OUTCOMES.read(folder, batch)])
+        placed = concerned.select(orders.columns).dropDuplicates(["order_id"])
+        ORDER_OUTCOMES.upsert(version, _match(placed, arrived.unionByName(earlier), within_minutes))
 
     await_all(start(stack([orders, payments]), folder, write, every))
-    return matches.read().drop("order_datetime")
+    return ORDER_OUTCOMES.read(folder).drop("order_datetime")
 
 
 def _match(orders: DataFrame, attempts: DataFrame, within_minutes: int) -> DataFrame:

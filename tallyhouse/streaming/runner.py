@@ -5,6 +5,8 @@ import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,6 +39,20 @@ def read_stream(spark: SparkSession, landing: Location, table: Table) -> DataFra
     return spark.readStream.schema(table.landed_schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
+def without_redeliveries(stream: DataFrame, key: str) -> DataFrame:
+    """The first delivery of each key, whichever batch it comes in.
+
+    Spark sends all copies of a key to one task, so they are thinned out beforehand where they are
+    read. A sender that is stuck repeating one row then cannot hold up a batch.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.take(np.unique(chunk[key], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def start(
     stream: DataFrame, folder: OutputFolder, write: Callable[[Version, DataFrame], None], every: str | None = None
 ) -> StreamingQuery:

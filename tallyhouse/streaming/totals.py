@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import facts
-from tallyhouse.functions.columns import named
-from tallyhouse.functions.money import amount
+from tallyhouse.functions.columns import named, summed
 from tallyhouse.functions.rules import (
     OCCASIONAL_FROM,
     REPEAT_FROM,
@@ -15,32 +14,34 @@ from tallyhouse.functions.rules import (
 )
 from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.operators.rows import id_range
-from tallyhouse.orders.refunds import collected_payments, distinct_return_items, with_refund_due
+from tallyhouse.operators.rows import id_range, stack
+from tallyhouse.orders.refunds import collected_payments, with_refund_due
 from tallyhouse.schema import ORDER_PROMOTIONS, RETURN_ITEMS, STORE_ORDERS
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.outputs import Location, OutputFolder, Version
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import open_shop
-from tallyhouse.streaming.runner import await_all, read_stream, start
+from tallyhouse.streaming.runner import await_all, read_stream, start, without_redeliveries
 
-ALERT_SCHEMA = (
+STACKING_ALERTS = KeyedTable(
+    "alerts",
+    ("order_id",),
     "order_id bigint, store_id bigint, order_subtotal decimal(18, 2), promos_used bigint,"
-    " total_discount decimal(18, 2), last_applied_at timestamp_ntz"
+    " total_discount decimal(18, 2), last_applied_at timestamp_ntz",
 )
-REFUND_SCHEMA = "return_id bigint, item_count bigint, item_refund_total decimal(18, 2), refund_due decimal(18, 2)"
-SEGMENT_SCHEMA = (
+REFUND_TOTALS = KeyedTable(
+    "refund_totals",
+    ("return_id",),
+    "return_id bigint, item_count bigint, item_refund_total decimal(18, 2), refund_due decimal(18, 2)",
+)
+CUSTOMER_SEGMENTS = KeyedTable(
+    "customer_segments",
+    ("customer_id",),
     "customer_id bigint, orders bigint, spend decimal(18, 2), customer_segment string,"
-    " occasional_since timestamp_ntz, repeat_since timestamp_ntz, first_times array<timestamp_ntz>"
+    " occasional_since timestamp_ntz, repeat_since timestamp_ntz, first_times array<timestamp_ntz>",
 )
 
 
-def _with_rows_of(table: DataFrame, changed: DataFrame, key: str) -> DataFrame:
-    """Join the totals that a batch changed to a static table, reading only the part that can match."""
-    changed = materialize(changed)
-    return table.where(id_range(changed, key)).join(changed, key)
-
-
 def stream_stacking_alerts(
     spark: SparkSession,
     source: Location,
@@ -54,16 +55,17 @@ def stream_stacking_alerts(
     An alert is withdrawn if a later correction brings the order back under the line. Returns the
     alerts that stand.
     """
-    alerts = KeyedTable(OutputFolder.at(spark, output, "stacking-alerts"), "alerts", ALERT_SCHEMA, ["order_id"])
+    folder = OutputFolder.at(spark, output, "stacking-alerts")
     applied = {"order_promotions": read_stream(spark, source, ORDER_PROMOTIONS)}
     stacks = facts.promotions_per_order(applied, last_applied_at="max(applied_datetime)").where("promos_used > 1")
 
     def write(version: Version, changed: DataFrame) -> None:
-        orders = _with_rows_of(facts.live_orders(open_shop(spark, source)), changed, "order_id")
-        alerts.upsert(version, orders, withdraw_if=f"NOT {deep_discount(share)}")
+        changed = materialize(changed)
+        orders = facts.live_orders(open_shop(spark, source)).where(id_range(changed, "order_id"))
+        STACKING_ALERTS.upsert(version, orders.join(changed, "order_id"), withdraw_if=f"NOT {deep_discount(share)}")
 
-    await_all(start(stacks, alerts.folder, write, every))
-    return alerts.read()
+    await_all(start(stacks, folder, write, every))
+    return STACKING_ALERTS.read(folder)
 
 
 def stream_refund_totals(
@@ -73,23 +75,27 @@ def stream_refund_totals(
 
     An item that is not priced yet counts at the price paid for its line, or 0 if that is unknown.
     """
-    totals = KeyedTable(OutputFolder.at(spark, output, "refund-totals"), "refund_totals", REFUND_SCHEMA, ["return_id"])
-    items = distinct_return_items({"return_items": read_stream(spark, source, RETURN_ITEMS)})
-    sums = (
-        with_refund_due(items, open_shop(spark, source))
-        .groupBy("return_id")
-        .agg(*named(item_count="count(*)", item_refund_total=amount("sum(coalesce(refund_amount, refund_due, 0))")))
-    )
+    folder = OutputFolder.at(spark, output, "refund-totals")
+    items = without_redeliveries(read_stream(spark, source, RETURN_ITEMS).drop("item_reason_detail"), "return_item_id")
+    as_part = named(item_count="1L", item_refund_total="coalesce(refund_amount, refund_due, 0)")
+    due = named(refund_due=capped_refund("item_refund_total", "coalesce(amount_paid, 0)"))
 
-    def write(version: Version, changed: DataFrame) -> None:
+    def write(version: Version, batch: DataFrame) -> None:
         shop = open_shop(spark, source)
-        returns = _with_rows_of(shop["order_returns"], changed, "return_id")
-        due = named(refund_due=capped_refund("item_refund_total", "coalesce(amount_paid, 0)"))
-        capped = Groups.of(returns, "order_id").lookup(returns, collected_payments(shop), "return_id", "left")
-        totals.upsert(version, capped.select("*", *due))
+        arrived = version.write("return_items", batch)
+        priced = with_refund_due(arrived, shop["order_items"].where(id_range(arrived, "order_item_id")))
+        returns = materialize(
+            stack([priced.select("return_id", *as_part), REFUND_TOTALS.read(folder, arrived)])
+            .groupBy("return_id")
+            .agg(*summed("item_count", "item_refund_total"))
+            .join(shop["order_returns"].where(id_range(arrived, "return_id")), "return_id")
+        )
+        caps = collected_payments(shop).where(id_range(returns, "order_id"))
+        capped = Groups.of(returns, "order_id").lookup(returns, caps, "return_id", "left")
+        REFUND_TOTALS.upsert(version, capped.select("*", *due))
 
-    await_all(start(sums, totals.folder, write, every))
-    return totals.read()
+    await_all(start(items, folder, write, every))
+    return REFUND_TOTALS.read(folder)
 
 
 def stream_customer_segments(
@@ -101,13 +107,12 @@ def stream_customer_segments(
     them earlier. All that has to be remembered for that is a customer's six earliest order times.
     """
     folder = OutputFolder.at(spark, output, "segment-stream")
-    segments = KeyedTable(folder, "customer_segments", SEGMENT_SCHEMA, ["customer_id"])
     orders = facts.customer_orders({"store_orders": read_stream(spark, source, STORE_ORDERS)}).select(
         "customer_id", *named(orders="1L", spend="order_total", first_times="array(order_datetime)")
     )
 
     def write(version: Version, batch: DataFrame) -> None:
-        parts = batch.unionByName(segments.read(batch).select(batch.columns))
+        parts = batch.unionByName(CUSTOMER_SEGMENTS.read(folder, batch).select(batch.columns))
         times = parts.select("customer_id", *named(time="explode(first_times)"))
         earliest = (
             top_per_group(times, ["customer_id"], ["time"], REPEAT_FROM)
@@ -120,7 +125,7 @@ def stream_customer_segments(
             repeat_since=f"try_element_at(first_times, {REPEAT_FROM})",
         )
         totals = parts.groupBy("customer_id").agg(*named(orders="sum(orders)", spend="sum(spend)"))
-        segments.upsert(version, totals.join(earliest, "customer_id").select("*", *labels))
+        CUSTOMER_SEGMENTS.upsert(version, totals.join(earliest, "customer_id").select("*", *labels))
 
     await_all(start(orders, folder, write, every))
-    return segments.read().drop("first_times")
+    return CUSTOMER_SEGMENTS.read(folder).drop("first_times")

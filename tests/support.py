@@ -57,8 +57,10 @@ def land(folder: Path, name: str, rows: Rows, omit: Iterable[str] = ()) -> None:
     spec = TABLES[name]
     filled = [{f.name: _cell(f, row, row.get(spec.primary_key)) for f in spec.fields} for row in rows]
     data = pa.Table.from_pylist(filled, to_arrow_schema(spec.landed_schema)).drop_columns(list(omit))
-    (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(data, folder / f"{name}.parquet" / f"{uuid4().hex}.parquet")
+    hidden = folder / f"{name}.parquet" / ".landing"
+    hidden.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(data, hidden)
+    hidden.rename(hidden.with_name(f"{uuid4().hex}.parquet"))
 
 
 def write_shop(folder: Path, **tables: Rows) -> Path:

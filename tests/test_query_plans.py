@@ -54,7 +54,7 @@ def test_filters_and_columns_reach_the_scan(big, tea_shop):
 def test_the_best_sellers_lines_are_split_in_the_join_with_products(big, rough_shop):
     report = store_margin(big, rough_shop)
     report.collect()
-    assert re.search(r"SortMergeJoin\(skew=true\) \[product_id", plan_of(report))
+    assert re.search(r"Join\(skew=true\) \[product_id", plan_of(report))
 
 
 def test_no_task_gets_all_lines_of_a_giant_order(big, rough_shop):

@@ -87,16 +87,16 @@ def test_a_run_that_was_overtaken_does_not_publish(spark, tmp_path):
 
 def test_upserts_and_withdrawals_survive_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "SNAPSHOT_INTERVAL", 3)
-    stock = KeyedTable(OutputFolder(spark, tmp_path), "stock", "id bigint, units int", ["id"])
+    folder, stock = OutputFolder(spark, tmp_path), KeyedTable("stock", ("id",), "id bigint, units int")
     expected = {}
-    assert rows_of(stock.read()) == []
+    assert rows_of(stock.read(folder)) == []
     for changes in ({1: 5, 2: 5, 3: 5}, {1: 6, 2: 0}, {4: 1}, {3: 0, 4: 2}, {2: 9}):
-        with stock.folder.publish("change") as version:
+        with folder.publish("change") as version:
             rows = spark.sql(f"VALUES {', '.join(map(str, changes.items()))} AS changes(id, units)")
             stock.upsert(version, rows, withdraw_if="units = 0")
         expected = {key: units for key, units in (expected | changes).items() if units}
-        assert sorted(rows_of(stock.read())) == sorted(expected.items())
-    assert rows_of(stock.read(spark.range(2, 4))) == [(2, 9)]
+        assert sorted(rows_of(stock.read(folder))) == sorted(expected.items())
+    assert rows_of(stock.read(folder, spark.range(2, 4))) == [(2, 9)]
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

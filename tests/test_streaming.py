@@ -1,5 +1,6 @@
 """However rows fall into batches, and wherever a stream is stopped, the tables end up the same."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -10,7 +11,8 @@ from tallyhouse.sources import files, keyed
 from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.statements import statement
 from tallyhouse.streaming.payments import stream_payment_intake
-from tallyhouse.streaming.totals import stream_stacking_alerts
+from tallyhouse.streaming.runner import BATCH_BYTES_SETTING
+from tallyhouse.streaming.totals import CUSTOMER_SEGMENTS, stream_customer_segments, stream_stacking_alerts
 from tests.rough_shop import rough_tables
 from tests.support import ask, assert_same_rows, land, rows_of, table, write_shop
 
@@ -84,3 +86,30 @@ def test_a_payment_that_comes_again_after_its_order_leaves_the_quarantine(spark,
     land(shop, "store_orders", table("order_id", (1,)))
     land(shop, "payments", payment)
     assert rows_of(stream_payment_intake(spark, shop, tmp_path / "output"), "outcome") == [("accepted",)]
+
+
+def test_a_running_stream_works_in_bounded_batches_and_can_be_read_meanwhile(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    shop, output = tmp_path / "landed", OutputFolder(spark, tmp_path / "output")
+    for order in (1, 2):
+        land(shop, "store_orders", table("order_id", (order,)))
+
+    def orders_after(batches):
+        deadline = time.monotonic() + 300
+        while len(output.versions()) < batches and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert len(output.versions()) == batches
+        return rows_of(CUSTOMER_SEGMENTS.read(output), "orders")
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_customer_segments, session, shop, output.path, every="100 milliseconds")
+        try:
+            assert orders_after(batches=2) == [(2,)]
+            land(shop, "store_orders", table("order_id", (3,)))
+            assert orders_after(batches=3) == [(3,)]
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(running.result(), "orders") == [(3,)]
