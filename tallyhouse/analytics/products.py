@@ -44,7 +44,7 @@ def product_returns(spark: SparkSession, source: Source) -> DataFrame:
 def product_return_rates(spark: SparkSession, source: Source, *, min_units: int = 30, top: int = 20) -> DataFrame:
     """Rank products by the share of units that come back, and show what refunds leave of their margin.
 
-    Products that sold fewer than `min_units` are too small to judge.
+    Products that sold fewer than `min_units` are too small to rank.
     """
     shop = open_shop(spark, source)
     returned = "coalesce(units_returned, 0)"

@@ -15,7 +15,7 @@ from tallyhouse.sources.shop import Source, open_shop
 def store_margin(spark: SparkSession, source: Source, *, min_orders: int = 20, top: int = 20) -> DataFrame:
     """Rank the profitable stores by gross margin per order.
 
-    Stores with fewer than `min_orders` live orders are too small to judge. The margin is before
+    Stores with fewer than `min_orders` live orders are too small to rank. The margin is before
     promotions and refunds, and a line whose cost is unknown adds to revenue but not to margin.
     """
     shop = open_shop(spark, source)

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -64,11 +65,17 @@ def run_job(spark: SparkSession, job: Job, source: str, output: str | None, **op
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and print the start of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     command, rows = options.pop("command"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     if command == "generate_shop":
         result = generate_shop(spark, options["output"], Profile(seed=options["seed"]).scaled(options["scale"]))
     else:
-        result = run_job(spark, all_jobs()[command], **options)
+        try:
+            result = run_job(spark, all_jobs()[command], **options)
+        except FileNotFoundError as missing:
+            parser.exit(1, f"{parser.prog}: {missing}\n")
     result.show(rows, truncate=60)

@@ -44,6 +44,18 @@ class Draws:
         """A uniform whole number, both bounds included."""
         return f"({low} + pmod({self.ticket(label)}, ({high}) - ({low}) + 1))"
 
+    def sample(self, label: str, count: str, size: str) -> str:
+        """An array of min(`count`, `size`) different numbers from 1 to `size`, in random order.
+
+        Floyd's algorithm takes one step per number drawn, however large the size.
+        """
+        per_number = Draws(*self.key, "number", seed=self.seed)
+        pick = per_number.integer(label, 1, "number")
+        step = f"(taken, number) -> array_append(taken, if(array_contains(taken, {pick}), number, {pick}))"
+        last_numbers = f"slice(sequence(greatest(0L, {size} - {count}), {size}), 2, INT({count}))"
+        drawn = f"aggregate({last_numbers}, CAST(array() AS ARRAY<BIGINT>), {step})"
+        return f"sort_array(transform({drawn}, number -> struct({per_number.ticket(f'{label} order')}, number AS n))).n"
+
     def time(self, label: str, earliest: datetime, latest: datetime) -> str:
         """A uniform time in whole seconds, both bounds included."""
         seconds = self.integer(label, 0, int((latest - earliest).total_seconds()))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics.facts import live_lines
+from tallyhouse.analytics.facts import live_orders
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.rows import stack
@@ -15,8 +15,9 @@ BULKY_ABOVE = 32
 
 def basket_items(shop: Shop, by_order: Groups) -> DataFrame:
     """One row of `order_id` and `product_id` for each product in each basket, with the basket's `size`."""
-    lines = live_lines(shop).where("product_id IS NOT NULL").select("order_id", "product_id")
-    return by_order.with_totals(by_order.gather(lines).distinct(), size="count(*)")
+    lines = by_order.gather(shop["order_items"].where("product_id IS NOT NULL").select("order_id", "product_id"))
+    items = by_order.lookup(lines.distinct(), live_orders(shop).select("order_id"), "product_id")
+    return by_order.with_totals(items, size="count(*)")
 
 
 def frequent_product_sets(

@@ -42,8 +42,9 @@ def copurchase_product_rank(
 def _page_rank(items: DataFrame, products: DataFrame, by_order: Groups, damping: float, tolerance: float) -> DataFrame:
     """Each product's `score`. A `residual` is how far one plain step of PageRank would move it."""
     by_product = Groups.of(items, "product_id")
-    even_share = 1 / max(products.count(), 1)
-    state = products.select("product_id", "weight", *named(score=f"{even_share}D", previous=f"{even_share}D"))
+    even_share, all_weight = products.selectExpr("1 / greatest(count(*), 1)", "coalesce(sum(weight), 1)").first()
+    guess = f"{(1 - damping) * even_share}D + {damping / all_weight}D * weight"
+    state = products.select("product_id", "weight", *named(score=guess, previous=guess))
     after_step = named(
         **{name: f"max({name})" for name in ("weight", "score", "previous")},
         residual=f"{(1 - damping) * even_share}D + {damping}D * sum(received) - max(score)",

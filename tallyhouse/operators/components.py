@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merged_into = materialize(_pick_representatives(edges, step=len(merges)))
         merges.append(merged_into)
-        edges = materialize(_contract(edges, merged_into))
+        edges = materialize(_edges_between_roots(edges, merged_into))
 
     roots = merges[-1] if merges else edges.selectExpr("a AS node", "b AS root")
     for earlier in reversed(merges[:-1]):
@@ -37,7 +37,7 @@ def _pick_representatives(edges: DataFrame, step: int) -> DataFrame:
     return candidates.groupBy("node").agg(*named(root=f"min_by(candidate, {ticket})"))
 
 
-def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
+def _edges_between_roots(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = edges.join(merged_into.selectExpr(f"node AS {end}", f"root AS root_{end}"), end)
     return edges.selectExpr("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b").where("a <> b").distinct()

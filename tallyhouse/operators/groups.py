@@ -6,6 +6,7 @@ apart. With no hot key the plan is the ordinary window or join. The sample only
 results are the same either way.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,10 +16,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.ranking import Ordering, ranked
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 30
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -39,7 +43,10 @@ class Groups:
         sizes = dict(counted.orderBy(F.desc("count")).take(partitions + 1))
         # The rollup's grand total, which has no hash, is the size of the sample.
         threshold = sizes.pop(None, 0) / partitions
-        return cls(key, tuple(sorted(key_hash for key_hash, size in sizes.items() if size > threshold)))
+        hot = tuple(sorted(key_hash for key_hash, size in sizes.items() if size > threshold))
+        if hot:
+            log.info("spreading out %d hot group(s) of %s", len(hot), ", ".join(key))
+        return cls(key, hot)
 
     def split_by(self, rows: DataFrame, *more: str) -> "Groups":
         """The finer groups with further key columns. They need no sample unless one of these groups is hot."""
@@ -54,6 +61,8 @@ class Groups:
         if not self.hot:
             return rows.join(per_group, list(self.key), how)
         salts = shuffle_partitions(rows.sparkSession)
+        # Equal numbers of different types hash differently, and both sides must agree on what is hot.
+        per_group = per_group.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in self.key})
         salted = rows.select("*", *named(_salt=f"if({self._is_hot}, pmod(hash({spread_by}), {salts}), 0)"))
         repeated = per_group.select("*", *named(_salt=f"explode(sequence(0, if({self._is_hot}, {salts - 1}, 0)))"))
         return salted.join(repeated, [*self.key, "_salt"], how).drop("_salt")
@@ -71,6 +80,8 @@ class Groups:
         windowed = named(**{name: f"{sql} {over}" for name, sql in aggregates.items()})
         if not self.hot:
             return rows.select("*", *windowed)
+        # The rows are read three times, and the filter on hot keys must not be pushed into the joins behind them.
+        rows = materialize(rows)
         hot_rows = rows.where(self._is_hot).select("*", *named(_group=self._packed_key))
         # One row per hot group, so fewer rows than there are shuffle partitions.
         hot_totals = F.broadcast(hot_rows.groupBy("_group").agg(*named(**aggregates)))

@@ -5,6 +5,7 @@ more than the order's subtotal. Its stored status is often stale and plays no ro
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.draws import DEFAULT_SEED, Draws
@@ -14,9 +15,20 @@ from tallyhouse.functions.times import day_of, midnight
 from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.periods import join_periods
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.operators.sampling import draw_per_group
+from tallyhouse.operators.rows import stack
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Source, open_shop
 
+# Noon stands for a whole day, except for midnight, when the promotions that end on the day are still valid.
+DAY_START = midnight(day_of("order_datetime"))
+MOMENT = f"if(order_datetime = {DAY_START}, order_datetime, timestampadd(HOUR, 12, {DAY_START})) AS moment"
+STORE_MOMENT = ("store_id", "moment")
+OFFERS_WANTED = f"greatest(0, least(promo_slots, {STACK_LIMIT}))"
+OFFER_TERMS = ("promo_id", "promo_type", "promo_value")
+
+# A store with more promotions than this is crowded, and a draw does not pair its orders with them.
+CROWDED_ABOVE = 128
+
 
 def _running_offers(events: DataFrame, promotions: DataFrame, time: str) -> DataFrame:
     offers = promotions.drop("promo_code", "promo_status")
@@ -28,30 +40,75 @@ def eligible_pairs(orders: DataFrame, promotions: DataFrame) -> DataFrame:
     return _running_offers(orders, promotions, "order_datetime").where("min_spend <= order_subtotal")
 
 
-def with_first_offers(orders: DataFrame, promotions: DataFrame, arrivals: DataFrame) -> DataFrame:
+def with_first_offers(checkouts: DataFrame, promotions: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Add `offers`: as many eligible promotions as `promo_slots` and the stack limit allow, oldest first.
 
-    Orders are not paired with every running promotion. All orders of a store and day see the same
-    ones, and of those with equal minimum spend only the oldest three can ever be taken. That
-    shortlist is worked out once per store and day, and each order picks from it by its subtotal.
-
-    `arrivals` is any cheaper table that has the `store_id` and `order_datetime` of all the orders.
+    Checkouts are not paired with every running promotion. All checkouts of a store and day see the
+    same ones, and of those with equal minimum spend only the oldest three can ever be taken. That
+    shortlist is worked out once per store and day, and each checkout picks from it by its subtotal.
+    `arrivals` are the raw checkouts, which give the stores and days without pricing anything.
     """
-    # Midnight is a moment of its own, because promotions that end on the day are still valid then.
-    day_start = midnight(day_of("order_datetime"))
-    moment = named(moment=f"if(order_datetime = {day_start}, order_datetime, timestampadd(HOUR, 12, {day_start}))")
-    moments = arrivals.select("store_id", *moment)
+    moments = arrivals.selectExpr("store_id", MOMENT)
     running = _running_offers(moments.distinct(), promotions, "moment")
     shortlists = (
-        top_per_group(running, ["store_id", "moment", "min_spend"], ["promo_id"], STACK_LIMIT)
-        .groupBy("store_id", "moment")
+        top_per_group(running, [*STORE_MOMENT, "min_spend"], ["promo_id"], STACK_LIMIT)
+        .groupBy(*STORE_MOMENT)
         .agg(*named(shortlist="sort_array(collect_list(struct(promo_id, promo_type, promo_value, min_spend)))"))
     )
     affordable = "filter(coalesce(shortlist, array()), offer -> offer.min_spend <= order_subtotal)"
-    offers = named(offers=f"slice({affordable}, 1, greatest(0, least(promo_slots, {STACK_LIMIT})))")
-    by_moment = Groups.of(moments, "store_id", "moment")
-    listed = by_moment.lookup(orders.select("*", *moment), shortlists, orders.columns[0], "left")
-    return listed.select(*orders.columns, *offers)
+    return (
+        Groups.of(moments, *STORE_MOMENT)
+        .lookup(checkouts.selectExpr("*", MOMENT), shortlists, "checkout_id", "left")
+        .selectExpr(*checkouts.columns, f"slice({affordable}, 1, {OFFERS_WANTED}) AS offers")
+    )
+
+
+def draw_offers(orders: DataFrame, promotions: DataFrame, draws: Draws) -> DataFrame:
+    """Draw as many of each order's eligible promotions as `promo_slots` and the stack limit allow.
+
+    Returns the key of `draws`, the order's number of `candidates`, and each `pick_no` with its promotion.
+    Which way a store's orders are served depends on an exact count, so the picks stay repeatable.
+    """
+    orders = orders.select(*draws.key, "store_id", "order_datetime", "order_subtotal", "promo_slots")
+    crowded = materialize(promotions.groupBy("store_id").count().where(f"count > {CROWDED_ABOVE}"))
+    picks = [_draw_from_pairs(orders, promotions.join(crowded, "store_id", "left_anti"), draws)]
+    if not crowded.isEmpty():
+        picks.append(_draw_by_number(orders.join(crowded, "store_id", "left_semi"), promotions, draws))
+    return stack(part.select(*draws.key, "candidates", "pick_no", *OFFER_TERMS) for part in picks)
+
+
+def _draw_from_pairs(orders: DataFrame, promotions: DataFrame, draws: Draws) -> DataFrame:
+    """Shuffle each order's eligible promotions and take the first."""
+    ticket = Draws(*draws.key, "promo_id", seed=draws.seed).ticket("offer")
+    return (
+        Groups(draws.key)
+        .ranked(eligible_pairs(orders, promotions), [F.expr(ticket), "promo_id"])
+        .where(f"position <= {OFFERS_WANTED}")
+        .selectExpr("*", "row_count AS candidates", "INT(position) AS pick_no")
+    )
+
+
+def _draw_by_number(orders: DataFrame, promotions: DataFrame, draws: Draws) -> DataFrame:
+    """Number a day's promotions by minimum spend. An order qualifies for the first so many, and draws numbers."""
+    orders = orders.selectExpr("*", MOMENT)
+    running = materialize(_running_offers(orders.select(*STORE_MOMENT).distinct(), promotions, "moment"))
+    numbered = materialize(Groups.of(running, *STORE_MOMENT).ranked(running, ["min_spend", "promo_id"]))
+    thresholds = (
+        numbered.groupBy(*STORE_MOMENT, "min_spend")
+        .agg(*named(offers="max(position)"))
+        .groupBy(*STORE_MOMENT)
+        .agg(*named(thresholds="collect_list(struct(min_spend, offers))"))
+    )
+    candidates = "array_max(transform(thresholds, step -> if(step.min_spend <= order_subtotal, step.offers, 0)))"
+    picks = draws.sample("offer", OFFERS_WANTED, "candidates")
+    return (
+        Groups.of(orders, *STORE_MOMENT)
+        .lookup(orders, thresholds, ", ".join(draws.key))
+        .selectExpr(*draws.key, *STORE_MOMENT, "promo_slots", f"{candidates} AS candidates")
+        .selectExpr("*", f"posexplode({picks}) AS (slot, position)")
+        .join(numbered, [*STORE_MOMENT, "position"])
+        .selectExpr("*", "slot + 1 AS pick_no")
+    )
 
 
 def with_discounts(orders: DataFrame) -> DataFrame:
@@ -94,6 +151,6 @@ def eligible_promotions(spark: SparkSession, source: Source) -> DataFrame:
 def select_promotions(spark: SparkSession, source: Source, *, k: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
     """Pick up to `k` of each order's eligible promotions at random, within the stack limit, repeatably."""
     shop = open_shop(spark, source)
-    pairs = eligible_pairs(shop["store_orders"], shop["promotions"]).select("order_id", "promo_id")
-    picks = draw_per_group(pairs, "order_id", min(k, STACK_LIMIT), Draws("order_id", "promo_id", seed=seed))
-    return picks.selectExpr("order_id", "draw_no AS pick_no", "promo_id", "group_size AS candidates")
+    orders = shop["store_orders"].selectExpr("*", f"{k:d} AS promo_slots")
+    picks = draw_offers(orders, shop["promotions"], Draws("order_id", seed=seed))
+    return picks.select("order_id", "pick_no", "promo_id", "candidates")

@@ -54,7 +54,8 @@ class OrderBook:
         orders = number_orders(quotes.where(BOOKABLE), self._last_ids(shop))
         rejected = quotes.where(f"NOT {BOOKABLE}").selectExpr(*CHECKOUTS.columns, "rejection AS reason")
         outcomes = [
-            orders.selectExpr("*", "'booked' AS outcome"), rejected.selectExpr("checkout_id", "'rejected' AS outcome")
+            orders.selectExpr("*", "'booked' AS outcome"),
+            rejected.selectExpr("checkout_id", "'rejected' AS outcome"),
         ]
         journal = stack(outcomes).select(StructType.fromDDL(JOURNAL_SCHEMA).names)
 

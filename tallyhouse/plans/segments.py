@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics.facts import customer_orders
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.rules import LIVE_ORDER, segment_of
+from tallyhouse.operators.rows import id_range
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.outputs import Location, OutputFolder
 from tallyhouse.sources.shop import Source, open_shop
@@ -37,11 +38,13 @@ def customer_segment_upsert(spark: SparkSession, source: Source, output: Locatio
         with folder.publish("history") as version:
             SEGMENT_TABLE.upsert(version, _per_customer(customer_orders(shop)).select("*", *labels))
 
-    counted = folder.read_versions(MERGED_CHECKOUTS, folder.versions()[1:], "checkout_id bigint")
     arrivals = shop["checkouts"].where(f"{LIVE_ORDER} AND customer_id IS NOT NULL")
     arrivals = arrivals.select("checkout_id", "customer_id", "order_datetime").distinct()
+    if earlier_merges := [version for version in folder.versions() if version.label == "merge"]:
+        counted = folder.read_versions(MERGED_CHECKOUTS, earlier_merges, arrivals.schema)
+        arrivals = arrivals.join(counted.where(id_range(shop["checkouts"], "checkout_id")), "checkout_id", "left_anti")
     with folder.publish("merge") as version:
-        batch = version.write(MERGED_CHECKOUTS, arrivals.join(counted, "checkout_id", "left_anti"))
+        batch = version.write(MERGED_CHECKOUTS, arrivals)
         SEGMENT_TABLE.upsert(version, _merge(_per_customer(batch), SEGMENT_TABLE.read(folder, batch)))
     return SEGMENT_TABLE.read(folder)
 

@@ -9,6 +9,7 @@ Readers go by the markers, so a stopped run leaves nothing in use. Nothing is ev
 renamed or deleted. An output folder has one writer at a time.
 """
 
+import logging
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from tallyhouse.sources.scratch import fresh_folder
 
 Location = str | os.PathLike
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -100,6 +103,7 @@ class OutputFolder:
         if self._next_number() != number:
             raise RuntimeError(f"another run published to {self.path} in the meantime; run again")
         files.create_marker(self.spark, f"{self.path}/_published/{name}")
+        log.info("published %s/%s", self.path, name)
 
     def _published(self, pattern: str) -> list[Version]:
         return [self._version(name) for name in files.list_names(self.spark, f"{self.path}/_published", pattern)]

@@ -50,7 +50,7 @@ def stream_store_hourly_checkouts(
     """Keep each store's hourly count of checkouts, cancellations and units ordered.
 
     A checkout received more than `max_delay_hours` after it was placed is not counted but appended
-    to the output folder `<output>/too_late`. That is judged by the row's own two times, so unlike a
+    to the output folder `<output>/too_late`. That follows from the row's own two times, so unlike a
     watermark it gives the same result however the rows fall into batches.
     """
     folder = OutputFolder.at(spark, output, "hourly-checkouts")

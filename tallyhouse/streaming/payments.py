@@ -51,12 +51,12 @@ def stream_payment_intake(
         rivals = by_order.gather(batch.unionByName(ACCEPTED_PAYMENTS.read(folder, batch).drop("outcome"))).distinct()
         rivals = by_order.lookup(rivals, orders.selectExpr("order_id", "TRUE AS booked"), "payment_id", "left")
         rivals = by_order.with_totals(rivals, first_valid_id=f"min(if({invalid}, NULL, payment_id))")
-        judged = materialize(rivals.select("*", *named(outcome=first_label(outcomes, "accepted"))))
-        accepted = judged.where("outcome = 'accepted'")
+        labelled = materialize(rivals.select("*", *named(outcome=first_label(outcomes, "accepted"))))
+        accepted = labelled.where("outcome = 'accepted'")
         ACCEPTED_PAYMENTS.upsert(version, accepted)
         # A payment that is delivered again after its order has been booked leaves the quarantine.
         released = accepted.join(QUARANTINED_PAYMENTS.read(folder, batch), "payment_id", "left_semi")
-        changes = judged.where("outcome <> 'accepted'").unionByName(released)
+        changes = labelled.where("outcome <> 'accepted'").unionByName(released)
         QUARANTINED_PAYMENTS.upsert(version, changes, withdraw_if="outcome = 'accepted'")
 
     await_all(start(read_stream(spark, source, PAYMENTS), folder, write, every))
@@ -76,7 +76,7 @@ def stream_order_payment_match(
 
     Attempts count from the order's time to `within_minutes` later. An order is 'paid' by its earliest
     attempt that did not fail, 'failed' if all did, and 'timed_out' while it has none. Whichever side
-    arrives, and however late, the orders that it concerns are judged again.
+    arrives, and however late, the orders that it concerns are matched again.
     """
     folder = OutputFolder.at(spark, output, "payment-match")
     orders = read_stream(spark, source, STORE_ORDERS).select("order_id", "order_datetime")

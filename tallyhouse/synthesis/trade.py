@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.rules import ITEM_REFUND, STACK_LIMIT, capped_refund
+from tallyhouse.functions.rules import ITEM_REFUND, capped_refund
 from tallyhouse.operators.ranking import ranked, top_per_group, with_dense_ids
 from tallyhouse.operators.sampling import Pool, draw_exactly, shuffled, with_drawn_parent
 from tallyhouse.orders.catalog import active_catalog
 from tallyhouse.orders.checkout import BOOKABLE, ORDER_TABLES, number_orders, split_orders, with_payment
-from tallyhouse.orders.offers import eligible_pairs, with_discounts
+from tallyhouse.orders.offers import draw_offers, with_discounts
 from tallyhouse.orders.pricing import with_charges
 from tallyhouse.orders.refunds import returnable_orders
 from tallyhouse.schema import CHECKOUTS, ORDER_RETURNS, PAYMENT_METHODS, RETURN_ITEMS
@@ -91,12 +91,10 @@ def _basket_size_mix(typical_size: int) -> dict[int, float]:
 
 
 def _with_baskets(visits: DataFrame, catalog: DataFrame, profile: Profile) -> DataFrame:
-    """Draw distinct catalogue positions (Floyd's algorithm), so that no visit meets a store's whole range."""
-    wanted = profile.draws("checkout_id").weighted("basket", _basket_size_mix(profile.typical_basket_size))
-    size = f"least(catalog_size, {wanted})"
-    pick = profile.draws("checkout_id", "upto").integer("product", 1, "upto")
-    step = f"(taken, upto) -> array_append(taken, if(array_contains(taken, {pick}), upto, {pick}))"
-    positions = f"aggregate(sequence(catalog_size - {size} + 1, catalog_size), CAST(array() AS ARRAY<BIGINT>), {step})"
+    """Fill baskets by drawing catalogue positions, so that no visit meets a store's whole range."""
+    per_visit = profile.draws("checkout_id")
+    wanted = per_visit.weighted("basket", _basket_size_mix(profile.typical_basket_size))
+    positions = per_visit.sample("product", wanted, "catalog_size")
     draws = profile.draws("checkout_id", "product_id")
     line = f"struct(product_id, {draws.integer('quantity', *LINE_QUANTITY)}, {draws.number('factor', *PRICE_FACTOR)})"
     return (
@@ -110,11 +108,8 @@ def _with_baskets(visits: DataFrame, catalog: DataFrame, profile: Profile) -> Da
 def book_with_random_offers(checkouts: DataFrame, shop: Shop, profile: Profile) -> dict[str, DataFrame]:
     """The four order tables, with ids from 1, for distinct checkouts whose shoppers pick offers at random."""
     charged = materialize(with_charges(checkouts, shop["products"]).where(BOOKABLE))
-    ticket = F.expr(profile.draws("checkout_id", "promo_id").ticket("offer"))
-    pairs = eligible_pairs(charged.where("promo_slots > 0"), shop["promotions"])
     picked = (
-        top_per_group(pairs, ["checkout_id"], [ticket, "promo_id"], STACK_LIMIT)
-        .where("position <= promo_slots")
+        draw_offers(charged, shop["promotions"], profile.draws("checkout_id"))
         .groupBy("checkout_id")
         .agg(*named(picked="sort_array(collect_list(struct(promo_id, promo_type, promo_value)))"))
     )

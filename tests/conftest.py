@@ -27,6 +27,18 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def at_scale(spark):
+    """A session that plans small tables like huge ones: no broadcasts, no merged partitions, skew is split."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_shop():
     return Path(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -10,21 +10,25 @@ from tests.support import ask, assert_same_rows, rows_of
 
 JOBS = {name: job for name, job in all_jobs().items() if has_statement(name)}
 
+# The awkward tables are planned as if they were huge, so that results are right under those plans too.
+SESSIONS = {"rough_shop": "at_scale", "medium_shop": "spark", "empty_shop": "spark"}
+
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def results(request):
     """The selected cases, started together because each is far too small to keep the cores busy."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
 
-    def run(name, folder):
-        return rows_of(JOBS[name](spark, folder))
+    def start(name, shop):
+        session, folder = request.getfixturevalue(SESSIONS[shop]), request.getfixturevalue(shop)
+        return pool.submit(lambda: rows_of(JOBS[name](session, folder)))
 
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {(c["name"], c["shop"]): pool.submit(run, c["name"], request.getfixturevalue(c["shop"])) for c in cases}
+    yield {(case["name"], case["shop"]): start(**case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("shop", ["rough_shop", "medium_shop", "empty_shop"])
+@pytest.mark.parametrize("shop", SESSIONS)
 def test_job_matches_its_statement(request, results, name, shop):
     assert_same_rows(results[name, shop].result(), ask(request.getfixturevalue(shop), statement(name)))

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import permutations
 from math import sqrt
 
 import numpy as np
@@ -50,6 +51,16 @@ def test_groups_follow_their_weights_in_any_part_of_the_ids(spark, large_shop):
             assert abs(sizes[group] - len(part) * weight) <= 4 * sqrt(len(part) * weight * (1 - weight))
 
 
+def test_every_ordered_sample_is_equally_likely(spark):
+    draws = Draws("id")
+    samples = spark.range(24_000).selectExpr(
+        draws.sample("s", "3", "4"), draws.sample("s", "0", "4"), draws.sample("s", "3", "0")
+    )
+    counts = Counter(tuple(map(tuple, row)) for row in samples.collect())
+    assert set(counts) == {(order, (), ()) for order in permutations(range(1, 5), 3)}
+    assert all(abs(count - 1000) <= 4 * sqrt(1000) for count in counts.values())
+
+
 def test_weights_must_make_sense():
     with pytest.raises(ValueError, match="weights"):
         Draws("id").weighted("group", {"a": 1, "b": -1})
@@ -107,7 +118,9 @@ def test_every_product_of_a_store_has_the_same_chance(spark, large_shop):
 
 
 @pytest.mark.parametrize(("shop", "asked", "given"), [("medium_shop", 2, 2), ("rough_shop", 9, 3)])
-def test_every_eligible_promotion_has_the_same_chance(request, spark, shop, asked, given):
+@pytest.mark.parametrize("crowded_above", [10, 1000])
+def test_every_eligible_promotion_has_the_same_chance(request, spark, monkeypatch, crowded_above, shop, asked, given):
+    monkeypatch.setattr("tallyhouse.orders.offers.CROWDED_ABOVE", crowded_above)
     folder = request.getfixturevalue(shop)
     eligible = dict(
         ask(folder, f"SELECT order_id, list(promo_id) FROM ({statement('eligible_promotions')}) GROUP BY 1")

@@ -31,3 +31,9 @@ def test_a_report_is_printed_and_published(spark, tea_shop, tmp_path, capsys):
 def test_a_job_that_writes_gets_the_output_folder(spark, tea_shop, tmp_path):
     main(["quarantine_order_items", str(tea_shop), str(tmp_path)])
     assert OutputFolder(spark, tmp_path).read("order_items").count() == 5
+
+
+def test_a_missing_table_ends_the_run_with_a_plain_message(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["customer_segments", str(tmp_path)])
+    assert "table 'store_orders' is missing" in capsys.readouterr().err

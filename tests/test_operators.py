@@ -22,10 +22,10 @@ def frame(spark, columns, rows):
 
 
 @pytest.fixture(scope="module")
-def skewed(spark):
+def skewed(at_scale):
     """A third of the rows have key 0, a third a null key, and the rest small groups."""
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id DIV 10 END AS key"
-    return spark.range(0, 18_000, numPartitions=5).selectExpr("id", key, "id % 7 - 2 AS value")
+    return at_scale.range(0, 18_000, numPartitions=5).selectExpr("id", key, "id % 7 - 2 AS value")
 
 
 def test_ranked_numbers_and_sums_across_slices(skewed):
@@ -51,7 +51,7 @@ def test_hot_groups_get_the_same_results_as_a_plain_window(skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_lookup_equals_the_join(skewed, how):
-    totals = skewed.where("key % 2 = 0").groupBy("key").count().hint("merge")
+    totals = skewed.where("key % 2 = 0").groupBy(F.col("key").cast("int")).count()
     salted = Groups.of(skewed, "key").lookup(skewed, totals, "id", how)
     assert_same_rows(rows_of(salted), rows_of(skewed.join(totals, "key", how)))
 

@@ -20,18 +20,6 @@ REPORTING_PACKAGES = ("tallyhouse.analytics", "tallyhouse.quality", "tallyhouse.
 REPORTS = {name: job for name, job in all_jobs().items() if job.__module__.startswith(REPORTING_PACKAGES)}
 
 
-@pytest.fixture(scope="module")
-def big(spark):
-    """A session whose size thresholds are scaled down to the test tables."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
-
-
 def plan_of(result):
     with redirect_stdout(io.StringIO()) as text:
         result.explain()
@@ -39,48 +27,50 @@ def plan_of(result):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_cross_join_row_wise_python_or_window_in_one_task(big, tea_shop, name):
-    plan = plan_of(REPORTS[name](big, tea_shop))
+def test_no_cross_join_row_wise_python_or_window_in_one_task(at_scale, tea_shop, name):
+    plan = plan_of(REPORTS[name](at_scale, tea_shop))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
-def test_filters_and_columns_reach_the_scan(big, tea_shop):
-    plan = plan_of(customer_segments(big, tea_shop))
+def test_filters_and_columns_reach_the_scan(at_scale, tea_shop):
+    plan = plan_of(customer_segments(at_scale, tea_shop))
     assert "Not(EqualTo(order_status,cancelled))" in plan
     assert "ReadSchema: struct<customer_id:bigint,order_status:string>" in plan
 
 
-def test_the_best_sellers_lines_are_split_in_the_join_with_products(big, rough_shop):
-    report = store_margin(big, rough_shop)
+def test_the_best_sellers_lines_are_split_in_the_join_with_products(at_scale, rough_shop):
+    report = store_margin(at_scale, rough_shop)
     report.collect()
     assert re.search(r"Join\(skew=true\) \[product_id", plan_of(report))
 
 
-def test_no_task_gets_all_lines_of_a_giant_order(big, rough_shop):
-    lines = line_discount_allocation(big, rough_shop).selectExpr("order_id", "spark_partition_id() AS task").toPandas()
+def test_no_task_gets_all_lines_of_a_giant_order(at_scale, rough_shop):
+    lines = line_discount_allocation(at_scale, rough_shop).selectExpr(
+        "order_id", "spark_partition_id() AS task"
+    ).toPandas()
     assert lines[lines.order_id == 1].task.value_counts(normalize=True).max() < 0.5
 
 
-def test_top_lists_are_trimmed_before_the_shuffle(big, tea_shop):
-    assert re.search(r"WindowGroupLimit .*, 3, Partial", plan_of(top_products_per_store(big, tea_shop)))
-    assert "TakeOrderedAndProject" in plan_of(store_margin(big, tea_shop))
+def test_top_lists_are_trimmed_before_the_shuffle(at_scale, tea_shop):
+    assert re.search(r"WindowGroupLimit .*, 3, Partial", plan_of(top_products_per_store(at_scale, tea_shop)))
+    assert "TakeOrderedAndProject" in plan_of(store_margin(at_scale, tea_shop))
 
 
-def test_orders_meet_promotions_by_store_and_time(big, tea_shop):
-    shop = open_shop(big, tea_shop)
+def test_orders_meet_promotions_by_store_and_time(at_scale, tea_shop):
+    shop = open_shop(at_scale, tea_shop)
     plan = plan_of(eligible_pairs(shop["store_orders"], shop["promotions"]))
     assert re.search(r"SortMergeJoin \[store_id#\w+, _bucket", plan)
 
 
-def test_each_table_is_shuffled_by_order_only_once_for_the_category_reports(big, tea_shop):
-    plan = plan_of(order_category_sales(open_shop(big, tea_shop)))
+def test_each_table_is_shuffled_by_order_only_once_for_the_category_reports(at_scale, tea_shop):
+    plan = plan_of(order_category_sales(open_shop(at_scale, tea_shop)))
     assert plan.count("Exchange hashpartitioning(order_id") == 3
 
 
-def test_bucketed_tables_join_by_order_without_a_shuffle(big, tea_shop, tmp_path):
-    big.sql(f"CREATE SCHEMA bucketed LOCATION '{tmp_path}'")
-    shop = bucket_by_order(big, tea_shop, "bucketed")
+def test_bucketed_tables_join_by_order_without_a_shuffle(at_scale, tea_shop, tmp_path):
+    at_scale.sql(f"CREATE SCHEMA bucketed LOCATION '{tmp_path}'")
+    shop = bucket_by_order(at_scale, tea_shop, "bucketed")
     for report in (order_promo_usage, order_total_reconciliation):
-        assert "Exchange" not in plan_of(report(big, shop))
-        assert sorted(report(big, shop).collect()) == sorted(report(big, tea_shop).collect())
+        assert "Exchange" not in plan_of(report(at_scale, shop))
+        assert sorted(report(at_scale, shop).collect()) == sorted(report(at_scale, tea_shop).collect())
