@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.columns import literal, named
 from tallyhouse.operators.parallel import in_parallel
 from tallyhouse.operators.rows import stack
-from tallyhouse.quality.screening import VALID, screen_table, with_reasons
-from tallyhouse.schema import DATABASE, ORDER_ITEMS, TIERS, Table
+from tallyhouse.quality.screening import VALID, Screening
+from tallyhouse.schema import DATABASE, ORDER_ITEMS, TABLES, TIERS, Table
 from tallyhouse.sources.outputs import Location, OutputFolder, Version
-from tallyhouse.sources.shop import Source, open_shop, with_declared_columns
+from tallyhouse.sources.shop import Shop, Source, open_shop
 
 LOAD_REPORT = "load_report"
 
@@ -27,7 +27,8 @@ def database_load(spark: SparkSession, source: Source, output: Location | None =
     read and how many of them were repeats, rejected and loaded.
     """
     shop = open_shop(spark, source)
-    landed = {table: with_declared_columns(shop[table.name], table) for table in DATABASE}
+    screenings = in_parallel(spark, lambda table: Screening(shop[table.name], table), DATABASE)
+    landed = {table.name: screening.landed for table, screening in screenings.items()}
     repeats = _tables_with_repeated_ids(landed)
     loaded: dict[str, DataFrame] = {}
     rejected: dict[str, DataFrame] = {}
@@ -35,13 +36,12 @@ def database_load(spark: SparkSession, source: Source, output: Location | None =
     with OutputFolder.at(spark, output, "database").publish("load") as version:
 
         def load(table: Table) -> None:
-            screened = screen_table(landed[table], table, loaded, table.name in repeats)
+            screened = screenings[table].for_loading(loaded, ids_repeat=table.name in repeats)
             loaded[table.name], rejected[table.name] = _write_split(version, table, screened)
 
         for tier in TIERS:
             in_parallel(spark, load, tier)
-        sizes = _sizes({"read": {t.name: rows for t, rows in landed.items()}, "rejected": rejected, "loaded": loaded})
-        return version.write(LOAD_REPORT, sizes)
+        return version.write(LOAD_REPORT, _sizes({"read": landed, "rejected": rejected, "loaded": loaded}))
 
 
 def quarantine_order_items(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
@@ -50,15 +50,15 @@ def quarantine_order_items(spark: SparkSession, source: Source, output: Location
     Every line lands unchanged in exactly one of the two. Returns each rejected line with all its reasons.
     """
     shop = open_shop(spark, source)
-    screened = with_reasons(shop["order_items"], ORDER_ITEMS, shop)
+    screened = Screening(shop["order_items"], ORDER_ITEMS).as_stored(shop)
     with OutputFolder.at(spark, output, "order-items").publish("screening") as version:
         _, rejected = _write_split(version, ORDER_ITEMS, screened)
     return rejected.select("order_item_id", "order_id", "reasons")
 
 
-def _tables_with_repeated_ids(landed: Mapping[Table, DataFrame]) -> set[str]:
+def _tables_with_repeated_ids(landed: Shop) -> set[str]:
     """Look at the primary keys alone, so that only tables that need it are shuffled at full width."""
-    ids = stack(rows.select(*named(name=literal(table.name), id=table.primary_key)) for table, rows in landed.items())
+    ids = stack(rows.select(*named(name=literal(name), id=TABLES[name].primary_key)) for name, rows in landed.items())
     names = ids.groupBy("name", "id").count().where("count > 1").select("name").distinct()
     return {row.name for row in names.collect()}
 
@@ -73,7 +73,7 @@ def _write_split(version: Version, table: Table, screened: DataFrame) -> tuple[D
         screened.unpersist()
 
 
-def _sizes(stages: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+def _sizes(stages: Mapping[str, Shop]) -> DataFrame:
     """The load report, from counts that Parquet answers without reading a column."""
     counts = stack(
         rows.select(*named(table_name=literal(name), stage=literal(stage), size="count(*)"))

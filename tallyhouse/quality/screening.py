@@ -5,51 +5,63 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_labels, named
+from tallyhouse.functions.columns import all_labels
 from tallyhouse.operators.groups import Groups
+from tallyhouse.operators.parallel import in_parallel
 from tallyhouse.quality.conform import conformed_columns
 from tallyhouse.schema import Table
-from tallyhouse.sources.shop import Shop
+from tallyhouse.sources.shop import Shop, with_declared_columns
 
 VALID = "reasons = ''"
 
 
-def screen_table(rows: DataFrame, table: Table, parents: Shop, ids_repeat: bool = True) -> DataFrame:
-    """A landed table's distinct rows in loaded form, each with the `reasons` for rejecting it.
+class Screening:
+    """Checks one landed table against its declared rules.
 
-    Of different rows under one primary key, the first in sort order stands. Of the valid rows that
-    share the table's other unique key, the one with the lowest primary key does. Pass `ids_repeat`
-    as false for a table whose primary keys are known to differ, which spares it a shuffle.
+    The result has `reasons`, such as 'null:product_id,orphan:order_id,range:quantity', and '' for a
+    valid row. Each parent's primary key must be unique. Everything that can be learnt without the
+    parents is found out on construction, so a load can prepare all its tables at once.
     """
-    if ids_repeat:
-        by_id = Groups.of(rows, table.primary_key)
-        distinct = by_id.ranked(by_id.gather(rows).distinct(), [F.asc_nulls_last(name) for name in table.columns])
-    else:
-        distinct = rows.selectExpr("*", "1 AS position")
-    columns = conformed_columns(table)
-    id_taken = {f"duplicate:{table.primary_key}": "position > 1"}
-    screened = with_reasons(distinct.select(*columns, "position"), table, parents, id_taken)
-    reasons = "reasons"
-    if table.unique:
-        first_valid = f"min(if({VALID}, {table.primary_key}, NULL))"
-        screened = Groups.of(rows.select(columns), *table.unique).with_totals(screened, _first_valid=first_valid)
-        reasons = f"if({VALID} AND {table.primary_key} > _first_valid, 'duplicate:{'+'.join(table.unique)}', reasons)"
-    return screened.selectExpr(*table.columns, f"{reasons} AS reasons")
-
-
-def with_reasons(rows: DataFrame, table: Table, parents: Shop, more: Mapping[str, str] | None = None) -> DataFrame:
-    """Add `reasons`: every required, range and foreign key rule that the row breaks, or '' for none.
-
-    It reads like 'null:product_id,orphan:order_id,range:quantity'. `more` maps further reasons to their
-    conditions. Each parent's primary key must be unique. The joins are between plain tables, where
-    adaptive execution splits a hot key.
-    """
-    broken = dict(more or {})
-    broken |= {f"null:{field.name}": f"{field.name} IS NULL" for field in table.fields if field.required}
-    broken |= {f"range:{field.name}": field.out_of_range for field in table.fields if field.out_of_range}
-    joined = rows
-    for field in table.foreign_keys:
-        found = f"_found_{field.name}"
-        joined = joined.join(parents[field.parent].select(field.name, *named(**{found: "TRUE"})), field.name, "left")
-        broken[f"orphan:{field.name}"] = f"{field.name} IS NOT NULL AND {found} IS NULL"
-    return joined.selectExpr(*rows.columns, f"{all_labels(broken)} AS reasons")
+
+    def __init__(self, landed: DataFrame, table: Table):
+        self.table = table
+        self.landed = with_declared_columns(landed, table)
+        typed = self.landed.select(conformed_columns(table))
+        keys = {(field.name,) for field in table.foreign_keys} | set(table.keys[1:])
+        self._groups = in_parallel(landed.sparkSession, lambda key: Groups.of(typed, *key), keys)
+
+    def as_stored(self, parents: Shop) -> DataFrame:
+        """Every row unchanged, with the required, range and foreign key rules that it breaks."""
+        return self._with_reasons(self.landed, parents, {})
+
+    def for_loading(self, parents: Shop, ids_repeat: bool = True) -> DataFrame:
+        """The distinct rows in loaded form, with those rules and the keys that they break.
+
+        Of different rows under one primary key, the first in sort order stands. Of the valid rows that
+        share the other unique key, the one with the lowest primary key does. Pass `ids_repeat` as
+        false if the primary keys are known to differ, which spares the table a shuffle.
+        """
+        table, row_id = self.table, self.table.primary_key
+        if ids_repeat:
+            by_id = Groups.of(self.landed, row_id)
+            rows = by_id.ranked(by_id.gather(self.landed).distinct(), list(map(F.asc_nulls_last, table.columns)))
+        else:
+            rows = self.landed.selectExpr("*", "1 AS position")
+        typed = rows.select(*conformed_columns(table), "position")
+        screened, reasons = self._with_reasons(typed, parents, {f"duplicate:{row_id}": "position > 1"}), "reasons"
+        if table.unique:
+            screened = self._groups[table.unique].with_totals(screened, first_valid=f"min(if({VALID}, {row_id}, NULL))")
+            reasons = f"if({VALID} AND {row_id} > first_valid, 'duplicate:{'+'.join(table.unique)}', reasons)"
+        return screened.selectExpr(*table.columns, f"{reasons} AS reasons")
+
+    def _with_reasons(self, rows: DataFrame, parents: Shop, more: Mapping[str, str]) -> DataFrame:
+        fields = self.table.fields
+        broken = dict(more)
+        broken |= {f"null:{field.name}": f"{field.name} IS NULL" for field in fields if field.required}
+        broken |= {f"range:{field.name}": field.out_of_range for field in fields if field.out_of_range}
+        joined = rows
+        for field in self.table.foreign_keys:
+            known = parents[field.parent].selectExpr(field.name, f"TRUE AS found_{field.name}")
+            joined = self._groups[field.name,].lookup(joined, known, self.table.primary_key, "left")
+            broken[f"orphan:{field.name}"] = f"{field.name} IS NOT NULL AND found_{field.name} IS NULL"
+        return joined.selectExpr(*rows.columns, f"{all_labels(broken)} AS reasons")
