@@ -16,7 +16,7 @@ MIN_SHARED_CUSTOMERS = 3
 
 
 def _audiences(shop: Shop) -> DataFrame:
-    return customer_orders(shop).selectExpr("store_id AS set_id", "customer_id AS element").distinct()
+    return customer_orders(shop).selectExpr("store_id AS set_id", "customer_id AS element")
 
 
 def similar_stores(
@@ -43,14 +43,14 @@ def store_communities(spark: SparkSession, source: Source, *, min_similarity: fl
     """
     shop = open_shop(spark, source)
     stores = shop["stores"].select("store_id")
-    audiences = materialize(_audiences(shop).join(stores.selectExpr("store_id AS set_id"), "set_id", "left_semi"))
+    audiences = _audiences(shop).join(stores.selectExpr("store_id AS set_id"), "set_id", "left_semi")
     customers, store_count = audiences.selectExpr("count(DISTINCT element)", "count(DISTINCT set_id)").first()
 
     # A Chernoff bound on a Poisson overlap, strict enough to expect under one chance link among all pairs.
     by_chance = f"(size_a / {max(customers, 1)} * size_b)"
     surprise = f"shared * ln(shared / {by_chance}) - shared + {by_chance}"
     links = materialize(
-        similar_sets(audiences, min_similarity, MIN_SHARED_CUSTOMERS)
+        similar_sets(audiences, min_similarity, min_size=MIN_SHARED_CUSTOMERS, min_shared=MIN_SHARED_CUSTOMERS)
         .where(f"shared >= greatest({MIN_SHARED_CUSTOMERS}, {by_chance})")
         .where(f"{surprise} >= {2 * log(max(store_count, 1))}")
         .selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (store_id, partner)", "shared", "similarity")

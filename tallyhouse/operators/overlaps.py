@@ -1,6 +1,7 @@
 """All pairs of sets whose Jaccard similarity reaches a threshold, exactly and without comparing all sets."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import literal, named
 from tallyhouse.operators.groups import Groups
@@ -11,34 +12,41 @@ WIDESPREAD_ABOVE = 32
 
 
 def similar_sets(
-    members: DataFrame, threshold: float, min_size: int = 1, widespread_above: int = WIDESPREAD_ABOVE
+    members: DataFrame,
+    threshold: float,
+    min_size: int = 1,
+    min_shared: int = 1,
+    widespread_above: int = WIDESPREAD_ABOVE,
 ) -> DataFrame:
-    """The similar pairs among the sets given by distinct rows of `set_id` and `element`.
+    """The similar pairs among the sets given by rows of `set_id` and `element`.
 
-    Returns `set_a` below `set_b`, their sizes `size_a` and `size_b`, the number of elements `shared`
-    and the `similarity`. Sets smaller than `min_size` are ignored.
+    Returns `set_a` below `set_b`, their sizes `size_a` and `size_b` of at least `min_size`, the number
+    of elements `shared`, at least `min_shared`, and the `similarity`.
 
-    Pairs are proposed by the elements that lie in few sets, which bounds the pairs per input row.
-    A widespread element would pair nearly everything, so it is only looked up for the proposed pairs
-    that it could still lift over the threshold. It proposes pairs itself only among the sets that
-    consist so largely of widespread elements that these alone could make them similar.
+    Pairs are proposed by the elements that lie in few sets, which bounds the pairs per input row. A
+    widespread element would pair nearly everything, so it is only looked up for the proposed pairs
+    that it could still lift over the threshold. It proposes pairs itself only in a set where it and
+    the elements still more widespread would be enough on their own (prefix filtering).
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    members = materialize(members.select("set_id", "element"))
-    sizes = materialize(members.groupBy("set_id").agg(*named(size="count(*)")).where(f"size >= {min_size:d}"))
-    members = materialize(Groups.of(members, "element").with_totals(members.join(sizes, "set_id"), spread="count(*)"))
-    widespread = members.where(f"spread > {widespread_above:d}")
-    widespread_counts = widespread.groupBy("set_id", "size").agg(*named(widespread="count(*)"))
 
     def reaches(shared: str, size_a: str = "size_a", size_b: str = "size_b") -> str:
-        return f"{shared} >= {literal(threshold)} * ({size_a} + {size_b} - ({shared}))"
+        return f"{shared} >= greatest({min_shared:d}, {literal(threshold)} * ({size_a} + {size_b} - ({shared})))"
 
-    smallest_partner = f"greatest(widespread, {min_size:d})"
-    dominated = widespread_counts.where(reaches("widespread", "size", smallest_partner))
-    proposals = _pairs(members.where(f"spread BETWEEN 2 AND {widespread_above:d}"), counted=1).unionByName(
-        _pairs(widespread.join(dominated, "set_id", "left_semi"), counted=0)
+    members = materialize(members.select("set_id", "element").distinct())
+    sizes = materialize(members.groupBy("set_id").agg(*named(size="count(*)")).where(f"size >= {min_size:d}"))
+    members = materialize(Groups.of(members, "element").with_totals(members.join(sizes, "set_id"), spread="count(*)"))
+    widespread = members.where(f"spread > {widespread_above:d}")
+    widespread_counts = widespread.groupBy("set_id").agg(*named(widespread="count(*)"))
+    decisive = (
+        Groups.of(widespread, "set_id")
+        .ranked(widespread, [F.desc("spread"), "element"])
+        .where(reaches("position", "size", f"greatest(position, {min_size:d})"))
     )
+
+    ordinary = members.where(f"spread BETWEEN 2 AND {widespread_above:d}")
+    proposals = _pairs(ordinary, counted=1).unionByName(_pairs(decisive, counted=0))
     pair = ["set_a", "set_b", "size_a", "size_b"]
     candidates = proposals.groupBy(pair).agg(*named(shared="sum(counted)"))
     for side in "ab":

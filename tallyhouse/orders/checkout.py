@@ -7,6 +7,7 @@ pricing is therefore done once however many tables it feeds.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import literal, named
 from tallyhouse.functions.money import amount
@@ -15,7 +16,7 @@ from tallyhouse.operators.ranking import ranked
 from tallyhouse.operators.rows import highest_ids
 from tallyhouse.orders.offers import with_discounts, with_first_offers
 from tallyhouse.orders.pricing import distinct_checkouts, with_charges
-from tallyhouse.schema import ORDER_ITEMS, ORDER_PROMOTIONS, PAYMENTS, STORE_ORDERS
+from tallyhouse.schema import LARGEST_AMOUNT, ORDER_ITEMS, ORDER_PROMOTIONS, PAYMENTS, STORE_ORDERS
 from tallyhouse.sources.shop import Shop, Source, open_shop
 
 ORDER_TABLES = (STORE_ORDERS, ORDER_ITEMS, PAYMENTS, ORDER_PROMOTIONS)
@@ -45,6 +46,12 @@ def quote(checkouts: DataFrame, shop: Shop) -> DataFrame:
     return with_payment(with_discounts(with_first_offers(charged, shop["promotions"], shop["checkouts"])))
 
 
+def reject_oversized(orders: DataFrame) -> DataFrame:
+    """Also reject the orders whose amounts the tables cannot hold, so that one absurd basket fails no job."""
+    oversized = f"greatest(order_subtotal, tax_amount, discount_total, order_total) > {LARGEST_AMOUNT}"
+    return orders.withColumn("rejection", F.expr(f"coalesce(rejection, if({oversized}, 'amount_too_large', NULL))"))
+
+
 def number_orders(orders: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
     """Give finished nested orders their ids, in order of arrival and without gaps after `last_ids`.
 

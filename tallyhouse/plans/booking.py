@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.rows import highest_ids, id_range, stack
-from tallyhouse.orders.checkout import BOOKABLE, ORDER_TABLES, number_orders, quote, split_orders
+from tallyhouse.orders.checkout import BOOKABLE, ORDER_TABLES, number_orders, quote, reject_oversized, split_orders
 from tallyhouse.orders.pricing import distinct_checkouts
 from tallyhouse.schema import CHECKOUTS, STORE_ORDERS
 from tallyhouse.sources.outputs import Location, OutputFolder, Version
@@ -50,7 +50,7 @@ class OrderBook:
         if version.number > 0:
             dealt_with = self.journal().where(id_range(shop["checkouts"], "checkout_id"))
             pending = pending.join(dealt_with, "checkout_id", "left_anti")
-        quotes = materialize(quote(pending, shop))
+        quotes = materialize(reject_oversized(quote(pending, shop)))
         orders = number_orders(quotes.where(BOOKABLE), self._last_ids(shop))
         rejected = quotes.where(f"NOT {BOOKABLE}").selectExpr(*CHECKOUTS.columns, "rejection AS reason")
         outcomes = [

@@ -8,6 +8,7 @@ from tallyhouse.functions.rules import capped_refund
 from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.rows import update_by_key
 from tallyhouse.orders.refunds import distinct_return_items, returnable_orders, with_refund_due
+from tallyhouse.schema import LARGEST_AMOUNT
 from tallyhouse.sources.outputs import Location, OutputFolder
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Shop, Source, open_shop
@@ -17,7 +18,8 @@ def refund_settlement(spark: SparkSession, source: Source, output: Location | No
     """Price the open items of returns and set each such return's total, capped at the amount paid.
 
     A return is 'settled' if its order was delivered and paid and all its open items are lines of that
-    order. Otherwise it is 'held' unchanged for a person to look at, or 'untouched' if nothing is open.
+    order, with refunds that the table can hold. Otherwise it is 'held' unchanged for a person to look
+    at, or 'untouched' if nothing is open.
 
     The updated `order_returns` and `return_items` are published together, so a total is never seen
     without its items, and settling them again changes nothing. Returns each return's outcome.
@@ -44,10 +46,12 @@ def _outcomes(spark: SparkSession, shop: Shop, quotes: DataFrame) -> DataFrame:
     already_priced = distinct_return_items(shop).groupBy("return_id").agg(*named(priced="sum(refund_amount)"))
     of_one_order = "count(line_order) = count(*) AND min(line_order) = max(line_order)"
     to_price = quotes.groupBy("return_id").agg(
-        *named(open_items="count(*)", due="sum(refund_due)", items_order=f"if({of_one_order}, min(line_order), NULL)")
+        *named(open_items="count(*)", due="sum(refund_due)", dearest="max(refund_due)"),
+        *named(items_order=f"if({of_one_order}, min(line_order), NULL)"),
     )
     returnable = returnable_orders(spark, shop).select("order_id", "payment_id", "amount_paid")
-    outcome = {"untouched": "open_items IS NULL", "settled": "items_order = order_id AND payment_id IS NOT NULL"}
+    can_settle = f"items_order = order_id AND payment_id IS NOT NULL AND dearest <= {LARGEST_AMOUNT}"
+    outcome = {"untouched": "open_items IS NULL", "settled": can_settle}
     items_total = "coalesce(priced, 0) + if(outcome = 'settled', due, 0)"
     new_total = capped_refund(items_total, "amount_paid")
     return (

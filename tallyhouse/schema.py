@@ -18,6 +18,9 @@ class Kind:
     allowed: str | None = None
 
 
+# The most that a stored money column can hold.
+LARGEST_AMOUNT = "9999999999.99"
+
 ID = Kind(T.LongType())
 TEXT = Kind(T.StringType())
 MONEY = Kind(T.DecimalType(12, 2), allowed=">= 0")

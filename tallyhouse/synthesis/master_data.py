@@ -13,7 +13,7 @@ from tallyhouse.functions.money import charge
 from tallyhouse.functions.text import ascii_lower
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.codes import CodeFormat
-from tallyhouse.operators.ranking import ranked
+from tallyhouse.operators.ranking import ranked, with_dense_ids
 from tallyhouse.operators.sampling import with_drawn_parent
 from tallyhouse.orders.catalog import with_lifecycle
 from tallyhouse.schema import CATEGORIES, CUSTOMERS, PRODUCTS, PROMOTIONS, STORES
@@ -115,7 +115,7 @@ def invent_promotions(
         f"WHEN {literal(kind)} THEN {draws.choice('value', sizes)}" for kind, sizes in PROMO_VALUES.items()
     )
     offers = (
-        _with_any(ids.select("promo_id"), stores, "store_id", draws)
+        _with_any(with_dense_ids(ids.select("promo_id"), "serial", ["promo_id"]), stores, "store_id", draws)
         .select(
             "*",
             *named(
@@ -131,7 +131,7 @@ def invent_promotions(
             ),
         )
     )
-    coded = (codes or CodeFormat()).with_codes(offers, "promo_id", "promo_code", profile.seed)
+    coded = (codes or CodeFormat()).with_codes(offers, "serial", "promo_code", profile.seed)
     return (
         with_lifecycle(coded, profile.horizon.date(), as_of=profile.horizon.date() - timedelta(days=1))
         .drop("end_date")

@@ -10,7 +10,14 @@ from tallyhouse.functions.rules import ITEM_REFUND, capped_refund
 from tallyhouse.operators.ranking import ranked, top_per_group, with_dense_ids
 from tallyhouse.operators.sampling import Pool, draw_exactly, shuffled, with_drawn_parent
 from tallyhouse.orders.catalog import active_catalog
-from tallyhouse.orders.checkout import BOOKABLE, ORDER_TABLES, number_orders, split_orders, with_payment
+from tallyhouse.orders.checkout import (
+    BOOKABLE,
+    ORDER_TABLES,
+    number_orders,
+    reject_oversized,
+    split_orders,
+    with_payment,
+)
 from tallyhouse.orders.offers import draw_offers, with_discounts
 from tallyhouse.orders.pricing import with_charges
 from tallyhouse.orders.refunds import returnable_orders
@@ -107,7 +114,7 @@ def _with_baskets(visits: DataFrame, catalog: DataFrame, profile: Profile) -> Da
 
 def book_with_random_offers(checkouts: DataFrame, shop: Shop, profile: Profile) -> dict[str, DataFrame]:
     """The four order tables, with ids from 1, for distinct checkouts whose shoppers pick offers at random."""
-    charged = materialize(with_charges(checkouts, shop["products"]).where(BOOKABLE))
+    charged = materialize(with_charges(checkouts, shop["products"]))
     picked = (
         draw_offers(charged, shop["promotions"], profile.draws("checkout_id"))
         .groupBy("checkout_id")
@@ -116,7 +123,8 @@ def book_with_random_offers(checkouts: DataFrame, shop: Shop, profile: Profile)
     offers = named(offers="coalesce(picked, array())")
     offered = charged.join(picked, "checkout_id", "left").select(*charged.columns, *offers)
     first_ids = {table.primary_key: 0 for table in ORDER_TABLES}
-    return split_orders(number_orders(with_payment(with_discounts(offered)), first_ids))
+    finished = materialize(reject_oversized(with_payment(with_discounts(offered))))
+    return split_orders(number_orders(finished.where(BOOKABLE), first_ids))
 
 
 def invent_returns(spark: SparkSession, shop: Shop, profile: Profile) -> dict[str, DataFrame]:

@@ -99,3 +99,11 @@ def test_planted_communities_are_found_despite_a_giant_store_and_a_reseller(spar
         found[community, size].add(store)
         assert closest is None if size == 1 else closest // 100 == store // 100
     assert found == {(min(members), len(members)): set(members) for members in [[giant], [idle], *planted]}
+
+
+def test_a_basket_of_the_whole_catalogue_is_never_paired_up(spark, tmp_path):
+    """Its 60,000 products would make nearly two billion pairs."""
+    shop = shop_of_baskets(tmp_path, [range(60_000), *[[1, 2]] * 19])
+    assert rows_of(frequent_product_sets(spark, shop), "product_ids orders") == [("1,2", 20)]
+    ranks = copurchase_product_rank(spark, shop).selectExpr("count(*)", "min(neighbours)", "round(sum(score), 2)")
+    assert rows_of(ranks) == [(60_000, 59_999, 1)]

@@ -107,15 +107,22 @@ def test_connected_components_follow_a_long_chain_a_star_and_a_ring(spark):
     assert_same_rows(rows_of(connected_components(frame(spark, "a b", edges))), expected)
 
 
-@pytest.mark.parametrize("widespread_above", [1, 5, 100])
-def test_similar_sets_are_exact_wherever_widespread_begins(spark, widespread_above):
+@pytest.mark.parametrize(("min_shared", "widespread_above"), [(1, 1), (1, 5), (4, 5), (1, 100)])
+def test_similar_sets_are_exact_wherever_widespread_begins(spark, min_shared, widespread_above):
     dice = random.Random(5)
     sets = {number: {0, *(int(dice.paretovariate(0.5)) for _ in range(dice.randint(1, 25)))} for number in range(60)}
     expected = [
         (a, b, len(one), len(other), len(one & other), len(one & other) / len(one | other))
         for (a, one), (b, other) in combinations(sets.items(), 2)
-        if min(len(one), len(other)) >= 4 and 10 * len(one & other) >= 3 * len(one | other)
+        if min(len(one), len(other)) >= 4 and 10 * len(one & other) >= max(10 * min_shared, 3 * len(one | other))
     ]
     members = frame(spark, "set_id element", [(number, element) for number in sets for element in sets[number]])
     assert expected
-    assert_same_rows(rows_of(similar_sets(members, 0.3, 4, widespread_above)), expected)
+    assert_same_rows(rows_of(similar_sets(members, 0.3, 4, min_shared, widespread_above)), expected)
+
+
+def test_elements_that_lie_in_every_set_do_not_pair_them_all(spark):
+    """Sets 2n and 2n + 1 are equal. Pairing all 50,000 through their three common elements would never end."""
+    elements = "explode(concat(array(-1L, -2L, -3L), sequence(id DIV 2 * 17, id DIV 2 * 17 + 16))) AS element"
+    pairs = similar_sets(spark.range(50_000).selectExpr("id AS set_id", elements), 0.15, min_size=20)
+    assert_same_rows(rows_of(pairs), [(first, first + 1, 20, 20, 20, 1.0) for first in range(0, 50_000, 2)])

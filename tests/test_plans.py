@@ -93,7 +93,7 @@ def test_booking_caps_a_stack_and_quarantines_with_reasons(spark, tmp_path):
     running = date(2024, 1, 1), date(2024, 1, 10)
     shop = write_shop(
         tmp_path / "landed",
-        products=table("product_id unit_price is_active", (1, "1.00", 1), (2, 1, 0)),
+        products=table("product_id unit_price is_active", (1, "1.00", 1), (2, 1, 0), (9, 50, 1)),
         promotions=table(
             "promo_id promo_type promo_value start_date end_date", *[(n, "fixed", 9, *running) for n in range(4)]
         ),
@@ -103,12 +103,14 @@ def test_booking_caps_a_stack_and_quarantines_with_reasons(spark, tmp_path):
             (2, datetime(2024, 1, 10, 0, 0, 1), 9, [(1, 2, "1.005")]),
             (3, datetime(2024, 1, 5), 0, [(1, 1, 1), (2, 1, 1), (3, 1, 1)]),
             (4, datetime(2024, 1, 5), 0, None),
+            (5, datetime(2024, 1, 5), 0, [(9, 2**31 - 1, 1)]),
         ),
     )
     booked = rows_of(checkout_booking(spark, shop, tmp_path / "book"))
     assert sorted(booked) == [(1, 2.02, 0, 3, 2.01, 0.01, 0.01), (2, 2.02, 0, 0, 0, 2.02, 2.02)]
     rejected = OutputFolder(spark, tmp_path / "book").read_appended("quarantine/checkouts")
-    assert sorted(rows_of(rejected, "checkout_id reason")) == [(3, "inactive_product"), (4, "empty_basket")]
+    reasons = dict(rows_of(rejected, "checkout_id reason"))
+    assert reasons == {3: "inactive_product", 4: "empty_basket", 5: "amount_too_large"}
 
 
 def test_settlement_updates_only_amounts_and_only_once(spark, medium_shop, tmp_path):
@@ -127,6 +129,20 @@ def test_settlement_updates_only_amounts_and_only_once(spark, medium_shop, tmp_p
     assert_same_rows(*(rows_of(rows, "return_id item_refund_total refund_total") for rows in (second, first)))
 
 
+def test_a_refund_is_capped_at_the_payment_and_one_too_large_to_store_is_held(spark, tmp_path):
+    shop = write_shop(
+        tmp_path,
+        store_orders=table("order_status", ("delivered",)),
+        order_items=table("unit_price_at_purchase", (50,)),
+        payments=table("amount_paid", (70,)),
+        order_returns=table("return_id", (1,), (2,)),
+        return_items=table(
+            "return_item_id return_id return_quantity refund_amount", (1, 1, 2, None), (2, 2, 10**9, None)
+        ),
+    )
+    assert sorted(rows_of(refund_settlement(spark, shop))) == [(1, "settled", 1, 100, 70), (2, "held", 0, 0, 0)]
+
+
 def test_the_report_pack_keeps_row_order_and_replaces_earlier_reports(spark, small_shop, tea_shop, tmp_path):
     output = OutputFolder(spark, tmp_path)
     analysis_report_pack(spark, small_shop, tmp_path)
