@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +13,11 @@ from tallyhouse.jobs import Job, all_jobs, summary
 from tallyhouse.plans.generate import generate_shop
 from tallyhouse.session import build_session
 from tallyhouse.sources.outputs import OutputFolder
+from tallyhouse.sources.shop import open_shop, register_views
 from tallyhouse.synthesis.profile import Profile
 
+SOURCE_HELP = "folder of landed tables, output folder of a load, or SQLite file"
+
 # The types of job parameter that can be set from the command line, and how each is read.
 OPTION_READERS = {
     int: int,
@@ -36,6 +40,10 @@ def build_parser() -> argparse.ArgumentParser:
     generate.add_argument("--scale", type=float, default=1.0, help="1 gives 20,000 orders")
     generate.add_argument("--seed", type=int, default=Profile.seed)
 
+    ask = commands.add_parser("sql", help="Answer a Spark SQL query over the shop's tables.")
+    ask.add_argument("source", help=SOURCE_HELP)
+    ask.add_argument("query")
+
     for name, job in all_jobs().items():
         command = commands.add_parser(
             name,
@@ -43,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
             description=inspect.getdoc(job),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.add_argument("source", help="folder of landed tables, or the output folder of a load")
+        command.add_argument("source", help=SOURCE_HELP)
         command.add_argument("output", nargs="?", help="folder to publish the result in")
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY and option.annotation in OPTION_READERS:
@@ -52,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_job(spark: SparkSession, job: Job, source: str, output: str | None, **options: object) -> DataFrame:
+def run_job(spark: SparkSession, job: Job, source: str, output: str | None, **options: Any) -> DataFrame:
     """Run a job. One that writes nothing itself has its result published under its own name."""
     if "output" in inspect.signature(job).parameters:
         return job(spark, source, output, **options)
@@ -63,19 +71,25 @@ def run_job(spark: SparkSession, job: Job, source: str, output: str | None, **op
         return version.write(job.__name__, result)
 
 
+def run_command(spark: SparkSession, command: str, **options: Any) -> DataFrame:
+    """The result of a command, given its parsed options."""
+    if command == "generate_shop":
+        return generate_shop(spark, options["output"], Profile(seed=options["seed"]).scaled(options["scale"]))
+    if command == "sql":
+        register_views(open_shop(spark, options["source"]))
+        return spark.sql(options["query"])
+    return run_job(spark, all_jobs()[command], **options)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and print the start of its result."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    command, rows = options.pop("command"), options.pop("show")
+    rows = options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    if command == "generate_shop":
-        result = generate_shop(spark, options["output"], Profile(seed=options["seed"]).scaled(options["scale"]))
-    else:
-        try:
-            result = run_job(spark, all_jobs()[command], **options)
-        except FileNotFoundError as missing:
-            parser.exit(1, f"{parser.prog}: {missing}\n")
-    result.show(rows, truncate=60)
+    try:
+        run_command(spark, **options).show(rows, truncate=60)
+    except FileNotFoundError as missing:
+        parser.exit(1, f"{parser.prog}: {missing}\n")

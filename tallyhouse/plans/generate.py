@@ -7,6 +7,7 @@ from tallyhouse.quality.validation import table_row_counts
 from tallyhouse.schema import TABLES
 from tallyhouse.sources.outputs import Location, OutputFolder
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.shop import DATABASE_LABEL
 from tallyhouse.synthesis.master_data import (
     invent_categories,
     invent_customers,
@@ -29,7 +30,7 @@ def generate_shop(spark: SparkSession, output: Location, profile: Profile | None
     def ids(name: str, count: int) -> DataFrame:
         return spark.range(1, count + 1).toDF(name)
 
-    with OutputFolder(spark, output).publish("generated") as version:
+    with OutputFolder(spark, output).publish(DATABASE_LABEL) as version:
 
         def add(**tables: DataFrame) -> None:
             typed = {name: rows.select(conformed_columns(TABLES[name])) for name, rows in tables.items()}

@@ -10,7 +10,7 @@ from tallyhouse.operators.rows import stack
 from tallyhouse.quality.screening import VALID, Screening
 from tallyhouse.schema import DATABASE, ORDER_ITEMS, TABLES, TIERS, Table
 from tallyhouse.sources.outputs import Location, OutputFolder, Version
-from tallyhouse.sources.shop import Shop, Source, open_shop
+from tallyhouse.sources.shop import DATABASE_LABEL, Shop, Source, open_shop
 
 LOAD_REPORT = "load_report"
 
@@ -33,7 +33,7 @@ def database_load(spark: SparkSession, source: Source, output: Location | None =
     loaded: dict[str, DataFrame] = {}
     rejected: dict[str, DataFrame] = {}
 
-    with OutputFolder.at(spark, output, "database").publish("load") as version:
+    with OutputFolder.at(spark, output, "database").publish(DATABASE_LABEL) as version:
 
         def load(table: Table) -> None:
             screened = screenings[table].for_loading(loaded, ids_repeat=table.name in repeats)

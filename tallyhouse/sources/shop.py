@@ -14,6 +14,9 @@ from tallyhouse.sources.scratch import materialize
 Shop = Mapping[str, DataFrame]
 Source = Location | Shop
 
+# The label of a published version that holds a whole database.
+DATABASE_LABEL = "database"
+
 
 def open_shop(spark: SparkSession, source: Source) -> Shop:
     """The tables of a source, which is one of:
@@ -28,9 +31,10 @@ def open_shop(spark: SparkSession, source: Source) -> Shop:
     path = os.fspath(source).rstrip("/")
     if path.endswith(sqlite.SUFFIXES) and os.path.isfile(path):
         return _SqliteShop(spark, path)
-    if loaded := OutputFolder(spark, path).latest():
-        return _LoadedShop(spark, loaded.path)
-    return _LandedShop(spark, path)
+    published = OutputFolder(spark, path).latest()
+    if published and published.label != DATABASE_LABEL:
+        raise ValueError(f"{path} holds the output of '{published.label}', not a database; read it with OutputFolder")
+    return _LoadedShop(spark, published.path) if published else _LandedShop(spark, path)
 
 
 def register_views(shop: Shop) -> None:

@@ -2,7 +2,7 @@
 
 Values come from tiny ranges, so ties, zero sums, exact boundaries and half cents are common. Every
 nullable column has nulls, every foreign key has orphans, and on every foreign key one value holds a
-third of the rows, which is enough rows to send the jobs down their paths for hot keys.
+third of the rows. In the large tables that is enough to send the jobs down their paths for hot keys.
 """
 
 import random
@@ -19,184 +19,121 @@ SIZES = {
     "products": 700,
     "promotions": 90,
     "store_orders": 4000,
-    "order_items": 13000,
-    "payments": 13000,
-    "order_promotions": 13000,
+    "order_items": 15000,
+    "payments": 15000,
+    "order_promotions": 15000,
     "order_returns": 2500,
-    "return_items": 13000,
+    "return_items": 15000,
     "checkouts": 1500,
 }
 FILES_PER_TABLE = 4
-AMOUNTS = ("-5", "-0.01", "0", "0", "0.01", "0.05", "1", "3", "3.33", "5", "10", "10", "10.01", "25", "50", "99.99")
-DAY_TEXTS = (
-    "2023-02-30", "2023-7-4", "", "0000-01-01", "0001-01-01", "2024-02-29", " 2023-01-01", "2023-01-01\n", None
-)
-# The first day is in a month with a daylight-saving change in many zones.
-FIRST_DAY = date(2024, 3, 1)
+PARENTS = {table.primary_key: table.name for table in schema.DATABASE}
+NULLABLE = {
+    "stores": "store_name signup_date store_city store_country",
+    "customers": "first_name last_name email signup_date customer_city customer_country marketing_opt_in",
+    "categories": "category_desc",
+    "products": "category_id product_name unit_cost is_active created_date",
+    "store_orders": "customer_id order_status",
+    "order_items": "product_id line_discount",
+    "payments": "currency",
+    "order_returns": "customer_id return_reason_group",
+    "checkouts": "customer_id basket",
+}
+NULL_SHARES = {name: dict.fromkeys(NULLABLE.get(name, "").split(), 0.03) for name in SIZES}
+NULL_SHARES["return_items"] = {"refund_amount": 0.25, "item_reason_detail": 0.7}
+
+AMOUNTS = ("0", "0", "0.01", "0.05", "1", "3", "3.33", "5", "10", "10", "10.01", "25", "50", "99.99")
+TEXT_VARIETY = {"email": 2500, "promo_code": 400}
+DAY_TEXTS = ("2023-02-30", "2023-7-4", "", "0000-01-01", "0001-01-01", "2024-02-29", " 2023-01-01", "2023-01-01\n")
+# These include the hour that daylight saving skips in March.
+FIRST_DAY = datetime(2024, 3, 1)
+MINUTES_OF_DAY = (0, 0, 120, 121, 150, 720, 840)
 
 
 class _Dice(random.Random):
     def mostly(self, usual, *odd, share=0.08):
         return self.choice(odd) if self.random() < share else usual
 
-    def key(self, parent, nullable=False):
-        value = 1 if self.random() < 1 / 3 else self.randint(1, SIZES[parent])
-        return self.mostly(value, -7, 10**12, *[None] * nullable, share=0.04)
-
-    def money(self):
-        return self.mostly(self.choice(AMOUNTS[2:]), *AMOUNTS[:2], share=0.03)
-
-    def word(self, vocabulary, *odd):
-        word = self.choice(vocabulary)
-        return self.mostly(word, word.upper(), f" {word} ", f"{word}\t", "(all)", "unknown", *odd)
-
-    def day(self):
-        return FIRST_DAY + timedelta(self.choice((0, 9, 30, 31, 45, 120, 305, 306, 480)) + self.randint(0, 12))
-
-    def time(self):
-        minutes = self.choice((0, 0, 120, 121, 150, 720, 840))
-        return datetime.combine(self.day(), datetime.min.time()) + timedelta(
-            minutes=minutes, microseconds=self.mostly(0, 1)
-        )
-
-    def name(self, stem, variety):
-        name = f"{stem}{self.randint(1, variety)}"
+    def row(self, table, row_id):
+        row = {table.primary_key: row_id}
+        for field in table.fields[1:]:
+            row[field.name] = self.mostly(
+                self.value(field, row), None, share=NULL_SHARES[table.name].get(field.name, 0)
+            )
+        return row
+
+    def value(self, field, row):
+        if parent := PARENTS.get(field.name):
+            return self.key(parent)
+        if field.vocabulary:
+            word = self.choice(field.vocabulary)
+            return self.mostly(word, word.upper(), f" {word} ", f"{word}\t", "(all)", "unknown")
+        if field.name == "end_date":
+            return self.mostly(row["start_date"] + timedelta(self.choice((-3, 0, 1, 9, 30, 90))), date(9999, 12, 31))
+        if field.name == "received_at":
+            return row["order_datetime"] + timedelta(hours=self.choice((0, 1, 72, 73)), microseconds=self.randint(0, 1))
+        return self.of_kind(field)
+
+    def of_kind(self, field):
+        match field.kind:
+            case schema.MONEY:
+                return self.mostly(self.choice(AMOUNTS), "-5", "-0.01", share=0.03)
+            case schema.QUANTITY:
+                return self.mostly(self.randint(1, 4), 0, -1)
+            case schema.NUMBER:
+                return self.mostly(self.randint(-1, 5), 200)
+            case schema.FRACTION:
+                return self.choice(("0", "0.05", "0.125", "-0.1"))
+            case schema.BOOLEAN:
+                return self.random() < 0.5
+            case schema.FLAG:
+                return self.mostly(1, 0, 0, 2)
+            case schema.DATE:
+                return self.day().date()
+            case schema.TIME:
+                return self.day() + timedelta(minutes=self.choice(MINUTES_OF_DAY), microseconds=self.mostly(0, 1))
+            case schema.TEXT_DATE:
+                return self.mostly(f"2023-{self.randint(1, 12):02d}-15", *DAY_TEXTS)
+            case schema.BASKET:
+                return self.mostly([self.basket_line() for _ in range(self.randint(1, 3))], [], [None])
+        text = f"text{self.randint(1, TEXT_VARIETY.get(field.name, 15))}"
         return self.mostly(
-            name, name.upper(), f" {name} ", f"É{name}", f"é{name}", "", " ", None, "𝔞" * 150 + name, share=0.15
+            text, text.upper(), f" {text} ", f"É{text}", f"é{text}", "", " ", "𝔞" * 300 + text, share=0.15
         )
 
-    def day_text(self):
-        return self.mostly(f"2023-{self.randint(1, 12):02d}-15", *DAY_TEXTS)
-
-    def flag(self):
-        return self.mostly(1, 0, 0, 2, None)
+    def key(self, parent):
+        return self.mostly(1 if self.random() < 1 / 3 else self.randint(1, SIZES[parent]), -7, 10**12, share=0.03)
 
+    def day(self):
+        return FIRST_DAY + timedelta(self.choice((0, 9, 30, 31, 45, 120, 305, 306, 480)) + self.randint(0, 12))
 
-def _checkout(dice: _Dice) -> tuple:
-    placed = dice.time()
-    basket = [
-        (
-            dice.key("products", True),
-            dice.mostly(dice.randint(1, 3), 0, -1, None),
-            dice.mostly("1.005", "0.5", "-1", None),
-        )
-        for _ in range(dice.randint(1, 3))
-    ]
-    return (
-        *(dice.key("stores"), dice.key("customers", True), placed),
-        placed + timedelta(hours=dice.choice((0, 1, 72, 73)), microseconds=dice.choice((0, 1))),
-        *(
-            dice.word(schema.ORDER_STATUSES),
-            dice.money(),
-            dice.choice(("0", "0.05", "0.125", "-0.1")),
-            dice.randint(-1, 5),
-        ),
-        *(
-            dice.word(schema.PAYMENT_METHODS),
-            dice.word(schema.PAYMENT_STATUSES),
-            dice.randint(-5, 200),
-            dice.random() < 0.5,
-        ),
-        dice.mostly(basket, None, [], [None]),
-    )
-
-
-def _promotion(dice: _Dice) -> tuple:
-    start = dice.day()
-    end = dice.mostly(start + timedelta(dice.choice((-3, 0, 1, 9, 30, 90))), date(9999, 12, 31))
-    code = f"PX{dice.randint(1, 400)}"
-    return dice.key("stores"), code, dice.word(schema.PROMO_TYPES), dice.money(), dice.money(), start, end, dice.word(
-        schema.PROMO_STATUSES
-    )
+    def basket_line(self):
+        product = self.mostly(self.key("products"), None, share=0.02)
+        return product, self.mostly(self.randint(1, 3), 0, -1, None), self.mostly("1.005", "0.5", "-1", None)
 
 
 def rough_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of all twelve tables."""
-    d = _Dice(seed)
-    invent = {
-        "stores": lambda: (
-            d.name("shop", 9),
-            d.word(schema.PLAN_TYPES),
-            d.day_text(),
-            d.name("town", 5),
-            None,
-            d.word(schema.STORE_STATUSES),
-        ),
-        "customers": lambda: (
-            d.name("ann", 15), d.name("lee", 15), d.name("a@b", 2500), d.day_text(), d.name("town", 9), None, d.flag()
-        ),
-        "categories": lambda: (f"kind{d.randint(1, 20)}", None),
-        "products": lambda: (
-            d.key("stores"),
-            d.key("categories", True),
-            d.name("thing", 50),
-            d.money(),
-            d.mostly(d.choice(AMOUNTS[:9]), None),
-            d.flag(),
-            d.day_text(),
-        ),
-        "promotions": lambda: _promotion(d),
-        "store_orders": lambda: (
-            d.key("stores"),
-            d.key("customers", True),
-            d.time(),
-            d.word(schema.ORDER_STATUSES, None),
-            *(d.money() for _ in range(5)),
-        ),
-        "order_items": lambda: (
-            d.key("store_orders"),
-            d.key("products", True),
-            d.mostly(d.randint(1, 4), 0, -1),
-            d.money(),
-            d.money(),
-            d.mostly("0", None, "-1"),
-            d.money(),
-        ),
-        "payments": lambda: (
-            d.key("store_orders"),
-            d.time(),
-            d.word(schema.PAYMENT_METHODS),
-            d.word(schema.PAYMENT_STATUSES),
-            d.money(),
-            d.mostly("GBP", None),
-        ),
-        "order_promotions": lambda: (d.key("store_orders"), d.key("promotions"), d.money(), d.time()),
-        "order_returns": lambda: (
-            d.key("store_orders"),
-            d.key("customers", True),
-            d.time(),
-            d.word(schema.RETURN_STATUSES),
-            d.word(schema.RETURN_REASONS, None),
-            d.money(),
-        ),
-        "return_items": lambda: (
-            d.key("order_returns"),
-            d.key("order_items"),
-            d.mostly(d.randint(1, 3), 0, -2),
-            d.mostly(d.money(), None, share=0.25),
-            d.mostly(None, "x" * 300),
-        ),
-        "checkouts": lambda: _checkout(d),
-    }
-    tables = {
-        name: [
-            dict(zip(schema.TABLES[name].columns, (row_id, *invent[name]()), strict=True))
-            for row_id in range(1, size + 1)
-        ]
-        for name, size in SIZES.items()
-    }
-    _tie_together(tables, d)
+    dice = _Dice(seed)
+    tables = {name: [dice.row(schema.TABLES[name], n + 1) for n in range(size)] for name, size in SIZES.items()}
+    _tie_together(tables, dice)
     for name in ("payments", "return_items", "checkouts"):
-        tables[name] += d.choices(tables[name], k=200)
+        tables[name] += dice.choices(tables[name], k=200)
     for rows in tables.values():
-        d.shuffle(rows)
+        dice.shuffle(rows)
     return tables
 
 
 def _tie_together(tables: dict[str, list[dict]], dice: _Dice) -> None:
-    """Make most payments and returns fit their orders, so that the later rules of each audit are reached."""
+    """Let some stores share customers, most products pay, and most payments and returns fit their orders."""
     orders = {order["order_id"]: order for order in tables["store_orders"]}
     orders[1].update(order_status="delivered", customer_id=1, store_id=1)
+    for order in orders.values():
+        if 2 <= order["store_id"] <= 9:
+            order["customer_id"] = dice.randint(1, 200)
+    for product in tables["products"]:
+        product["unit_cost"] = dice.mostly(product["unit_cost"], *AMOUNTS[:7], share=0.8)
+    tables["products"][0].update(is_active=1, unit_price="5", unit_cost="1")
     lines: dict[int, list[int]] = {}
     for line in tables["order_items"]:
         lines.setdefault(line["order_id"], []).append(line["order_item_id"])

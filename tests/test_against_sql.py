@@ -31,4 +31,6 @@ def results(request):
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("shop", SESSIONS)
 def test_job_matches_its_statement(request, results, name, shop):
-    assert_same_rows(results[name, shop].result(), ask(request.getfixturevalue(shop), statement(name)))
+    expected = ask(request.getfixturevalue(shop), statement(name))
+    assert expected or shop == "empty_shop", "the tables give this job nothing to find"
+    assert_same_rows(results[name, shop].result(), expected)

@@ -37,3 +37,8 @@ def test_a_missing_table_ends_the_run_with_a_plain_message(spark, tmp_path, caps
     with pytest.raises(SystemExit, match="1"):
         main(["customer_segments", str(tmp_path)])
     assert "table 'store_orders' is missing" in capsys.readouterr().err
+
+
+def test_ad_hoc_sql_sees_the_tables(spark, tea_shop, capsys):
+    main(["sql", str(tea_shop), "SELECT max(store_name) FROM stores JOIN store_orders USING (store_id)"])
+    assert "Birch" in capsys.readouterr().out

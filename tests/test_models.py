@@ -63,8 +63,12 @@ def test_repeat_purchases_are_predicted_from_the_past_alone(spark, shop, medium_
     np.testing.assert_allclose(columns_of(blinded)[3], chance, rtol=1e-6)
 
 
-def test_behaviour_clusters_are_tight_and_settled(spark, shop):
-    _, orders, spend, recency, promo_share, cluster = columns_of(customer_behaviour_clusters(spark, shop))
+def test_behaviour_clusters_are_tight_and_settled(spark, shop, medium_shop):
+    customers, orders, spend, recency, promo_share, cluster = columns_of(customer_behaviour_clusters(spark, shop))
+    behaviour = """SELECT customer_id, count(*), sum(order_total), DATE '2026-01-01' - max(order_datetime)::DATE,
+                          avg((order_id IN (SELECT order_id FROM order_promotions))::INT)
+                   FROM store_orders WHERE order_status <> 'cancelled' AND customer_id NOT NULL GROUP BY 1"""
+    assert_same_rows(zip(customers, orders, spend, recency, promo_share, strict=True), ask(medium_shop, behaviour))
     points = np.column_stack([np.log(orders), np.log1p(spend.clip(0)), recency, promo_share])
     points = (points - points.mean(0)) / points.std(0)
     assert set(cluster) == set(range(5))
@@ -110,8 +114,11 @@ def test_the_forecast_beats_repeating_the_last_week(spark, shop, medium_shop):
     np.testing.assert_allclose(columns_of(blinded)[3], forecast)
 
 
-def test_categories_are_suggested_without_looking_at_case_or_the_stored_one(spark, shop):
+def test_categories_are_suggested_without_looking_at_case_or_the_stored_one(spark, shop, medium_shop):
     rows = rows_of(product_category_model(spark, shop))
+    listings = """SELECT product_id, known.category_id FROM products LEFT JOIN categories known USING (category_id)
+                  WHERE known.category_id IS NULL OR created_date IS NULL OR created_date >= '2023-10'"""
+    assert_same_rows([row[:2] for row in rows], ask(medium_shop, listings))
     assert np.mean([stored == predicted for _, stored, predicted in rows if stored is not None]) >= 0.8
     disguise = {
         "category_id": F.expr("if(created_date < '2023-10', category_id, 1)"),

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse import open_shop, register_views
+from tallyhouse import open_shop
 from tallyhouse.quality.conform import conform_customers
 from tallyhouse.sources import files, keyed
 from tallyhouse.sources.keyed import KeyedTable
@@ -48,10 +48,11 @@ def test_a_sqlite_file_is_read_in_ranges_with_its_mixed_types(spark, tmp_path):
     ]
 
 
-def test_views_answer_ad_hoc_sql(spark, tea_shop):
-    session = spark.newSession()
-    register_views(open_shop(session, tea_shop))
-    assert rows_of(session.sql("SELECT max(store_name) FROM stores JOIN store_orders USING (store_id)")) == [("Birch",)]
+def test_the_output_of_another_job_is_not_mistaken_for_a_database(spark, tmp_path):
+    with OutputFolder(spark, tmp_path).publish("booking"):
+        pass
+    with pytest.raises(ValueError, match="not a database"):
+        open_shop(spark, tmp_path)
 
 
 def test_a_folder_has_just_the_tables_that_are_in_it(spark, tmp_path):
