@@ -3,19 +3,17 @@
 An order's discount is always the sum of its applied promotions, not the total stored on the order.
 """
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import facts
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.money import amount, average, cents, exact_percent, from_cents, percent, total
-from tallyhouse.functions.rules import RISKY_DISCOUNT_SHARE, deep_discount
+from tallyhouse.functions.rules import MEETS_MIN_SPEND, RISKY_DISCOUNT_SHARE, deep_discount, offer_runs_at
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.periods import join_periods, overlapping_periods
-from tallyhouse.orders.offers import eligible_promotions
+from tallyhouse.orders.offers import eligible_order_counts
 from tallyhouse.sources.shop import Shop, Source, open_shop
 
 
@@ -188,15 +186,19 @@ def promo_redemption(spark: SparkSession, source: Source) -> DataFrame:
     out of their reach.
     """
     shop = open_shop(spark, source)
-    uptake = (
-        eligible_promotions(spark, ChainMap({"store_orders": facts.live_orders(shop)}, shop))
+    orders, offers = facts.live_orders(shop), shop["promotions"]
+    redeemed = (
+        shop["order_promotions"]
+        .join(orders, "order_id")
+        .join(offers, ["promo_id", "store_id"])
+        .where(f"{offer_runs_at('order_datetime')} AND {MEETS_MIN_SPEND}")
         .groupBy("promo_id")
-        .agg(*named(eligible_orders="count(*)", redeemed_orders="count_if(was_applied)"))
+        .agg(*named(redeemed_orders="count(DISTINCT order_id)"))
     )
     return (
-        shop["promotions"]
-        .select("promo_id", "store_id")
-        .join(uptake, "promo_id", "left")
-        .fillna(0, uptake.columns[1:])
+        offers.select("promo_id", "store_id")
+        .join(eligible_order_counts(orders, offers), "promo_id", "left")
+        .join(redeemed, "promo_id", "left")
+        .fillna(0, ["eligible_orders", "redeemed_orders"])
         .select("*", *named(redemption_pct=percent("redeemed_orders", "eligible_orders")))
     )

@@ -9,6 +9,7 @@ LIVE_ORDER = "order_status <> 'cancelled'"
 DELIVERED_ORDER = "order_status = 'delivered'"
 ACCEPTED_RETURN = one_of("return_status", ("approved", "received", "refunded"))
 COLLECTED_PAYMENT = one_of("payment_status", ("succeeded", "partial_refund", "refunded"))
+MEETS_MIN_SPEND = "order_subtotal >= min_spend"
 
 # Flags are numbers in landed tables and booleans in loaded ones; the cast reads both.
 ACTIVE_PRODUCT = "CAST(is_active AS INT) <=> 1"

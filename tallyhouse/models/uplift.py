@@ -109,7 +109,8 @@ def _with_calendar_slots(timeline: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
 def _quiet_trade(timeline: DataFrame) -> DataFrame:
     """Each store's orders and margin on quiet days, and the days on which it falls quiet (+1) or stops (-1)."""
-    turn = "INT(running = 0) - INT(running = change)"
+    is_quiet, was_quiet = "running = 0", "running - change = 0"
+    turn = f"INT({is_quiet}) - INT({was_quiet})"
     return (
         timeline.groupBy("store_id")
         .agg(

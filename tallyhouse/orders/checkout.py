@@ -113,6 +113,8 @@ def assign_order_ids(spark: SparkSession, source: Source) -> DataFrame:
     return ranked(arrivals, ARRIVAL_ORDER, sums=["items"]).select(
         "checkout_id",
         *named(
-            order_id=f"{last['order_id']} + position", first_item_id=f"{last_item} - items + 1", last_item_id=last_item
+            order_id=f"{last['order_id']} + position",
+            first_item_id=f"{last_item} - items + 1",
+            last_item_id=last_item,
         ),
     )

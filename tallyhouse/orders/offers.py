@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.draws import DEFAULT_SEED, Draws
 from tallyhouse.functions.money import amount, charge, pro_rata
-from tallyhouse.functions.rules import STACK_LIMIT, offer_runs_at
+from tallyhouse.functions.rules import MEETS_MIN_SPEND, STACK_LIMIT, offer_runs_at
 from tallyhouse.functions.times import day_of, midnight
 from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.periods import join_periods
@@ -37,7 +37,25 @@ def _running_offers(events: DataFrame, promotions: DataFrame, time: str) -> Data
 
 def eligible_pairs(orders: DataFrame, promotions: DataFrame) -> DataFrame:
     """One row per order and eligible promotion, with the columns of both."""
-    return _running_offers(orders, promotions, "order_datetime").where("min_spend <= order_subtotal")
+    return _running_offers(orders, promotions, "order_datetime").where(MEETS_MIN_SPEND)
+
+
+def eligible_order_counts(orders: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The number of `eligible_orders` of each promotion that has any.
+
+    Orders of one store and day that reach the same minimum spends are counted together before they
+    meet the promotions, so a busy store with many offers does not multiply out.
+    """
+    thresholds = promotions.groupBy("store_id").agg(*named(thresholds="collect_set(min_spend)"))
+    reached = "array_max(filter(thresholds, threshold -> threshold <= order_subtotal)) AS order_subtotal"
+    alike = (
+        Groups.of(orders, "store_id")
+        .lookup(orders, thresholds, "order_id")
+        .selectExpr("store_id", MOMENT, reached)
+        .groupBy("store_id", "order_subtotal", *named(order_datetime="moment"))
+        .count()
+    )
+    return eligible_pairs(alike, promotions).groupBy("promo_id").agg(*named(eligible_orders="sum(count)"))
 
 
 def with_first_offers(checkouts: DataFrame, promotions: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics.facts import promotions_per_order
 from tallyhouse.functions.columns import first_label, named
 from tallyhouse.functions.money import ONE_CENT, amount, amount_or_zero, total
-from tallyhouse.functions.rules import ACCEPTED_RETURN, ORDER_TOTAL, STACK_LIMIT, amount_due, offer_runs_at
+from tallyhouse.functions.rules import (
+    ACCEPTED_RETURN,
+    MEETS_MIN_SPEND,
+    ORDER_TOTAL,
+    STACK_LIMIT,
+    amount_due,
+    offer_runs_at,
+)
 from tallyhouse.operators.groups import Groups
 from tallyhouse.orders.refunds import distinct_return_items, returnable_orders
 from tallyhouse.sources.scratch import materialize
@@ -28,7 +35,10 @@ def payment_exceptions(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("order_id")
         .agg(
             *named(
-                payments="count(*)", paid=total("amount_paid"), failed="max(failed)", paid_at="min(payment_datetime)"
+                payments="count(*)",
+                paid=total("amount_paid"),
+                failed="max(failed)",
+                paid_at="min(payment_datetime)",
             )
         )
     )
@@ -168,7 +178,7 @@ def applied_promotion_audit(spark: SparkSession, source: Source) -> DataFrame:
         "applied_twice": "order_promo_id > first_use",
         "other_store": "order_store <> store_id",
         "outside_dates": f"NOT {offer_runs_at('order_datetime')}",
-        "below_min_spend": "order_subtotal < min_spend",
+        "below_min_spend": f"NOT {MEETS_MIN_SPEND}",
         "over_stack_limit": f"position > {STACK_LIMIT}",
     }
     return (

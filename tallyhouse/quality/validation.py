@@ -8,7 +8,7 @@ from tallyhouse.functions.text import match_key
 from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.rows import stack
 from tallyhouse.quality.constraints import unmatched_values
-from tallyhouse.schema import DATABASE, ORDER_ITEMS, PRODUCTS, STORE_ORDERS
+from tallyhouse.schema import DATABASE, ORDER_ITEMS, PRODUCTS, STORE_ORDERS, Table
 from tallyhouse.sources.shop import Shop, Source, open_shop
 
 # The foreign keys on which the sales reports depend, by the name of their check.
@@ -79,16 +79,13 @@ def _amounts_in_order(shop: Shop) -> DataFrame:
 def orphan_rows(spark: SparkSession, source: Source) -> DataFrame:
     """List the rows behind the orphan checks, once per missing or unmatched foreign key, for repair."""
     shop = open_shop(spark, source)
-    return stack(
-        shop[table.name]
-        .join(shop[table.field(column).parent].select(column), column, "left_anti")
-        .select(
-            *named(
-                table_name=literal(table.name), column_name=literal(column), row_id=table.primary_key, missing_id=column
-            )
-        )
-        for table, column in ORPHAN_CHECKS.values()
-    )
+
+    def orphans(table: Table, column: str) -> DataFrame:
+        rows = shop[table.name].join(shop[table.field(column).parent].select(column), column, "left_anti")
+        place = named(table_name=literal(table.name), column_name=literal(column))
+        return rows.select(*place, *named(row_id=table.primary_key, missing_id=column))
+
+    return stack(orphans(table, column) for table, column in ORPHAN_CHECKS.values())
 
 
 def duplicate_email_groups(spark: SparkSession, source: Source) -> DataFrame:

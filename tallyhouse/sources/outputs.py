@@ -72,6 +72,7 @@ class OutputFolder:
         return known
 
     def latest(self) -> Version | None:
+        """The newest published version, if there is one."""
         versions = self.versions()
         return versions[-1] if versions else None
 

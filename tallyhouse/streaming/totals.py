@@ -74,6 +74,7 @@ def stream_refund_totals(
     """Keep what each return is due, capped at the amount paid, as its items arrive.
 
     An item that is not priced yet counts at the price paid for its line, or 0 if that is unknown.
+    Every item is appended to `return_items`, but one whose return has not landed yet is not counted.
     """
     folder = OutputFolder.at(spark, output, "refund-totals")
     items = without_redeliveries(read_stream(spark, source, RETURN_ITEMS).drop("item_reason_detail"), "return_item_id")

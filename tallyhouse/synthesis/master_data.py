@@ -12,7 +12,6 @@ from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.money import charge
 from tallyhouse.functions.text import ascii_lower
 from tallyhouse.functions.times import day_of
-from tallyhouse.operators.codes import CodeFormat
 from tallyhouse.operators.ranking import ranked, with_dense_ids
 from tallyhouse.operators.sampling import with_drawn_parent
 from tallyhouse.orders.catalog import with_lifecycle
@@ -106,9 +105,7 @@ def invent_products(ids: DataFrame, stores: DataFrame, categories: DataFrame, pr
     return listed.select("*", *named(unit_price=price)).select("*", *columns).selectExpr(*PRODUCTS.landed_casts)
 
 
-def invent_promotions(
-    ids: DataFrame, stores: DataFrame, profile: Profile, codes: CodeFormat | None = None
-) -> DataFrame:
+def invent_promotions(ids: DataFrame, stores: DataFrame, profile: Profile) -> DataFrame:
     """An offer for each `promo_id`, in any of the stores. Those still running on the last day are active."""
     draws = profile.draws("promo_id")
     values = " ".join(
@@ -131,7 +128,7 @@ def invent_promotions(
             ),
         )
     )
-    coded = (codes or CodeFormat()).with_codes(offers, "serial", "promo_code", profile.seed)
+    coded = profile.promo_codes.with_codes(offers, "serial", "promo_code", profile.seed)
     return (
         with_lifecycle(coded, profile.horizon.date(), as_of=profile.horizon.date() - timedelta(days=1))
         .drop("end_date")

@@ -1,9 +1,10 @@
 """How large an invented shop is and how it behaves."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
 from tallyhouse.functions.draws import DEFAULT_SEED, Draws
+from tallyhouse.operators.codes import CodeFormat
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,7 @@ class Profile:
     orders: int = 20_000
     max_returns: int | None = 8_000
 
+    promo_codes: CodeFormat = field(default_factory=CodeFormat)
     typical_basket_size: int = 3
     promo_seeking_share: float = 0.60
     return_share: float = 0.10
