@@ -1,7 +1,7 @@
 """Intermediate results on the cluster's shared storage, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -39,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     storage, just_written = files.locate(spark, path)
     if scope := _current_scope.get():
         scope.callback(storage.delete, just_written, True)
@@ -48,6 +48,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_outcome(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize what `compute(*arguments)` returns, and remove the scratch tables that it made on the way."""
+    with ExitStack() as on_the_way:
+        outer = _current_scope.set(on_the_way)
+        try:
+            outcome = compute(*arguments)
+        finally:
+            _current_scope.reset(outer)
+        return materialize(outcome)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables that the block makes as soon as it ends, for applications that run for long."""
