@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.language import identify_languages, train_language_model
+from tallyhouse.llm.near_dedup import Similarity, find_near_duplicates
+from tallyhouse.llm.phrase_dedup import remove_repeated_phrases
 from tallyhouse.llm.pieces import encode_pieces
+from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
 from tallyhouse.llm.tables import read_table
 
 
@@ -36,12 +39,29 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from every document the 100-byte strings that also start earlier in the corpus."""
+    return remove_repeated_bytes(read_table(spark, folder, "documents"), length=100).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def sentencepiece_round_trip(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Encode every document, with an end id, and decode it again."""
     docs = read_table(spark, folder, "documents")
     return encode_pieces(docs, model_path or default_piece_model(), round_trip=True).select("doc_id", *token_digests())
 
 
+def minhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose five-word shingles are 85% alike, and keep the first of each group."""
+    grouped = find_near_duplicates(read_table(spark, folder, "documents"), Similarity(percent=85))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Count every document's words that lie in ten consecutive words of a benchmark item."""
     found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -53,3 +73,10 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from every document the 35-word phrases that also stand anywhere else."""
+    cut = remove_repeated_phrases(read_table(spark, folder, "documents"), window=35)
+    kept_words = F.trim(F.regexp_replace("kept_text", r"[ \t-\r](?:[ \t-\r]+|(?<! ))", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.concat_ws("", kept_words), 256).alias("kept_sha256"))
