@@ -8,10 +8,22 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.language import identify_languages, train_language_model
 from tallyhouse.llm.near_dedup import Similarity, find_near_duplicates
+from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.llm.phrase_dedup import remove_repeated_phrases
 from tallyhouse.llm.pieces import encode_pieces
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
 from tallyhouse.llm.tables import read_table
+from tallyhouse.llm.url_filter import ALLOW, BLOCK, filter_urls
+from tallyhouse.llm.warc import read_warc, resolve_revisits, write_warc
+from tallyhouse.sources.scratch import fresh_folder
+
+# Host, path and verdict.
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def default_piece_model() -> str:
@@ -19,13 +31,13 @@ def default_piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def token_digests() -> list[Column]:
+def token_digests() -> dict[str, Column]:
     """The number of `token_ids`, and SHA-256 digests of them and of the `decoded` text."""
-    return [
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    ]
+    return {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "ids_sha256": F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -52,8 +64,9 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Encode every document, with an end id, and decode it again."""
-    docs = read_table(spark, folder, "documents")
-    return encode_pieces(docs, model_path or default_piece_model(), round_trip=True).select("doc_id", *token_digests())
+    docs, digests = read_table(spark, folder, "documents"), token_digests()
+    encoded = encode_pieces(docs, model_path or default_piece_model(), round_trip=True)
+    return encoded.withColumns(digests).select("doc_id", *digests)
 
 
 def minhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +93,24 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     cut = remove_repeated_phrases(read_table(spark, folder, "documents"), window=35)
     kept_words = F.trim(F.regexp_replace("kept_text", r"[ \t-\r](?:[ \t-\r]+|(?<! ))", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.concat_ws("", kept_words), 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by `URL_RULES`, applied to its own address and to its aliases."""
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
+    judged = filter_urls(read_table(spark, folder, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "alias_rule")
+
+
+def warc_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Archive every page, by default in the shared folder, and describe each record as it is read back."""
+    output = output or fresh_folder(spark, "warc")
+    write_warc(read_table(spark, folder, "pages"), output)
+    return resolve_revisits(read_warc(spark, output))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 vectors of largest inner product for each vector whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), count=20).orderBy("query_id", "rank")
