@@ -13,6 +13,7 @@ from tallyhouse.llm.phrase_dedup import remove_repeated_phrases
 from tallyhouse.llm.pieces import encode_pieces
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
 from tallyhouse.llm.tables import read_table
+from tallyhouse.llm.toxicity import score_toxicity, train_toxicity_model
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, filter_urls
 from tallyhouse.llm.warc import read_warc, resolve_revisits, write_warc
 from tallyhouse.sources.scratch import fresh_folder
@@ -114,3 +115,10 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Find the 20 vectors of largest inner product for each vector whose id is divisible by 20."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), count=20).orderBy("query_id", "rank")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a network that has not seen the labels of the held-out fifth of them."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, 5)
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_windows")
