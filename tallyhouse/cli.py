@@ -10,13 +10,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import Job, all_jobs, summary
-from tallyhouse.plans.generate import generate_shop
 from tallyhouse.session import build_session
 from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.sources.shop import open_shop, register_views
-from tallyhouse.synthesis.profile import Profile
 
-SOURCE_HELP = "folder of landed tables, output folder of a load, or SQLite file"
+SOURCE_HELP = "folder of landed tables, or output folder that holds a database"
 
 # The types of job parameter that can be set from the command line, and how each is read.
 OPTION_READERS = {
@@ -35,11 +33,6 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="result rows to print (default: 50)")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
 
-    generate = commands.add_parser("generate_shop", help=summary(generate_shop))
-    generate.add_argument("output", help="folder to publish the tables in")
-    generate.add_argument("--scale", type=float, default=1.0, help="1 gives 20,000 orders")
-    generate.add_argument("--seed", type=int, default=Profile.seed)
-
     ask = commands.add_parser("sql", help="Answer a Spark SQL query over the shop's tables.")
     ask.add_argument("source", help=SOURCE_HELP)
     ask.add_argument("query")
@@ -73,8 +66,6 @@ def run_job(spark: SparkSession, job: Job, source: str, output: str | None, **op
 
 def run_command(spark: SparkSession, command: str, **options: Any) -> DataFrame:
     """The result of a command, given its parsed options."""
-    if command == "generate_shop":
-        return generate_shop(spark, options["output"], Profile(seed=options["seed"]).scaled(options["scale"]))
     if command == "sql":
         register_views(open_shop(spark, options["source"]))
         return spark.sql(options["query"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
-JOB_PACKAGES = ("plans", "analytics", "quality", "orders", "campaigns", "streaming", "mining", "models", "synthesis")
+JOB_PACKAGES = ("plans", "analytics", "quality", "orders", "campaigns", "streaming", "mining", "models")
 
 
 def all_jobs() -> dict[str, Job]:

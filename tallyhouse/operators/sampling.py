@@ -49,11 +49,10 @@ def with_cohorts(rows: DataFrame, shares: Sequence[float], draws: Draws) -> Data
 
 
 class Pool(NamedTuple):
-    """A run of numbered parents: the `share` of them that follows the first `skip`, drawn from by `weight`."""
+    """The first `share` of the numbered parents, drawn from by `weight`."""
 
     weight: float
     share: float = 1
-    skip: float = 0
 
 
 def with_drawn_parent(
@@ -67,10 +66,7 @@ def with_drawn_parent(
     """
     first = parents.select("row_count").first()
     count = str(first.row_count if first else 1)
-    positions = [
-        f"{_share_of(pool.skip, count)} + {draws.integer(label, 1, f'greatest(1, {_share_of(pool.share, count)})')}"
-        for pool in pools
-    ]
+    positions = [draws.integer(label, 1, f"greatest(1, {_share_of(pool.share, count)})") for pool in pools]
     pool = draws.weighted(f"{label} pool", {index: pool.weight for index, pool in enumerate(pools)})
     drawn = rows.select("*", *named(_drawn=f"array({', '.join(positions)})[{pool}]"))
     by_position = parents.withColumnRenamed("position", "_drawn").drop("row_count")

@@ -1,8 +1,5 @@
 """Reading tables, publishing versions and upserting."""
 
-import sqlite3
-from contextlib import closing
-from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -35,19 +32,6 @@ def test_a_csv_export_is_read_by_column_name(spark, tmp_path):
     assert products == [(7, 'Mug, "large"\nblue', 9.5, None, 1)]
 
 
-def test_a_sqlite_file_is_read_in_ranges_with_its_mixed_types(spark, tmp_path):
-    orders = [(n * n, "2024-03-10 02:30:00", (7, 0.1 + 0.2, None)[n % 3]) for n in range(30)]
-    with closing(sqlite3.connect(tmp_path / "shop.db")) as database, database:
-        database.execute("CREATE TABLE Orders (order_id INTEGER PRIMARY KEY, order_datetime, order_total)")
-        database.execute("CREATE TABLE ReturnItems (return_item_id)")
-        database.executemany("INSERT INTO Orders VALUES (?, ?, ?)", orders)
-    shop = open_shop(spark, tmp_path / "shop.db")
-    assert list(shop) == ["store_orders", "return_items"] and shop["return_items"].isEmpty()
-    assert sorted(rows_of(shop["store_orders"], "order_id order_datetime order_total shipping_fee")) == [
-        (n * n, datetime(2024, 3, 10, 2, 30), (7, 0.3, None)[n % 3], 0) for n in range(30)
-    ]
-
-
 def test_the_output_of_another_job_is_not_mistaken_for_a_database(spark, tmp_path):
     with OutputFolder(spark, tmp_path).publish("booking"):
         pass
