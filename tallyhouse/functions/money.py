@@ -16,9 +16,9 @@ def amount_or_zero(sql: str) -> str:
 def cents(sql: str) -> str:
     """A stored amount as a whole number of cents, which Spark sums about twice as fast as wide decimals.
 
-    The way through a double is the quick one, and is exact for amounts of up to fifteen digits.
+    The quick way through a double is taken for amounts of up to fifteen digits, which it gets exactly.
     """
-    return f"BIGINT(rint(100 * DOUBLE({sql})))"
+    return f"if(abs(DOUBLE({sql})) < 1E13, BIGINT(rint(100 * DOUBLE({sql}))), BIGINT(100 * {sql}))"
 
 
 def from_cents(sql: str) -> str:

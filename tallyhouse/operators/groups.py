@@ -7,7 +7,7 @@ results are the same either way.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -37,16 +37,22 @@ class Groups:
 
         There are fewer of them than partitions. Pass the cheapest table that shows the key's spread.
         """
-        partitions = shuffle_partitions(rows.sparkSession)
-        sampled = rows.select(*key).sample(SAMPLE_FRACTION, seed=0).select(*named(key_hash=_hash_of(key)))
-        counted = sampled.rollup("key_hash").count().where(f"count > {MIN_SAMPLED_ROWS}")
-        sizes = dict(counted.orderBy(F.desc("count")).take(partitions + 1))
-        # The rollup's grand total, which has no hash, is the size of the sample.
-        threshold = sizes.pop(None, 0) / partitions
-        hot = tuple(sorted(key_hash for key_hash, size in sizes.items() if size > threshold))
-        if hot:
-            log.info("spreading out %d hot group(s) of %s", len(hot), ", ".join(key))
-        return cls(key, hot)
+        return cls.of_each(rows, [key])[key]
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, keys: Iterable[tuple[str, ...]]) -> dict[tuple[str, ...], "Groups"]:
+        """The groups of several keys of one table, from a single pass over it."""
+        keys, partitions = list(dict.fromkeys(keys)), shuffle_partitions(rows.sparkSession)
+        sampled = rows.select(sorted(set().union(*keys))).sample(SAMPLE_FRACTION, seed=0)
+        # The null after the hashes is counted once per row, which gives the size of the sample.
+        hashes = sampled.selectExpr(f"posexplode(array({', '.join(map(_hash_of, keys))}, NULL)) AS (key_no, key_hash)")
+        counted = hashes.groupBy("key_no", "key_hash").count().where(f"count > {MIN_SAMPLED_ROWS}")
+        largest = counted.orderBy(F.desc("count")).take(len(keys) * partitions + 1)
+        hot = sorted((number, value) for number, value, size in largest if size > largest[0]["count"] / partitions)
+        found = {key: cls(key, tuple(value for number, value in hot if number == no)) for no, key in enumerate(keys)}
+        for key in (key for key in keys if found[key].hot):
+            log.info("spreading out %d hot group(s) of %s", len(found[key].hot), ", ".join(key))
+        return found
 
     def split_by(self, rows: DataFrame, *more: str) -> "Groups":
         """The finer groups with further key columns. They need no sample unless one of these groups is hot."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Hashable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,5 +15,10 @@ Result = TypeVar("Result")
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]) -> dict[Item, Result]:
     """Run `job` for each of a handful of items and wait for all. The first failure is raised."""
     with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        futures = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items}
         return {item: future.result() for item, future in futures.items()}
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of a few independent steps, which run side by side."""
+    return list(in_parallel(spark, lambda step: step(), steps).values())

@@ -63,8 +63,3 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order_by: Ordering, lim
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
     return rows.withColumn("position", position).where(f"position <= {limit:d}")
-
-
-def with_dense_ids(rows: DataFrame, name: str, order_by: Ordering, after: int = 0) -> DataFrame:
-    """Put an id column in front that counts up from `after` + 1 in the given order."""
-    return ranked(rows, order_by).select(*named(**{name: f"{after:d} + position"}), *rows.columns)

@@ -2,11 +2,15 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.functions.columns import literal, named
+from tallyhouse.functions.columns import named
+
+MOST_ID_RANGES = 32
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -14,6 +18,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Just the columns of the schema, in its order and types."""
+    return rows.select(*named(**{f.name: f"CAST({f.name} AS {f.dataType.simpleString()})" for f in schema}))
+
+
 def update_by_key(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Overwrite the columns of `changes`, which has one row per key, in the matching rows of `target`.
 
@@ -38,11 +47,21 @@ def highest_ids(*tables: DataFrame) -> dict[str, int]:
     return ids.agg(*named(**{key: f"coalesce(max({key}), 0)" for key in keys})).first().asDict()
 
 
-def id_range(rows: DataFrame, column: str) -> str:
-    """The condition that a column lies between its lowest and highest value in these rows.
+def id_ranges(rows: DataFrame, column: str) -> str:
+    """A condition of a few ranges that covers all values of an id column in these rows, and little else.
 
-    Ids grow with time, so a batch spans few of them. As a filter on a large table that the batch is
-    about to be joined with, the range lets Parquet skip most of that table unread.
+    Ids grow with time, so those of a batch lie close together, but for some late or stray ones. The
+    widest gaps between them are left out. As a filter on a large table that the batch is about to be
+    joined with, this lets Parquet skip nearly all of that table unread.
     """
-    low, high = rows.selectExpr(f"min({column})", f"max({column})").first()
-    return "FALSE" if low is None else f"{column} >= {literal(low)} AND {column} <= {literal(high)}"
+    # A thousand cells per doubling, which bounds the rows collected whatever the ids are.
+    cell = f"signum({column}) * floor(1000 * log2(abs(DOUBLE({column})) + 1))"
+    cells = rows.where(f"{column} IS NOT NULL").groupBy(F.expr(cell)).agg(F.min(column), F.max(column))
+    spans = sorted((low, high) for _, low, high in cells.collect())
+    if not spans:
+        return "FALSE"
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans) if after[0] - before[1] > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MOST_ID_RANGES - 1]
+    edges = [spans[0][0], *(edge for gap in sorted(widest) for edge in gap), spans[-1][1]]
+    ranges = (f"{column} >= {low}L AND {column} <= {high}L" for low, high in zip(edges[::2], edges[1::2], strict=True))
+    return f"({' OR '.join(ranges)})"

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import literal, named
 from tallyhouse.functions.draws import Draws
-from tallyhouse.operators.ranking import ranked, top_per_group
+from tallyhouse.operators.ranking import Ordering, ranked, top_per_group
+
+LONGEST_TOP_LIST = 100_000
 
 
 def _share_of(share: float, rows: str) -> str:
@@ -21,17 +23,22 @@ def _share_of(share: float, rows: str) -> str:
     return f"CAST(floor({literal(share)} * {rows}) AS BIGINT)"
 
 
+def _random_order(draws: Draws) -> Ordering:
+    return [F.expr(draws.ticket("shuffle")), *draws.key]
+
+
 def shuffled(rows: DataFrame, draws: Draws) -> DataFrame:
     """Add each row's `position` in a random order, and the `row_count`."""
-    return ranked(rows, [F.expr(draws.ticket("shuffle")), *draws.key])
+    return ranked(rows, _random_order(draws))
 
 
 def draw_exactly(rows: DataFrame, fraction: float, draws: Draws, cap: int | None = None) -> DataFrame:
     """Exactly min(floor(fraction * n), cap) of the n rows, without replacement, numbered by `draw_no`."""
-    size = _share_of(fraction, "row_count")
-    if cap is not None:
-        size = f"least({size}, {cap:d})"
-    return shuffled(rows, draws).where(f"position <= {size}").select(*named(draw_no="position"), *rows.columns)
+    size = rows.selectExpr(_share_of(fraction, "count(*)")).first()[0]
+    size = max(0, size if cap is None else min(size, cap))
+    # A small sample is a top list, which each partition trims by itself, so only that is sorted and written.
+    front = rows.orderBy(*_random_order(draws)).limit(size) if size <= LONGEST_TOP_LIST else rows
+    return shuffled(front, draws).where(f"position <= {size}").select(*named(draw_no="position"), *rows.columns)
 
 
 def draw_per_group(rows: DataFrame, group: str, k: int, draws: Draws) -> DataFrame:

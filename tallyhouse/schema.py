@@ -18,8 +18,8 @@ class Kind:
     allowed: str | None = None
 
 
-# The most that a stored money column can hold.
-LARGEST_AMOUNT = "9999999999.99"
+# Amounts that the jobs compute, such as a quantity times a price, need more digits than those that land.
+COMPUTED_MONEY = T.DecimalType(18, 2)
 
 ID = Kind(T.LongType())
 TEXT = Kind(T.StringType())
@@ -32,11 +32,15 @@ TIME = Kind(T.TimestampNTZType())
 BOOLEAN = Kind(T.BooleanType())
 TEXT_DATE = Kind(T.StringType(), loaded=T.DateType())
 FLAG = Kind(T.IntegerType(), loaded=T.BooleanType())
-BASKET = Kind(
-    T.ArrayType(
-        T.StructType().add("product_id", ID.landed).add("quantity", NUMBER.landed).add("price_factor", FRACTION.landed)
-    )
-)
+
+
+def _list_of(**fields: Kind) -> Kind:
+    return Kind(T.ArrayType(T.StructType([T.StructField(name, kind.landed) for name, kind in fields.items()])))
+
+
+BASKET = _list_of(product_id=ID, quantity=NUMBER, price_factor=FRACTION)
+LINES = _list_of(product_id=ID, quantity=NUMBER, line_total=MONEY)
+OFFERS = _list_of(promo_id=ID, discount_amount_applied=MONEY)
 
 
 @dataclass(frozen=True)
@@ -99,9 +103,10 @@ class Table:
         return schema
 
     @property
-    def landed_casts(self) -> list[str]:
-        """For `selectExpr`: computed rows as this table's landed columns."""
-        return [f"CAST({field.name} AS {field.landed_type}) AS {field.name}" for field in self.fields]
+    def booked_schema(self) -> T.StructType:
+        """The schema of rows that a job has computed: the landed one, with room for any amount."""
+        kinds = {f.name: COMPUTED_MONEY if f.kind == MONEY else f.kind.landed for f in self.fields}
+        return T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])
 
     @property
     def loaded_schema(self) -> T.StructType:
@@ -279,6 +284,20 @@ CHECKOUTS = Table(
     ),
 )
 
+# Booked orders of a second sales channel, the platform's app. Only the jobs named after it count them.
+APP_ORDERS = Table(
+    "app_orders",
+    (
+        Field("app_order_id", ID),
+        Field("store_id", ID),
+        Field("customer_id", ID, required=False),
+        Field("order_datetime", TIME),
+        Field("order_status", TEXT, vocabulary=ORDER_STATUSES),
+        Field("lines", LINES, required=False),
+        Field("offers", OFFERS, required=False),
+    ),
+)
+
 # The tables of the database, in tiers whose foreign keys point only to earlier tiers.
 TIERS = (
     (STORES, CUSTOMERS, CATEGORIES),
@@ -287,4 +306,4 @@ TIERS = (
     (RETURN_ITEMS,),
 )
 DATABASE = tuple(table for tier in TIERS for table in tier)
-TABLES = {table.name: table for table in (*DATABASE, CHECKOUTS)}
+TABLES = {table.name: table for table in (*DATABASE, CHECKOUTS, APP_ORDERS)}

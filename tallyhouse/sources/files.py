@@ -25,6 +25,13 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location, matching))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path on the same storage."""
+    storage, location = locate(spark, source)
+    if not storage.rename(location, locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it is either there or not, also on an object store."""
     storage, location = locate(spark, path)

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import named
-from tallyhouse.operators.rows import id_range
+from tallyhouse.operators.rows import id_ranges
 from tallyhouse.sources.outputs import OutputFolder, Version
 
-SNAPSHOT_INTERVAL = 16
+MERGE_EVERY = 8
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key, as it is kept in an output folder. Keys are never null.
 
-    A version holds only the rows that changed, and the newest row of a key wins on reading. Every
-    `SNAPSHOT_INTERVAL`-th version holds the whole table, which bounds what a reader has to merge.
+    A version holds only the rows that changed, sorted by key, and the newest row of a key wins on
+    reading. Every 8th version takes in the seven before it, every 64th the 63 before it, and so on. So
+    readers open few versions, and a row is rewritten only each time the history has grown eightfold.
     Each version of the folder must therefore upsert the table, if only with no rows.
     """
 
@@ -26,12 +27,12 @@ class KeyedTable:
     schema: str
 
     def read(self, folder: OutputFolder, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or only those whose key occurs in `keys`."""
-        versions = _since_snapshot(folder)
+        """The current rows: all of them, or only those whose first key column has a value that it has in `keys`."""
+        versions = _covering(folder, since=0)
         rows = self._stored(folder, versions)
         if keys is not None and versions:
-            nearby = rows.where(id_range(keys, self.key[0]))
-            rows = nearby.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
+            nearby = rows.where(id_ranges(keys, self.key[0]))
+            rows = nearby.join(keys.select(self.key[0]).distinct(), self.key[0], "left_semi")
         if len(versions) > 1:
             rows = self._newest(rows)
         return rows.where("NOT _withdrawn").select(StructType.fromDDL(self.schema).names)
@@ -40,10 +41,12 @@ class KeyedTable:
         """Replace or insert one row per key; rows that meet `withdraw_if` remove their key instead."""
         typed = {f.name: f"CAST({f.name} AS {f.dataType.simpleString()})" for f in StructType.fromDDL(self.schema)}
         rows = changes.select(*named(**typed, _withdrawn=withdraw_if, _version=str(version.number)))
-        if version.number > 0 and version.number % SNAPSHOT_INTERVAL == 0:
-            stored = self._stored(version.folder, _since_snapshot(version.folder))
-            rows = self._newest(rows.unionByName(stored)).where("NOT _withdrawn").sortWithinPartitions(*self.key)
-        version.write(self.name, rows)
+        since = version.number + 1 - _reach(version.number)
+        if taken_in := _covering(version.folder, since):
+            merged = self._newest(rows.unionByName(self._stored(version.folder, taken_in)))
+            version.write(self.name, (merged if since else merged.where("NOT _withdrawn")).orderBy(*self.key))
+        else:
+            version.write(self.name, rows.sortWithinPartitions(*self.key))
 
     def _stored(self, folder: OutputFolder, versions: list[Version]) -> DataFrame:
         return folder.read_versions(self.name, versions, f"{self.schema}, _withdrawn boolean, _version int")
@@ -54,6 +57,19 @@ class KeyedTable:
         return newest.select(*self.key, "newest.*")
 
 
-def _since_snapshot(folder: OutputFolder) -> list[Version]:
-    versions = folder.versions()
-    return versions[-(versions[-1].number % SNAPSHOT_INTERVAL + 1) :] if versions else []
+def _reach(number: int) -> int:
+    """For how many versions, itself included, a version stands."""
+    reach = 1
+    while (number + 1) % (reach * MERGE_EVERY) == 0:
+        reach *= MERGE_EVERY
+    return reach
+
+
+def _covering(folder: OutputFolder, since: int) -> list[Version]:
+    """The few versions that together stand for all from number `since` on."""
+    versions, covering = folder.versions(), []
+    number = len(versions) - 1
+    while number >= since:
+        covering.append(versions[number])
+        number -= _reach(number)
+    return covering

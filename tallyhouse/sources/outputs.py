@@ -5,7 +5,7 @@ Each run writes into a new version folder and then creates an empty marker of th
     <output>/00000001.database.3fa85f64/stores.parquet/...
     <output>/_published/00000001.database.3fa85f64
 
-Readers go by the markers, so a stopped run leaves nothing in use. Nothing is ever overwritten,
+Readers go by the markers, so a stopped run leaves nothing in use. Nothing published is ever overwritten,
 renamed or deleted. An output folder belongs to one job and has one writer at a time.
 """
 

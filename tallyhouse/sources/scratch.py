@@ -51,17 +51,37 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_outcome(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
     """Materialize what `compute(*arguments)` returns, and remove the scratch tables that it made on the way."""
     with ExitStack() as on_the_way:
-        outer = _current_scope.set(on_the_way)
-        try:
+        with _owned_by(on_the_way):
             outcome = compute(*arguments)
-        finally:
-            _current_scope.reset(outer)
         return materialize(outcome)
 
 
+@contextmanager
+def loop_steps() -> Iterator[Callable[..., DataFrame]]:
+    """Yield a `materialize_outcome` for a loop: each table goes when the next is written, the last with the block."""
+    with ExitStack() as previous:
+
+        def advance(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+            with _owned_by(ExitStack()) as own:
+                outcome = materialize_outcome(compute, *arguments)
+            previous.close()
+            previous.push(own)
+            return outcome
+
+        yield advance
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables that the block makes as soon as it ends, for applications that run for long."""
-    with ExitStack() as scope:
-        scope.callback(_current_scope.reset, _current_scope.set(scope))
+    with ExitStack() as scope, _owned_by(scope):
         yield
+
+
+@contextmanager
+def _owned_by(scope: ExitStack) -> Iterator[ExitStack]:
+    outer = _current_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _current_scope.reset(outer)

@@ -1,5 +1,6 @@
 """Building small shops on disk, and comparing results."""
 
+import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -12,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse import schema
@@ -33,6 +34,8 @@ PLAIN_VALUES = {
     schema.TEXT_DATE: "2023-01-01",
     schema.FLAG: 1,
     schema.BASKET: [],
+    schema.LINES: [],
+    schema.OFFERS: [],
 }
 
 
@@ -52,7 +55,7 @@ def _cell(field: Field, row: Mapping[str, object], row_id: object) -> object:
     return value
 
 
-def land(folder: Path, name: str, rows: Rows, omit: Iterable[str] = ()) -> None:
+def land(folder: Path, name: str, rows: Rows, omit: Iterable[str] = ()) -> Path:
     """Add one Parquet file to a table. Columns that a row leaves out get a plain valid value."""
     spec = TABLES[name]
     filled = [{f.name: _cell(f, row, row.get(spec.primary_key)) for f in spec.fields} for row in rows]
@@ -60,11 +63,11 @@ def land(folder: Path, name: str, rows: Rows, omit: Iterable[str] = ()) -> None:
     hidden = folder / f"{name}.parquet" / ".landing"
     hidden.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(data, hidden)
-    hidden.rename(hidden.with_name(f"{uuid4().hex}.parquet"))
+    return hidden.rename(hidden.with_name(f"{uuid4().hex}.parquet"))
 
 
 def write_shop(folder: Path, **tables: Rows) -> Path:
-    """Land all twelve tables; those that are not given are empty."""
+    """Land all tables; those that are not given are empty."""
     for name in TABLES:
         land(folder, name, tables.get(name, []))
     return folder
@@ -118,3 +121,27 @@ def stopped_before_publishing() -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(files, "create_marker", stop)
         yield
+
+
+@contextmanager
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[tuple[dict, dict]]]:
+    """A list that, after the block, has the job properties and metrics of each of its tasks, from the event log."""
+    jvm, context, tasks = spark._jvm, spark._jsc.sc(), []
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = jvm.java.net.URI(folder.as_uri())
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, settings)
+    listener.start()
+    context.listenerBus().addToEventLogQueue(listener)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+    jobs = {}
+    with (folder / "events").open() as lines:
+        for event in map(json.loads, (line for line in lines if "JobStart" in line[:40] or "TaskEnd" in line[:40])):
+            if "Stage IDs" in event:
+                jobs |= dict.fromkeys(event["Stage IDs"], event["Properties"])
+            elif "Task Metrics" in event:
+                tasks.append((jobs.get(event["Stage ID"], {}), event["Task Metrics"]))

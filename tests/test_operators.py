@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.overlaps import similar_sets
+from tallyhouse.operators.pairs import join_in_blocks
 from tallyhouse.operators.periods import join_periods, overlapping_periods
-from tallyhouse.operators.ranking import ranked, with_dense_ids
-from tallyhouse.operators.rows import update_by_key
+from tallyhouse.operators.ranking import ranked
+from tallyhouse.operators.rows import MOST_ID_RANGES, id_ranges, update_by_key
 from tests.support import assert_same_rows, rows_of, table
 
 
@@ -35,9 +36,22 @@ def test_ranked_numbers_and_sums_across_slices(skewed):
     assert_same_rows(rows_of(ranked(skewed, [F.desc("value"), "id"], sums=["value"])), expected)
 
 
-def test_dense_ids_continue_after_the_given_one(spark):
-    rows = frame(spark, "name", [("b",), ("c",), ("a",)])
-    assert sorted(rows_of(with_dense_ids(rows, "id", ["name"], after=7))) == [(8, "a"), (9, "b"), (10, "c")]
+def test_id_ranges_cover_all_ids_and_leave_out_the_gaps_to_stray_ones(spark):
+    ids = [-(2**63), 7, *range(500_000, 501_000, 3), 2**63 - 1]
+    rows = spark.sql(f"SELECT explode(array({', '.join(f'{value}L' for value in ids)}, NULL)) AS id")
+    condition = id_ranges(rows, "id")
+    assert rows.where(condition).count() == len(ids) and spark.range(10**6).where(condition).count() <= 1001
+    scattered = spark.range(0, 10**6, 997)
+    assert id_ranges(scattered, "id").count(">=") == MOST_ID_RANGES
+    assert scattered.where(id_ranges(scattered, "id")).count() == scattered.count()
+    assert id_ranges(rows.limit(0), "id") == "FALSE"
+
+
+def test_the_pairs_of_one_large_group_are_made_by_all_tasks(spark):
+    rows = spark.range(2003).selectExpr("id", "id < 2000 AS big", "if(id < 2000, 2000, 3) AS size")
+    pairs = join_in_blocks(rows, rows.withColumnRenamed("id", "other"), ["big"], size="size", spread_by="id")
+    per_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2000**2 + 3**2 and max(per_task) < sum(per_task) / 3
 
 
 def test_hot_groups_get_the_same_results_as_a_plain_window(skewed):

@@ -9,7 +9,14 @@ from tallyhouse.quality.conform import conform_customers
 from tallyhouse.sources import files, keyed
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.outputs import OutputFolder
-from tallyhouse.sources.scratch import fresh_folder, materialize, scratch_scope, shared_folder
+from tallyhouse.sources.scratch import (
+    fresh_folder,
+    loop_steps,
+    materialize,
+    materialize_outcome,
+    scratch_scope,
+    shared_folder,
+)
 from tests.support import land, rows_of, table
 
 
@@ -70,12 +77,12 @@ def test_a_run_that_was_overtaken_does_not_publish(spark, tmp_path):
     assert [version.label for version in folder.versions()] == ["fast"]
 
 
-def test_upserts_and_withdrawals_survive_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "SNAPSHOT_INTERVAL", 3)
+def test_upserts_and_withdrawals_survive_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MERGE_EVERY", 2)
     folder, stock = OutputFolder(spark, tmp_path), KeyedTable("stock", ("id",), "id bigint, units int")
     expected = {}
     assert rows_of(stock.read(folder)) == []
-    for changes in ({1: 5, 2: 5, 3: 5}, {1: 6, 2: 0}, {4: 1}, {3: 0, 4: 2}, {2: 9}):
+    for changes in ({1: 5, 2: 5, 3: 5}, {1: 6, 2: 0}, {4: 1}, {3: 0, 4: 2}, {2: 9, 1: 0}, {6: 0}, {5: 1}):
         with folder.publish("change") as version:
             rows = spark.sql(f"VALUES {', '.join(map(str, changes.items()))} AS changes(id, units)")
             stock.upsert(version, rows, withdraw_if="units = 0")
@@ -100,3 +107,17 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     with scratch_scope():
         passing = materialize(spark.range(1))
     assert [files.exists(spark, rows.inputFiles()[0]) for rows in (kept, passing)] == [True, False]
+
+
+def test_only_the_outcome_of_a_computation_and_the_latest_step_of_a_loop_stay(spark):
+    def stored(*tables):
+        return [files.exists(spark, rows.inputFiles()[0]) for rows in tables]
+
+    on_the_way = []
+    outcome = materialize_outcome(lambda: on_the_way.append(materialize(spark.range(3))) or on_the_way[0])
+    assert stored(*on_the_way, outcome) == [False, True] and outcome.count() == 3
+    with loop_steps() as advance:
+        first = advance(spark.range, 2)
+        second = advance(first.union, first)
+        assert stored(first, second) == [False, True] and second.count() == 4
+    assert stored(second, outcome) == [False, True]
