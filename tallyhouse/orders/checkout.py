@@ -7,16 +7,16 @@ pricing is therefore done once however many tables it feeds.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import literal, named
 from tallyhouse.functions.money import amount
 from tallyhouse.functions.rules import CURRENCY, ORDER_TOTAL, amount_due
 from tallyhouse.operators.ranking import ranked
-from tallyhouse.operators.rows import highest_ids
+from tallyhouse.operators.rows import cast_to, highest_ids
 from tallyhouse.orders.offers import with_discounts, with_first_offers
 from tallyhouse.orders.pricing import distinct_checkouts, with_charges
-from tallyhouse.schema import LARGEST_AMOUNT, ORDER_ITEMS, ORDER_PROMOTIONS, PAYMENTS, STORE_ORDERS
+from tallyhouse.schema import ORDER_ITEMS, ORDER_PROMOTIONS, PAYMENTS, STORE_ORDERS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Shop, Source, open_shop
 
 ORDER_TABLES = (STORE_ORDERS, ORDER_ITEMS, PAYMENTS, ORDER_PROMOTIONS)
@@ -46,34 +46,29 @@ def quote(checkouts: DataFrame, shop: Shop) -> DataFrame:
     return with_payment(with_discounts(with_first_offers(charged, shop["promotions"], shop["checkouts"])))
 
 
-def reject_oversized(orders: DataFrame) -> DataFrame:
-    """Also reject the orders whose amounts the tables cannot hold, so that one absurd basket fails no job."""
-    oversized = f"greatest(order_subtotal, tax_amount, discount_total, order_total) > {LARGEST_AMOUNT}"
-    return orders.withColumn("rejection", F.expr(f"coalesce(rejection, if({oversized}, 'amount_too_large', NULL))"))
-
-
 def number_orders(orders: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
-    """Give finished nested orders their ids, in order of arrival and without gaps after `last_ids`.
+    """The ids of finished nested orders by `checkout_id`, in order of arrival and without gaps after `last_ids`.
 
-    One pass serves all four tables, since the ids before an order's lines are a running sum of line
-    counts, and likewise for its promotions.
+    Only the arrival key and two counts are ranked. That serves all four tables, since the id of an
+    order's last line is a running sum of line counts, and likewise for its promotions.
     """
-    sized = orders.drop("basket").select("*", *named(line_count="size(lines)", promos_applied="size(discounts)"))
-    return ranked(sized, ARRIVAL_ORDER, sums=["line_count", "promos_applied"]).select(
-        "*",
-        *named(
-            order_id=f"{last_ids['order_id']} + position",
-            payment_id=f"{last_ids['payment_id']} + position",
-            items_before=f"{last_ids['order_item_id']} + running_line_count - line_count",
-            promos_before=f"{last_ids['order_promo_id']} + running_promos_applied - promos_applied",
-        ),
+    sizes = orders.select(*ARRIVAL_ORDER, *named(line_count="size(lines)", promos_applied="size(discounts)"))
+    ids = named(
+        order_id=f"{last_ids['order_id']} + position",
+        payment_id=f"{last_ids['payment_id']} + position",
+        last_item_id=f"{last_ids['order_item_id']} + running_line_count",
+        last_promo_id=f"{last_ids['order_promo_id']} + running_promos_applied",
     )
+    counts = ["line_count", "promos_applied"]
+    return materialize(ranked(sizes, ARRIVAL_ORDER, sums=counts).select("checkout_id", *counts, *ids))
 
 
 def split_orders(numbered: DataFrame) -> dict[str, DataFrame]:
     """Split numbered nested orders into the rows of `ORDER_TABLES`, by table name."""
-    lines = numbered.selectExpr("order_id", "items_before", "inline(lines)")
-    discounts = numbered.selectExpr("*", "posexplode(discounts) AS (slot, applied)")
+    lines = numbered.selectExpr("order_id", "last_item_id - line_count AS items_before", "inline(lines)")
+    discounts = numbered.selectExpr(
+        "*", "last_promo_id - promos_applied AS promos_before", "posexplode(discounts) AS (slot, applied)"
+    )
     rows = {
         STORE_ORDERS: numbered,
         ORDER_ITEMS: lines.selectExpr("*", "items_before + line_no AS order_item_id"),
@@ -82,7 +77,7 @@ def split_orders(numbered: DataFrame) -> dict[str, DataFrame]:
             "promos_before + slot + 1 AS order_promo_id", "order_id", "applied.*", "order_datetime AS applied_datetime"
         ),
     }
-    return {table.name: rows[table].selectExpr(*table.landed_casts) for table in ORDER_TABLES}
+    return {table.name: cast_to(rows[table], table.booked_schema) for table in ORDER_TABLES}
 
 
 def capped_promo_discounts(spark: SparkSession, source: Source) -> DataFrame:

@@ -24,10 +24,6 @@ DAY_START = midnight(day_of("order_datetime"))
 MOMENT = f"if(order_datetime = {DAY_START}, order_datetime, timestampadd(HOUR, 12, {DAY_START})) AS moment"
 STORE_MOMENT = ("store_id", "moment")
 OFFERS_WANTED = f"greatest(0, least(promo_slots, {STACK_LIMIT}))"
-OFFER_TERMS = ("promo_id", "promo_type", "promo_value")
-
-# A store with more promotions than this is crowded, and a draw does not pair its orders with them.
-CROWDED_ABOVE = 128
 
 
 def _running_offers(events: DataFrame, promotions: DataFrame, time: str) -> DataFrame:
@@ -40,22 +36,28 @@ def eligible_pairs(orders: DataFrame, promotions: DataFrame) -> DataFrame:
     return _running_offers(orders, promotions, "order_datetime").where(MEETS_MIN_SPEND)
 
 
-def eligible_order_counts(orders: DataFrame, promotions: DataFrame) -> DataFrame:
-    """The number of `eligible_orders` of each promotion that has any.
+def _ladder(orders: DataFrame, promotions: DataFrame, *key: str) -> DataFrame:
+    """The orders and running promotions of each store and day in one sequence, by subtotal and minimum spend.
 
-    Orders of one store and day that reach the same minimum spends are counted together before they
-    meet the promotions, so a busy store with many offers does not multiply out.
+    An order qualifies for exactly the promotions before it. `running_offers` counts those, and for a
+    promotion `orders_above` counts the orders after it, so neither side is paired with the other.
     """
-    thresholds = promotions.groupBy("store_id").agg(*named(thresholds="collect_set(min_spend)"))
-    reached = "array_max(filter(thresholds, threshold -> threshold <= order_subtotal)) AS order_subtotal"
-    alike = (
-        Groups.of(orders, "store_id")
-        .lookup(orders, thresholds, "order_id")
-        .selectExpr("store_id", MOMENT, reached)
-        .groupBy("store_id", "order_subtotal", *named(order_datetime="moment"))
-        .count()
+    placed = orders.selectExpr(*key, "store_id", MOMENT, "order_subtotal AS amount", "0 AS offers")
+    running = _running_offers(placed.select(*STORE_MOMENT).distinct(), promotions, "moment")
+    rungs = stack([placed, running.selectExpr(*STORE_MOMENT, "promo_id", "min_spend AS amount", "1 AS offers")])
+    rungs = materialize(rungs.where("amount IS NOT NULL"))
+    return (
+        Groups.of(rungs, *STORE_MOMENT)
+        .ranked(rungs, ["amount", F.desc("offers"), "promo_id"], sums=["offers"])
+        .select("*", *named(orders_above="(row_count - total_offers) - (position - running_offers)"))
+        .select(*key, *STORE_MOMENT, "promo_id", "running_offers", "orders_above")
     )
-    return eligible_pairs(alike, promotions).groupBy("promo_id").agg(*named(eligible_orders="sum(count)"))
+
+
+def eligible_order_counts(orders: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The number of `eligible_orders` of each promotion that has any."""
+    reached = _ladder(orders, promotions).where("promo_id IS NOT NULL AND orders_above > 0")
+    return reached.groupBy("promo_id").agg(*named(eligible_orders="sum(orders_above)"))
 
 
 def with_first_offers(checkouts: DataFrame, promotions: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -81,51 +83,21 @@ def with_first_offers(checkouts: DataFrame, promotions: DataFrame, arrivals: Dat
     )
 
 
-def draw_offers(orders: DataFrame, promotions: DataFrame, draws: Draws) -> DataFrame:
-    """Draw as many of each order's eligible promotions as `promo_slots` and the stack limit allow.
+def draw_offers(orders: DataFrame, promotions: DataFrame, count: int, draws: Draws) -> DataFrame:
+    """Draw up to `count` of each order's eligible promotions; those that it cannot use have no bearing.
 
-    Returns the key of `draws`, the order's number of `candidates`, and each `pick_no` with its promotion.
-    Which way a store's orders are served depends on an exact count, so the picks stay repeatable.
+    A day's promotions are numbered by minimum spend. An order qualifies for the first so many, its
+    `candidates`, and draws numbers. Returns the key of `draws` and each `pick_no` with its `promo_id`.
     """
-    orders = orders.select(*draws.key, "store_id", "order_datetime", "order_subtotal", "promo_slots")
-    crowded = materialize(promotions.groupBy("store_id").count().where(f"count > {CROWDED_ABOVE}"))
-    picks = [_draw_from_pairs(orders, promotions.join(crowded, "store_id", "left_anti"), draws)]
-    if not crowded.isEmpty():
-        picks.append(_draw_by_number(orders.join(crowded, "store_id", "left_semi"), promotions, draws))
-    return stack(part.select(*draws.key, "candidates", "pick_no", *OFFER_TERMS) for part in picks)
-
-
-def _draw_from_pairs(orders: DataFrame, promotions: DataFrame, draws: Draws) -> DataFrame:
-    """Shuffle each order's eligible promotions and take the first."""
-    ticket = Draws(*draws.key, "promo_id", seed=draws.seed).ticket("offer")
-    return (
-        Groups(draws.key)
-        .ranked(eligible_pairs(orders, promotions), [F.expr(ticket), "promo_id"])
-        .where(f"position <= {OFFERS_WANTED}")
-        .selectExpr("*", "row_count AS candidates", "INT(position) AS pick_no")
-    )
-
-
-def _draw_by_number(orders: DataFrame, promotions: DataFrame, draws: Draws) -> DataFrame:
-    """Number a day's promotions by minimum spend. An order qualifies for the first so many, and draws numbers."""
-    orders = orders.selectExpr("*", MOMENT)
-    running = materialize(_running_offers(orders.select(*STORE_MOMENT).distinct(), promotions, "moment"))
-    numbered = materialize(Groups.of(running, *STORE_MOMENT).ranked(running, ["min_spend", "promo_id"]))
-    thresholds = (
-        numbered.groupBy(*STORE_MOMENT, "min_spend")
-        .agg(*named(offers="max(position)"))
-        .groupBy(*STORE_MOMENT)
-        .agg(*named(thresholds="collect_list(struct(min_spend, offers))"))
-    )
-    candidates = "array_max(transform(thresholds, step -> if(step.min_spend <= order_subtotal, step.offers, 0)))"
-    picks = draws.sample("offer", OFFERS_WANTED, "candidates")
+    ladder = materialize(_ladder(orders, promotions, *draws.key).where("running_offers > 0"))
+    numbered = ladder.where("promo_id IS NOT NULL").selectExpr(*STORE_MOMENT, "running_offers AS drawn", "promo_id")
+    picks = draws.sample("offer", f"{count:d}", "candidates")
     return (
-        Groups.of(orders, *STORE_MOMENT)
-        .lookup(orders, thresholds, ", ".join(draws.key))
-        .selectExpr(*draws.key, *STORE_MOMENT, "promo_slots", f"{candidates} AS candidates")
-        .selectExpr("*", f"posexplode({picks}) AS (slot, position)")
-        .join(numbered, [*STORE_MOMENT, "position"])
-        .selectExpr("*", "slot + 1 AS pick_no")
+        ladder.where("promo_id IS NULL")
+        .selectExpr(*draws.key, *STORE_MOMENT, "running_offers AS candidates")
+        .selectExpr("*", f"posexplode({picks}) AS (slot, drawn)")
+        .join(numbered, [*STORE_MOMENT, "drawn"])
+        .selectExpr(*draws.key, "slot + 1 AS pick_no", "promo_id", "candidates")
     )
 
 
@@ -169,6 +141,5 @@ def eligible_promotions(spark: SparkSession, source: Source) -> DataFrame:
 def select_promotions(spark: SparkSession, source: Source, *, k: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
     """Pick up to `k` of each order's eligible promotions at random, within the stack limit, repeatably."""
     shop = open_shop(spark, source)
-    orders = shop["store_orders"].selectExpr("*", f"{k:d} AS promo_slots")
-    picks = draw_offers(orders, shop["promotions"], Draws("order_id", seed=seed))
-    return picks.select("order_id", "pick_no", "promo_id", "candidates")
+    count = max(0, min(k, STACK_LIMIT))
+    return draw_offers(shop["store_orders"], shop["promotions"], count, Draws("order_id", seed=seed))

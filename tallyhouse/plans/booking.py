@@ -1,44 +1,54 @@
 """Booking checkouts into the order tables, each exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tallyhouse.operators.rows import highest_ids, id_range, stack
-from tallyhouse.orders.checkout import BOOKABLE, ORDER_TABLES, number_orders, quote, reject_oversized, split_orders
+from tallyhouse.functions.columns import named
+from tallyhouse.operators.parallel import together
+from tallyhouse.operators.rows import highest_ids, stack
+from tallyhouse.orders.checkout import BOOKABLE, ORDER_TABLES, number_orders, quote, split_orders
 from tallyhouse.orders.pricing import distinct_checkouts
 from tallyhouse.schema import CHECKOUTS, STORE_ORDERS
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.outputs import Location, OutputFolder, Version
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Shop, Source, open_shop
 
-JOURNAL = "checkout_journal"
-JOURNAL_SCHEMA = (
+JOURNAL = KeyedTable(
+    "checkout_journal",
+    ("checkout_id",),
     "checkout_id bigint, outcome string, order_id bigint, line_count int, order_subtotal decimal(18, 2),"
     " tax_amount decimal(18, 2), promos_applied int, discount_total decimal(18, 2), order_total decimal(18, 2),"
-    " amount_paid decimal(18, 2)"
+    " amount_paid decimal(18, 2)",
 )
+LAST_IDS = "last_ids"
+# The primary key of each order table, and the column that gives an order's highest value of it.
+ID_COLUMNS = {
+    "order_id": "order_id",
+    "order_item_id": "last_item_id",
+    "payment_id": "payment_id",
+    "order_promo_id": "last_promo_id",
+}
 
 
 class OrderBook:
     """An output folder to which bookings are appended.
 
     Each version holds the new rows of the four order tables, the rejected checkouts with their reason
-    (`quarantine/checkouts`), and a journal of every checkout that it dealt with. The journal is
-    published together with the rows, which is what keeps a checkout from being booked twice.
+    (`quarantine/checkouts`), the last ids given out, and a journal of every checkout that it dealt with.
+    The journal is published together with the rows, which is what keeps a checkout from being booked twice.
     """
 
     def __init__(self, folder: OutputFolder):
         self.folder = folder
-        self._highest_ids: dict[str, int] = {}
-        self._versions_read = 0
+        self._highest_in_shop: dict[str, int] | None = None
 
     def journal(self) -> DataFrame:
         """One row per checkout so far: 'booked', with its order id and amounts, or 'rejected'."""
-        return self.folder.read_appended(JOURNAL, JOURNAL_SCHEMA)
+        return JOURNAL.read(self.folder)
 
     def tables(self) -> dict[str, DataFrame]:
         """The rows booked so far, by table name."""
-        return {table.name: self.folder.read_appended(table.name, table.landed_schema) for table in ORDER_TABLES}
+        return {table.name: self.folder.read_appended(table.name, table.booked_schema) for table in ORDER_TABLES}
 
     def added_to(self, shop: Shop) -> Shop:
         """The shop with the booked rows appended to its order tables, as a source for any report."""
@@ -46,37 +56,31 @@ class OrderBook:
 
     def book(self, version: Version, shop: Shop) -> None:
         """Write into `version` the bookings of those checkouts of the shop that the journal lacks."""
-        pending = distinct_checkouts(shop)
+        spark, pending = self.folder.spark, distinct_checkouts(shop)
         if version.number > 0:
-            dealt_with = self.journal().where(id_range(shop["checkouts"], "checkout_id"))
-            pending = pending.join(dealt_with, "checkout_id", "left_anti")
-        quotes = materialize(reject_oversized(quote(pending, shop)))
-        orders = number_orders(quotes.where(BOOKABLE), self._last_ids(shop))
+            pending = pending.join(JOURNAL.read(self.folder, shop["checkouts"]), "checkout_id", "left_anti")
+        quotes, last_ids = together(spark, lambda: materialize(quote(pending, shop)), lambda: self._last_ids(shop))
+        ids = number_orders(quotes.where(BOOKABLE), last_ids)
+        orders = quotes.join(ids, "checkout_id")
         rejected = quotes.where(f"NOT {BOOKABLE}").selectExpr(*CHECKOUTS.columns, "rejection AS reason")
         outcomes = [
             orders.selectExpr("*", "'booked' AS outcome"),
             rejected.selectExpr("checkout_id", "'rejected' AS outcome"),
         ]
-        journal = stack(outcomes).select(StructType.fromDDL(JOURNAL_SCHEMA).names)
+        given_out = named(**{key: f"coalesce(max({own}), {last_ids[key]})" for key, own in ID_COLUMNS.items()})
 
         tables = split_orders(orders)
-        version.write(STORE_ORDERS.name, tables.pop(STORE_ORDERS.name))
-        version.write_all({**tables, "quarantine/checkouts": rejected, JOURNAL: journal})
+        first = {STORE_ORDERS.name: tables.pop(STORE_ORDERS.name)}
+        together(spark, lambda: version.write_all(first), lambda: JOURNAL.upsert(version, stack(outcomes)))
+        version.write_all({**tables, "quarantine/checkouts": rejected, LAST_IDS: ids.agg(*given_out)})
 
     def _last_ids(self, shop: Shop) -> dict[str, int]:
-        """The highest id in each order table, here or in the shop, which may not have any orders yet.
-
-        The shop's tables are scanned once. A later call reads only the versions published since.
-        """
-        versions = self.folder.versions()
-        unread = versions[self._versions_read :]
-        tables = [self.folder.read_versions(table.name, unread, table.landed_schema) for table in ORDER_TABLES]
-        if not self._highest_ids:
-            tables += [shop[table.name].select(table.primary_key) for table in ORDER_TABLES if table.name in shop]
-        for key, highest in highest_ids(*tables).items():
-            self._highest_ids[key] = max(highest, self._highest_ids.get(key, highest))
-        self._versions_read = len(versions)
-        return self._highest_ids
+        """The highest id in each order table, here or in the shop, which is scanned once and may have no orders."""
+        if self._highest_in_shop is None:
+            stored = [shop[table.name].select(table.primary_key) for table in ORDER_TABLES if table.name in shop]
+            self._highest_in_shop = dict.fromkeys(ID_COLUMNS, 0) | (highest_ids(*stored) if stored else {})
+        given_out = self.folder.read(LAST_IDS).first() if self.folder.versions() else self._highest_in_shop
+        return {key: max(highest, given_out[key]) for key, highest in self._highest_in_shop.items()}
 
 
 def checkout_booking(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics.facts import customer_orders
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.rules import LIVE_ORDER, segment_of
-from tallyhouse.operators.rows import id_range
+from tallyhouse.operators.rows import id_ranges
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.outputs import Location, OutputFolder
 from tallyhouse.sources.shop import Source, open_shop
@@ -26,8 +26,9 @@ def customer_segment_upsert(spark: SparkSession, source: Source, output: Locatio
     customers that it changes, together with the ids of the checkouts that it counted, so repeating a
     batch, or part of one, changes nothing.
 
-    Returns the table. `merge_action` and `previous_segment` describe a customer's latest change:
-    'inserted' or 'updated' by a batch, or 'unchanged' since the table was built.
+    Returns the table. `previous_segment` is the label from the booked orders alone, null without any.
+    `merge_action` is 'inserted' for a customer known only from checkouts, 'updated' for one known from
+    both and otherwise 'unchanged', however the checkouts were divided into batches.
     """
     shop = open_shop(spark, source)
     folder = OutputFolder.at(spark, output, "segments")
@@ -42,7 +43,7 @@ def customer_segment_upsert(spark: SparkSession, source: Source, output: Locatio
     arrivals = arrivals.select("checkout_id", "customer_id", "order_datetime").distinct()
     if earlier_merges := [version for version in folder.versions() if version.label == "merge"]:
         counted = folder.read_versions(MERGED_CHECKOUTS, earlier_merges, arrivals.schema)
-        arrivals = arrivals.join(counted.where(id_range(shop["checkouts"], "checkout_id")), "checkout_id", "left_anti")
+        arrivals = arrivals.join(counted.where(id_ranges(shop["checkouts"], "checkout_id")), "checkout_id", "left_anti")
     with folder.publish("merge") as version:
         batch = version.write(MERGED_CHECKOUTS, arrivals)
         SEGMENT_TABLE.upsert(version, _merge(_per_customer(batch), SEGMENT_TABLE.read(folder, batch)))
@@ -61,7 +62,7 @@ def _merge(batch: DataFrame, stored: DataFrame) -> DataFrame:
             orders=orders,
             last_order_at="greatest(last_order_at, stored.last_order_at)",
             customer_segment=segment_of(orders),
-            previous_segment="stored.customer_segment",
-            merge_action="if(stored IS NULL, 'inserted', 'updated')",
+            previous_segment="stored.previous_segment",
+            merge_action="if(stored.previous_segment IS NULL, 'inserted', 'updated')",
         ),
     )

@@ -6,36 +6,40 @@ from tallyhouse.functions.columns import first_label, named
 from tallyhouse.functions.money import amount
 from tallyhouse.functions.rules import capped_refund
 from tallyhouse.operators.groups import Groups
-from tallyhouse.operators.rows import update_by_key
+from tallyhouse.operators.rows import cast_to, update_by_key
 from tallyhouse.orders.refunds import distinct_return_items, returnable_orders, with_refund_due
-from tallyhouse.schema import LARGEST_AMOUNT
+from tallyhouse.schema import ORDER_RETURNS, RETURN_ITEMS
 from tallyhouse.sources.outputs import Location, OutputFolder
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Shop, Source, open_shop
 
+SETTLEMENT_REPORT = "settlement_report"
+
 
 def refund_settlement(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Price the open items of returns and set each such return's total, capped at the amount paid.
 
     A return is 'settled' if its order was delivered and paid and all its open items are lines of that
-    order, with refunds that the table can hold. Otherwise it is 'held' unchanged for a person to look
-    at, or 'untouched' if nothing is open.
+    order. Otherwise it is 'held' unchanged for a person to look at, or 'untouched' if nothing is open.
 
     The updated `order_returns` and `return_items` are published together, so a total is never seen
-    without its items, and settling them again changes nothing. Returns each return's outcome.
+    without its items, and settling them again changes nothing. Their amounts are widened to hold any
+    refund. Returns each return's outcome.
     """
     shop = open_shop(spark, source)
     open_items = distinct_return_items(shop).where("refund_amount IS NULL")
     quotes = materialize(with_refund_due(open_items, shop["order_items"]))
 
     with OutputFolder.at(spark, output, "refunds").publish("settlement") as version:
-        outcomes = version.write("settlement_report", _outcomes(spark, shop, quotes))
+        outcomes = version.write(SETTLEMENT_REPORT, _outcomes(spark, shop, quotes))
         settled = outcomes.where("outcome = 'settled'").select("return_id", "refund_total")
         priced = quotes.join(settled, "return_id").selectExpr("return_item_id", "refund_due AS refund_amount")
+        returns = cast_to(shop["order_returns"], ORDER_RETURNS.booked_schema)
+        items = cast_to(shop["return_items"].distinct(), RETURN_ITEMS.booked_schema)
         version.write_all(
             {
-                "order_returns": update_by_key(shop["order_returns"], settled, "return_id"),
-                "return_items": update_by_key(shop["return_items"].distinct(), priced, "return_item_id"),
+                "order_returns": update_by_key(returns, settled, "return_id"),
+                "return_items": update_by_key(items, priced, "return_item_id"),
             }
         )
     return outcomes
@@ -46,11 +50,11 @@ def _outcomes(spark: SparkSession, shop: Shop, quotes: DataFrame) -> DataFrame:
     already_priced = distinct_return_items(shop).groupBy("return_id").agg(*named(priced="sum(refund_amount)"))
     of_one_order = "count(line_order) = count(*) AND min(line_order) = max(line_order)"
     to_price = quotes.groupBy("return_id").agg(
-        *named(open_items="count(*)", due="sum(refund_due)", dearest="max(refund_due)"),
+        *named(open_items="count(*)", due="sum(refund_due)"),
         *named(items_order=f"if({of_one_order}, min(line_order), NULL)"),
     )
     returnable = returnable_orders(spark, shop).select("order_id", "payment_id", "amount_paid")
-    can_settle = f"items_order = order_id AND payment_id IS NOT NULL AND dearest <= {LARGEST_AMOUNT}"
+    can_settle = "items_order = order_id AND payment_id IS NOT NULL"
     outcome = {"untouched": "open_items IS NULL", "settled": can_settle}
     items_total = "coalesce(priced, 0) + if(outcome = 'settled', due, 0)"
     new_total = capped_refund(items_total, "amount_paid")

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import permutations
 from math import sqrt
 
@@ -21,7 +22,7 @@ from tallyhouse.functions.draws import Draws
 from tallyhouse.operators.codes import CodeFormat, with_unique_codes
 from tallyhouse.orders.offers import select_promotions
 from tallyhouse.statements import statement
-from tests.support import ask, rows_of, table, write_shop
+from tests.support import ask, assert_same_rows, rows_of, table, write_shop
 
 RANDOM_JOBS = [
     assign_weighted,
@@ -118,9 +119,7 @@ def test_every_product_of_a_store_has_the_same_chance(spark, large_shop):
 
 
 @pytest.mark.parametrize(("shop", "asked", "given"), [("medium_shop", 2, 2), ("rough_shop", 9, 3)])
-@pytest.mark.parametrize("crowded_above", [10, 1000])
-def test_every_eligible_promotion_has_the_same_chance(request, spark, monkeypatch, crowded_above, shop, asked, given):
-    monkeypatch.setattr("tallyhouse.orders.offers.CROWDED_ABOVE", crowded_above)
+def test_every_eligible_promotion_has_the_same_chance(request, spark, shop, asked, given):
     folder = request.getfixturevalue(shop)
     eligible = dict(
         ask(folder, f"SELECT order_id, list(promo_id) FROM ({statement('eligible_promotions')}) GROUP BY 1")
@@ -128,6 +127,20 @@ def test_every_eligible_promotion_has_the_same_chance(request, spark, monkeypatc
     assert_fair_draws(rows_of(select_promotions(spark, folder, k=asked)), eligible, given)
 
 
+def test_promotions_that_an_order_cannot_use_do_not_change_its_picks(spark, tmp_path):
+    running = {"start_date": date(2024, 1, 1), "end_date": date(2024, 2, 1)}
+    usable = [{"promo_id": 1000 * n, "min_spend": n % 3, **running} for n in range(9)]
+    expired = [{"promo_id": 7 * n + 1, "start_date": date(2020, 1, 1), "end_date": date(2020, 2, 1)} for n in range(140)]
+    too_dear = [{"promo_id": -n - 1, "min_spend": 99, **running} for n in range(140)]
+    orders = [{"order_id": n, "order_subtotal": 5} for n in range(200)]
+    few, many = (
+        rows_of(select_promotions(spark, write_shop(tmp_path / name, store_orders=orders, promotions=promotions)))
+        for name, promotions in (("few", usable), ("many", [*usable, *expired, *too_dear]))
+    )
+    assert len(few) == 400
+    assert_same_rows(many, few)
+
+
 def test_an_exact_sample_has_its_size_up_to_the_cap(spark, medium_shop):
     population = sorted(row[0] for row in ask(medium_shop, statement("returnable_orders")))
     sample = dict(rows_of(sample_exact(spark, medium_shop)))
