@@ -16,7 +16,7 @@ def order_category_sales(shop: Shop) -> DataFrame:
     `order_revenue` and `order_discount` are what a category's share of the discount follows from. All
     four are in cents. The window sees an order's sums, so never more rows than there are categories.
     """
-    lines = shop["order_items"].join(facts.categorised_products(shop), "product_id")
+    lines = facts.costed_lines(shop).join(shop["categories"], "category_id", "left_semi")
     lines = lines.select("order_id", "category_id", *named(revenue=facts.LINE_REVENUE, cost=facts.LINE_COST))
     return (
         Groups.of(shop["order_items"], "order_id")
@@ -24,13 +24,13 @@ def order_category_sales(shop: Shop) -> DataFrame:
         .groupBy("order_id", "category_id")
         .agg(*summed("revenue", "cost"))
         .select("*", *named(order_revenue="sum(revenue) OVER (PARTITION BY order_id)"))
-        .join(_order_discounts(shop), "order_id")
+        .join(_with_discount(facts.live_orders(shop).select("order_id"), shop), "order_id")
     )
 
 
-def _order_discounts(shop: Shop) -> DataFrame:
-    orders = facts.with_promotion_use(facts.live_orders(shop).select("order_id"), shop)
-    return orders.select("order_id", *named(order_discount=cents("total_discount")))
+def _with_discount(orders: DataFrame, shop: Shop) -> DataFrame:
+    discount = named(order_discount=cents("total_discount"))
+    return facts.with_promotion_use(orders, shop).select(*orders.columns, *discount)
 
 
 def allocate_discounts(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,10 +56,17 @@ def line_discount_allocation(spark: SparkSession, source: Source) -> DataFrame:
     the spare cents go to the lines that lost most by it. Negative amounts count as 0.
     """
     shop = open_shop(spark, source)
-    orders = Groups.of(shop["order_items"], "order_id")
-    weight = named(weight=f"greatest({facts.LINE_REVENUE}, 0)")
-    lines = shop["order_items"].select("order_item_id", "order_id", "line_total", *weight)
-    lines = orders.lookup(lines, _order_discounts(shop), "order_item_id")
+    lines = shop["order_items"].select("order_item_id", "order_id", "line_total")
+    allocated = with_line_discounts(lines, facts.live_orders(shop).select("order_id"), shop)
+    net = named(net_line_total=amount("line_total - allocated_discount"))
+    return allocated.select("order_item_id", "order_id", "allocated_discount", *net)
+
+
+def with_line_discounts(lines: DataFrame, headers: DataFrame, shop: Shop) -> DataFrame:
+    """The lines of some orders with the columns of their `headers` and their `allocated_discount`."""
+    orders, columns = Groups.of(lines, "order_id"), list(dict.fromkeys([*lines.columns, *headers.columns]))
+    lines = lines.select("*", *named(weight=f"greatest({facts.LINE_REVENUE}, 0)"))
+    lines = orders.lookup(lines, _with_discount(headers, shop), "order_item_id")
 
     # The product of two amounts in cents can exceed 64 bits.
     claim = "CAST(order_discount AS DECIMAL(19)) * CAST(weight AS DECIMAL(18))"
@@ -72,6 +79,5 @@ def line_discount_allocation(spark: SparkSession, source: Source) -> DataFrame:
         ),
     )
     allocated = from_cents("share + if(remainder > 0 AND position <= order_discount - total_share, 1, 0)")
-    figures = named(allocated_discount=allocated, net_line_total=amount(f"line_total - {allocated}"))
     by_remainder = orders.ranked(shares, [F.desc("remainder"), "order_item_id"], sums=["share"])
-    return by_remainder.select("order_item_id", "order_id", *figures)
+    return by_remainder.select(*columns, *named(allocated_discount=allocated))

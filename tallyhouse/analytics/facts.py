@@ -4,22 +4,46 @@ Lines, promotions and refunds are always summed separately before they meet: joi
 tables of an order to each other would multiply their amounts.
 """
 
-from pyspark.sql import DataFrame
+from collections import ChainMap
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import named, summed
 from tallyhouse.functions.money import amount_or_zero, cents, total
 from tallyhouse.functions.rules import ACCEPTED_RETURN, LIVE_ORDER
+from tallyhouse.operators.parallel import in_parallel
 from tallyhouse.operators.rows import stack
 from tallyhouse.orders.refunds import distinct_return_items
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Shop
 
-# What an order line earns and what it costs at the product's current cost, in cents.
+# What an order line earns and what it costs at the product's current cost, in cents. A cost can exceed 64 bits.
 LINE_REVENUE = cents("line_total")
-LINE_COST = f"quantity * {cents('unit_cost')}"
+LINE_COST = f"quantity * CAST({cents('unit_cost')} AS DECIMAL(18))"
 LINE_MARGIN = f"{LINE_REVENUE} - {LINE_COST}"
 
 CONTRIBUTION_PARTS = ("revenue", "cost", "discounts", "refunds")
 
+Relation = Callable[[Shop], DataFrame]
+
+
+def sharing(spark: SparkSession, shop: Shop, *relations: Relation) -> Shop:
+    """The shop with some `shareable` relations worked out once, for all the reports that are then run on it."""
+    computed = in_parallel(spark, lambda relation: materialize(relation(shop)), relations)
+    return ChainMap({relation.__name__: rows for relation, rows in computed.items()}, shop)
+
+
+def shareable(relation: Relation) -> Relation:
+    """Take a relation from the shop where `sharing` has put it there."""
+
+    @wraps(relation)
+    def shared_or_new(shop: Shop) -> DataFrame:
+        return shop[relation.__name__] if relation.__name__ in shop else relation(shop)
+
+    return shared_or_new
+
 
 def live_orders(shop: Shop) -> DataFrame:
     """The orders that count as trade."""
@@ -43,10 +67,23 @@ def categorised_products(shop: Shop) -> DataFrame:
     return products.join(shop["categories"], "category_id", "left_semi")
 
 
-def promotions_per_order(shop: Shop, **more: str) -> DataFrame:
-    """`promos_used`, `total_discount` and further aggregates for each order with applied promotions."""
+@shareable
+def costed_lines(shop: Shop) -> DataFrame:
+    """The lines of any order whose product exists, with its `unit_cost` and `category_id`."""
+    lines = shop["order_items"].join(shop["products"], "product_id")
+    return lines.select("order_id", "category_id", "quantity", "line_total", "unit_cost")
+
+
+def promotion_totals(applied: DataFrame, **more: str) -> DataFrame:
+    """`promos_used`, `total_discount` and further aggregates for each order among some applied promotions."""
     totals = named(promos_used="count(*)", total_discount=total("discount_amount_applied"), **more)
-    return shop["order_promotions"].groupBy("order_id").agg(*totals)
+    return applied.groupBy("order_id").agg(*totals)
+
+
+@shareable
+def promotions_per_order(shop: Shop) -> DataFrame:
+    """`promos_used` and `total_discount` for each order with applied promotions."""
+    return promotion_totals(shop["order_promotions"])
 
 
 def with_promotion_use(orders: DataFrame, shop: Shop) -> DataFrame:
@@ -61,6 +98,7 @@ def with_promotion_use(orders: DataFrame, shop: Shop) -> DataFrame:
     )
 
 
+@shareable
 def accepted_return_items(shop: Shop) -> DataFrame:
     """Each item of an accepted return once, with the order and product of the line that it names."""
     accepted = shop["order_returns"].where(ACCEPTED_RETURN).select("return_id", "return_reason_group")

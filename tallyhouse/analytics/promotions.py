@@ -64,17 +64,17 @@ def promo_discount_ratio(spark: SparkSession, source: Source, *, top: int = 20)
     )
 
 
-def _stacked_orders(shop: Shop, **more: str) -> DataFrame:
-    """Live orders with more than one applied promotion."""
-    stacks = facts.promotions_per_order(shop, **more).where("promos_used > 1")
-    return stacks.join(facts.live_orders(shop), "order_id")
+def _stacked_orders(shop: Shop, totals: DataFrame) -> DataFrame:
+    """Live orders with more than one applied promotion, given the promotions' totals by order."""
+    return totals.where("promos_used > 1").join(facts.live_orders(shop), "order_id")
 
 
 def stacked_promo_orders(spark: SparkSession, source: Source, *, share: float = RISKY_DISCOUNT_SHARE) -> DataFrame:
     """List, for review, the orders whose stacked promotions take more than `share` of the subtotal."""
+    shop = open_shop(spark, source)
     promo_ids = "array_join(CAST(sort_array(collect_set(promo_id)) AS ARRAY<STRING>), ',')"
     return (
-        _stacked_orders(open_shop(spark, source), promo_ids=promo_ids)
+        _stacked_orders(shop, facts.promotion_totals(shop["order_promotions"], promo_ids=promo_ids))
         .where(deep_discount(share))
         .select(
             "order_id",
@@ -93,9 +93,10 @@ def promo_stacking_risk(spark: SparkSession, source: Source, *, share: float = R
 
     The percentage is the mean of each order's own percentage, so small orders weigh as much as large.
     """
+    shop = open_shop(spark, source)
     order_pct = f"CAST({exact_percent('total_discount', 'order_subtotal')} AS DECIMAL(28, 12))"
     return (
-        _stacked_orders(open_shop(spark, source))
+        _stacked_orders(shop, facts.promotions_per_order(shop))
         .where(deep_discount(share))
         .agg(
             *named(
@@ -115,7 +116,8 @@ def overlapping_promotions(spark: SparkSession, source: Source, *, share: float
     """
     shop = open_shop(spark, source)
     offers = shop["promotions"].select("promo_id", "store_id", "start_date", "end_date")
-    stacked = _stacked_orders(shop).select("order_id", *named(high_risk=deep_discount(share)))
+    stacked = _stacked_orders(shop, facts.promotions_per_order(shop))
+    stacked = stacked.select("order_id", *named(high_risk=deep_discount(share)))
     applied = shop["order_promotions"].select("order_id", "promo_id")
     stacked_offers = Groups.of(applied, "order_id").lookup(applied.distinct(), stacked, "promo_id")
     usage = (

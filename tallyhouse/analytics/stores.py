@@ -21,8 +21,7 @@ def store_margin(spark: SparkSession, source: Source, *, min_orders: int = 20, t
     shop = open_shop(spark, source)
     sums = summed("revenue", "cost", "margin")
     per_order = (
-        shop["order_items"]
-        .join(shop["products"].select("product_id", "unit_cost"), "product_id")
+        facts.costed_lines(shop)
         .select("order_id", *named(revenue=facts.LINE_REVENUE, cost=facts.LINE_COST, margin=facts.LINE_MARGIN))
         .groupBy("order_id")
         .agg(*sums)
@@ -105,7 +104,7 @@ def margin_cube(spark: SparkSession, source: Source) -> DataFrame:
     dimensions = ("plan_type", "category_name", "order_quarter")
     sums = summed("units", "revenue", "margin")
     figures = named(units="quantity", revenue=facts.LINE_REVENUE, margin=facts.LINE_MARGIN)
-    lines = shop["order_items"].join(shop["products"], "product_id").join(shop["categories"], "category_id")
+    lines = facts.costed_lines(shop).join(shop["categories"], "category_id")
     quarter = named(order_quarter="concat(year(order_datetime), '-Q', quarter(order_datetime))")
     orders = facts.live_orders(shop).join(shop["stores"], "store_id").select("order_id", "plan_type", *quarter)
     cells = (

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import facts
 from tallyhouse.analytics.categories import category_net_margin
 from tallyhouse.analytics.customers import segment_aov
 from tallyhouse.analytics.products import product_return_rates
@@ -19,6 +20,7 @@ from tallyhouse.sources.outputs import Location, OutputFolder
 from tallyhouse.sources.shop import Source, open_shop
 
 HEADLINES = "headlines"
+SHARED_RELATIONS = (facts.promotions_per_order, facts.costed_lines, facts.accepted_return_items)
 
 
 class Report(NamedTuple):
@@ -53,10 +55,11 @@ REPORTS = {
 def analysis_report_pack(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Run the six reports side by side over the same tables and publish them in place of the earlier ones.
 
-    Each is written as one sorted file with a `position` column. Returns the `headlines` table that is
-    published with them: every report row's position, subject and key figure.
+    The relations that several reports start from are built once. Each report is written as one sorted
+    file with a `position` column. Returns the `headlines` table that is published with them:
+    every report row's position, subject and key figure.
     """
-    shop = open_shop(spark, source)
+    shop = facts.sharing(spark, open_shop(spark, source), *SHARED_RELATIONS)
     with OutputFolder.at(spark, output, "reports").publish("reports") as version:
 
         def publish(name: str) -> DataFrame:

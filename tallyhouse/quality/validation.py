@@ -70,6 +70,7 @@ def _amounts_in_order(shop: Shop) -> DataFrame:
     """
     refunds = shop["order_returns"].selectExpr("order_id", "refund_total AS value", "1 AS refunds", "0 AS payments")
     payments = shop["payments"].selectExpr("order_id", "amount_paid AS value", "0 AS refunds", "1 AS payments")
+    payments = payments.join(refunds.select("order_id"), "order_id", "left_semi")
     amounts = refunds.unionByName(payments).where("order_id IS NOT NULL AND value IS NOT NULL")
     orders = Groups.of(amounts, "order_id")
     counted = orders.gather(amounts).groupBy("order_id", "value").agg(*summed("refunds", "payments"))
