@@ -1,14 +1,15 @@
 """Jobs on the stream of payments.
 
 Nothing bounds the number of payments that name one order, so these jobs keep their memory in tables,
-which any number of tasks can aggregate, instead of in one state entry per order.
+which any number of tasks can aggregate, instead of in one state entry per order. The tables are sorted
+by id, and a batch reads only the stretches of them that its own ids fall into.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import first_label, named
 from tallyhouse.operators.groups import Groups
-from tallyhouse.operators.rows import id_range, stack
+from tallyhouse.operators.rows import id_ranges, stack
 from tallyhouse.schema import PAYMENTS, STORE_ORDERS
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.outputs import Location, OutputFolder, Version
@@ -23,7 +24,11 @@ INTAKE_SCHEMA = (
 ACCEPTED_PAYMENTS = KeyedTable("payments", ("order_id",), INTAKE_SCHEMA)
 QUARANTINED_PAYMENTS = KeyedTable("quarantine/payments", ("payment_id",), INTAKE_SCHEMA)
 
-ATTEMPT_SCHEMA = "order_id bigint, payment_id bigint, payment_datetime timestamp_ntz, failed boolean"
+ATTEMPTS = KeyedTable(
+    "attempts",
+    ("order_id", "payment_id"),
+    "order_id bigint, payment_id bigint, payment_datetime timestamp_ntz, failed boolean",
+)
 ORDER_OUTCOMES = KeyedTable(
     "order_outcomes",
     ("order_id",),
@@ -47,7 +52,7 @@ def stream_payment_intake(
 
     def write(version: Version, batch: DataFrame) -> None:
         by_order = Groups.of(batch, "order_id")
-        orders = open_shop(spark, source)["store_orders"].where(id_range(batch, "order_id"))
+        orders = open_shop(spark, source)["store_orders"].where(id_ranges(batch, "order_id"))
         rivals = by_order.gather(batch.unionByName(ACCEPTED_PAYMENTS.read(folder, batch).drop("outcome"))).distinct()
         rivals = by_order.lookup(rivals, orders.selectExpr("order_id", "TRUE AS booked"), "payment_id", "left")
         rivals = by_order.with_totals(rivals, first_valid_id=f"min(if({invalid}, NULL, payment_id))")
@@ -85,8 +90,9 @@ def stream_order_payment_match(
     )
 
     def write(version: Version, batch: DataFrame) -> None:
-        earlier = folder.read_appended("attempts", ATTEMPT_SCHEMA).where(id_range(batch, "order_id"))
-        arrived = version.write("attempts", batch.where("payment_id IS NOT NULL").select(payments.columns).distinct())
+        earlier = ATTEMPTS.read(folder, batch)
+        arrived = batch.where("payment_id IS NOT NULL").select(payments.columns)
+        ATTEMPTS.upsert(version, arrived.distinct())
         concerned = stack([batch.where("payment_id IS NULL"), ORDER_OUTCOMES.read(folder, batch)])
         placed = concerned.select(orders.columns).dropDuplicates(["order_id"])
         ORDER_OUTCOMES.upsert(version, _match(placed, arrived.unionByName(earlier), within_minutes))

@@ -1,6 +1,11 @@
-"""Jobs that keep a running total per order, return or customer."""
+"""Jobs that keep a running total per order, return or customer.
 
-from pyspark.sql import DataFrame, SparkSession
+A batch touches only its own keys: in Spark's state store, or in those stretches of a table that its ids fall into.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from tallyhouse.analytics import facts
 from tallyhouse.functions.columns import named, summed
@@ -13,14 +18,13 @@ from tallyhouse.functions.rules import (
     segment_of,
 )
 from tallyhouse.operators.groups import Groups
-from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.operators.rows import id_range, stack
+from tallyhouse.operators.rows import id_ranges, stack
 from tallyhouse.orders.refunds import collected_payments, with_refund_due
 from tallyhouse.schema import ORDER_PROMOTIONS, RETURN_ITEMS, STORE_ORDERS
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.outputs import Location, OutputFolder, Version
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.shop import open_shop
+from tallyhouse.sources.shop import Shop, open_shop
 from tallyhouse.streaming.runner import await_all, read_stream, start, without_redeliveries
 
 STACKING_ALERTS = KeyedTable(
@@ -38,7 +42,7 @@ CUSTOMER_SEGMENTS = KeyedTable(
     "customer_segments",
     ("customer_id",),
     "customer_id bigint, orders bigint, spend decimal(18, 2), customer_segment string,"
-    " occasional_since timestamp_ntz, repeat_since timestamp_ntz, first_times array<timestamp_ntz>",
+    " occasional_since timestamp_ntz, repeat_since timestamp_ntz",
 )
 
 
@@ -56,12 +60,12 @@ def stream_stacking_alerts(
     alerts that stand.
     """
     folder = OutputFolder.at(spark, output, "stacking-alerts")
-    applied = {"order_promotions": read_stream(spark, source, ORDER_PROMOTIONS)}
-    stacks = facts.promotions_per_order(applied, last_applied_at="max(applied_datetime)").where("promos_used > 1")
+    applied = read_stream(spark, source, ORDER_PROMOTIONS)
+    stacks = facts.promotion_totals(applied, last_applied_at="max(applied_datetime)").where("promos_used > 1")
 
     def write(version: Version, changed: DataFrame) -> None:
         changed = materialize(changed)
-        orders = facts.live_orders(open_shop(spark, source)).where(id_range(changed, "order_id"))
+        orders = facts.live_orders(open_shop(spark, source)).where(id_ranges(changed, "order_id"))
         STACKING_ALERTS.upsert(version, orders.join(changed, "order_id"), withdraw_if=f"NOT {deep_discount(share)}")
 
     await_all(start(stacks, folder, write, every))
@@ -74,29 +78,33 @@ def stream_refund_totals(
     """Keep what each return is due, capped at the amount paid, as its items arrive.
 
     An item that is not priced yet counts at the price paid for its line, or 0 if that is unknown.
-    Every item is appended to `return_items`, but one whose return has not landed yet is not counted.
+    Items are summed even if their return has not landed yet; it shows in the result as soon as it has.
     """
     folder = OutputFolder.at(spark, output, "refund-totals")
     items = without_redeliveries(read_stream(spark, source, RETURN_ITEMS).drop("item_reason_detail"), "return_item_id")
     as_part = named(item_count="1L", item_refund_total="coalesce(refund_amount, refund_due, 0)")
-    due = named(refund_due=capped_refund("item_refund_total", "coalesce(amount_paid, 0)"))
 
     def write(version: Version, batch: DataFrame) -> None:
-        shop = open_shop(spark, source)
-        arrived = version.write("return_items", batch)
-        priced = with_refund_due(arrived, shop["order_items"].where(id_range(arrived, "order_item_id")))
-        returns = materialize(
-            stack([priced.select("return_id", *as_part), REFUND_TOTALS.read(folder, arrived)])
-            .groupBy("return_id")
-            .agg(*summed("item_count", "item_refund_total"))
-            .join(shop["order_returns"].where(id_range(arrived, "return_id")), "return_id")
-        )
-        caps = collected_payments(shop).where(id_range(returns, "order_id"))
-        capped = Groups.of(returns, "order_id").lookup(returns, caps, "return_id", "left")
-        REFUND_TOTALS.upsert(version, capped.select("*", *due))
+        shop, arrived = open_shop(spark, source), materialize(batch)
+        priced = with_refund_due(arrived, shop["order_items"].where(id_ranges(arrived, "order_item_id")))
+        parts = stack([priced.select("return_id", *as_part), REFUND_TOTALS.read(folder, arrived)])
+        sums = materialize(parts.groupBy("return_id").agg(*summed("item_count", "item_refund_total")))
+        REFUND_TOTALS.upsert(version, _with_capped_refund(sums, shop))
 
     await_all(start(items, folder, write, every))
-    return REFUND_TOTALS.read(folder)
+    totals = REFUND_TOTALS.read(folder)
+    waiting = materialize(totals.where("refund_due IS NULL").drop("refund_due"))
+    return totals.unionByName(_with_capped_refund(waiting, open_shop(spark, source))).where("refund_due IS NOT NULL")
+
+
+def _with_capped_refund(sums: DataFrame, shop: Shop) -> DataFrame:
+    """Add the `refund_due` to sums of items; it is null while their return is unknown."""
+    headers = shop["order_returns"].where(id_ranges(sums, "return_id")).select("return_id", "order_id")
+    returns = materialize(sums.join(headers, "return_id", "left"))
+    caps = collected_payments(shop).where(id_ranges(returns, "order_id"))
+    due = f"if(order_id IS NULL, NULL, {capped_refund('item_refund_total', 'coalesce(amount_paid, 0)')})"
+    capped = Groups.of(returns, "order_id").lookup(returns, caps, "return_id", "left")
+    return capped.select(*sums.columns, *named(refund_due=due))
 
 
 def stream_customer_segments(
@@ -108,25 +116,22 @@ def stream_customer_segments(
     them earlier. All that has to be remembered for that is a customer's six earliest order times.
     """
     folder = OutputFolder.at(spark, output, "segment-stream")
-    orders = facts.customer_orders({"store_orders": read_stream(spark, source, STORE_ORDERS)}).select(
-        "customer_id", *named(orders="1L", spend="order_total", first_times="array(order_datetime)")
+    labels = named(
+        customer_segment=segment_of("orders"),
+        occasional_since=f"try_element_at(first_times, {OCCASIONAL_FROM})",
+        repeat_since=f"try_element_at(first_times, {REPEAT_FROM})",
     )
+    first_times = _least_values("order_datetime", REPEAT_FROM).alias("first_times")
+    customers = (
+        facts.customer_orders({"store_orders": read_stream(spark, source, STORE_ORDERS)})
+        .groupBy("customer_id")
+        .agg(*named(orders="count(*)", spend="sum(order_total)"), first_times)
+        .select("*", *labels)
+    )
+    await_all(start(customers, folder, CUSTOMER_SEGMENTS.upsert, every))
+    return CUSTOMER_SEGMENTS.read(folder)
 
-    def write(version: Version, batch: DataFrame) -> None:
-        parts = batch.unionByName(CUSTOMER_SEGMENTS.read(folder, batch).select(batch.columns))
-        times = parts.select("customer_id", *named(time="explode(first_times)"))
-        earliest = (
-            top_per_group(times, ["customer_id"], ["time"], REPEAT_FROM)
-            .groupBy("customer_id")
-            .agg(*named(first_times="sort_array(collect_list(time))"))
-        )
-        labels = named(
-            customer_segment=segment_of("orders"),
-            occasional_since=f"try_element_at(first_times, {OCCASIONAL_FROM})",
-            repeat_since=f"try_element_at(first_times, {REPEAT_FROM})",
-        )
-        totals = parts.groupBy("customer_id").agg(*named(orders="sum(orders)", spend="sum(spend)"))
-        CUSTOMER_SEGMENTS.upsert(version, totals.join(earliest, "customer_id").select("*", *labels))
-
-    await_all(start(orders, folder, write, every))
-    return CUSTOMER_SEGMENTS.read(folder).drop("first_times")
+
+def _least_values(column: str, count: int) -> Column:
+    """The aggregate that keeps only a column's `count` least values, in order. SQL has no name for it yet."""
+    return F.sort_array(InternalFunction.collect_top_k(F.col(column), count, reverse=True))

@@ -10,9 +10,15 @@ from tallyhouse.jobs import all_jobs
 from tallyhouse.sources import files, keyed
 from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.statements import statement
+from tallyhouse.streaming.checkouts import stream_checkout_booking
 from tallyhouse.streaming.payments import stream_payment_intake
 from tallyhouse.streaming.runner import BATCH_BYTES_SETTING
-from tallyhouse.streaming.totals import CUSTOMER_SEGMENTS, stream_customer_segments, stream_stacking_alerts
+from tallyhouse.streaming.totals import (
+    CUSTOMER_SEGMENTS,
+    stream_customer_segments,
+    stream_refund_totals,
+    stream_stacking_alerts,
+)
 from tests.rough_shop import rough_tables
 from tests.support import ask, assert_same_rows, land, rows_of, table, write_shop
 
@@ -55,7 +61,7 @@ def troubled_runs(spark, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMED_TABLES)) as pool:
         patch.setattr(files, "create_marker", publish_or_stop)
-        patch.setattr(keyed, "SNAPSHOT_INTERVAL", 2)
+        patch.setattr(keyed, "MERGE_EVERY", 2)
         return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in STREAMED_TABLES}
 
 
@@ -88,6 +94,21 @@ def test_a_payment_that_comes_again_after_its_order_leaves_the_quarantine(spark,
     assert rows_of(stream_payment_intake(spark, shop, tmp_path / "output"), "outcome") == [("accepted",)]
 
 
+def test_an_item_that_precedes_its_return_is_counted(spark, tmp_path):
+    items = table("return_item_id refund_amount", (1, 10), (2, 20))
+    shop = write_shop(tmp_path / "landed", payments=table("amount_paid", (25,)), return_items=items[:1])
+    assert rows_of(stream_refund_totals(spark, shop, tmp_path / "output")) == []
+    land(shop, "order_returns", table("return_id", (1,)))
+    assert rows_of(stream_refund_totals(spark, shop, tmp_path / "output")) == [(1, 1, 10, 10)]
+    land(shop, "return_items", items[1:])
+    assert rows_of(stream_refund_totals(spark, shop, tmp_path / "output")) == [(1, 2, 30, 25)]
+
+
+def test_a_basket_beyond_the_landed_precision_is_booked_from_the_stream(spark, tmp_path):
+    shop = write_shop(tmp_path, products=table("unit_price", (50,)), checkouts=table("basket", ([(1, 2**31 - 1, 1)],)))
+    assert rows_of(stream_checkout_booking(spark, shop), "outcome amount_paid") == [("booked", 107_374_182_350)]
+
+
 def test_a_running_stream_works_in_bounded_batches_and_can_be_read_meanwhile(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(BATCH_BYTES_SETTING, "1")
