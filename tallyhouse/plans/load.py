@@ -2,18 +2,27 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import literal, named
-from tallyhouse.operators.parallel import in_parallel
-from tallyhouse.operators.rows import stack
+from tallyhouse.operators.parallel import in_parallel, together
+from tallyhouse.operators.rows import id_ranges, stack
 from tallyhouse.quality.screening import VALID, Screening
-from tallyhouse.schema import DATABASE, ORDER_ITEMS, TABLES, TIERS, Table
+from tallyhouse.schema import DATABASE, ID, ORDER_ITEMS, TIERS, Table
+from tallyhouse.sources import files
 from tallyhouse.sources.outputs import Location, OutputFolder, Version
-from tallyhouse.sources.shop import DATABASE_LABEL, Shop, Source, open_shop
+from tallyhouse.sources.shop import DATABASE_LABEL, Shop, Source, open_shop, with_declared_columns
 
 LOAD_REPORT = "load_report"
 
+_COUNTS = {
+    "rows_read": "coalesce(sum(copies), 0)",
+    "repeated_rows": "coalesce(sum(copies - 1), 0)",
+    "rejected_rows": "count_if(rejection IS NOT NULL)",
+    "loaded_rows": "count_if(rejection IS NULL)",
+}
+
 
 def database_load(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Rebuild the eleven tables in typed form, parents first, and set aside the rows that break a rule.
@@ -22,26 +31,14 @@ def database_load(spark: SparkSession, source: Source, output: Location | None =
     or a foreign key without a *loaded* parent, so rejections cascade. Of the remaining rows that
     share a unique key, the one with the lowest primary key is loaded.
 
-    The tables, `quarantine/<table>` and `load_report` are published together and replace the earlier
-    load; `output` can then be the source of any other job. Returns the report: per table, the rows
-    read and how many of them were repeats, rejected and loaded.
+    The tables, `quarantine/<table>` with the rejected rows as they landed, and `load_report` are
+    published together and replace the earlier load; `output` can then be the source of any other job.
+    Returns the report: per table, the rows read and how many of them were repeats, rejected and loaded.
     """
     shop = open_shop(spark, source)
-    screenings = in_parallel(spark, lambda table: Screening(shop[table.name], table), DATABASE)
-    landed = {table.name: screening.landed for table, screening in screenings.items()}
-    repeats = _tables_with_repeated_ids(landed)
-    loaded: dict[str, DataFrame] = {}
-    rejected: dict[str, DataFrame] = {}
-
+    landed = {table.name: shop[table.name] for table in DATABASE}
     with OutputFolder.at(spark, output, "database").publish(DATABASE_LABEL) as version:
-
-        def load(table: Table) -> None:
-            screened = screenings[table].for_loading(loaded, ids_repeat=table.name in repeats)
-            loaded[table.name], rejected[table.name] = _write_split(version, table, screened)
-
-        for tier in TIERS:
-            in_parallel(spark, load, tier)
-        return version.write(LOAD_REPORT, _sizes({"read": landed, "rejected": rejected, "loaded": loaded}))
+        return load_tables(version, landed).select("table_name", *_COUNTS)
 
 
 def quarantine_order_items(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
@@ -50,46 +47,90 @@ def quarantine_order_items(spark: SparkSession, source: Source, output: Location
     Every line lands unchanged in exactly one of the two. Returns each rejected line with all its reasons.
     """
     shop = open_shop(spark, source)
-    screened = Screening(shop["order_items"], ORDER_ITEMS).as_stored(shop)
+    screening, whole = Screening(shop["order_items"], ORDER_ITEMS), F.struct(*ORDER_ITEMS.columns).alias("line")
     with OutputFolder.at(spark, output, "order-items").publish("screening") as version:
-        _, rejected = _write_split(version, ORDER_ITEMS, screened)
+        rejected = version.write("quarantine/order_items", screening.as_stored(shop).where(f"NOT {VALID}"))
+        valid = screening.landed.select(whole).join(rejected.select(whole), "line", "left_anti")
+        version.write("order_items", valid.select("line.*"))
     return rejected.select("order_item_id", "order_id", "reasons")
 
 
+def load_tables(version: Version, landed: Shop, stored: Shop | None = None, **tags: str) -> DataFrame:
+    """Write the eleven landed tables into a version, as a database or as an addition to a `stored` one.
+
+    Each table is screened and written in one pass, and counted on the way. Of the stored tables only
+    keys are read, and of ids only those near the landed ones. `tags` are added to the quarantine as text
+    columns. Returns the written report, which also has each table's `loaded_id_sum` and `stored_rows`.
+    """
+    spark = version.folder.spark
+    screenings, repeats, sizes = together(
+        spark,
+        lambda: in_parallel(spark, lambda table: Screening(landed[table.name], table), DATABASE),
+        lambda: _tables_with_repeated_ids(landed),
+        lambda: dict(version.folder.read(LOAD_REPORT).select("table_name", "stored_rows").collect()) if stored else {},
+    )
+    loaded, quarantine, counts = {}, {}, {}
+
+    def load(table: Table) -> None:
+        def stored_near(name: str, key: tuple[str, ...]) -> DataFrame:
+            nearby = id_ranges(screenings[table].landed, key[0]) if table.field(key[0]).kind == ID else "TRUE"
+            return stored[name].select(*key).where(nearby)
+
+        parents, taken = loaded, []
+        if stored:
+            taken = [stored_near(table.name, key) for key in table.keys]
+            parents = {
+                field.parent: loaded[field.parent].select(field.name).union(stored_near(field.parent, (field.name,)))
+                for field in table.foreign_keys
+            }
+        screened = screenings[table].for_loading(parents, table.name in repeats, taken)
+        counted = screened.observe(observation := Observation(), *_measures(table)).drop("copies")
+        loaded[table.name], rejected = _write_split(version, table, counted)
+        labels = named(**{name: literal(value) for name, value in tags.items()})
+        quarantine[f"quarantine/{table.name}"] = rejected.select("rejection.*", *labels)
+        counts[table.name] = observation.get
+
+    for tier in TIERS:
+        in_parallel(spark, load, tier)
+    return version.write_all({**quarantine, LOAD_REPORT: _report(spark, counts, sizes)})[LOAD_REPORT]
+
+
+def _measures(table: Table) -> list[Column]:
+    id_sum = f"coalesce(sum(if(rejection IS NULL, CAST({table.primary_key} AS DECIMAL(20)), NULL)), 0)"
+    return named(**_COUNTS, loaded_id_sum=id_sum)
+
+
 def _tables_with_repeated_ids(landed: Shop) -> set[str]:
     """Look at the primary keys alone, so that only tables that need it are shuffled at full width."""
-    ids = stack(rows.select(*named(name=literal(name), id=TABLES[name].primary_key)) for name, rows in landed.items())
-    names = ids.groupBy("name", "id").count().where("count > 1").select("name").distinct()
-    return {row.name for row in names.collect()}
+    ids = stack(
+        with_declared_columns(landed[table.name], table).select(*named(number=str(number), id=table.primary_key))
+        for number, table in enumerate(DATABASE)
+    )
+    numbers = ids.groupBy("number", "id").count().where("count > 1").select("number").distinct()
+    return {DATABASE[row.number].name for row in numbers.collect()}
 
 
 def _write_split(version: Version, table: Table, screened: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Write the valid rows as the table and the others to its quarantine, screening them only once."""
-    screened.persist()
-    try:
-        valid = version.write(table.name, screened.where(VALID).drop("reasons"))
-        return valid, version.write(f"quarantine/{table.name}", screened.where(f"NOT {VALID}"))
-    finally:
-        screened.unpersist()
-
-
-def _sizes(stages: Mapping[str, Shop]) -> DataFrame:
-    """The load report, from counts that Parquet answers without reading a column."""
-    counts = stack(
-        rows.select(*named(table_name=literal(name), stage=literal(stage), size="count(*)"))
-        for stage, tables in stages.items()
-        for name, rows in tables.items()
-    )
-    return (
-        counts.groupBy("table_name")
-        .agg(*named(**{stage: f"sum(size) FILTER (WHERE stage = {literal(stage)})" for stage in stages}))
-        .select(
-            "table_name",
-            *named(
-                rows_read="read",
-                repeated_rows="read - rejected - loaded",
-                rejected_rows="rejected",
-                loaded_rows="loaded",
-            ),
-        )
-    )
+    """Write the rows once, partitioned by validity, and make the valid part the table. Returns both parts.
+
+    The parts share a schema, so the table's files have an empty `rejection` column, which `open_shop` leaves out.
+    """
+    spark, parts = version.folder.spark, f"{version.path}/_screened/{table.name}"
+    screened.selectExpr("*", "rejection IS NULL AS valid").write.partitionBy("valid").parquet(parts)
+    reader, nothing = spark.read.schema(screened.schema), version.folder.read_versions(table.name, [], screened.schema)
+    if files.exists(spark, f"{parts}/valid=true"):
+        files.move(spark, f"{parts}/valid=true", version.table_path(table.name))
+    else:
+        version.write(table.name, nothing)
+    rejected = reader.parquet(f"{parts}/valid=false") if files.exists(spark, f"{parts}/valid=false") else nothing
+    return reader.parquet(version.table_path(table.name)), rejected
+
+
+def _report(spark: SparkSession, counts: Mapping[str, Mapping], sizes_before: Mapping[str, int]) -> DataFrame:
+    def row(name: str) -> str:
+        own = counts[name]
+        totals = f"CAST('{own['loaded_id_sum']}' AS DECIMAL(38))", f"{sizes_before.get(name, 0) + own['loaded_rows']}L"
+        return f"({', '.join([literal(name), *(f'{own[count]}L' for count in _COUNTS), *totals])})"
+
+    values = spark.sql(f"VALUES {', '.join(row(table.name) for table in DATABASE)}")
+    return values.toDF("table_name", *_COUNTS, "loaded_id_sum", "stored_rows").coalesce(1)

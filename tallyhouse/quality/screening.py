@@ -1,13 +1,12 @@
 """Telling for each row why it may not enter the database."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_labels
+from tallyhouse.functions.columns import all_labels, named
 from tallyhouse.operators.groups import Groups
-from tallyhouse.operators.parallel import in_parallel
 from tallyhouse.quality.conform import conformed_columns
 from tallyhouse.schema import Table
 from tallyhouse.sources.shop import Shop, with_declared_columns
@@ -27,32 +26,44 @@ class Screening:
         self.table = table
         self.landed = with_declared_columns(landed, table)
         typed = self.landed.select(conformed_columns(table))
-        keys = {(field.name,) for field in table.foreign_keys} | set(table.keys[1:])
-        self._groups = in_parallel(landed.sparkSession, lambda key: Groups.of(typed, *key), keys)
+        self._groups = Groups.of_each(typed, [*table.keys, *((field.name,) for field in table.foreign_keys)])
 
     def as_stored(self, parents: Shop) -> DataFrame:
         """Every row unchanged, with the required, range and foreign key rules that it breaks."""
         return self._with_reasons(self.landed, parents, {})
 
-    def for_loading(self, parents: Shop, ids_repeat: bool = True) -> DataFrame:
-        """The distinct rows in loaded form, with those rules and the keys that they break.
+    def for_loading(self, parents: Shop, ids_repeat: bool = True, taken: Sequence[DataFrame] = ()) -> DataFrame:
+        """The distinct rows in loaded form, with their number of `copies` and, if invalid, their `rejection`.
 
-        Of different rows under one primary key, the first in sort order stands. Of the valid rows that
-        share the other unique key, the one with the lowest primary key does. Pass `ids_repeat` as
-        false if the primary keys are known to differ, which spares the table a shuffle.
+        A rejection holds the row as it landed and its reasons. Of different rows under one primary key, the
+        first in sort order stands. Of the valid rows that share the other unique key, the one with the
+        lowest primary key does. `taken` has the stored values of each of the table's keys, which no row
+        may repeat. Pass `ids_repeat` as false if the primary keys are known to differ, which spares a shuffle.
         """
         table, row_id = self.table, self.table.primary_key
         if ids_repeat:
-            by_id = Groups.of(self.landed, row_id)
-            rows = by_id.ranked(by_id.gather(self.landed).distinct(), list(map(F.asc_nulls_last, table.columns)))
+            by_id = self._groups[row_id,]
+            counted = by_id.gather(self.landed).groupBy(table.columns).agg(*named(copies="count(*)"))
+            rows = by_id.ranked(counted, list(map(F.asc_nulls_last, table.columns)))
         else:
-            rows = self.landed.selectExpr("*", "1 AS position")
-        typed = rows.select(*conformed_columns(table), "position")
-        screened, reasons = self._with_reasons(typed, parents, {f"duplicate:{row_id}": "position > 1"}), "reasons"
+            rows = self.landed.selectExpr("*", "1L AS copies", "1 AS position")
+        altered = {f.name: f"landed_{f.name}" for f in table.fields if f.kind.loaded or f.max_length}
+        originals = (F.col(name).alias(copy) for name, copy in altered.items())
+        rows = rows.select(*conformed_columns(table), *originals, "copies", "position")
+
+        is_taken = dict.fromkeys(table.keys, "FALSE")
+        for number, (key, values) in enumerate(zip(table.keys, taken, strict=False)):
+            rows = self._groups[key].lookup(rows, values.selectExpr(*key, f"TRUE AS taken_{number}"), row_id, "left")
+            is_taken[key] = f"taken_{number} IS NOT NULL"
+        screened = self._with_reasons(rows, parents, {f"duplicate:{row_id}": f"position > 1 OR {is_taken[row_id,]}"})
         if table.unique:
             screened = self._groups[table.unique].with_totals(screened, first_valid=f"min(if({VALID}, {row_id}, NULL))")
-            reasons = f"if({VALID} AND {row_id} > first_valid, 'duplicate:{'+'.join(table.unique)}', reasons)"
-        return screened.selectExpr(*table.columns, f"{reasons} AS reasons")
+            repeats = f"{VALID} AND ({row_id} > first_valid OR {is_taken[table.unique]})"
+            reasons = f"if({repeats}, 'duplicate:{'+'.join(table.unique)}', reasons)"
+            screened = screened.withColumn("reasons", F.expr(reasons))
+        as_landed = ", ".join(f"{altered.get(name, name)} AS {name}" for name in table.columns)
+        rejection = f"if({VALID}, NULL, struct({as_landed}, reasons)) AS rejection"
+        return screened.selectExpr(*table.columns, "copies", rejection)
 
     def _with_reasons(self, rows: DataFrame, parents: Shop, more: Mapping[str, str]) -> DataFrame:
         fields = self.table.fields

@@ -6,31 +6,48 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.schema import TABLES, Table
+from tallyhouse.schema import DATABASE, TABLES, Table
 from tallyhouse.sources import files
-from tallyhouse.sources.outputs import Location, OutputFolder
+from tallyhouse.sources.outputs import Location, OutputFolder, Version
 
 Shop = Mapping[str, DataFrame]
 Source = Location | Shop
 
-# The label of a published version that holds a whole database.
+# The labels of published versions that hold a whole loaded database, rows appended to one, and all
+# eleven tables in whatever form they were stored.
 DATABASE_LABEL = "database"
+DELIVERY_LABEL = "delivery-"
+TABLES_LABEL = "tables"
 
 
 def open_shop(spark: SparkSession, source: Source) -> Shop:
     """The tables of a source, which is one of:
 
     - a folder of landed tables, each a file or folder named like `stores.parquet` or `stores.csv`;
-    - the output folder of a load, of which the latest published version is read;
+    - an output folder that holds a database, which is read as last published;
     - a mapping from table name to DataFrame, for tables that live in a catalog or anywhere else.
     """
     if isinstance(source, Mapping):
         return source
     path = os.fspath(source).rstrip("/")
-    published = OutputFolder(spark, path).latest()
-    if published and published.label != DATABASE_LABEL:
-        raise ValueError(f"{path} holds the output of '{published.label}', not a database; read it with OutputFolder")
-    return _LoadedShop(spark, published.path) if published else _LandedShop(spark, path)
+    folder = OutputFolder(spark, path)
+    if not folder.versions():
+        return _LandedShop(spark, path)
+    if folder.latest().label == TABLES_LABEL:
+        return _PublishedShop(folder, [folder.latest()], is_loaded=False)
+    return _PublishedShop(folder, loaded_versions(folder), is_loaded=True)
+
+
+def loaded_versions(folder: OutputFolder) -> list[Version]:
+    """The versions that make up a loaded database: its last full load, if any, and the deliveries since."""
+    parts = []
+    for version in folder.versions():
+        if version.label == DATABASE_LABEL:
+            parts.clear()
+        elif not version.label.startswith(DELIVERY_LABEL):
+            raise ValueError(f"{folder.path} holds the output of '{version.label}', not a database that was loaded")
+        parts.append(version)
+    return parts
 
 
 def register_views(shop: Shop) -> None:
@@ -77,12 +94,16 @@ class _StoredShop(Mapping[str, DataFrame]):
     def _read(self, table: Table) -> DataFrame: ...
 
 
-class _LoadedShop(_StoredShop):
+class _PublishedShop(_StoredShop):
+    def __init__(self, folder: OutputFolder, versions: list[Version], is_loaded: bool):
+        super().__init__(folder.spark, folder.path)
+        self._folder, self._versions, self._is_loaded = folder, versions, is_loaded
+
     def _has(self, table: Table) -> bool:
-        return files.exists(self._spark, f"{self._path}/{table.name}.parquet")
+        return table in DATABASE
 
     def _read(self, table: Table) -> DataFrame:
-        return self._spark.read.schema(table.loaded_schema).parquet(f"{self._path}/{table.name}.parquet")
+        return self._folder.read_versions(table.name, self._versions, table.loaded_schema if self._is_loaded else None)
 
 
 class _LandedShop(_StoredShop):

@@ -53,6 +53,9 @@ def test_load_types_rows_cascades_rejections_and_replaces_only_when_complete(spa
         "store_orders": [(2, "orphan:customer_id")],
     }.items():
         assert sorted(rows_of(output.read(f"quarantine/{name}"), f"{TABLES[name].primary_key} reasons")) == reasons
+    assert rows_of(output.read("quarantine/stores"), "signup_date reasons") == [("2023-02-30", "null:signup_date")]
+    assert rows_of(output.read("quarantine/products"), "is_active") == [(7,)]
+    assert max(rows_of(output.read("quarantine/customers"), "email")) == (long_email + "y",)
 
 
 def test_load_names_a_missing_table_before_writing_anything(spark, tmp_path):
@@ -89,7 +92,7 @@ def test_booking_in_stages_with_a_stop_books_each_checkout_once(spark, small_sho
     assert book.added_to(shop)["store_orders"].count() == shop["store_orders"].count() + len(booked)
 
 
-def test_booking_caps_a_stack_and_quarantines_with_reasons(spark, tmp_path):
+def test_booking_caps_a_stack_keeps_any_amount_and_quarantines_with_reasons(spark, tmp_path):
     running = date(2024, 1, 1), date(2024, 1, 10)
     shop = write_shop(
         tmp_path / "landed",
@@ -107,10 +110,15 @@ def test_booking_caps_a_stack_and_quarantines_with_reasons(spark, tmp_path):
         ),
     )
     booked = rows_of(checkout_booking(spark, shop, tmp_path / "book"))
-    assert sorted(booked) == [(1, 2.02, 0, 3, 2.01, 0.01, 0.01), (2, 2.02, 0, 0, 0, 2.02, 2.02)]
-    rejected = OutputFolder(spark, tmp_path / "book").read_appended("quarantine/checkouts")
-    reasons = dict(rows_of(rejected, "checkout_id reason"))
-    assert reasons == {3: "inactive_product", 4: "empty_basket", 5: "amount_too_large"}
+    huge, book = 107_374_182_350, OutputFolder(spark, tmp_path / "book")
+    assert sorted(booked) == [
+        (1, 2.02, 0, 3, 2.01, 0.01, 0.01),
+        (2, 2.02, 0, 0, 0, 2.02, 2.02),
+        (5, huge, 0, 0, 0, huge, huge),
+    ]
+    assert max(rows_of(book.read_appended("order_items"), "line_total")) == (huge,)
+    reasons = dict(rows_of(book.read_appended("quarantine/checkouts"), "checkout_id reason"))
+    assert reasons == {3: "inactive_product", 4: "empty_basket"}
 
 
 def test_settlement_updates_only_amounts_and_only_once(spark, medium_shop, tmp_path):
@@ -118,7 +126,7 @@ def test_settlement_updates_only_amounts_and_only_once(spark, medium_shop, tmp_p
     first = refund_settlement(spark, shop, tmp_path)
     updated = {name: output.read(name) for name in ("order_returns", "return_items")}
     for name, changed in (("order_returns", "refund_total"), ("return_items", "refund_amount")):
-        assert updated[name].dtypes == shop[name].dtypes
+        assert updated[name].schema == TABLES[name].booked_schema
         assert_same_rows(
             rows_of(updated[name].drop(changed)), ask(medium_shop, f"SELECT DISTINCT * EXCLUDE {changed} FROM {name}")
         )
@@ -129,7 +137,7 @@ def test_settlement_updates_only_amounts_and_only_once(spark, medium_shop, tmp_p
     assert_same_rows(*(rows_of(rows, "return_id item_refund_total refund_total") for rows in (second, first)))
 
 
-def test_a_refund_is_capped_at_the_payment_and_one_too_large_to_store_is_held(spark, tmp_path):
+def test_a_refund_is_capped_at_the_payment_however_large_its_items_are(spark, tmp_path):
     shop = write_shop(
         tmp_path,
         store_orders=table("order_status", ("delivered",)),
@@ -140,7 +148,10 @@ def test_a_refund_is_capped_at_the_payment_and_one_too_large_to_store_is_held(sp
             "return_item_id return_id return_quantity refund_amount", (1, 1, 2, None), (2, 2, 10**9, None)
         ),
     )
-    assert sorted(rows_of(refund_settlement(spark, shop))) == [(1, "settled", 1, 100, 70), (2, "held", 0, 0, 0)]
+    outcomes = rows_of(refund_settlement(spark, shop, tmp_path / "refunds"))
+    assert sorted(outcomes) == [(1, "settled", 1, 100, 70), (2, "settled", 1, 50 * 10**9, 70)]
+    items = OutputFolder(spark, tmp_path / "refunds").read("return_items")
+    assert sorted(rows_of(items, "refund_amount")) == [(100,), (50 * 10**9,)]
 
 
 def test_the_report_pack_keeps_row_order_and_replaces_earlier_reports(spark, small_shop, tea_shop, tmp_path):
@@ -177,3 +188,6 @@ def test_merging_a_batch_again_changes_nothing_and_needs_no_history(spark, small
 
     newcomer = (-1, 2, datetime(2024, 1, 10, 12), "Occasional", None, "inserted")
     assert_same_rows(rows_of(customer_segment_upsert(spark, later, tmp_path / "segments")), [*merged, newcomer])
+    land(later, "checkouts", table("checkout_id customer_id", (-3, -1)))
+    again = customer_segment_upsert(spark, later, tmp_path / "segments").where("customer_id = -1")
+    assert rows_of(again, "orders previous_segment merge_action") == [(3, None, "inserted")]
