@@ -1,19 +1,16 @@
 """Stores that serve the same customers. A store's audience is the customers of its live orders."""
 
-from math import log
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.facts import customer_orders
-from tallyhouse.functions.columns import literal, named
-from tallyhouse.operators.components import connected_components
+from tallyhouse.functions.columns import named
+from tallyhouse.operators.communities import find_communities
 from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.overlaps import similar_sets
+from tallyhouse.sources.app import app_channel
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Shop, Source, open_shop
 
-MIN_SHARED_CUSTOMERS = 3
-
 
 def _audiences(shop: Shop) -> DataFrame:
     return customer_orders(shop).selectExpr("store_id AS set_id", "customer_id AS element")
@@ -31,69 +28,23 @@ def similar_stores(
     )
 
 
-def store_communities(spark: SparkSession, source: Source, *, min_similarity: float = 0.05) -> DataFrame:
+def store_communities(spark: SparkSession, source: Source, *, min_share: float = 0.02) -> DataFrame:
     """Group the stores into communities that share customers, as partners for joint promotions.
 
-    Two stores are linked if their audiences are at least `min_similarity` alike *and* overlap more
-    than chance explains, which keeps a store that everybody visits from joining everything up.
-    Communities then grow by average linkage, so a single link does not fuse two large ones.
+    A customer ties two stores the more weakly the more stores they use, so resellers join nothing up.
+    Stores come together if they share at least `min_share` of their ties and clearly more than their
+    sizes explain, so neither does a store that everybody visits. No customer is left out.
 
-    Returns every store with its `community_id` (the lowest member), the `community_size`, and the
-    linked store that it is most alike: `closest_store_id` and `shared_customers`, null without one.
+    Returns every store with its `community_id` (the lowest member) and the `community_size`.
     """
     shop = open_shop(spark, source)
-    stores = shop["stores"].select("store_id")
-    audiences = _audiences(shop).join(stores.selectExpr("store_id AS set_id"), "set_id", "left_semi")
-    customers, store_count = audiences.selectExpr("count(DISTINCT element)", "count(DISTINCT set_id)").first()
+    stores = shop["stores"].selectExpr("store_id AS set_id")
+    found = find_communities(_audiences(shop).join(stores, "set_id", "left_semi"), min_share)
+    labels = named(store_id="set_id", community_id="coalesce(community, set_id)")
+    labelled = materialize(stores.join(found, "set_id", "left").select(labels))
+    return Groups.of(labelled, "community_id").with_totals(labelled, community_size="count(*)")
 
-    # A Chernoff bound on a Poisson overlap, strict enough to expect under one chance link among all pairs.
-    by_chance = f"(size_a / {max(customers, 1)} * size_b)"
-    surprise = f"shared * ln(shared / {by_chance}) - shared + {by_chance}"
-    links = materialize(
-        similar_sets(audiences, min_similarity, min_size=MIN_SHARED_CUSTOMERS, min_shared=MIN_SHARED_CUSTOMERS)
-        .where(f"shared >= greatest({MIN_SHARED_CUSTOMERS}, {by_chance})")
-        .where(f"{surprise} >= {2 * log(max(store_count, 1))}")
-        .selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (store_id, partner)", "shared", "similarity")
-    )
-    closest = links.groupBy("store_id").agg(*named(best="max(struct(similarity, -partner, partner, shared))"))
-    return (
-        stores.join(_merge_by_average_linkage(links, min_similarity), "store_id", "left")
-        .join(closest, "store_id", "left")
-        .select(
-            "store_id",
-            *named(
-                community_id="coalesce(community, store_id)",
-                community_size="coalesce(members, 1)",
-                closest_store_id="best.partner",
-                shared_customers="best.shared",
-            ),
-        )
-    )
 
-
-def _merge_by_average_linkage(links: DataFrame, min_similarity: float) -> DataFrame:
-    """Each linked store's `community` and its number of `members`, by affinity clustering (Bateni et al., 2017).
-
-    In each step every community joins the one whose members are on average most similar to its own,
-    if that average is high enough. This at least halves the communities that can still merge.
-    """
-    communities = links.selectExpr("store_id", "store_id AS community", "1L AS members").distinct()
-    while True:
-        own = communities.selectExpr("store_id", "community AS a", "members AS members_a")
-        other = communities.selectExpr("store_id AS partner", "community AS b", "members AS members_b")
-        choices = materialize(
-            links.join(own, "store_id")
-            .join(other, "partner")
-            .where("a <> b")
-            .groupBy("a", "b")
-            .agg(*named(linkage="sum(CAST(similarity AS DECIMAL(12, 9))) / max(members_a * members_b)"))
-            .where(f"linkage >= {literal(min_similarity)}")
-            .groupBy("a")
-            .agg(*named(b="max_by(b, struct(linkage, -b))"))
-        )
-        if choices.isEmpty():
-            return communities
-        merges = connected_components(choices).selectExpr("node AS community", "component")
-        merged = communities.join(merges, "community", "left")
-        merged = materialize(merged.selectExpr("store_id", "coalesce(component, community) AS community"))
-        communities = Groups.of(merged, "community").with_totals(merged, members="count(*)")
+def app_store_communities(spark: SparkSession, source: Source, *, min_share: float = 0.02) -> DataFrame:
+    """Group the stores by the customers that they share in the app, as `store_communities` does."""
+    return store_communities(spark, app_channel(open_shop(spark, source)), min_share=min_share)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics.facts import live_orders
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.groups import Groups
+from tallyhouse.operators.pairs import join_in_blocks
 from tallyhouse.operators.rows import stack
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Shop, Source, open_shop
@@ -67,18 +68,17 @@ def _grow_sets(items: DataFrame, min_orders: int, max_size: int) -> DataFrame:
     """The sorted `members` and the `support` so far of every set of two or more that can be frequent.
 
     `deferred` names the member with the fewest skipped baskets, which is the most that the set can
-    still gain. A set is proposed only where two smaller ones differ in just their last product.
+    still gain. A set is proposed only where two smaller ones differ in just their last product, and
+    the proposals of one large basket are made by many tasks.
     """
-    occurrences = items.select("order_id", "deferred", *named(members="array(product_id)"))
+    occurrences = items.select("order_id", "size", "deferred", *named(members="array(product_id)"))
     found = []
     for size in range(2, max_size + 1):
         stems = occurrences.select("*", *named(stem=f"slice(members, 1, {size - 2})", last="element_at(members, -1)"))
-        endings = stems.selectExpr("order_id", "stem", "last AS added", "deferred AS also_deferred")
-        proposed = (
-            stems.join(endings, ["order_id", "stem"])
-            .where("last < added")
-            .select("order_id", *named(members="members || array(added)", deferred="least(deferred, also_deferred)"))
-        )
+        endings = stems.selectExpr("order_id", "size", "stem", "last AS added", "deferred AS also_deferred")
+        grown = named(members="members || array(added)", deferred="least(deferred, also_deferred)")
+        met = join_in_blocks(stems, endings, ["order_id", "stem"], size="size", spread_by="last")
+        proposed = met.where("last < added").select("order_id", "size", *grown)
         promising = materialize(
             proposed.groupBy("members", "deferred")
             .agg(*named(support="count(*)"))

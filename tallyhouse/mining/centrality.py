@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.columns import named
 from tallyhouse.mining.baskets import basket_items
 from tallyhouse.operators.groups import Groups
+from tallyhouse.operators.pairs import join_in_blocks
+from tallyhouse.operators.ranking import ranked
 from tallyhouse.operators.rows import stack
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import loop_steps, materialize, materialize_outcome
 from tallyhouse.sources.shop import Source, open_shop
 
 STEPS_BETWEEN_CHECKS = 2
+# A basket with more products than this is a giant. The limit changes the work, not the result.
+GIANT_ABOVE = 256
 
 
 def copurchase_product_rank(
@@ -32,11 +36,9 @@ def copurchase_product_rank(
     shop = open_shop(spark, source)
     by_order = Groups.of(shop["order_items"], "order_id")
     items = materialize(basket_items(shop, by_order).where("size > 1"))
-    products = materialize(
-        items.groupBy("product_id").agg(*named(weight="sum(size - 1)", largest_basket="max_by(order_id, size)"))
-    )
+    products = materialize(items.groupBy("product_id").agg(*named(weight="sum(size - 1)")))
     scores = _page_rank(items.drop("size"), products, by_order, damping, tolerance)
-    return _neighbour_counts(items, products).join(scores, "product_id")
+    return materialize_outcome(_neighbour_counts, items).join(scores, "product_id")
 
 
 def _page_rank(items: DataFrame, products: DataFrame, by_order: Groups, damping: float, tolerance: float) -> DataFrame:
@@ -49,15 +51,19 @@ def _page_rank(items: DataFrame, products: DataFrame, by_order: Groups, damping:
         **{name: f"max({name})" for name in ("weight", "score", "previous")},
         residual=f"{(1 - damping) * even_share}D + {damping}D * sum(received) - max(score)",
     )
-    for step, boost in enumerate(_chebyshev_boosts(damping), 1):
-        sent = by_product.lookup(items, state.selectExpr("product_id", "score / weight AS sent"), "order_id")
+
+    def spread_scores(current: DataFrame) -> DataFrame:
+        sent = by_product.lookup(items, current.selectExpr("product_id", "score / weight AS sent"), "order_id")
         received = by_order.with_totals(sent, pooled="sum(sent)").selectExpr("product_id", "pooled - sent AS received")
-        state = materialize(stack([state, received]).groupBy("product_id").agg(*after_step))
-        if step % STEPS_BETWEEN_CHECKS == 0 and _is_accurate(state, even_share, damping, tolerance):
-            break
-        score = f"previous + {boost}D * (score + residual - previous)"
-        state = state.selectExpr("product_id", "weight", f"{score} AS score", "score AS previous")
-    return state.selectExpr("product_id", "score + residual AS score")
+        return stack([current, received]).groupBy("product_id").agg(*after_step)
+
+    with loop_steps() as advance:
+        for step, boost in enumerate(_chebyshev_boosts(damping), 1):
+            state = advance(spread_scores, state)
+            if step % STEPS_BETWEEN_CHECKS == 0 and _is_accurate(state, even_share, damping, tolerance):
+                return materialize(state.selectExpr("product_id", "score + residual AS score"))
+            score = f"previous + {boost}D * (score + residual - previous)"
+            state = state.selectExpr("product_id", "weight", f"{score} AS score", "score AS previous")
 
 
 def _chebyshev_boosts(damping: float) -> Iterator[float]:
@@ -81,23 +87,32 @@ def _is_accurate(state: DataFrame, even_share: float, damping: float, tolerance:
     return state.selectExpr(f"coalesce(max({excess_per_weight}) <= min(score / weight), TRUE)").first()[0]
 
 
-def _neighbour_counts(items: DataFrame, products: DataFrame) -> DataFrame:
+def _neighbour_counts(items: DataFrame) -> DataFrame:
     """The number of other products in the union of each product's baskets.
 
-    Baskets are bitmaps of 64 product ids per word. A product's largest basket is counted by its size
-    and only probed for the words of the others, so one giant basket is never expanded for its members.
+    Baskets are bitmaps over dense product numbers, 64 to a word. Products that lie in the same giant
+    baskets are of one `kind`, and the union of those baskets is formed once per kind. A product's other
+    baskets, whose size is bounded, are only probed against it.
     """
-    bits = named(bits="bit_or(shiftleft(1L, INT(product_id & 63)))")
-    words = materialize(items.groupBy("order_id", *named(word="shiftright(product_id, 6)")).agg(*bits))
-    counted_words = words.selectExpr("order_id AS largest_basket", "word", "bits AS counted")
-    placed = items.join(products, "product_id")
-    in_largest = placed.where("order_id = largest_basket").selectExpr("product_id", "size - 1 AS found")
-    beyond_largest = (
-        placed.where("order_id <> largest_basket")
-        .join(words, "order_id")
-        .groupBy("product_id", "largest_basket", "word")
-        .agg(*named(bits="bit_or(bits)"))
-        .join(counted_words, ["largest_basket", "word"], "left")
-        .selectExpr("product_id", "bit_count(bits & ~coalesce(counted, 0)) AS found")
+    is_giant = f"size > {GIANT_ABOVE}"
+    halves = (f"coalesce(bit_xor(xxhash64({half}, order_id)) FILTER (WHERE {is_giant}), 0)" for half in (0, 1))
+    kinds = items.groupBy("product_id").agg(*named(kind=f"array({', '.join(halves)})", home="max_by(order_id, size)"))
+    numbered = materialize(ranked(kinds, ["kind", "home", "product_id"]).select("product_id", "kind", "position"))
+    placed = materialize(items.join(numbered, "product_id"))
+    bits, union = named(bits="bit_or(shiftleft(1L, INT(position & 63)))"), named(bits="bit_or(bits)")
+    words = materialize(placed.groupBy("order_id", "size", *named(word="shiftright(position, 6)")).agg(*bits))
+
+    giants = placed.where(is_giant).select("kind", "order_id", "size").distinct()
+    in_giants = join_in_blocks(words.where(is_giant), giants, ["order_id"], size="size", spread_by="word")
+    covered = materialize(in_giants.groupBy("kind", "word").agg(*union).withColumnRenamed("bits", "covered"))
+    covers = materialize(covered.groupBy("kind").agg(*named(found="sum(bit_count(covered))")))
+    beyond = (
+        placed.where(f"NOT {is_giant}")
+        .join(words.where(f"NOT {is_giant}"), "order_id")
+        .groupBy("product_id", "kind", "word")
+        .agg(*union)
+        .join(covered, ["kind", "word"], "left")
+        .selectExpr("product_id", "bit_count(bits & ~coalesce(covered, 0)) AS found")
     )
-    return in_largest.unionByName(beyond_largest).groupBy("product_id").agg(*named(neighbours="sum(found)"))
+    found = numbered.join(covers, "kind").select(beyond.columns).unionByName(beyond)
+    return found.groupBy("product_id").agg(*named(neighbours="sum(found) - 1"))

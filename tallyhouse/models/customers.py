@@ -12,6 +12,7 @@ from tallyhouse.functions.columns import literal, named
 from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.functions.money import total
 from tallyhouse.functions.times import day_of
+from tallyhouse.models.convergence import MOST_PASSES, require_convergence
 from tallyhouse.models.logistic import fit_probability
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Source, open_shop
@@ -81,5 +82,6 @@ def customer_behaviour_clusters(
     if not varying:
         return customers.select("*", *named(cluster_no="0"))
     points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(varying)})")))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02, predictionCol="cluster_no").fit(points)
+    model = KMeans(k=clusters, seed=seed, maxIter=MOST_PASSES, tol=0.02, predictionCol="cluster_no").fit(points)
+    require_convergence("k-means", model.summary.numIter)
     return model.transform(points).drop("features")

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.models.convergence import MOST_PASSES, require_convergence
 from tallyhouse.sources.scratch import materialize
 
 REGULARISATION = 1e-3
@@ -26,9 +27,10 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str)
     count, positives = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if positives in (0, count):
         return f"{(positives + 1) / (count + 2)}D"
-    model = LogisticRegression(regParam=REGULARISATION, maxIter=50, tol=1e-4).fit(
+    model = LogisticRegression(regParam=REGULARISATION, maxIter=MOST_PASSES, tol=1e-4).fit(
         training.withColumn("features", array_to_vector(F.col("features")))
     )
+    require_convergence("the logistic regression", model.summary.totalIterations)
     *weights, intercept = np.round([*model.coefficients.toArray(), model.intercept], WEIGHT_DIGITS)
     terms = [f"({weight}D) * ({feature})" for weight, feature in zip(weights, features, strict=True)]
     return f"1 / (1 + exp(-({intercept}D + {' + '.join(terms)})))"

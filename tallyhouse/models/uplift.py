@@ -8,6 +8,8 @@ happened on the other days.
 Only the day factors, one number per date, ever leave the cluster or are broadcast.
 """
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +19,13 @@ from tallyhouse.analytics import facts
 from tallyhouse.functions.columns import doubles, named
 from tallyhouse.functions.money import amount, amount_or_zero
 from tallyhouse.functions.times import day_of
+from tallyhouse.models.convergence import require_convergence
 from tallyhouse.operators.periods import join_periods
 from tallyhouse.operators.rows import stack
+from tallyhouse.sources.app import app_channel
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Shop, Source, open_shop
 
-MAX_FITTING_PASSES = 25
 FITTING_TOLERANCE = 0.002
 
 
@@ -80,6 +83,11 @@ def promo_causal_uplift(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def app_promo_uplift(spark: SparkSession, source: Source) -> DataFrame:
+    """Estimate the extra orders and margin that each promotion caused in the app, as `promo_causal_uplift` does."""
+    return promo_causal_uplift(spark, app_channel(open_shop(spark, source)))
+
+
 def _timeline(shop: Shop, offers: DataFrame) -> DataFrame:
     """One row per store and day with an order or a change of offers: `running` holds until `next_day`."""
     trade = facts.order_contributions(shop, with_deductions=False).select(
@@ -142,12 +150,12 @@ def _fit_day_factors(stores: DataFrame, quiet_orders: np.ndarray) -> np.ndarray:
         return factors
     # Every store starts out quiet. Summing rates as stores leave and rejoin gives each day's quiet rate.
     every_turn = "inline(array_prepend(switches, struct(0 AS slot, 1 AS turn)))"
-    for _ in range(MAX_FITTING_PASSES):
+    for passes in count(1):
         turns = _with_rates(stores, factors).selectExpr("rate", every_turn)
         changes = turns.groupBy("slot").agg(*named(change="sum(turn * rate)")).toArrow()
         quiet_rate = np.cumsum(np.bincount(changes["slot"], changes["change"], minlength=len(factors)))
         refitted = np.divide(quiet_orders, quiet_rate, out=np.zeros_like(factors), where=quiet_orders > 0)
         factors, moved = refitted, np.abs(refitted - factors).sum()
         if moved <= FITTING_TOLERANCE * factors.sum():
-            break
-    return factors
+            return factors
+        require_convergence("the fit of the day factors", passes)

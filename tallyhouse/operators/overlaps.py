@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import literal, named
 from tallyhouse.operators.groups import Groups
+from tallyhouse.operators.pairs import join_in_blocks
 from tallyhouse.sources.scratch import materialize
 
 # An element is widespread if it lies in more sets than this. The limit changes the work, not the result.
@@ -65,8 +66,9 @@ def similar_sets(
 
 
 def _pairs(members: DataFrame, counted: int) -> DataFrame:
-    a, b = (members.selectExpr("element", f"set_id AS set_{side}", f"size AS size_{side}") for side in "ab")
-    return a.join(b, "element").where("set_a < set_b").drop("element").select("*", *named(counted=str(counted)))
+    a, b = (members.selectExpr("element", "spread", f"set_id AS set_{side}", f"size AS size_{side}") for side in "ab")
+    met = join_in_blocks(a, b, ["element"], size="spread", spread_by="set_a")
+    return met.where("set_a < set_b").drop("element", "spread").select("*", *named(counted=str(counted)))
 
 
 def _common_elements(pairs: DataFrame, members: DataFrame) -> DataFrame:

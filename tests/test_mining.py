@@ -8,12 +8,13 @@ from math import prod
 import numpy as np
 import pytest
 
+from tallyhouse.mining import centrality
 from tallyhouse.mining.audiences import store_communities
 from tallyhouse.mining.baskets import frequent_product_sets
 from tallyhouse.mining.centrality import copurchase_product_rank
 from tallyhouse.mining.identities import customer_identity_clusters
 from tallyhouse.statements import statement
-from tests.support import ask, assert_same_rows, rows_of, write_shop
+from tests.support import ask, assert_same_rows, rows_of, task_metrics, write_shop
 
 
 def shop_of_baskets(folder, baskets):
@@ -35,7 +36,8 @@ def shop_of_odd_shapes(tmp_path):
 
 
 @pytest.mark.parametrize("shop", ["rough_shop", "shop_of_odd_shapes"])
-def test_product_rank_is_within_one_percent_of_the_exact_solution(request, spark, shop):
+def test_product_rank_is_within_one_percent_of_the_exact_solution(request, spark, monkeypatch, shop):
+    monkeypatch.setattr(centrality, "GIANT_ABOVE", 5)
     folder = request.getfixturevalue(shop)
     lines = f"FROM ({statement('live_lines')}) WHERE product_id NOT NULL"
     baskets = ask(folder, f"SELECT list(DISTINCT product_id) {lines} GROUP BY order_id")
@@ -77,28 +79,33 @@ def test_an_email_held_by_a_third_of_all_accounts_makes_one_cluster(spark, tmp_p
     assert_same_rows(clusters, [(n, n, 1) if n % 3 else (n, 0, 5000) for n in range(15_000)])
 
 
-def test_planted_communities_are_found_despite_a_giant_store_and_a_reseller(spark, tmp_path):
+@pytest.mark.parametrize("resellers", [3, 30])
+def test_planted_communities_are_found_and_stores_that_share_only_resellers_stay_apart(spark, tmp_path, resellers):
     dice = random.Random(4)
     planted = [range(first, first + size) for first in range(100, 1300, 100) for size in [2 + first // 200]]
-    giant, idle = 1, 2
+    giant, idle, small = 1, 2, range(10_000, 11_500)
     stores = [store for community in planted for store in community]
-    visits = [(-1, store) for store in stores]
+    visits = [(-1 - reseller, store) for reseller in range(resellers) for store in (*stores, *small)]
+    visits += [(10**6 + store, store) for store in small]
     for community in planted:
         for customer in range(community[0] * 100, community[0] * 100 + 30 * len(community)):
             extras = [giant] * (dice.random() < 0.6) + [dice.choice(stores)] * (dice.random() < 0.3)
             visits += [(customer, store) for store in [*dice.choices(community, k=4), *extras]]
     shop = write_shop(
-        tmp_path,
-        stores=[{"store_id": store} for store in (giant, idle, *stores)],
+        tmp_path / "landed",
+        stores=[{"store_id": store} for store in (giant, idle, *stores, *small)],
         store_orders=[
             {"order_id": n, "customer_id": customer, "store_id": store} for n, (customer, store) in enumerate(visits)
         ],
     )
     found = defaultdict(set)
-    for store, community, size, closest, _ in rows_of(store_communities(spark, shop)):
-        found[community, size].add(store)
-        assert closest is None if size == 1 else closest // 100 == store // 100
-    assert found == {(min(members), len(members)): set(members) for members in [[giant], [idle], *planted]}
+    with task_metrics(spark, tmp_path) as tasks:
+        for store, community, size in rows_of(store_communities(spark, shop)):
+            found[community, size].add(store)
+    alone = [[store] for store in (giant, idle, *small)]
+    assert found == {(min(members), len(members)): set(members) for members in [*alone, *planted]}
+    shuffled = [metrics["Shuffle Write Metrics"]["Shuffle Records Written"] for _, metrics in tasks]
+    assert len(visits) < sum(shuffled) < 40 * len(visits)
 
 
 def test_a_basket_of_the_whole_catalogue_is_never_paired_up(spark, tmp_path):
@@ -107,3 +114,9 @@ def test_a_basket_of_the_whole_catalogue_is_never_paired_up(spark, tmp_path):
     assert rows_of(frequent_product_sets(spark, shop), "product_ids orders") == [("1,2", 20)]
     ranks = copurchase_product_rank(spark, shop).selectExpr("count(*)", "min(neighbours)", "round(sum(score), 2)")
     assert rows_of(ranks) == [(60_000, 59_999, 1)]
+
+
+def test_neighbours_in_overlapping_giant_baskets_with_sparse_ids(spark, tmp_path):
+    giants = [range(first * 1009, (first + 20_000) * 1009, 1009) for first in (0, 10_000, 20_000)]
+    ranks = copurchase_product_rank(spark, shop_of_baskets(tmp_path, [*giants, [0, -1]]), tolerance=0.5)
+    assert dict(rows_of(ranks.groupBy("neighbours").count())) == {1: 1, 19_999: 19_999, 20_000: 1, 29_999: 20_000}

@@ -150,6 +150,12 @@ def test_models_answer_even_with_next_to_nothing_to_learn_from(spark, tmp_path):
     assert sorted(rows_of(product_category_model(spark, shop))) == [(2, 1, 1), (3, 1, 1)]
 
 
+def test_a_fit_that_runs_out_of_passes_is_an_error(spark, shop, monkeypatch):
+    monkeypatch.setattr("tallyhouse.models.convergence.MOST_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        promo_causal_uplift(spark, shop)
+
+
 def test_uplift_recovers_a_planted_effect_and_is_not_fooled_by_the_season(spark, tmp_path):
     """Trade triples in high season. Offers add two orders a day at store 1, one each at store 2 and none at store 3."""
     opening = datetime(2024, 1, 1)
