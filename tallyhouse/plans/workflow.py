@@ -1,49 +1,92 @@
-"""The whole way from landed files to published reports."""
+"""Whole runs that end in published reports: from landed files, or from new checkouts and open returns.
+
+The stages of a run publish to folders of their own inside its `output`. Calling it again skips the
+stages that have published and carries on from there, so new data needs a new folder.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import literal, named
 from tallyhouse.functions.money import amount
 from tallyhouse.operators.rows import stack
+from tallyhouse.plans.booking import OrderBook, checkout_booking
 from tallyhouse.plans.load import LOAD_REPORT, database_load
 from tallyhouse.plans.reports import HEADLINES, analysis_report_pack
+from tallyhouse.plans.settlement import SETTLEMENT_REPORT, refund_settlement
 from tallyhouse.quality.validation import validation_report
+from tallyhouse.schema import DATABASE
 from tallyhouse.sources.outputs import Location, OutputFolder
-from tallyhouse.sources.shop import Source
+from tallyhouse.sources.shop import TABLES_LABEL, Source, open_shop
 
-STAGE_FOLDERS = ("database", "validation", "reports")
 VALIDATION_REPORT = "validation_report"
 
 
 def load_validate_analyse(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Load the landed tables, validate the loaded ones and publish the reports on them.
 
-    The stages publish to `database`, `validation` and `reports` inside `output`, which stands for one
-    run: calling this again skips the stages that have published and carries on from there. Use a new
-    folder for new data. Validation findings do not stop the reports.
+    The stages publish to `database`, `validation` and `reports` inside `output`, and a stopped run
+    resumes after the last one that did. Validation findings do not stop the reports.
 
     Returns the loaded table sizes, the check results and the report headlines in one table.
     """
-    run = OutputFolder.at(spark, output, "workflow").path
-    database, validation, reports = (OutputFolder(spark, f"{run}/{name}") for name in STAGE_FOLDERS)
-
+    run = OutputFolder.at(spark, output, "workflow")
+    [database] = _stages(run, "database")
     if not database.versions():
         database_load(spark, source, database.path)
+    sizes = _results("load", database.read(LOAD_REPORT), "table_name", "loaded_rows")
+    return stack([sizes, *_validate_and_analyse(run)])
+
+
+def book_settle_analyse(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
+    """Book the new checkouts and settle the open returns, then validate and report on the combined tables.
+
+    The stages publish to `bookings`, `refunds`, `database`, `validation` and `reports` inside `output`,
+    and a stopped run resumes after the last one that did. `database` holds the stored rows, faulty ones
+    too, together with the booked and settled ones, and can be the source of any other job.
+
+    Returns how many checkouts and returns had each outcome, the check results and the report headlines.
+    """
+    shop, run = open_shop(spark, source), OutputFolder.at(spark, output, "trading-run")
+    bookings, refunds, database = _stages(run, "bookings", "refunds", "database")
+    book = OrderBook(bookings)
+    if not bookings.versions():
+        checkout_booking(spark, shop, bookings.path)
+    if not refunds.versions():
+        refund_settlement(spark, book.added_to(shop), refunds.path)
+    if not database.versions():
+        combined = {**book.added_to(shop), **{name: refunds.read(name) for name in ("order_returns", "return_items")}}
+        with database.publish(TABLES_LABEL) as version:
+            version.write_all({table.name: combined[table.name] for table in DATABASE})
+
+    booked = _outcomes("book", book.journal(), ("booked", "rejected"))
+    settled = _outcomes("settle", refunds.read(SETTLEMENT_REPORT), ("settled", "held", "untouched"))
+    return stack([booked, settled, *_validate_and_analyse(run)])
+
+
+def _stages(run: OutputFolder, *names: str) -> list[OutputFolder]:
+    return [OutputFolder(run.spark, f"{run.path}/{name}") for name in names]
+
+
+def _validate_and_analyse(run: OutputFolder) -> Iterable[DataFrame]:
+    database, validation, reports = _stages(run, "database", "validation", "reports")
     if not validation.versions():
         with validation.publish("validation") as version:
-            version.write(VALIDATION_REPORT, validation_report(spark, database.path))
+            version.write(VALIDATION_REPORT, validation_report(run.spark, database.path))
     if not reports.versions():
-        analysis_report_pack(spark, database.path, reports.path)
-
-    return stack(
-        [
-            _results("load", database.read(LOAD_REPORT), "table_name", "loaded_rows"),
-            _results("validate", validation.read(VALIDATION_REPORT), "check_name", "result"),
-            _results("analyse", reports.read(HEADLINES), "report", "headline", "position", "subject"),
-        ]
+        analysis_report_pack(run.spark, database.path, reports.path)
+    return (
+        _results("validate", validation.read(VALIDATION_REPORT), "check_name", "result"),
+        _results("analyse", reports.read(HEADLINES), "report", "headline", "position", "subject"),
     )
 
 
+def _outcomes(stage: str, rows: DataFrame, outcomes: Sequence[str]) -> DataFrame:
+    counts = rows.agg(*named(**{outcome: f"count_if(outcome = {literal(outcome)})" for outcome in outcomes}))
+    return _results(stage, counts.unpivot([], list(outcomes), "outcome", "rows"), "outcome", "rows")
+
+
 def _results(
     stage: str, rows: DataFrame, name: str, result: str, position: str = "1", subject: str = "CAST(NULL AS STRING)"
 ) -> DataFrame:
