@@ -1,6 +1,12 @@
-"""Every job whose result SQL can state gives that result, on realistic, awkward and empty tables."""
+"""Every job returns its documented columns and, where SQL can state its result, that result.
 
+Results are compared on realistic, awkward and empty tables.
+"""
+
+import re
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +14,8 @@ from tallyhouse.jobs import all_jobs
 from tallyhouse.statements import has_statement, statement
 from tests.support import ask, assert_same_rows, rows_of
 
-JOBS = {name: job for name, job in all_jobs().items() if has_statement(name)}
+JOBS = all_jobs()
+SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
 
 # The awkward tables are planned as if they were huge, so that results are right under those plans too.
 SESSIONS = {"rough_shop": "at_scale", "medium_shop": "spark", "empty_shop": "spark"}
@@ -16,21 +23,34 @@ SESSIONS = {"rough_shop": "at_scale", "medium_shop": "spark", "empty_shop": "spa
 
 @pytest.fixture(scope="module")
 def results(request):
-    """The selected cases, started together because each is far too small to keep the cores busy."""
+    """The column types and rows of the selected cases, started together because each is far too small for the cores."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)
 
-    def start(name, shop):
-        session, folder = request.getfixturevalue(SESSIONS[shop]), request.getfixturevalue(shop)
-        return pool.submit(lambda: rows_of(JOBS[name](session, folder)))
+    def run(name, session, folder):
+        result = JOBS[name](session, folder)
+        return result.dtypes, rows_of(result)
 
-    yield {(case["name"], case["shop"]): start(**case) for case in cases}
+    yield {
+        (name, shop): pool.submit(run, name, request.getfixturevalue(SESSIONS[shop]), request.getfixturevalue(shop))
+        for name, shop in dict.fromkeys((case["name"], case["shop"]) for case in cases)
+    }
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", list(filter(has_statement, JOBS)))
 @pytest.mark.parametrize("shop", SESSIONS)
 def test_job_matches_its_statement(request, results, name, shop):
     expected = ask(request.getfixturevalue(shop), statement(name))
     assert expected or shop == "empty_shop", "the tables give this job nothing to find"
-    assert_same_rows(results[name, shop].result(), expected)
+    assert_same_rows(results[name, shop].result()[1], expected)
+
+
+@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("shop", ["medium_shop"])
+def test_job_has_its_columns_and_one_row_per_key(results, name, shop):
+    types, rows = results[name, shop].result()
+    columns = dict(column.split() for column in re.split(r",\s", SHAPES[name]["columns"]))
+    assert types == [(column, kind.replace("money", "decimal(18,2)")) for column, kind in columns.items()]
+    places = [list(columns).index(column) for column in SHAPES[name]["key"]]
+    assert len({tuple(row[place] for place in places) for row in rows}) == len(rows) > 0
