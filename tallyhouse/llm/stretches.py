@@ -115,7 +115,9 @@ def spans_by_document(spans: DataFrame) -> DataFrame:
 def _recurring_stretches(texts: DataFrame, windows: Windows) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // _TEXT_BYTES_PER_BUCKET, 4 * shuffle_partitions(texts.sparkSession))
-    parcels = map_partitions(texts, partial(_send_marks, windows, buckets), "bucket long, marks binary")
+    # Which mark is a witness depends on the order of the rows, and a task that is run again must choose the same.
+    in_turn = texts.sortWithinPartitions("doc_id")
+    parcels = map_partitions(in_turn, partial(_send_marks, windows, buckets), "bucket long, marks binary")
     marks = map_shards(parcels, "bucket", _recurring_marks, "doc_id long, start int, length int, anchor long")
     in_order = F.sort_array(F.collect_list(F.struct("start", "length", "anchor"))).alias("marks")
     by_document = materialize(marks.repartition("doc_id").groupBy("doc_id").agg(in_order))

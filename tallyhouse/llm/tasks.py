@@ -6,6 +6,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -44,7 +45,7 @@ def prepare(spark: SparkSession) -> None:
             spark.conf.set(name, value)
     if spark.sparkContext not in _supplied_contexts:
         storage, folder = files.locate(spark, fresh_folder(spark, "code"))
-        path = f"{storage.makeQualified(folder).toString()}/tallyhouse-tasks.zip"
+        path = f"{storage.makeQualified(folder).toString()}/tallyhouse-{uuid4().hex}.zip"
         stream = storage.create(files.locate(spark, path)[1], False)
         stream.write(_zipped_library())
         stream.close()
