@@ -94,7 +94,8 @@ def _bucket_members(sketched: DataFrame) -> DataFrame:
     entries = sketched.select("doc_id", "n_shingles", load, F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("load").alias("bucket_load"))
     own = Window.partitionBy("doc_id")
-    standing = F.struct(F.sum("size").over(own).alias("company"), "doc_id", F.sum("bucket_load").over(own).alias("load"))
+    company, star_load = F.sum("size").over(own), F.sum("bucket_load").over(own)
+    standing = F.struct(company.alias("company"), "doc_id", star_load.alias("load"))
     shared = entries.join(materialize(buckets.where("size > 1")), "bucket")
     members = materialize(shared.select(*entries.columns, standing.alias("standing")))
     centres = materialize(members.groupBy("bucket").agg(F.max("standing").alias("best")))

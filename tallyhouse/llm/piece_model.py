@@ -55,7 +55,8 @@ class PieceModel:
             "is not of the merge type": trainer.get(_MODEL_TYPE) != _MERGE_TYPE,
             "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
             "rewrites characters": normaliser.get(_CHARACTER_MAP) or denormaliser.get(_CHARACTER_MAP),
-            "trims spaces or leaves them unmarked": normaliser.get(_TRIM_SPACES, 1) >= normaliser.get(_ESCAPE_SPACES, 1),
+            "trims spaces": normaliser.get(_TRIM_SPACES, 1),
+            "leaves spaces unmarked": not normaliser.get(_ESCAPE_SPACES, 1),
             "has spaces after text": trainer.get(_SPACE_AS_SUFFIX) or any(SPACE in t.lstrip(SPACE) for t in normal),
             "has user-defined or unused pieces": {Kind.USER_DEFINED, Kind.UNUSED} & set(kinds),
             "has pieces with unknown characters": not normal.issuperset("".join(normal)),

@@ -38,7 +38,8 @@ def forward(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> tuple[
     """
     steps, _, windows = inputs.shape
     hidden = weights["state"].shape[2]
-    update, reset, gated, proposed = slice(hidden), slice(hidden, 2 * hidden), slice(2 * hidden), slice(2 * hidden, None)
+    update, reset, proposed = (slice(part * hidden, (part + 1) * hidden) for part in range(3))
+    gated = slice(2 * hidden)
 
     sequences, shut = _both_ways(inputs), np.where(present, np.float32(0), _SHUT)
     gates = weights["input"] @ sequences

@@ -123,7 +123,8 @@ class _Windows:
         self.bounds = bounds_of(counts)
         self.texts = owners_of(self.bounds)
         # A text's last window is moved back so that it is full.
-        offsets = np.minimum(ranges(np.zeros_like(counts), counts) * STRIDE, np.maximum(lengths - WINDOW, 0)[self.texts])
+        latest = np.maximum(lengths - WINDOW, 0)[self.texts]
+        offsets = np.minimum(ranges(np.zeros_like(counts), counts) * STRIDE, latest)
         self._starts, self._lengths = spelling.bounds[self.texts] + offsets, np.minimum(lengths, WINDOW)[self.texts]
 
     def logits(self, weights: Weights) -> np.ndarray:

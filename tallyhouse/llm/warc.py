@@ -80,10 +80,11 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """For each record the size and SHA-256 of its full payload as read, and the page that a revisit `refers_to`."""
-    measures = F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")
-    measured = materialize(records.select("page_id", *measures, "record_type", "record_id", "refers_to_record"))
+    measures = "BIGINT(octet_length(payload)) AS payload_bytes", "sha2(payload, 256) AS payload_digest"
+    measured = materialize(records.selectExpr("page_id", *measures, "record_type", "record_id", "refers_to_record"))
     responses = measured.where("record_type <> 'revisit'").drop("refers_to_record")
-    originals = responses.selectExpr("record_id AS refers_to_record", "page_id refers_to", "payload_bytes", "payload_digest")
+    as_referred_to = {"record_id": "refers_to_record", "page_id": "refers_to"}
+    originals = responses.drop("record_type").withColumnsRenamed(as_referred_to)
     revisits = measured.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to_record")
     resolved = revisits.join(originals, "refers_to_record", "left").drop("refers_to_record")
     return responses.drop("record_id").unionByName(resolved, allowMissingColumns=True)
@@ -121,7 +122,8 @@ def _records(pages: DataFrame, captured_at: datetime, revisit_from_bytes: int) -
         "Content-Length": F.octet_length(block).cast("string"),
     }
     # A field whose value is null drops out.
-    head = F.concat_ws("\r\n", F.lit("WARC/1.1"), *(F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()))
+    lines = (F.concat(F.lit(f"{name}: "), value) for name, value in fields.items())
+    head = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines)
     record = F.concat(head.cast("binary"), F.lit(RECORD_END), block, F.lit(RECORD_END)).alias("record")
     return captures.join(materialize(originals), "digest", "left").select("page_id", record)
 
@@ -140,7 +142,8 @@ def _write_partition(folder: str, dictionary: bytes, archiving: Archiving, batch
             yield from batch["record"].to_pylist()
 
     for first in (records := all_records()):
-        name, bounds = write_archive(chain([first], records), folder, dictionary, archiving.level, archiving.archive_bytes)
+        remaining = chain([first], records)
+        name, bounds = write_archive(remaining, folder, dictionary, archiving.level, archiving.archive_bytes)
         offsets = bounds[:-1]
         yield [waiting_ids.popleft() for _ in offsets], [name] * len(offsets), offsets, np.diff(bounds)
 

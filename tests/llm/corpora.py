@@ -34,7 +34,8 @@ CLASHING_NAMES = (
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """A DataFrame of tuples, made without a round through Python workers."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row, strict=True)) for row in rows], layout))
+    records = [dict(zip(layout.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, layout))
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

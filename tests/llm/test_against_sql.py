@@ -1,6 +1,6 @@
 """The queries whose result SQL can state give that result."""
 
-from importlib import resources
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -9,7 +9,7 @@ from tallyhouse.llm import queries
 from tallyhouse.statements import statement
 from tests.support import assert_same_rows, rows_of
 
-STATED = sorted(entry.name.removesuffix(".sql") for entry in resources.files("tallyhouse.llm").joinpath("sql").iterdir())
+STATED = sorted(path.stem for path in Path(queries.__file__).parent.glob("sql/*.sql"))
 
 
 @pytest.mark.parametrize("name", STATED)

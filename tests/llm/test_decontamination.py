@@ -14,8 +14,10 @@ from tests.support import assert_same_rows, rows_of
 def test_findings_match_brute_force_in_one_scan_or_several(spark, automaton_bytes):
     dice = random.Random(5)
     sources = [random_words(dice, length) for length in (1, 3, 9, 10, 11, *[25] * 10)]
-    items = [*enumerate(map(" ".join, sources)), (99, " ".join(sources[5][3:])), (None, "two words"), (7, None), (8, "?")]
-    texts = [*ODD_TEXTS, " ".join(random_words(dice, 90_000) + sources[6]), " ".join(sources[3][:4]), " ".join(sources[3][4:])]
+    items = [*enumerate(map(" ".join, sources)), (99, " ".join(sources[5][3:]))]
+    items += [(None, "two words"), (7, None), (8, "?")]
+    long, first_half, second_half = random_words(dice, 90_000) + sources[6], sources[3][:4], sources[3][4:]
+    texts = [*ODD_TEXTS, *map(" ".join, (long, first_half, second_half))]
     for _ in range(80):
         quoted = [word for source in dice.sample(sources, 2) for word in source[dice.choice((0, 0, 1, 15)) :]]
         words = random_words(dice, 5) + quoted + random_words(dice, dice.randint(0, 5))
@@ -33,7 +35,8 @@ def test_findings_match_brute_force_in_one_scan_or_several(spark, automaton_byte
 
 def test_hits_of_questions_and_answers_point_into_the_original_text(spark):
     text = "Größe: WHAT is,  two plus two?! Well... it's FOUR."
-    benchmark = frame(spark, "item_id string, question string, answer string", [("q", "What is two plus two", "It s four")])
+    item = "q", "What is two plus two", "It s four"
+    benchmark = frame(spark, "item_id string, question string, answer string", [item])
     found = find_contamination(documents(spark, [(None, text)] * 2), benchmark, item_columns=("question", "answer"))
     quoted = [[text.encode()[hit["start"] : hit["end"]] for hit in hits] for (hits,) in rows_of(found, "hits")]
     assert quoted == [[b"WHAT is,  two plus two", b"it's FOUR"]] * 2

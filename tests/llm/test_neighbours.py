@@ -44,7 +44,8 @@ def test_recall_over_many_shards_with_uneven_lengths_and_a_third_of_all_vectors_
     vectors[::3] = vectors[0]
     rows = frame(spark, VECTOR, enumerate(vectors.tolist()))
     probing = Probing(shard_values=20_000, block_values=8000)
-    assert_good_recall(nearest_neighbours(rows, rows.where("vec_id % 5 = 0"), 10, probing), vectors, range(0, 3000, 5), 10)
+    found = nearest_neighbours(rows, rows.where("vec_id % 5 = 0"), 10, probing)
+    assert_good_recall(found, vectors, range(0, 3000, 5), 10)
 
 
 def test_unusable_vectors_ties_repeated_rows_and_too_few_candidates(spark):
@@ -57,7 +58,8 @@ def test_unusable_vectors_ties_repeated_rows_and_too_few_candidates(spark):
 
 
 def test_the_query_on_the_sample_vectors(spark, sample_folder):
-    vectors = np.array([vector for _, vector in sorted(rows_of(read_table(spark, sample_folder, "embeddings"), "vec_id embedding"))])
+    rows = rows_of(read_table(spark, sample_folder, "embeddings"), "vec_id embedding")
+    vectors = np.array([vector for _, vector in sorted(rows)])
     found = embedding_neighbours(spark, sample_folder)
     assert_good_recall(found, vectors, range(0, len(vectors), 20), 20)
     assert found.first().sampled_recall == pytest.approx(0.97, abs=0.02)

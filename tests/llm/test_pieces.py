@@ -16,6 +16,8 @@ from tallyhouse.llm.queries import default_piece_model, sentencepiece_round_trip
 from tests.llm.corpora import ODD_TEXTS, documents, frame, sha256
 from tests.support import assert_same_rows, rows_of
 
+TEXTS = st.text() | st.text(" ▁=-*\r\n", max_size=70) | st.text("aeinrst ", max_size=70)
+
 
 @pytest.fixture(scope="module")
 def library():
@@ -34,7 +36,7 @@ def assert_like_the_library(library, codec, texts):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.one_of(st.text(), st.text(" ▁=-*\r\n", max_size=70), st.text("aeinrst ", max_size=70)).map(str.encode) | st.binary())
+@given(TEXTS.map(str.encode) | st.binary())
 def test_any_bytes(library, codec, text):
     assert_like_the_library(library, codec, [text])
 

@@ -26,8 +26,10 @@ def test_every_decision_takes_effect_and_clean_documents_stay_as_they_are(spark,
 
     passage, question, opening, closing = prose(60), prose(12), prose(50), prose(50)
     clean = {n: f" {prose(99, 'uvwxyz' if n % 2 else 'abcdeéf')}\n" for n in range(40)} | {None: prose(90_000)}
-    dropped = [None, "12 34", clean[0], clean[2] + "and more", passage, f"{prose(40)} {question.title()}!".replace("É", "é")]
-    texts = clean | {100: f"{opening} {passage}", 102: f"{passage}\n{closing}"} | dict(zip(range(200, 299, 2), dropped))
+    leaking = f"{prose(40)} {question.title()}!".replace("É", "é")
+    dropped = [None, "12 34", clean[0], clean[2] + "and more", passage, leaking]
+    texts = clean | {100: f"{opening} {passage}", 102: f"{passage}\n{closing}"}
+    texts |= {200 + 2 * number: text for number, text in enumerate(dropped)}
     docs = [(n, text, "odd" if n and n % 2 else "even", None, text and len(text)) for n, text in texts.items()]
 
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, docs + docs[:2], [(1, question)]))

@@ -44,7 +44,8 @@ def test_stretches_hold_each_window_once_and_equal_windows_have_one_anchor(strin
 
 def test_a_line_in_every_document_crowds_no_anchor(spark):
     line = "This line stands in every document, each time between different text."
-    texts = [f"{sha256(str(number % 250))} {line} {sha256(str(-number % 250))}" for number in range(400)] + [line * 2] * 200
+    texts = [f"{sha256(str(number % 250))} {line} {sha256(str(-number % 250))}" for number in range(400)]
+    texts += [line * 2] * 200
     stretches = shared_stretches(documents(spark, enumerate(texts)), Windows(False, 100, 33), crowd=20)
     assert stretches.groupBy("anchor").count().agg({"count": "max"}).first()[0] <= 20
 

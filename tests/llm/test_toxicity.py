@@ -60,7 +60,8 @@ def test_without_a_toxic_text_to_learn_from_nothing_is_toxic(spark, verdicts):
 
 
 def test_held_out_documents(spark, large_shop):
-    scored = toxicity_scores(spark, large_shop).where("held_out").join(read_table(spark, large_shop, "labels"), "doc_id")
+    labels = read_table(spark, large_shop, "labels")
+    scored = toxicity_scores(spark, large_shop).where("held_out").join(labels, "doc_id")
     scores, predicted, toxic = np.array(rows_of(scored, "score predicted toxic")).T
     assert (scores[toxic == 1, None] > scores[toxic == 0]).mean() > 0.93
     assert predicted[toxic == 1].mean() > 0.8 and predicted[toxic == 0].mean() < 0.03
