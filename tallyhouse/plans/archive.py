@@ -57,7 +57,7 @@ def closed_store_archive(spark: SparkSession, source: Source, output: Location |
 
 
 def _place_rows(spark: SparkSession, shop: Shop) -> dict[Table, DataFrame]:
-    """Each table's distinct rows with `retired`, `archived` and `working`; children first, as they pull parents along."""
+    """Each table's distinct rows with `retired`, `archived` and `working`. Children pull their parents along."""
     placed: dict[Table, DataFrame] = {}
 
     def place(table: Table) -> DataFrame:

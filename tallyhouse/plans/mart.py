@@ -17,7 +17,7 @@ SALES = "fact_sales"
 
 
 def sales_mart(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
-    """Publish `fact_sales`, one costed row per line of a live order, with `dim_store`, `dim_product` and `dim_customer`.
+    """Publish `fact_sales`, a costed row per line of a live order, with `dim_store`, `dim_product`, `dim_customer`.
 
     Each line carries its share of the order's discount, exact to the cent, and its accepted returns, so
     any sum over the fact counts every amount once. An id that matches no dimension row is null. The cost,

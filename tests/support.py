@@ -22,6 +22,9 @@ from tallyhouse.sources import files
 
 Rows = Sequence[Mapping[str, object]]
 
+# A cross join, row-wise Python, or a window over a whole table in one task.
+UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+
 PLAIN_VALUES = {
     schema.ID: 1,
     schema.MONEY: 0,
@@ -89,6 +92,11 @@ def rows_of(result: DataFrame, columns: str | None = None) -> list[tuple]:
     return plain(zip(*(column.to_pylist() for column in selected.toArrow().columns), strict=True))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def plain(rows: Iterable[tuple]) -> list[tuple]:
     """Rows with their decimals as floats."""
     return [tuple(float(value) if isinstance(value, Decimal) else value for value in row) for row in rows]

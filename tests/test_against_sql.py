@@ -5,14 +5,15 @@ Results are compared on realistic, awkward and empty tables.
 
 import re
 import tomllib
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.jobs import all_jobs
 from tallyhouse.statements import has_statement, statement
-from tests.support import ask, assert_same_rows, rows_of
+from tests.support import UNSCALABLE, ask, assert_same_rows, plan_of, rows_of
 
 JOBS = all_jobs()
 SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
@@ -22,9 +23,24 @@ SESSIONS = {"rough_shop": "at_scale", "medium_shop": "spark", "empty_shop": "spa
 
 
 @pytest.fixture(scope="module")
-def results(request):
-    """The column types and rows of the selected cases, started together because each is far too small for the cores."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+def plan_faults():
+    """What is wrong with the plan of each table that a job writes, be it an intermediate one or a stream's batch."""
+    faults, write = [], DataFrameWriter.parquet
+
+    def inspect_and_write(writer, *arguments, **options):
+        faults.append(re.findall(UNSCALABLE, plan_of(writer._df)))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        yield faults
+
+
+@pytest.fixture(scope="module")
+def results(request, plan_faults):
+    """The column types and rows of the selected cases, started together because each is too small for the cores."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [test.callspec.params for test in tests if hasattr(test, "callspec")]
     pool = ThreadPoolExecutor(max_workers=6)
 
     def run(name, session, folder):
@@ -54,3 +70,8 @@ def test_job_has_its_columns_and_one_row_per_key(results, name, shop):
     assert types == [(column, kind.replace("money", "decimal(18,2)")) for column, kind in columns.items()]
     places = [list(columns).index(column) for column in SHAPES[name]["key"]]
     assert len({tuple(row[place] for place in places) for row in rows}) == len(rows) > 0
+
+
+def test_no_step_of_any_job_has_an_unscalable_plan(results, plan_faults):
+    wait(results.values())
+    assert not any(plan_faults)

@@ -130,7 +130,8 @@ def test_every_eligible_promotion_has_the_same_chance(request, spark, shop, aske
 def test_promotions_that_an_order_cannot_use_do_not_change_its_picks(spark, tmp_path):
     running = {"start_date": date(2024, 1, 1), "end_date": date(2024, 2, 1)}
     usable = [{"promo_id": 1000 * n, "min_spend": n % 3, **running} for n in range(9)]
-    expired = [{"promo_id": 7 * n + 1, "start_date": date(2020, 1, 1), "end_date": date(2020, 2, 1)} for n in range(140)]
+    long_ago = {"start_date": date(2020, 1, 1), "end_date": date(2020, 2, 1)}
+    expired = [{"promo_id": 7 * n + 1, **long_ago} for n in range(140)]
     too_dear = [{"promo_id": -n - 1, "min_spend": 99, **running} for n in range(140)]
     orders = [{"order_id": n, "order_subtotal": 5} for n in range(200)]
     few, many = (

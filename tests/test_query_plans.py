@@ -1,8 +1,6 @@
 """The shape of the plans at a scale where nothing is small enough to broadcast."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 
@@ -15,22 +13,15 @@ from tallyhouse.orders.offers import eligible_pairs
 from tallyhouse.quality.audits import order_total_reconciliation
 from tallyhouse.sources.bucketed import bucket_by_order
 from tallyhouse.sources.shop import open_shop
+from tests.support import UNSCALABLE, plan_of
 
 REPORTING_PACKAGES = ("tallyhouse.analytics", "tallyhouse.quality", "tallyhouse.orders", "tallyhouse.campaigns")
 REPORTS = {name: job for name, job in all_jobs().items() if job.__module__.startswith(REPORTING_PACKAGES)}
 
 
-def plan_of(result):
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue()
-
-
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_cross_join_row_wise_python_or_window_in_one_task(at_scale, tea_shop, name):
-    plan = plan_of(REPORTS[name](at_scale, tea_shop))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+    assert not re.search(UNSCALABLE, plan_of(REPORTS[name](at_scale, tea_shop)))
 
 
 def test_filters_and_columns_reach_the_scan(at_scale, tea_shop):
@@ -39,8 +30,9 @@ def test_filters_and_columns_reach_the_scan(at_scale, tea_shop):
     assert "ReadSchema: struct<customer_id:bigint,order_status:string>" in plan
 
 
-def test_the_best_sellers_lines_are_split_in_the_join_with_products(at_scale, rough_shop):
-    report = store_margin(at_scale, rough_shop)
+@pytest.mark.parametrize("name", ["store_margin", "allocate_discounts", "store_monthly_contribution"])
+def test_the_best_sellers_lines_are_split_in_the_join_with_products(at_scale, rough_shop, name):
+    report = REPORTS[name](at_scale, rough_shop)
     report.collect()
     assert re.search(r"Join\(skew=true\) \[product_id", plan_of(report))
 

@@ -13,6 +13,7 @@ from tests.support import land, table, task_metrics
 
 BATCHES = 40
 BATCH_ROWS = 100
+STATIC_TABLES = {"store_orders", "order_items", "payments", "order_returns", "products", "promotions"}
 
 # Each job's streamed table, and a row of it from a running number and the key that the job keeps track of.
 STREAMS = {
@@ -30,16 +31,19 @@ def rows_read(spark, tmp_path_factory):
     session = spark.newSession()
     for name, value in {**STATE_SETTINGS, BATCH_BYTES_SETTING: "1", "spark.sql.shuffle.partitions": "1"}.items():
         session.conf.set(name, value)
+    # Parquet skips by the page, so pages are scaled down with the batches.
+    session.conf.set("parquet.page.row.count.limit", "5")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.codegen.wholeStage", "false")
 
     def run(name, folder):
         streamed, row = STREAMS[name]
-        for static in {"store_orders", "order_items", "payments", "order_returns", "products", "promotions"} - {streamed}:
+        for static in STATIC_TABLES - {streamed}:
             land(folder, static, table("", ()))
         for batch in range(BATCHES):
             keys = [*range(batch * BATCH_ROWS, (batch + 1) * BATCH_ROWS - 1), batch]
-            os.utime(land(folder, streamed, [row(*pair) for pair in enumerate(keys, batch * BATCH_ROWS)]), (batch, batch))
+            landed = land(folder, streamed, [row(*pair) for pair in enumerate(keys, batch * BATCH_ROWS)])
+            os.utime(landed, (batch, batch))
         all_jobs()[name](session, folder, folder / "output")
         return json.loads((folder / "output" / "_stream" / "metadata").read_text())["id"]
 

@@ -36,7 +36,8 @@ def test_a_delivery_is_checked_against_the_stored_rows_and_appended_once(spark,
     counts = {name: rest for name, *rest in report}
     assert counts["customers"] == [4, 1, 2, 1, 8, 4] and counts["store_orders"] == [3, 0, 1, 2, 11, 6]
     assert counts["payments"] == [2, 0, 1, 1, 9, 5] and counts["stores"] == [0, 0, 0, 0, 0, 3]
-    assert sorted(rows_of(OutputFolder(spark, database).read("quarantine/customers"), "customer_id reasons delivery")) == [
+    quarantine = OutputFolder(spark, database).read("quarantine/customers")
+    assert sorted(rows_of(quarantine, "customer_id reasons delivery")) == [
         (0, "duplicate:email", "2024-02-01"),
         (3, "duplicate:customer_id", "2024-02-01"),
     ]
@@ -53,9 +54,10 @@ def test_a_folder_without_tables_is_not_recorded_as_a_delivery(spark, tmp_path):
 
 def test_a_checkout_and_a_settled_refund_reach_the_reports_despite_a_stop(spark, tea_shop, tmp_path, monkeypatch):
     """Three units of tea at 10 that cost 4 each are bought, and two that were bought at 10 come back."""
+    placed = datetime(2024, 2, 5)
     new = write_shop(
         tmp_path / "new",
-        checkouts=table("checkout_id order_datetime basket", (1, datetime(2024, 2, 5), [(1, 3, 1)]), (2, datetime(2024, 2, 5), [])),
+        checkouts=table("checkout_id order_datetime basket", (1, placed, [(1, 3, 1)]), (2, placed, [])),
         order_returns=table("return_id order_id return_status", (3, 1, "approved")),
         return_items=table("return_item_id return_id order_item_id return_quantity refund_amount", (3, 3, 1, 2, None)),
     )
@@ -103,7 +105,8 @@ def test_both_halves_of_an_archived_shop_are_whole_databases(spark, tmp_path):
         payments=table("order_id", (2,), (2,)),
     )
     moved = [("stores", 3), ("products", 2), ("store_orders", 2), ("order_items", 2), ("payments", 1)]
-    others = [("stores", 2, "pinned"), ("products", 1, "pinned"), ("customers", 1, "copied"), ("categories", 1, "copied")]
+    others = [("stores", 2, "pinned"), ("products", 1, "pinned")]
+    others += [("customers", 1, "copied"), ("categories", 1, "copied")]
     manifest = closed_store_archive(spark, shop, tmp_path / "split")
     assert_same_rows(rows_of(manifest), [*((*row, "moved") for row in moved), *others])
     for half, size in (("archive", 9), ("working", 8)):
