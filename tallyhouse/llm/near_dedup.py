@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import owners_of, run_bounds
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.sketches import band_keys, shingle_sets, similarity_sketches
-from tallyhouse.llm.tables import attach, one_row_per_id, utf8
+from tallyhouse.llm.tables import attach, one_row_per_id, shuffled, utf8
 from tallyhouse.llm.tasks import Batches, map_partitions, map_shards, sliced
 from tallyhouse.llm.texts import Texts
 from tallyhouse.sources.scratch import materialize, materialize_outcome
@@ -67,7 +67,7 @@ def _group(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketched = materialize(map_partitions(texts, partial(_sketch, similarity), schema))
     representatives = materialize(sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")))
     members = materialize_outcome(_bucket_members, sketched.join(representatives, F.expr("doc_id = node"), "left_semi"))
-    candidates = materialize(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    candidates = materialize(_texts_of(members, texts))
 
     groups = connected_components(_verify(_star_tiles(members, similarity), candidates, similarity))
     tiles = materialize_outcome(_remaining_tiles, members, groups, candidates, similarity)
@@ -79,6 +79,10 @@ def _group(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return linked.join(groups, "node", "left").select("doc_id", "n_shingles", component_id)
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(shuffled(members.select("doc_id").distinct()), "doc_id", "left_semi")
+
+
 def _sketch(similarity: Similarity, batches: Batches) -> Iterator[tuple]:
     for batch in sliced(batches):
         sets = shingle_sets(Texts.of(batch["text"]), similarity.shingle_words)
@@ -123,10 +127,9 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame, texts: DataFrame, si
     placed = placed.selectExpr("bucket", "doc_id", "n_shingles", "load", "coalesce(component, doc_id) AS component")
     doubtful = materialize(placed.join(materialize(_divided_buckets(placed).select("bucket", "smallest")), "bucket"))
 
-    doubtful_texts = texts.join(doubtful.select("doc_id").distinct(), "doc_id", "left_semi")
     most_shared = F.col("n_shingles") - F.coalesce("own_shingles", F.lit(0))
     least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_shared, F.lit(0))
-    counted = doubtful.join(_count_own_shingles(doubtful_texts, similarity), "doc_id", "left")
+    counted = doubtful.join(_count_own_shingles(_texts_of(doubtful, texts), similarity), "doc_id", "left")
     viable = materialize(counted.where(100 * most_shared >= similarity.percent * least_union))
 
     left = viable.join(materialize(_divided_buckets(viable).drop("smallest")), "bucket")
@@ -172,7 +175,8 @@ def _count_own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges between the components of a tile's rows, wherever a row that `probes` is similar enough to another."""
-    return map_shards(tiles.join(texts, "doc_id"), "tile", partial(_links_in_shard, similarity), "a long, b long")
+    filled = texts.join(shuffled(tiles), "doc_id")
+    return map_shards(filled, "tile", partial(_links_in_shard, similarity), "a long, b long")
 
 
 def _links_in_shard(similarity: Similarity, shard: pa.RecordBatch) -> np.ndarray:

@@ -23,11 +23,19 @@ def columns_except(rows: DataFrame, *names: str) -> list[Column]:
     return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns if name.lower() not in names]
 
 
+def shuffled(findings: DataFrame) -> DataFrame:
+    """Findings as the smaller side of a join with texts. They grow with the corpus, so they are never broadcast.
+
+    They are hashed partition by partition instead, which also spares the texts a sort.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def attach(rows: DataFrame, findings: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows with the columns of their finding, or nulls. These replace any columns of the same names."""
     added = [name for name in findings.columns if name != key]
     own = columns_except(rows, *added)
-    return rows.select(own).join(findings, key, "left").select(*own, *added)
+    return rows.select(own).join(shuffled(findings), key, "left").select(*own, *added)
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
