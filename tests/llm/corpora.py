@@ -32,7 +32,7 @@ CLASHING_NAMES = (
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
-    """A DataFrame of tuples, made without a round through Python workers."""
+    """A DataFrame of tuples, which no Python worker has to read."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(layout.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, layout))
