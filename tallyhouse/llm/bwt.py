@@ -1,8 +1,9 @@
 """The Burrows-Wheeler transform and common prefixes of a string collection, built column by column.
 
-This is the construction of Bauer, Cox, Rosone and Sciortino (2012). Step `j` inserts the suffix of
-length `j` of every string at once. Between steps only one row number per string stays in memory; the
-partial transform and its prefix lengths lie in a file that is written once and read once, front to back.
+This is the construction of Bauer, Cox, Rosone and Sciortino (2012). The strings lie below each other,
+and each step takes one column, from right to left, and inserts its symbol of every string at once.
+Between steps only one row number per string stays in memory; the partial transform and its prefix
+lengths lie in a file that is written once and read once, front to back.
 """
 
 from collections.abc import Iterator
@@ -33,23 +34,19 @@ def build_transform(strings: Texts, work_folder: str) -> Transform:
     present = np.bincount(strings.data, minlength=256) > 0
     coded = np.cumsum(present).astype(np.min_scalar_type(present.sum()))[strings.data]
     lengths = np.diff(strings.bounds)
-
-    def column(active: np.ndarray, step: int) -> np.ndarray:
-        symbols = np.full(len(active), END, coded.dtype)
-        longer = lengths[active] > step
-        symbols[longer] = coded[strings.bounds[active[longer] + 1] - step - 1]
-        return symbols
-
-    rows = active = np.arange(len(strings))
-    symbols, longest = column(active, 0), lengths.max(initial=0)
+    rows = active = np.zeros(0, np.int64)
+    longest = lengths.max(initial=0)
     with _tape(work_folder) as tape:
-        tape.write(Transform(symbols, np.zeros(len(strings), np.min_scalar_type(longest))))
-        for step in range(1, longest + 1):
-            partial, unfinished = tape.read(), symbols != END
-            rows, to_previous, to_next = _extend(partial, rows[unfinished], len(strings))
+        tape.write(Transform(*(np.zeros(len(strings), kind) for kind in (coded.dtype, np.min_scalar_type(longest)))))
+        for column in reversed(range(longest)):
+            # A string joins at its last column. Until then its row, that of its empty suffix, holds END.
+            joining = np.flatnonzero(lengths == column + 1)
+            partial = tape.read()
+            partial.symbols[joining] = coded[strings.bounds[joining] + column]
+            rows, to_previous, to_next = _extend(partial, np.concatenate((joining, rows)))
             order = np.argsort(rows)
-            rows, active = rows[order], active[unfinished][order]
-            symbols = column(active, step)
+            rows, active = rows[order], np.concatenate((joining, active))[order]
+            symbols = coded[strings.bounds[active] + column - 1] if column else END
             tape.write(_insert(partial, rows, symbols, to_previous[order], to_next[order]))
         return tape.read()
 
@@ -68,7 +65,7 @@ def suffix_array(transform: Transform, strings: Texts) -> np.ndarray:
     return starts
 
 
-def _extend(partial: Transform, rows: np.ndarray, string_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _extend(partial: Transform, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where the suffixes in the ascending `rows` belong once a symbol longer, and what they share with neighbours.
 
     The neighbours of `cS` extend the nearest rows above and below `S` that have the symbol `c`. With
@@ -82,8 +79,8 @@ def _extend(partial: Transform, rows: np.ndarray, string_count: int) -> tuple[np
     ranks[np.argsort(symbols, kind="stable")] = np.flatnonzero(extended.take(by_symbol))
 
     above, below = by_symbol.take(ranks - 1, mode="clip"), by_symbol.take(ranks + 1, mode="clip")
-    finished = string_count - len(rows)
-    return string_count + ranks - finished, _shared(partial, above, rows), _shared(partial, rows, below)
+    # The rows with END, one for each string that has not joined, come first in rank but extend to no suffix.
+    return ranks + len(rows), _shared(partial, above, rows), _shared(partial, rows, below)
 
 
 def _shared(partial: Transform, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -96,7 +93,7 @@ def _shared(partial: Transform, upper: np.ndarray, lower: np.ndarray) -> np.ndar
 
 
 def _insert(
-    partial: Transform, rows: np.ndarray, symbols: np.ndarray, to_previous: np.ndarray, to_next: np.ndarray
+    partial: Transform, rows: np.ndarray, symbols: np.ndarray | int, to_previous: np.ndarray, to_next: np.ndarray
 ) -> Transform:
     size = len(partial.symbols) + len(rows)
     old = np.ones(size, bool)
@@ -117,15 +114,17 @@ class _Tape:
 
     def write(self, transform: Transform) -> None:
         self._step += 1
-        self._layout = [(part.nbytes, part.dtype) for part in transform]
+        self._layout = [(len(part), part.dtype) for part in transform]
         with self._storage.open_output_stream(f"{self._folder}/{self._step}", compression=None) as stream:
             for part in transform:
                 stream.write(part)
 
     def read(self) -> Transform:
         path = f"{self._folder}/{self._step}"
+        transform = Transform(*(np.empty(size, kind) for size, kind in self._layout))
         with self._storage.open_input_stream(path, compression=None) as stream:
-            transform = Transform(*(np.frombuffer(stream.read(size), kind) for size, kind in self._layout))
+            if any(stream.readinto(part) < part.nbytes for part in transform if len(part)):
+                raise OSError(f"{path} ends too early")
         self._storage.delete_file(path)
         return transform
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import flatten_structs, gram_hashes, mix, ranges, run_bounds, sliding_minimum
-from tallyhouse.llm.tables import utf8
+from tallyhouse.llm.tables import shuffled, utf8
 from tallyhouse.llm.tasks import Batches, map_partitions, map_shards, sliced
 from tallyhouse.llm.texts import Texts
 from tallyhouse.session import shuffle_partitions
@@ -51,6 +51,10 @@ class Windows:
     size: int
     gram: int
 
+    def finer(self) -> "Windows":
+        """The same windows with longer grams, so that fewer unequal ones share an anchor."""
+        return replace(self, gram=self.size - (self.size - self.gram) // 3)
+
     def cut(self, texts: Texts) -> Stretches:
         """Divide the windows of each text into runs of bounded length that share an anchor."""
         if self.of_words:
@@ -91,7 +95,7 @@ def shared_stretches(docs: DataFrame, windows: Windows, crowd: int = CROWD) -> D
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), utf8())
     stretches, settled = materialize_outcome(_recurring_stretches, texts, windows), []
-    for gram in (windows.size - (windows.size - windows.gram) // 3, windows.size, None):
+    for finer in (windows.finer(), replace(windows, gram=windows.size), None):
         crowded = materialize(stretches.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"))
         if crowded.isEmpty():
             break
@@ -101,9 +105,7 @@ def shared_stretches(docs: DataFrame, windows: Windows, crowd: int = CROWD) -> D
             {"anchor": F.xxhash64("doc_id", "start"), "has_twin": F.lit(True), "is_later": F.lit(True)}
         )
         settled += [later, stretches.join(crowded, "anchor", "left_anti").withColumn("is_later", F.lit(False))]
-        stretches = firsts
-        if gram:
-            stretches = materialize(map_partitions(firsts, partial(_cut_again, replace(windows, gram=gram)), _STRETCH))
+        stretches = materialize(map_partitions(firsts, partial(_cut_again, finer), _STRETCH)) if finer else firsts
     return reduce(DataFrame.unionByName, settled, stretches.withColumn("is_later", F.lit(False)))
 
 
@@ -121,7 +123,7 @@ def _recurring_stretches(texts: DataFrame, windows: Windows) -> DataFrame:
     marks = map_shards(parcels, "bucket", _recurring_marks, "doc_id long, start int, length int, anchor long")
     in_order = F.sort_array(F.collect_list(F.struct("start", "length", "anchor"))).alias("marks")
     by_document = materialize(marks.repartition("doc_id").groupBy("doc_id").agg(in_order))
-    return map_partitions(texts.join(by_document, "doc_id"), _copy_out, _STRETCH)
+    return map_partitions(texts.join(shuffled(by_document), "doc_id"), _copy_out, _STRETCH)
 
 
 def _send_marks(windows: Windows, buckets: int, batches: Batches) -> Iterator[tuple]:

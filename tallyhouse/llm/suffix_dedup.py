@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import flatten_structs, merge_spans, struct_lists, totals
+from tallyhouse.llm.arrays import bounds_of, flatten_structs, merge_spans, ranges, struct_lists, totals
 from tallyhouse.llm.bwt import build_transform, suffix_array
 from tallyhouse.llm.stretches import CROWD, Windows, shared_stretches, spans_by_document
 from tallyhouse.llm.tables import attach, one_row_per_id, utf8
@@ -48,34 +48,36 @@ def _find_repeats(docs: DataFrame, length: int, folder: str, crowd: int) -> Data
     windows = Windows(of_words=False, size=length, gram=max(_SHORTEST_LENGTH, length // 3))
     stretches = shared_stretches(docs, windows, crowd)
     compared = stretches.where("NOT is_later").select("anchor", "doc_id", "start", "text")
-    search = partial(_repeats_in_shard, length, folder)
+    search = partial(_repeats_in_shard, windows, folder)
     found = map_shards(compared, "anchor", search, "doc_id long, start int, end int", _SHARD_BYTES)
     copies = stretches.where("is_later").selectExpr("doc_id", "start", "start + octet_length(text) AS end")
     return spans_by_document(found.union(copies).repartition("doc_id"))
 
 
-def _repeats_in_shard(length: int, folder: str, shard: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _repeats_in_shard(windows: Windows, folder: str, shard: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     _, distinct = np.unique(shard["text"].dictionary_encode().indices.to_numpy(), return_index=True)
-    members = distinct[_may_repeat(shard.take(distinct), length)]
-    collection = Texts.of(shard["text"].take(members))
-    repeats = _later_occurrences(collection, length, folder)
-    strings, starts, ends = merge_spans(repeats, repeats + length, collection.bounds)
+    texts = Texts.of(shard["text"].take(distinct))
+    starts, ends = _comparable_parts(texts, windows.finer())
+    places = ranges(starts, ends - starts)
+    repeats = places[_later_occurrences(Texts(texts.data[places], bounds_of(ends - starts)), windows.size, folder)]
+    strings, starts, ends = merge_spans(repeats, repeats + windows.size, texts.bounds)
 
     # Equal stretches enter the collection once; all but the first are repeats from end to end.
     copies = np.delete(np.arange(len(shard)), distinct)
-    rows = np.concatenate((members[strings], copies))
-    starts = np.concatenate((starts - collection.bounds[strings], np.zeros_like(copies)))
-    ends = np.concatenate((ends - collection.bounds[strings], np.diff(Texts.of(shard["text"]).bounds)[copies]))
+    rows = np.concatenate((distinct[strings], copies))
+    starts = np.concatenate((starts - texts.bounds[strings], np.zeros_like(copies)))
+    ends = np.concatenate((ends - texts.bounds[strings], np.diff(Texts.of(shard["text"]).bounds)[copies]))
     origins = shard["start"].to_numpy()[rows]
     return shard["doc_id"].to_numpy()[rows], origins + starts, origins + ends
 
 
-def _may_repeat(distinct: pa.RecordBatch, length: int) -> np.ndarray:
-    """Stretches that share their anchor, or in which the part that all their windows cover stands twice."""
-    _, groups, sizes = np.unique(distinct["anchor"].to_numpy(), return_inverse=True, return_counts=True)
-    middles = ((text, text[len(text) - length : length]) for text in distinct["text"].to_pylist())
-    return (sizes[groups] > 1) | np.array([text.find(middle) < text.rfind(middle) for text, middle in middles], bool)
+def _comparable_parts(texts: Texts, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of the texts whose windows share an anchor with other windows; no others can be repeated."""
+    cut = windows.cut(texts)
+    _, groups, sizes = np.unique(cut.anchors, return_inverse=True, return_counts=True)
+    wanted, starts = (sizes[groups] > 1) | cut.echoes, texts.bounds[cut.rows] + cut.starts
+    return merge_spans(starts[wanted], (starts + cut.lengths)[wanted], texts.bounds)[1:]
 
 
 def _later_occurrences(collection: Texts, length: int, folder: str) -> np.ndarray:
