@@ -1,7 +1,7 @@
 """Submitting independent Spark jobs together, so that one job's tail does not idle the cluster."""
 
-from collections.abc import Callable, Collection, Hashable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Hashable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -12,10 +12,26 @@ Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 
-def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]) -> dict[Item, Result]:
-    """Run `job` for each of a handful of items and wait for all. The first failure is raised."""
+def in_parallel(
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Collection[Item],
+    after: Callable[[Item], Iterable[Item]] = lambda _: (),
+) -> dict[Item, Result]:
+    """Run `job` for each of a handful of items and wait for all. The first failure is raised.
+
+    `after` names the earlier items that an item has to wait for.
+    """
+    futures: dict[Item, Future] = {}
+
+    def run(item: Item) -> Result:
+        for earlier in after(item):
+            futures[earlier].result()
+        return job(item)
+
     with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
-        futures = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items}
+        for item in items:
+            futures[item] = pool.submit(copy_context().run, inheritable_thread_target(spark)(run), item)
         return {item: future.result() for item, future in futures.items()}
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.columns import first_label, literal, named
 from tallyhouse.operators.parallel import in_parallel
 from tallyhouse.operators.rows import stack
-from tallyhouse.schema import DATABASE, TABLES, TIERS, Table
+from tallyhouse.schema import DATABASE, TABLES, Table
 from tallyhouse.sources.outputs import Location, OutputFolder
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.shop import TABLES_LABEL, Shop, Source, open_shop
@@ -60,19 +60,17 @@ def _place_rows(spark: SparkSession, shop: Shop) -> dict[Table, DataFrame]:
     """Each table's distinct rows with `retired`, `archived` and `working`. Children pull their parents along."""
     placed: dict[Table, DataFrame] = {}
 
-    def place(table: Table) -> DataFrame:
+    def place(table: Table) -> None:
         key, rows = table.primary_key, _with_retirement(shop, table)
-        referring = [placed[child] for child in DATABASE if any(f.parent == table.name for f in child.foreign_keys)]
         places = {"archived": "retired", "working": "NOT retired"}
-        if referring:
-            needs = stack(child.select(key, *places) for child in referring)
+        if table.children:
+            needs = stack(placed[child].select(key, *places) for child in table.children)
             needed = named(**{f"needed_{name}": f"bool_or({name})" for name in places})
             rows = rows.join(needs.groupBy(key).agg(*needed), key, "left")
             places = {name: f"{own} OR needed_{name} IS TRUE" for name, own in places.items()}
-        return materialize(rows.select(*table.columns, "retired", *named(**places)).distinct())
+        placed[table] = materialize(rows.select(*table.columns, "retired", *named(**places)).distinct())
 
-    for tier in reversed(TIERS):
-        placed |= in_parallel(spark, place, tier)
+    in_parallel(spark, place, DATABASE[::-1], after=lambda table: table.children)
     return placed
 
 

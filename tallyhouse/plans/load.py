@@ -9,10 +9,10 @@ from tallyhouse.functions.columns import literal, named
 from tallyhouse.operators.parallel import in_parallel, together
 from tallyhouse.operators.rows import id_ranges, stack
 from tallyhouse.quality.screening import VALID, Screening
-from tallyhouse.schema import DATABASE, ID, ORDER_ITEMS, TIERS, Table
+from tallyhouse.schema import DATABASE, ID, ORDER_ITEMS, Table
 from tallyhouse.sources import files
 from tallyhouse.sources.outputs import Location, OutputFolder, Version
-from tallyhouse.sources.shop import DATABASE_LABEL, Shop, Source, open_shop, with_declared_columns
+from tallyhouse.sources.shop import DATABASE_LABEL, Shop, Source, open_shop
 
 LOAD_REPORT = "load_report"
 
@@ -90,8 +90,7 @@ def load_tables(version: Version, landed: Shop, stored: Shop | None = None, **ta
         quarantine[f"quarantine/{table.name}"] = rejected.select("rejection.*", *labels)
         counts[table.name] = observation.get
 
-    for tier in TIERS:
-        in_parallel(spark, load, tier)
+    in_parallel(spark, load, DATABASE, after=lambda table: table.parents)
     return version.write_all({**quarantine, LOAD_REPORT: _report(spark, counts, sizes)})[LOAD_REPORT]
 
 
@@ -103,7 +102,7 @@ def _measures(table: Table) -> list[Column]:
 def _tables_with_repeated_ids(landed: Shop) -> set[str]:
     """Look at the primary keys alone, so that only tables that need it are shuffled at full width."""
     ids = stack(
-        with_declared_columns(landed[table.name], table).select(*named(number=str(number), id=table.primary_key))
+        landed[table.name].selectExpr(f"{number} AS number", f"{table.primary_key} AS id")
         for number, table in enumerate(DATABASE)
     )
     numbers = ids.groupBy("number", "id").count().where("count > 1").select("number").distinct()

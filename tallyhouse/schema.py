@@ -93,6 +93,14 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def parents(self) -> list["Table"]:
+        return [TABLES[field.parent] for field in self.foreign_keys]
+
+    @property
+    def children(self) -> list["Table"]:
+        return [table for table in DATABASE if self in table.parents]
+
     @property
     def landed_schema(self) -> T.StructType:
         """The schema of landed files. Spark fills in a default, file by file, where a column is absent."""
@@ -298,12 +306,18 @@ APP_ORDERS = Table(
     ),
 )
 
-# The tables of the database, in tiers whose foreign keys point only to earlier tiers.
-TIERS = (
-    (STORES, CUSTOMERS, CATEGORIES),
-    (PRODUCTS, PROMOTIONS, STORE_ORDERS),
-    (ORDER_ITEMS, PAYMENTS, ORDER_PROMOTIONS, ORDER_RETURNS),
-    (RETURN_ITEMS,),
+# The tables of the database, parents first.
+DATABASE = (
+    STORES,
+    CUSTOMERS,
+    CATEGORIES,
+    PRODUCTS,
+    PROMOTIONS,
+    STORE_ORDERS,
+    ORDER_ITEMS,
+    PAYMENTS,
+    ORDER_PROMOTIONS,
+    ORDER_RETURNS,
+    RETURN_ITEMS,
 )
-DATABASE = tuple(table for tier in TIERS for table in tier)
 TABLES = {table.name: table for table in (*DATABASE, CHECKOUTS, APP_ORDERS)}

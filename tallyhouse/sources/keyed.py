@@ -10,6 +10,8 @@ from tallyhouse.operators.rows import id_ranges
 from tallyhouse.sources.outputs import OutputFolder, Version
 
 MERGE_EVERY = 8
+# Parquet skips by the page, so looking up a stray key costs one page of this many rows in each open version.
+PAGE_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -44,9 +46,9 @@ class KeyedTable:
         since = version.number + 1 - _reach(version.number)
         if taken_in := _covering(version.folder, since):
             merged = self._newest(rows.unionByName(self._stored(version.folder, taken_in)))
-            version.write(self.name, (merged if since else merged.where("NOT _withdrawn")).orderBy(*self.key))
-        else:
-            version.write(self.name, rows.sortWithinPartitions(*self.key))
+            rows = (merged if since else merged.where("NOT _withdrawn")).repartitionByRange(*self.key)
+        paging = dict.fromkeys(("parquet.page.row.count.limit", "parquet.page.size.row.check.min"), PAGE_ROWS)
+        version.write(self.name, rows.sortWithinPartitions(*self.key), **paging)
 
     def _stored(self, folder: OutputFolder, versions: list[Version]) -> DataFrame:
         return folder.read_versions(self.name, versions, f"{self.schema}, _withdrawn boolean, _version int")

@@ -40,9 +40,9 @@ class Version:
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, **options: int) -> DataFrame:
         """Write a table and return it as read back from the files."""
-        rows.write.parquet(self.table_path(name))
+        rows.write.options(**options).parquet(self.table_path(name))
         return self.folder.read_versions(name, [self], rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

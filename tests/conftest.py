@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         # The tests run many short queries, which the optimising JIT compiler only slows down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         "spark.sql.ui.explainMode": "simple",
         # A zone with daylight saving, to show up any job that lets it touch the shop's wall-clock times.
         "spark.sql.session.timeZone": "America/New_York",

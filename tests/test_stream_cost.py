@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyhouse.jobs import all_jobs
+from tallyhouse.sources import keyed
 from tallyhouse.streaming.runner import BATCH_BYTES_SETTING, STATE_SETTINGS
 from tests.support import land, table, task_metrics
 
@@ -31,8 +32,6 @@ def rows_read(spark, tmp_path_factory):
     session = spark.newSession()
     for name, value in {**STATE_SETTINGS, BATCH_BYTES_SETTING: "1", "spark.sql.shuffle.partitions": "1"}.items():
         session.conf.set(name, value)
-    # Parquet skips by the page, so pages are scaled down with the batches.
-    session.conf.set("parquet.page.row.count.limit", "5")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.codegen.wholeStage", "false")
 
@@ -47,7 +46,13 @@ def rows_read(spark, tmp_path_factory):
         all_jobs()[name](session, folder, folder / "output")
         return json.loads((folder / "output" / "_stream" / "metadata").read_text())["id"]
 
-    with task_metrics(spark, tmp_path_factory.mktemp("events")) as tasks, ThreadPoolExecutor(len(STREAMS)) as pool:
+    with (
+        task_metrics(spark, tmp_path_factory.mktemp("events")) as tasks,
+        pytest.MonkeyPatch.context() as patch,
+        ThreadPoolExecutor(len(STREAMS)) as pool,
+    ):
+        # These batches stand for ones of 50,000 rows, and pages are scaled down with them.
+        patch.setattr(keyed, "PAGE_ROWS", keyed.PAGE_ROWS * BATCH_ROWS // 50_000)
         queries = dict(zip(STREAMS, pool.map(run, STREAMS, map(tmp_path_factory.mktemp, STREAMS)), strict=True))
     rows = Counter()
     for job, metrics in tasks:

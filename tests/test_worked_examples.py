@@ -73,7 +73,7 @@ def market(tmp_path_factory):
     return write_shop(
         tmp_path_factory.mktemp("market"),
         stores=table("store_id", (1,)),
-        customers=table("customer_id email", (1, "ann@shop.test"), (2, " Ann@shop.test"), (3, "ann@shop.test"), (4, " ")),
+        customers=table("customer_id email", *enumerate(["ann@shop.test", " Ann@shop.test", "ann@shop.test", " "], 1)),
         products=table("product_id store_id unit_price is_active", (1, 1, 10, 1), (2, 1, 7, 0), (3, 9, 2.5, 1)),
         promotions=table(
             "promo_id promo_type promo_value min_spend start_date end_date",
@@ -98,7 +98,10 @@ def market(tmp_path_factory):
         order_promotions=table("order_id promo_id", (4, 2)),
         order_returns=table("customer_id", (2,)),
         return_items=table(
-            "return_item_id order_item_id return_quantity refund_amount", (1, 10, 2, None), (2, 20, 1, 12), (3, 99, 1, None)
+            "return_item_id order_item_id return_quantity refund_amount",
+            (1, 10, 2, None),
+            (2, 20, 1, 12),
+            (3, 99, 1, None),
         ),
         checkouts=table(
             "checkout_id order_datetime received_at order_status voided shipping_fee tax_rate promo_slots"
