@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import EDGES_PER_TASK, connected_components
-from tallyhouse.llm.tables import attach
+from tallyhouse.llm.tables import attach, shuffled
 from tallyhouse.llm.tasks import Batches, map_partitions
 from tallyhouse.llm.texts import decode_text
 from tallyhouse.sources.scratch import materialize, materialize_outcome
 
 ALLOW, BLOCK = "allow", "block"
 
+_BROADCAST_RULE_BYTES = 4 << 20
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 # Comments and raw text are matched too, outside the group, so that tags inside them are passed over.
 _ALIAS_TAGS = (
@@ -62,19 +63,23 @@ def _decide(addresses: DataFrame, links: DataFrame, rules: DataFrame, edges_per_
     ruled = materialize(_best_rules(addresses, materialize(rules)))
 
     families = connected_components(links.select(_node("a").alias("a"), _node("b").alias("b")), edges_per_task)
-    related = addresses.join(families, _node("address") == F.col("node")).select("address", "component")
+    related = addresses.join(shuffled(families), _node("address") == F.col("node"))
+    related = materialize(related.join(shuffled(ruled), "address", "left"))
     # "allow" sorts before "block", which gives it precedence.
-    leading = related.join(ruled, "address").groupBy("component").agg(F.min(F.struct("verdict", "rule")).alias("lead"))
-    inherited = related.join(ruled, "address", "left_anti").join(materialize(leading), "component")
+    lead = F.min(F.struct("verdict", "rule")).alias("lead")
+    leading = materialize(related.where("rule IS NOT NULL").groupBy("component").agg(lead))
+    inherited = related.where("rule IS NULL").join(shuffled(leading), "component")
     inherited = inherited.selectExpr("address", "lead.verdict", "lead.rule AS alias_rule")
     return ruled.unionByName(inherited, allowMissingColumns=True)
 
 
 def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Join each address to the rules by its parent domains, of which no rule names more than `depth` labels."""
-    depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    labels, length = F.size(F.split("domain", r"\.")), F.octet_length(F.concat("domain", "prefix"))
+    depth, size = rules.agg(F.coalesce(F.max(labels), F.lit(1)), F.coalesce(F.sum(length), F.lit(0))).first()
     parts = addresses.select("address", _part("address", 1).alias("host"), _part("address", 2).alias("path"))
-    domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, depth + 1))))
+    domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -count) for count in range(1, depth + 1))))
+    rules = F.broadcast(rules) if size <= _BROADCAST_RULE_BYTES else shuffled(rules)
     fitting = parts.withColumn("domain", F.explode(domains)).join(rules, "domain").where("startswith(path, prefix)")
     rule = F.concat("domain", "prefix")
     best = F.min(F.struct(-F.length(rule), "verdict", rule.alias("rule"))).alias("best")
