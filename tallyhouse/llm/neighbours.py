@@ -105,14 +105,18 @@ def _best_in_tile(shard: pa.Table, block: pa.Table, tables: HashTables | None, d
     ids, vectors = _matrix(shard.sort_by("vec_id"), dimensions)
     query_ids, queries = _matrix(block, dimensions)
     met = tables.candidates(vectors, queries) if tables and len(ids) else repeat(np.arange(len(ids)))
+    # Single precision rules out the candidates that lie further behind than its rounding can explain.
+    rough = (vectors / np.linalg.norm(vectors, axis=1).max(initial=0)).astype(np.float32)
+    slack = 2 * (dimensions + 2) * np.finfo(np.float32).eps
     results = [(query_ids[:0], ids[:0], np.zeros(0))]
     for query_id, query, rows in zip(query_ids, queries, met, strict=False):
         rows = rows[ids[rows] != query_id]
+        if len(rows) > count:
+            estimates = rough.take(rows, axis=0) @ (query / np.linalg.norm(query)).astype(np.float32)
+            rows = rows[estimates >= np.partition(estimates, -count)[-count] - slack]
         # Unlike a matrix product, this rounds equal vectors alike wherever they stand, so that ties stay ties.
-        scores = np.einsum("vd,d->v", vectors.take(rows, axis=0), query)
-        least = np.partition(scores, -count)[-count] if len(scores) > count else -np.inf
-        leading = np.flatnonzero(scores >= least)
-        best = leading[np.argsort(-scores[leading], kind="stable")[:count]]
+        scores = np.einsum("vd,d->v", vectors[rows], query)
+        best = np.argsort(-scores, kind="stable")[:count]
         results.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*results, strict=True)], ["query_id", "vec_id", "score"])
 
