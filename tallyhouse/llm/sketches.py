@@ -51,7 +51,7 @@ def similarity_sketches(sets: Sets, size: int) -> np.ndarray:
     earliest throw that reached it. After `size` throws, each further throw aims at one bin, so every bin
     of a non-empty set is sure to fill. A set stops when it is full, which takes a long text one or two throws.
     """
-    sketches = np.full((len(sets.bounds) - 1, size), EMPTY)
+    sketches = np.full((len(sets.bounds) - 1, size), EMPTY, np.uint64)
     counts = np.diff(sets.bounds)
     unfilled = np.flatnonzero(counts)
     elements, first_bins = sets.elements, owners_of(sets.bounds) * size
