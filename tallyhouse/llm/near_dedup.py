@@ -30,7 +30,7 @@ from tallyhouse.llm.texts import Texts
 from tallyhouse.sources.scratch import materialize, materialize_outcome
 
 # What a document adds to a tile besides its shingles, so that a tile of tiny documents is bounded too.
-_ROW_LOAD = 100
+_ROW_LOAD = 2000
 
 
 @dataclass(frozen=True)

@@ -31,7 +31,7 @@ def edited(dice, words, edits):
     return copy
 
 
-@pytest.mark.parametrize("similarity", [Similarity(85), Similarity(80, tile_load=3000)])
+@pytest.mark.parametrize("similarity", [Similarity(85), Similarity(80, tile_load=30_000)])
 def test_groups_match_all_pairs_also_for_chains_and_families_without_a_centre(spark, similarity):
     dice = random.Random(similarity.percent)
     family, boilerplate, long = random_words(dice, 120), random_words(dice, 80), random_words(dice, 90_000)
