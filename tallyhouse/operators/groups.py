@@ -61,17 +61,23 @@ class Groups:
     def lookup(self, rows: DataFrame, per_group: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Join each row to its group's row in `per_group`; `how` is "inner" or one of the left joins.
 
-        The rows of a hot group are salted by a hash of the `spread_by` columns, and its one row in
-        `per_group` is repeated for every salt.
+        The rows of a hot group are `salted` by the `spread_by` columns.
         """
         if not self.hot:
             return rows.join(per_group, list(self.key), how)
+        salted, repeated = self.salted(rows, per_group, spread_by)
+        return salted.join(repeated, [*self.key, "_salt"], how).drop("_salt")
+
+    def salted(self, rows: DataFrame, per_group: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
+        """Add a `_salt` that divides a hot group's rows by a hash, and repeat its rows in `per_group` for each salt."""
+        if not self.hot:
+            return rows.withColumn("_salt", F.lit(0)), per_group.withColumn("_salt", F.lit(0))
         salts = shuffle_partitions(rows.sparkSession)
         # Equal numbers of different types hash differently, and both sides must agree on what is hot.
         per_group = per_group.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in self.key})
         salted = rows.select("*", *named(_salt=f"if({self._is_hot}, pmod(hash({spread_by}), {salts}), 0)"))
         repeated = per_group.select("*", *named(_salt=f"explode(sequence(0, if({self._is_hot}, {salts - 1}, 0)))"))
-        return salted.join(repeated, [*self.key, "_salt"], how).drop("_salt")
+        return salted, repeated
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Partition the rows by the key once, so that the steps that follow on it need no shuffle of their own.

@@ -1,15 +1,23 @@
 """Positions and running sums without ever sorting a whole table, or a whole group, in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import array_of, named
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 Ordering = Sequence[str | Column]
 
+RANGES_PER_PARTITION = 4
+SAMPLED_PER_RANGE = 16
+
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def ranked(rows: DataFrame, order_by: Ordering, sums: Sequence[str] = (), series: str = "0") -> DataFrame:
     """Number all rows in the given order.
@@ -55,6 +63,61 @@ def ranked(rows: DataFrame, order_by: Ordering, sums: Sequence[str] = (), series
     )
 
 
+def range_number(keys: DataFrame) -> Column:
+    """A number that never falls as the key rises, and that cuts rows like these into a few ranges per partition.
+
+    The key is all columns of `keys`, in ascending order. The bounds come from a sample whose size
+    depends on the partitions alone. They are constants of the expression, so retried tasks agree on them.
+    """
+    ranges = RANGES_PER_PARTITION * shuffle_partitions(keys.sparkSession)
+    key = F.struct(*keys.columns)
+    sample = keys.sample(min(1.0, SAMPLED_PER_RANGE * ranges / max(keys.count(), 1)), seed=0)
+    evenly = F.filter(F.sort_array(F.collect_list(key)), lambda _, place: (place + 1) % SAMPLED_PER_RANGE == 0)
+    [sampled] = sample.agg(F.to_json(evenly, _EXACT_TIMES)).first()
+    bounds = F.from_json(F.lit(sampled), ArrayType(keys.schema), _EXACT_TIMES)
+    halves = F.lit([2**power for power in reversed(range(ranges.bit_length()))])
+    return F.aggregate(
+        halves, F.lit(0), lambda at, step: F.when(F.try_element_at(bounds, at + step) <= key, at + step).otherwise(at)
+    )
+
+
+def with_running_counts(
+    rows: DataFrame, order_by: Sequence[str], in_range: Column, counts: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, int]]:
+    """Add the running sum of each of the `counts`, which are never negative or null, and give their totals too.
+
+    `in_range` is a `range_number` of the columns in `order_by`. Unlike `ranked`, this computes, shuffles
+    and writes the rows just once and returns a plain scan, which suits costly rows that feed many tables.
+    """
+    so_far = f"OVER (PARTITION BY _range ORDER BY {', '.join(order_by)} ROWS UNBOUNDED PRECEDING)"
+    in_own_range = named(**{name: f"sum({count}) {so_far}" for name, count in counts.items()})
+    written = materialize(rows.withColumn("_range", in_range).select("*", *in_own_range))
+
+    ends = written.groupBy("_range").agg(*named(**{name: f"max({name})" for name in counts}))
+    by_range = {row["_range"]: row for row in ends.collect()}
+    shifted, totals = {}, {}
+    for name in counts:
+        sizes = (by_range[number][name] if number in by_range else 0 for number in range(max(by_range, default=0) + 1))
+        *before, totals[name] = accumulate(sizes, initial=0)
+        shifted[name] = F.expr(f"{name} + {array_of(before)}[_range]")
+    return written.withColumns(shifted).drop("_range"), totals
+
+
+def with_least_so_far(rows: DataFrame, column: str, count: int, window: WindowSpec) -> DataFrame:
+    """Add `least_so_far`: the `count` least non-null values of a column in the window up to this row, in order.
+
+    Each place is a running minimum. A value that beats it displaces the holder, and whichever of the
+    two lost competes for the next place, so no row ever holds more than `count` values.
+    """
+    earlier, places = window.rowsBetween(Window.unboundedPreceding, -1), [f"_least_{n}" for n in range(count)]
+    placed, contender = rows, F.col(column)
+    for place in places:
+        placed = placed.withColumn(place, F.min(contender).over(earlier))
+        contender = F.when(F.isnotnull(column) & F.isnotnull(place), F.greatest(column, place))
+    least = F.slice(F.sort_array(F.array_compact(F.array(column, *places))), 1, count)
+    return placed.withColumn("least_so_far", least).drop(*places)
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order_by: Ordering, limit: int) -> DataFrame:
     """The first `limit` rows of each group, with their `position`.
 

@@ -6,22 +6,29 @@ pricing is therefore done once however many tables it feeds.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import literal, named
 from tallyhouse.functions.money import amount
 from tallyhouse.functions.rules import CURRENCY, ORDER_TOTAL, amount_due
-from tallyhouse.operators.ranking import ranked
+from tallyhouse.operators.ranking import ranked, with_running_counts
 from tallyhouse.operators.rows import cast_to, highest_ids
 from tallyhouse.orders.offers import with_discounts, with_first_offers
 from tallyhouse.orders.pricing import distinct_checkouts, with_charges
 from tallyhouse.schema import ORDER_ITEMS, ORDER_PROMOTIONS, PAYMENTS, STORE_ORDERS
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Shop, Source, open_shop
 
 ORDER_TABLES = (STORE_ORDERS, ORDER_ITEMS, PAYMENTS, ORDER_PROMOTIONS)
 ARRIVAL_ORDER = ("received_at", "checkout_id")
 BOOKABLE = "rejection IS NULL"
+# The primary key of each order table, the column that gives an order's highest value of it, and how many it uses.
+ID_COLUMNS = {
+    "order_id": ("order_id", "1"),
+    "order_item_id": ("last_item_id", "line_count"),
+    "payment_id": ("payment_id", "1"),
+    "order_promo_id": ("last_promo_id", "promos_applied"),
+}
 
 
 def with_payment(orders: DataFrame) -> DataFrame:
@@ -41,26 +48,25 @@ def quote(checkouts: DataFrame, shop: Shop) -> DataFrame:
     """Price distinct checkouts, apply their promotions and settle their payment, one nested row each.
 
     Rows that are not `BOOKABLE` are kept, with their `rejection`; their amounts mean nothing.
+    Only they keep their raw `basket`, which the priced `lines` replace in all others.
     """
-    charged = with_charges(checkouts, shop["products"])
+    charged = with_charges(checkouts, shop["products"]).withColumn("basket", F.expr(f"if({BOOKABLE}, NULL, basket)"))
     return with_payment(with_discounts(with_first_offers(charged, shop["promotions"], shop["checkouts"])))
 
 
-def number_orders(orders: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
-    """The ids of finished nested orders by `checkout_id`, in order of arrival and without gaps after `last_ids`.
+def number_orders(
+    quotes: DataFrame, arrival_range: Column, last_ids: Mapping[str, int]
+) -> tuple[DataFrame, dict[str, int]]:
+    """The quotes with ids, in order of arrival and without gaps after `last_ids`, and the last ids after that.
 
-    Only the arrival key and two counts are ranked. That serves all four tables, since the id of an
-    order's last line is a running sum of line counts, and likewise for its promotions.
+    One pass serves all four tables, since the id of an order's last line is a running sum of line counts,
+    and likewise for its promotions. Rejected quotes are kept and use up no id. The result is a scratch table.
     """
-    sizes = orders.select(*ARRIVAL_ORDER, *named(line_count="size(lines)", promos_applied="size(discounts)"))
-    ids = named(
-        order_id=f"{last_ids['order_id']} + position",
-        payment_id=f"{last_ids['payment_id']} + position",
-        last_item_id=f"{last_ids['order_item_id']} + running_line_count",
-        last_promo_id=f"{last_ids['order_promo_id']} + running_promos_applied",
-    )
-    counts = ["line_count", "promos_applied"]
-    return materialize(ranked(sizes, ARRIVAL_ORDER, sums=counts).select("checkout_id", *counts, *ids))
+    sized = quotes.select("*", *named(line_count="size(lines)", promos_applied="size(discounts)"))
+    counts = {column: f"if({BOOKABLE}, {used}, 0)" for column, used in ID_COLUMNS.values()}
+    counted, totals = with_running_counts(sized, ARRIVAL_ORDER, arrival_range, counts)
+    ids = {column: F.col(column) + last_ids[key] for key, (column, _) in ID_COLUMNS.items()}
+    return counted.withColumns(ids), {key: last_ids[key] + totals[column] for key, (column, _) in ID_COLUMNS.items()}
 
 
 def split_orders(numbered: DataFrame) -> dict[str, DataFrame]:

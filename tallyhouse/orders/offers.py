@@ -4,7 +4,7 @@ A promotion is eligible if it belongs to the order's store, runs at the order's
 more than the order's subtotal. Its stored status is often stale and plays no role.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
@@ -14,7 +14,7 @@ from tallyhouse.functions.rules import MEETS_MIN_SPEND, STACK_LIMIT, offer_runs_
 from tallyhouse.functions.times import day_of, midnight
 from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.periods import join_periods
-from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.ranking import with_least_so_far
 from tallyhouse.operators.rows import stack
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Source, open_shop
@@ -63,23 +63,26 @@ def eligible_order_counts(orders: DataFrame, promotions: DataFrame) -> DataFrame
 def with_first_offers(checkouts: DataFrame, promotions: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Add `offers`: as many eligible promotions as `promo_slots` and the stack limit allow, oldest first.
 
-    Checkouts are not paired with every running promotion. All checkouts of a store and day see the
-    same ones, and of those with equal minimum spend only the oldest three can ever be taken. That
-    shortlist is worked out once per store and day, and each checkout picks from it by its subtotal.
+    Checkouts are not paired with the running promotions, nor given a list of them. For each minimum
+    spend of a store and day, the oldest promotions within its reach are worked out once. The checkouts
+    are sorted in between those steps by their subtotal, and each takes the step below it.
     `arrivals` are the raw checkouts, which give the stores and days without pricing anything.
     """
     moments = arrivals.selectExpr("store_id", MOMENT)
-    running = _running_offers(moments.distinct(), promotions, "moment")
-    shortlists = (
-        top_per_group(running, [*STORE_MOMENT, "min_spend"], ["promo_id"], STACK_LIMIT)
-        .groupBy(*STORE_MOMENT)
-        .agg(*named(shortlist="sort_array(collect_list(struct(promo_id, promo_type, promo_value, min_spend)))"))
+    by_spend = Window.partitionBy(*STORE_MOMENT).orderBy("amount", "offer")
+    steps = (
+        _running_offers(moments.distinct(), promotions.where("min_spend IS NOT NULL"), "moment")
+        .selectExpr(*STORE_MOMENT, "min_spend AS amount", "struct(promo_id, promo_type, promo_value) AS offer")
+        .transform(with_least_so_far, "offer", STACK_LIMIT, by_spend)
+        .select(*STORE_MOMENT, "amount", "least_so_far", F.row_number().over(by_spend).alias("step"))
     )
-    affordable = "filter(coalesce(shortlist, array()), offer -> offer.min_spend <= order_subtotal)"
+    placed = checkouts.selectExpr("*", MOMENT, "order_subtotal AS amount")
+    below = "OVER (PARTITION BY store_id, moment, _salt ORDER BY amount, step NULLS LAST ROWS UNBOUNDED PRECEDING)"
     return (
-        Groups.of(moments, *STORE_MOMENT)
-        .lookup(checkouts.selectExpr("*", MOMENT), shortlists, "checkout_id", "left")
-        .selectExpr(*checkouts.columns, f"slice({affordable}, 1, {OFFERS_WANTED}) AS offers")
+        stack(Groups.of(moments, *STORE_MOMENT).salted(placed, steps, "checkout_id"))
+        .select("*", *named(oldest=f"last(least_so_far) IGNORE NULLS {below}"))
+        .where("step IS NULL")
+        .selectExpr(*checkouts.columns, f"slice(coalesce(oldest, array()), 1, {OFFERS_WANTED}) AS offers")
     )
 
 

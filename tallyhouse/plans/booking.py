@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.parallel import together
+from tallyhouse.operators.ranking import range_number
 from tallyhouse.operators.rows import highest_ids, stack
-from tallyhouse.orders.checkout import BOOKABLE, ORDER_TABLES, number_orders, quote, split_orders
+from tallyhouse.orders.checkout import (
+    ARRIVAL_ORDER,
+    BOOKABLE,
+    ID_COLUMNS,
+    ORDER_TABLES,
+    number_orders,
+    quote,
+    split_orders,
+)
 from tallyhouse.orders.pricing import distinct_checkouts
 from tallyhouse.schema import CHECKOUTS, STORE_ORDERS
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.outputs import Location, OutputFolder, Version
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Shop, Source, open_shop
 
 JOURNAL = KeyedTable(
@@ -21,13 +29,6 @@ JOURNAL = KeyedTable(
     " amount_paid decimal(18, 2)",
 )
 LAST_IDS = "last_ids"
-# The primary key of each order table, and the column that gives an order's highest value of it.
-ID_COLUMNS = {
-    "order_id": "order_id",
-    "order_item_id": "last_item_id",
-    "payment_id": "payment_id",
-    "order_promo_id": "last_promo_id",
-}
 
 
 class OrderBook:
@@ -59,20 +60,25 @@ class OrderBook:
         spark, pending = self.folder.spark, distinct_checkouts(shop)
         if version.number > 0:
             pending = pending.join(JOURNAL.read(self.folder, shop["checkouts"]), "checkout_id", "left_anti")
-        quotes, last_ids = together(spark, lambda: materialize(quote(pending, shop)), lambda: self._last_ids(shop))
-        ids = number_orders(quotes.where(BOOKABLE), last_ids)
-        orders = quotes.join(ids, "checkout_id")
+        priced = together(
+            spark,
+            lambda: quote(pending, shop),
+            lambda: range_number(shop["checkouts"].select(*ARRIVAL_ORDER)),
+            lambda: self._last_ids(shop),
+        )
+        quotes, last_ids = number_orders(*priced)
+        orders = quotes.where(BOOKABLE)
         rejected = quotes.where(f"NOT {BOOKABLE}").selectExpr(*CHECKOUTS.columns, "rejection AS reason")
         outcomes = [
             orders.selectExpr("*", "'booked' AS outcome"),
             rejected.selectExpr("checkout_id", "'rejected' AS outcome"),
         ]
-        given_out = named(**{key: f"coalesce(max({own}), {last_ids[key]})" for key, own in ID_COLUMNS.items()})
+        given_out = spark.range(1, numPartitions=1).select(*named(**{key: f"{n}L" for key, n in last_ids.items()}))
 
         tables = split_orders(orders)
         first = {STORE_ORDERS.name: tables.pop(STORE_ORDERS.name)}
         together(spark, lambda: version.write_all(first), lambda: JOURNAL.upsert(version, stack(outcomes)))
-        version.write_all({**tables, "quarantine/checkouts": rejected, LAST_IDS: ids.agg(*given_out)})
+        version.write_all({**tables, "quarantine/checkouts": rejected, LAST_IDS: given_out})
 
     def _last_ids(self, shop: Shop) -> dict[str, int]:
         """The highest id in each order table, here or in the shop, which is scanned once and may have no orders."""

@@ -6,6 +6,7 @@ from itertools import accumulate, combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
@@ -13,9 +14,9 @@ from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.overlaps import similar_sets
 from tallyhouse.operators.pairs import join_in_blocks
 from tallyhouse.operators.periods import join_periods, overlapping_periods
-from tallyhouse.operators.ranking import ranked
+from tallyhouse.operators.ranking import range_number, ranked, with_least_so_far, with_running_counts
 from tallyhouse.operators.rows import MOST_ID_RANGES, id_ranges, update_by_key
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, plan_of, rows_of, table
 
 
 def frame(spark, columns, rows):
@@ -36,6 +37,34 @@ def test_ranked_numbers_and_sums_across_slices(skewed):
     assert_same_rows(rows_of(ranked(skewed, [F.desc("value"), "id"], sums=["value"])), expected)
 
 
+def test_range_numbers_follow_the_key_and_divide_a_crowded_instant(skewed):
+    arrivals = skewed.selectExpr("timestampadd(MICROSECOND, -key, TIMESTAMP_NTZ '2024-03-10 02:30:00') AS at", "id")
+    numbered = arrivals.withColumn("number", range_number(arrivals))
+    numbers = [number for *_, number in rows_of(numbered.orderBy("at", "id"))]
+    assert numbers == sorted(numbers) and max(map(numbers.count, set(numbers))) < len(numbers) / 10
+    assert "json" not in plan_of(numbered).lower(), "the bounds are parsed for every row"
+
+
+@pytest.mark.parametrize("sampled", ["TRUE", "id < 100", "FALSE"])
+def test_running_counts_are_exact_whatever_the_ranges_were_fitted_on(skewed, sampled):
+    in_range = range_number(skewed.where(sampled).select("key", "id"))
+    counted, totals = with_running_counts(skewed, ["key", "id"], in_range, {"place": "1", "units": "value + 2"})
+    ordered = rows_of(skewed.orderBy("key", "id"))
+    units = list(accumulate(value + 2 for *_, value in ordered))
+    assert_same_rows(rows_of(counted), [(*row, place + 1, units[place]) for place, row in enumerate(ordered)])
+    assert totals == {"place": len(ordered), "units": units[-1]} and "Exchange" not in plan_of(counted)
+    assert with_running_counts(skewed.limit(0), ["key", "id"], in_range, {"place": "1"})[1] == {"place": 0}
+
+
+def test_least_values_so_far_keep_ties_and_skip_nulls(spark):
+    dice = random.Random(0)
+    series = [[dice.choice([None, dice.randrange(12)]) for _ in range(25)] for _ in range(40)] + [range(25, 0, -1)]
+    rows = [(key, place, value) for key, values in enumerate(series) for place, value in enumerate(values)]
+    found = with_least_so_far(frame(spark, "key at value", rows), "value", 3, Window.partitionBy("key").orderBy("at"))
+    expected = [(key, at, sorted(n for n in series[key][: at + 1] if n is not None)[:3]) for key, at, _ in rows]
+    assert_same_rows(rows_of(found, "key at least_so_far"), expected)
+
+
 def test_id_ranges_cover_all_ids_and_leave_out_the_gaps_to_stray_ones(spark):
     ids = [-(2**63), 7, *range(500_000, 501_000, 3), 2**63 - 1]
     rows = spark.sql(f"SELECT explode(array({', '.join(f'{value}L' for value in ids)}, NULL)) AS id")

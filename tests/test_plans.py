@@ -117,8 +117,28 @@ def test_booking_caps_a_stack_keeps_any_amount_and_quarantines_with_reasons(spar
         (5, huge, 0, 0, 0, huge, huge),
     ]
     assert max(rows_of(book.read_appended("order_items"), "line_total")) == (huge,)
-    reasons = dict(rows_of(book.read_appended("quarantine/checkouts"), "checkout_id reason"))
-    assert reasons == {3: "inactive_product", 4: "empty_basket"}
+    quarantined = rows_of(book.read_appended("quarantine/checkouts"), "checkout_id reason basket.product_id")
+    assert sorted(quarantined) == [(3, "inactive_product", [1, 2, 3]), (4, "empty_basket", None)]
+
+
+def test_a_busy_day_with_a_thousand_minimum_spends_is_booked_in_order_of_arrival(at_scale, tmp_path):
+    # The older a promotion, the higher its minimum spend, so every one of them is some checkout's first choice.
+    offers = [(n, "fixed", 0, 1000 - n, date(2024, 1, 31)) for n in range(1000)]
+    arrivals = [(n, datetime(2024, 1, 11, 23 - n % 3), n % 5, [(1, n % 1100 + 1, 1)]) for n in range(9000)]
+    shop = write_shop(
+        tmp_path / "landed",
+        products=table("product_id unit_price", (1, 1)),
+        promotions=table("promo_id promo_type promo_value min_spend end_date", *offers),
+        checkouts=table("checkout_id received_at promo_slots basket", *arrivals),
+    )
+    checkout_booking(at_scale, shop, tmp_path / "book")
+    expected = [
+        (order_id, promo_id)
+        for order_id, (_, _, slots, [(_, subtotal, _)]) in enumerate(sorted(arrivals, key=lambda row: row[1]), 1)
+        for promo_id in range(max(1000 - subtotal, 0), 1000)[: min(slots, 3)]
+    ]
+    applied = OutputFolder(at_scale, tmp_path / "book").read_appended("order_promotions")
+    assert_same_rows(rows_of(applied, "order_id promo_id"), expected)
 
 
 def test_settlement_updates_only_amounts_and_only_once(spark, medium_shop, tmp_path):
