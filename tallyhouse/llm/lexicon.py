@@ -17,7 +17,9 @@ KEYS_PER_WORD = 1 + 2 * len(AFFIX_SIZES)
 
 # Unicode's general punctuation and spaces, and those of Latin-1.
 _WIDE_SEPARATORS = r"[\x{2000}-\x{206F}\x{A0}¡«»¿]"
-_LEAST_EVIDENCE = 8.0
+_LEAST_EVIDENCE = 10.0
+_LEAST_TOXIC_TEXTS = 3
+_MOST_VOTES_PER_TEXT = 4
 _COMMON_IN_TEXTS = 200
 _MOST_PER_KIND = 2000
 
@@ -60,18 +62,25 @@ class Lexicon:
 
     @classmethod
     def select(cls, spelling: Spelling, labels: np.ndarray) -> Self:
-        """Choose from labelled texts, counting a key once per text."""
+        """Choose from labelled texts, in which each distinct word votes for its keys.
+
+        Several forms of one stem in a text say more than a single word does, which lets a stem be learned
+        from a handful of texts. A text has only a few votes per key, so that no long one decides alone.
+        """
         word_count = max(len(spelling.words), 1)
         texts, words = np.divmod(_distinct(owners_of(spelling.bounds) * word_count + spelling.numbers), word_count)
         chosen, leanings = [], [np.zeros(1)]
         for kind in range(KEYS_PER_WORD):
             keys, numbers = np.unique(spelling.keys(kind), return_inverse=True)
-            holders, held = np.divmod(_distinct(texts * word_count + numbers[words]), word_count)
-            total, positive = np.bincount(held, minlength=len(keys)), np.bincount(held, labels[holders], len(keys))
+            holdings, forms = np.unique(texts * word_count + numbers[words], return_counts=True)
+            holders, held = np.divmod(holdings, word_count)
+            votes, toxic = np.minimum(forms, _MOST_VOTES_PER_TEXT), labels[holders]
+            total, positive, backers = (np.bincount(held, part, len(keys)) for part in (votes, votes * toxic, toxic))
             share = (positive.sum() + 1) / (total.sum() + 2)
             evidence = _log_ratio(positive, total * share) + _log_ratio(total - positive, total * (1 - share))
             leaning = np.log((positive + 1) / (total - positive + 1))
-            telling = (evidence >= _LEAST_EVIDENCE) & (leaning > 0) & (positive > total * share)
+            proven = (evidence >= _LEAST_EVIDENCE) & (backers >= _LEAST_TOXIC_TEXTS)
+            telling = proven & (leaning > 0) & (positive > total * share)
             wanted = np.flatnonzero((keys != 0) & (telling | ((kind == 0) & (total >= _COMMON_IN_TEXTS))))
             best = wanted[np.argsort(-evidence[wanted], kind="stable")[:_MOST_PER_KIND]]
             chosen.append(keys[best])

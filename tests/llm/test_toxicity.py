@@ -3,12 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.queries import toxicity_scores
 from tallyhouse.llm.recurrent import forward, initial_weights
 from tallyhouse.llm.tables import read_table
-from tallyhouse.llm.toxicity import Training, score_toxicity, train_toxicity_model
+from tallyhouse.llm.toxicity import Training, fit_network, score_toxicity, train_toxicity_model
 from tests.llm.corpora import ODD_TEXTS, documents, frame, random_words
 from tests.support import rows_of
 
@@ -52,6 +53,21 @@ def test_one_insult_is_found_anywhere_in_a_text_even_in_a_new_form(spark):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_a_stem_is_learned_from_three_texts_that_use_it_in_several_forms():
+    dice = random.Random(2)
+
+    def text(*stems):
+        words = random_words(dice, 90) + [stem + random_words(dice, 1)[0] for stem in stems]
+        return " ".join(dice.sample(words, len(words))).encode()
+
+    # A second made-up insult, of a language that has few labelled texts.
+    rare = ["snorkw"] * 4
+    toxic = [text(INSULT) for _ in range(40)] + [text(*rare) for _ in range(3)]
+    model = fit_network([(1, content) for content in toxic] + [(0, text()) for _ in range(250)])
+    flagged = model.score(pa.array([text(*rare) for _ in range(50)] + [text() for _ in range(200)]))[0] >= 0.5
+    assert flagged[:50].mean() > 0.9 and flagged[50:].mean() < 0.03
+
+
 @pytest.mark.parametrize("verdicts", [[], [(1, 0)], [(2, 1)]])
 def test_without_a_toxic_text_to_learn_from_nothing_is_toxic(spark, verdicts):
     docs = documents(spark, [(1, "some words"), (2, None)])
