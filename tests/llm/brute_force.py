@@ -91,3 +91,28 @@ def contamination(corpus: Corpus, items: list[tuple], window: int) -> dict[int,
                     found |= patterns[run]
         results[doc_id] = len(words), len(hit), sorted(map(str, found - {None}))
     return results
+
+
+def judge_urls(urls: list[str | None], rules: list[tuple], aliases: list[tuple[str, str]]) -> list[tuple]:
+    """The host, path, rule and verdict of each url. Aliases must be spelled exactly like the urls."""
+
+    def own(url: str | None) -> tuple:
+        host, slash, rest = (url or "").partition("://")[2].split("#")[0].split("?")[0].partition("/")
+        host, path = host.encode().lower().decode(), slash + rest
+        fitting = [
+            (-len(domain + prefix), verdict, domain + prefix)
+            for domain, prefix, verdict in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        _, verdict, rule = min(fitting, default=(0, None, None))
+        return host, path, rule, verdict
+
+    families = {}
+    for pair in aliases:
+        joined = set(pair).union(*(families.get(url, ()) for url in pair))
+        families |= dict.fromkeys(joined, joined)
+
+    def inherited(url: str | None) -> str:
+        return "block" if {own(alias)[3] for alias in families.get(url, ())} - {None} == {"block"} else "allow"
+
+    return [(*own(url)[:3], own(url)[3] or inherited(url)) for url in urls]

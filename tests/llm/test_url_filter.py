@@ -1,8 +1,13 @@
-"""Rules and their spread over aliases. All addresses and pages are made up for the tests."""
+"""Rules and their spread over aliases. The addresses and pages written here are made up for the tests."""
+
+import random
 
 import pytest
 
+from tallyhouse.llm.queries import URL_RULES, url_verdicts
+from tallyhouse.llm.tables import read_table
 from tallyhouse.llm.url_filter import filter_urls
+from tests.llm.brute_force import judge_urls
 from tests.llm.corpora import frame, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -67,3 +72,26 @@ def test_blocks_spread_over_aliases_unless_one_is_explicitly_allowed(spark, edge
     expected = [(url, verdict) for verdict, rows in (("block", blocked), ("allow", allowed)) for url, _ in rows]
     assert_same_rows(rows_of(pages, "url verdict"), expected)
     assert rows_of(pages.where("host = 'friend.test'"), "rule alias_rule") == [(None, "bad.test/fine/")]
+
+
+def test_a_random_web_with_a_hub_that_a_third_of_all_pages_point_to(spark):
+    dice = random.Random(4)
+    places = ["bad.test/", "www.bad.test/fine/", "notbad.test/", "free.test/fine/"]
+    urls = [f"http://{place}{n}" for n, place in enumerate(dice.choices(places, [3, 1, 10, 10], k=600))]
+    spokes = [f"http://spoke{n}.test/" for n in range(300)]
+    targets = {url: dice.choice(urls) for url in dice.sample(urls, 400)} | dict.fromkeys(spokes, "http://hub.test/")
+    targets["http://hub.test/"] = "http://bad.test/never-crawled"
+    urls += [*spokes, "http://hub.test/"]
+
+    expected = judge_urls(urls, RULES[:2], list(targets.items()))
+    assert {verdict for *_, rule, verdict in expected[:600] if rule is None} == {"allow", "block"}
+    pages = judged(spark, [(url, canonical(targets.get(url, url))) for url in urls], edges_per_task=300)
+    assert_same_rows(
+        rows_of(pages, "url host path rule verdict"), [(url, *row) for url, row in zip(urls, expected, strict=True)]
+    )
+
+
+def test_the_query_on_the_sample_pages(spark, sample_folder):
+    ids, urls = zip(*rows_of(read_table(spark, sample_folder, "pages"), "page_id url"), strict=True)
+    expected = [(page_id, *row) for page_id, row in zip(ids, judge_urls(urls, URL_RULES, []), strict=True)]
+    assert_same_rows(rows_of(url_verdicts(spark, sample_folder), "page_id host path rule verdict"), expected)
