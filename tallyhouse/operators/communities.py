@@ -1,4 +1,4 @@
-"""Communities of sets that share their elements, found without pairing the sets of any element.
+"""Communities of sets that share their elements, found without pairing all the sets of a widespread element.
 
 Every element has two votes, split evenly over the ordered pairs of its sets. One that lies in thousands
 of sets therefore counts, but ties no two of them together. Communities grow in steps: each joins the
@@ -13,38 +13,33 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named, summed
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.groups import Groups
-from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.pairs import join_in_blocks
+from tallyhouse.sources.scratch import materialize, materialize_outcome
 
-# How many of its communities an element proposes, and for how many proposals a community counts all votes.
-PROPOSALS = 4
-FINALISTS = 3
 # How many times the votes expected by chance a partner must get.
 LEAST_LIFT = 1.5
 # Many small votes are better evidence than one large vote, but only by this factor.
 MOST_DILUTION = 30
 # A partner's votes must be less likely by chance than one in the number of sets to this power.
 STRICTNESS = 1.5
+# Upper bounds are raised by this factor, so that rounding never rules a partner out.
+_MARGIN = 1 + 1e-6
 
 
 def find_communities(members: DataFrame, min_share: float) -> DataFrame:
     """For rows of `set_id` and `element`, the `community` (its lowest set) of each set that shares an element.
 
-    A community joins another only if that gets at least `min_share` of its votes. Each step shuffles a
-    bounded number of rows per input row.
+    A community joins another only if that gets at least `min_share` of its votes. In every step it picks
+    the partner that a count of all pairs would pick, and the steps end only when no community has one.
     """
     members = materialize(members.select("set_id", "element").distinct())
-    by_element = Groups.of(members, "element")
-    shared = by_element.with_totals(members, spread="count(*)").where("spread > 1")
+    shared = Groups.of(members, "element").with_totals(members, spread="count(*)").where("spread > 1")
     ties = materialize(shared.selectExpr("set_id AS community", "element", "spread", "1L AS sets"))
     all_votes, set_count = ties.selectExpr("2 * count(DISTINCT element)", "count(DISTINCT community)").first()
     labels = ties.selectExpr("community AS set_id", "community").distinct()
 
-    least_votes = f"greatest({min_share}D * volume_a, {LEAST_LIFT} * by_chance)"
-    convincing = f"votes >= {least_votes} AND surprise >= {STRICTNESS * log(set_count + 1)}"
     while True:
-        partners = _likely_partners(ties, by_element, all_votes).where(convincing)
-        choices = materialize(partners.groupBy("a").agg(*named(b="max_by(b, struct(surprise, -b))")))
+        choices = materialize_outcome(_best_partners, ties, min_share, all_votes, STRICTNESS * log(set_count + 1))
         if choices.isEmpty():
             return labels
         merges = materialize(connected_components(choices).selectExpr("node AS community", "component"))
@@ -62,26 +57,55 @@ def _steady_sum(sql: str) -> str:
     return f"DOUBLE(sum(CAST({sql} AS DECIMAL(20, 18))))"
 
 
-def _likely_partners(ties: DataFrame, by_element: Groups, all_votes: int) -> DataFrame:
-    """For each community `a` a few others `b`, with the `votes` that they get, those `by_chance` and the `surprise`."""
-    volumes = materialize(ties.groupBy("community").agg(*named(volume=_steady_sum("2 * sets / spread"))))
-    own = ties.selectExpr("community AS a", "element", "2 * sets / spread / (spread - 1) AS share")
-    other = ties.selectExpr("community AS b", "element", "sets")
+def _best_partners(ties: DataFrame, min_share: float, all_votes: int, least_surprise: float) -> DataFrame:
+    """For each community `a` that has convincing partners, the one `b` whose votes are the most surprising.
 
-    def tally(meetings: DataFrame) -> DataFrame:
-        # The surprise is a Poisson log likelihood ratio.
+    The part of a's votes that b gets is a weighted mean, over a's elements, of b's part of the element's
+    other sets. It can reach `min_share` only if b is that strong in one of them. So only strong ties are
+    paired, of which an element has about 1 / `min_share` at most. Weak ties are then looked up for every
+    pair that they could still make convincing.
+    """
+    volumes = materialize(ties.groupBy("community").agg(*named(volume=_steady_sum("2 * sets / spread"))))
+    own = ties.selectExpr("community AS a", "element", "spread", "2 * sets / spread / (spread - 1) AS share")
+    other = ties.selectExpr("community AS b", "element", "spread", "sets")
+    is_strong = f"sets * {_MARGIN}D >= {min_share}D * (spread - 1)"
+    strong, weak = other.where(is_strong), other.where(f"NOT ({is_strong})").drop("spread")
+    votes, squares = _steady_sum("share * sets"), _steady_sum("pow(share * sets, 2)")
+
+    def convincing(pairs: DataFrame, votes: str, squares: str) -> DataFrame:
+        # The surprise is a Poisson log likelihood ratio. It rises with the votes and falls with their squares.
         dilution = f"least(try_divide(votes, squares), {MOST_DILUTION})"
         return (
-            meetings.groupBy("a", "b")
-            .agg(*named(votes=_steady_sum("share * sets"), squares=_steady_sum("pow(share * sets, 2)")))
-            .join(volumes.toDF("b", "volume_b"), "b")
-            .join(volumes.toDF("a", "volume_a"), "a")
-            .select("*", *named(by_chance=f"volume_a / greatest({all_votes} - volume_a, 1) * volume_b"))
-            .where("votes > by_chance AND by_chance > 0")
+            pairs.select("*", *named(votes=votes, squares=squares))
+            .where(f"votes >= greatest({min_share}D * volume_a, {LEAST_LIFT} * by_chance) AND by_chance > 0")
             .select("*", *named(surprise=f"{dilution} * (votes * ln(votes / by_chance) - votes + by_chance)"))
+            .where(f"surprise >= {least_surprise}D")
         )
 
-    proposals = top_per_group(other, ["element"], [F.desc("sets"), F.xxhash64("element", "b")], PROPOSALS)
-    proposed = tally(by_element.lookup(own, proposals, "a").where("a <> b"))
-    finalists = materialize(top_per_group(proposed, ["a"], [F.desc("surprise"), "b"], FINALISTS).select("a", "b"))
-    return tally(own.join(finalists, "a").join(other, ["b", "element"]))
+    weak_peaks = weak.groupBy("element").agg(*named(sets="max(sets)"))
+    beside_weak = materialize(own.join(materialize(weak_peaks), "element"))
+    counted = (
+        join_in_blocks(own, strong, ["element"], size="spread", spread_by="a")
+        .where("a <> b")
+        .groupBy("a", "b")
+        .agg(*named(strong_votes=votes, strong_squares=squares))
+        .join(volumes.toDF("b", "volume_b"), "b")
+        .join(volumes.toDF("a", "volume_a"), "a")
+        .join(beside_weak.groupBy("a").agg(*named(most_weak_votes=votes)), "a", "left")
+        .select("*", *named(by_chance=f"volume_a / greatest({all_votes} - volume_a, 1) * volume_b"))
+    )
+    at_best = convincing(counted, f"(strong_votes + coalesce(most_weak_votes, 0)) * {_MARGIN}D", "strong_squares")
+    possible = materialize(at_best.select("a", "b", "strong_votes", "strong_squares", "volume_a", "by_chance"))
+
+    rest = (
+        possible.join(beside_weak.drop("sets"), "a")
+        .join(weak, ["b", "element"])
+        .groupBy("a", "b")
+        .agg(*named(weak_votes=votes, weak_squares=squares))
+    )
+    partners = convincing(
+        possible.join(rest, ["a", "b"], "left"),
+        "strong_votes + coalesce(weak_votes, 0)",
+        "strong_squares + coalesce(weak_squares, 0)",
+    )
+    return partners.groupBy("a").agg(*named(b="max_by(b, struct(surprise, -b))"))

@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
-from math import prod
+from math import log, prod
 
 import numpy as np
 import pytest
@@ -13,6 +13,7 @@ from tallyhouse.mining.audiences import store_communities
 from tallyhouse.mining.baskets import frequent_product_sets
 from tallyhouse.mining.centrality import copurchase_product_rank
 from tallyhouse.mining.identities import customer_identity_clusters
+from tallyhouse.operators.communities import LEAST_LIFT, MOST_DILUTION, STRICTNESS, find_communities
 from tallyhouse.statements import statement
 from tests.support import ask, assert_same_rows, rows_of, task_metrics, write_shop
 
@@ -108,6 +109,59 @@ def test_planted_communities_are_found_and_stores_that_share_only_resellers_stay
     assert len(visits) < sum(shuffled) < 40 * len(visits)
 
 
+def test_a_community_with_a_third_of_the_rows_is_found_though_its_customers_use_many_stores(spark, tmp_path):
+    dice = random.Random(5)
+    large, smaller = range(30), [range(first, first + 16) for first in range(100, 2100, 100)]
+    used = [dice.sample(community, 16) for community in [large] * 3000 + smaller * 300]
+    visits = [(customer, store) for customer, stores in enumerate(used) for store in stores]
+    expected = [(store, community[0], len(community)) for community in (large, *smaller) for store in community]
+    shop = write_shop(
+        tmp_path,
+        stores=[{"store_id": store} for store, _, _ in expected],
+        store_orders=[
+            {"order_id": n, "customer_id": customer, "store_id": store} for n, (customer, store) in enumerate(visits)
+        ],
+    )
+    assert_same_rows(rows_of(store_communities(spark, shop)), expected)
+
+
+def communities_from_all_pairs(elements, min_share):
+    label = {set_id: set_id for sets in elements for set_id in sets}
+    while True:
+        volume, votes, squares, partners = Counter(), Counter(), Counter(), defaultdict(list)
+        for sets in elements:
+            held = Counter(label[set_id] for set_id in sets)
+            volume.update({a: 2 * count / len(sets) for a, count in held.items()})
+            for a, b in permutations(held, 2):
+                vote = 2 * held[a] * held[b] / len(sets) / (len(sets) - 1)
+                votes[a, b] += vote
+                squares[a, b] += vote**2
+        for (a, b), got in votes.items():
+            chance = volume[a] * volume[b] / max(2 * len(elements) - volume[a], 1)
+            surprise = min(got / squares[a, b], MOST_DILUTION) * (got * log(got / chance) - got + chance)
+            if got >= max(min_share * volume[a], LEAST_LIFT * chance) and surprise >= STRICTNESS * log(len(label) + 1):
+                partners[a].append((-surprise, b))
+        if not partners:
+            return label
+        for a, choices in partners.items():
+            low, high = sorted((label[a], label[min(choices)[1]]))
+            label = {set_id: low if community == high else community for set_id, community in label.items()}
+
+
+@pytest.mark.parametrize("min_share", [0, 0.08])
+def test_communities_equal_those_from_a_count_of_all_pairs(spark, min_share):
+    """With the higher share, most votes come from elements that are too widespread to reach it alone."""
+    dice = random.Random(6)
+    groups = [range(first, first + 16) for first in range(0, 84, 14)]
+    elements = [dice.sample(group, size) for group in groups for size in (3, 6, 14, 14, 15) * 25]
+    elements += [dice.sample(range(86), size) for size in (2, 5, 40) * 10]
+    expected = communities_from_all_pairs(elements, min_share)
+    members = [(set_id, element) for element, sets in enumerate(elements) for set_id in sets]
+    found = find_communities(spark.createDataFrame(members, "set_id long, element long"), min_share)
+    assert 1 < len(set(expected.values())) < len(expected)
+    assert dict(rows_of(found, "set_id community")) == expected
+
+
 def test_a_basket_of_the_whole_catalogue_is_never_paired_up(spark, tmp_path):
     """Its 60,000 products would make nearly two billion pairs."""
     shop = shop_of_baskets(tmp_path, [range(60_000), *[[1, 2]] * 19])
