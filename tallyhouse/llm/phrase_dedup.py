@@ -30,8 +30,8 @@ def remove_repeated_phrases(docs: DataFrame, window: int = 35, crowd: int = CROW
     spans and the white space after each.
 
     All documents are streamed to the shards that own their windows (see `stretches`). A shard confirms
-    word for word which of its windows recur, joins those into passages, compiles the passages into one
-    automaton and runs its text through it. So no automaton grows with the corpus, and hashes only route.
+    word for word which distinct passages recur and compiles them into one automaton, which locates their
+    occurrences in the shard's text. So no automaton grows with the corpus, and hashes only route.
 
     A null text has no words and stays null. A row without an id takes no part and stays whole. Rows that
     share an id are one document, that with the greatest text. An empty table gives an empty result.
@@ -54,22 +54,39 @@ def _occurrences_in_shard(window: int, shard: pa.RecordBatch) -> tuple[pa.Array,
     coded = words.to_arrow().dictionary_encode()
     codes = coded.indices.to_numpy()
 
-    windows = window_starts(words.bounds, window)
-    has_twin = np.repeat(shard["has_twin"].to_numpy(zero_copy_only=False), np.diff(words.bounds) - window + 1)
-    confirmed = windows[has_twin | _recurs(sliding_window_view(codes, window)[windows])]
-    _, *passages = merge_spans(confirmed, confirmed + window, words.bounds)
-
+    passages = _recurring_passages(codes, words.bounds, shard["has_twin"].to_numpy(zero_copy_only=False), window)
     _, *occurrences = PhraseAutomaton(codes, len(coded.dictionary), *passages).find(codes, words.bounds)
     rows, starts, ends = merge_spans(*occurrences, words.bounds)
     origins = shard["start"].to_numpy()[rows] - words.texts.bounds[rows]
     return shard["doc_id"].take(rows), origins + words.starts[starts], origins + words.ends[ends - 1]
 
 
-def _recurs(windows: np.ndarray) -> np.ndarray:
-    """Which rows of a matrix equal another row."""
+def _recurring_passages(
+    codes: np.ndarray, bounds: np.ndarray, has_twin: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The start and end of one copy of each recurring passage. Every recurring window lies in just one of them.
+
+    Two windows are joined only if neither ever stands without the other, so wherever a window
+    occurs its whole passage does.
+    """
+    starts = window_starts(bounds, window)
+    rows = np.searchsorted(bounds, starts, "right") - 1
+    kinds = _numbered(sliding_window_view(codes, window)[starts])
+    _, firsts, counts = np.unique(kinds, return_index=True, return_counts=True)
+    recurs = counts > 1
+    recurs[kinds[has_twin[rows]]] = True
+
+    followed = np.bincount(kinds[:-1][(np.diff(kinds) == 1) & (np.diff(rows) == 0)], minlength=len(counts) - 1)
+    apart = np.ones(len(counts) + 1, bool)
+    apart[1:-1] = followed < np.maximum(counts[:-1], counts[1:])
+    return starts[firsts[recurs & apart[:-1]]], starts[firsts[recurs & apart[1:]]] + window
+
+
+def _numbered(windows: np.ndarray) -> np.ndarray:
+    """A number for each row of a matrix, in order of first appearance. Equal rows share theirs."""
     kind = pa.binary(windows.shape[1] * windows.itemsize)
-    classes = pa.Array.from_buffers(kind, len(windows), [None, pa.py_buffer(windows)]).dictionary_encode().indices
-    return np.bincount(classes)[classes] > 1
+    packed = pa.Array.from_buffers(kind, len(windows), [None, pa.py_buffer(windows)])
+    return packed.dictionary_encode().indices.to_numpy()
 
 
 def _cut_out(column: pa.Array, spans: pa.Array) -> tuple:

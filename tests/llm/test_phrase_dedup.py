@@ -1,7 +1,10 @@
 """The removal of repeated phrases against a count of all windows."""
 
+import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import phrase_dedup
+from tallyhouse.llm.automata import PhraseAutomaton
 from tallyhouse.llm.phrase_dedup import remove_repeated_phrases
 from tests.llm import brute_force
 from tests.llm.corpora import documents, repetitive_corpus
@@ -21,6 +24,24 @@ def test_removal_matches_brute_force_and_leaves_other_texts_as_they_are(spark, w
         assert removed or kept == corpus[doc_id]
 
 
+def test_the_automaton_gets_each_passage_once_and_locates_all_its_occurrences(monkeypatch):
+    texts = ["a b c d", "x a b c", "b c d y", "p q r s", "z p q r s", "k l m", "u v w"]
+    words, compiled = " ".join(texts).split(), []
+
+    def recording(codes, code_count, starts, ends):
+        compiled.extend(" ".join(words[start:end]) for start, end in zip(starts, ends, strict=True))
+        return PhraseAutomaton(codes, code_count, starts, ends)
+
+    monkeypatch.setattr(phrase_dedup, "PhraseAutomaton", recording)
+    shard = pa.RecordBatch.from_pylist(
+        [{"doc_id": n, "start": 0, "text": text.encode(), "has_twin": text == "k l m"} for n, text in enumerate(texts)]
+    )
+    doc_ids, starts, ends = phrase_dedup._occurrences_in_shard(3, shard)
+    found = [(n, texts[n][start:end]) for n, start, end in zip(doc_ids.to_pylist(), starts, ends, strict=True)]
+    assert found == list(enumerate(["a b c d", "a b c", "b c d", "p q r s", "p q r s", "k l m"]))
+    assert compiled == ["a b c", "b c d", "p q r s", "k l m"]
+
+
 def test_repeated_and_nameless_rows_and_an_empty_table(spark):
     rows = [(1, "p q r"), (1, "p q r"), (None, "a b c"), (2, "keep\na  b c\nthis"), (3, "a b c")]
     cut = rows_of(remove_repeated_phrases(documents(spark, rows), 3), "doc_id kept_text")
