@@ -10,6 +10,7 @@ from tallyhouse.functions.columns import literal, named
 from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.rows import stack
+from tallyhouse.session import tasks_for
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Source, open_shop
 
@@ -42,20 +43,27 @@ def product_recommendations(
         .agg(*named(purchases="count(*)"))
         .join(shop["products"].select("product_id", "store_id"), "product_id")
     )
-    candidates = (
+    wanted = materialize(
         history.select("*", *named(chart=CHARTS))
         .groupBy("customer_id", "chart")
         .agg(*named(places=f"count(*) + {top:d}", purchases="sum(purchases)"))
         .select("*", *named(page=f"explode(sequence(0, (places - 1) DIV {PAGE_SIZE}))"))
-        .join(materialize(_chart_pages(history)), ["chart", "page"])
+    )
+    # The pages hold the catalogue twice and are far larger in memory than on disk, so they are never broadcast.
+    pages = materialize(_chart_pages(history)).hint("merge")
+    entries = PAGE_SIZE * wanted.count()
+    candidates = (
+        Groups.of(wanted, "chart", "page")
+        .lookup(wanted, pages, "customer_id", yields=entries)
         .selectExpr("customer_id", "places", "purchases", "inline(entries)")
         .where("position <= places")
         .selectExpr("customer_id", "product_id", "purchases * store_share + prior AS score")
     )
     owned = history.selectExpr("customer_id", "product_id", "TRUE AS owned")
+    dealt_by = ["customer_id", "product_id"] if Groups.of(history, "customer_id").hot else ["customer_id"]
     unseen = (
-        Groups.of(history, "customer_id")
-        .gather(stack([candidates, owned]))
+        stack([candidates, owned])
+        .repartition(tasks_for(spark, entries), *dealt_by)
         .groupBy("customer_id", "product_id")
         .agg(*named(score="max(score)", owned="max(owned)"))
         .where("owned IS NULL")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.ranking import Ordering, ranked
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import shuffle_partitions, tasks_for
 from tallyhouse.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
@@ -58,15 +58,18 @@ class Groups:
         """The finer groups with further key columns. They need no sample unless one of these groups is hot."""
         return Groups.of(rows, *self.key, *more) if self.hot else Groups((*self.key, *more))
 
-    def lookup(self, rows: DataFrame, per_group: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    def lookup(
+        self, rows: DataFrame, per_group: DataFrame, spread_by: str, how: str = "inner", *, yields: int = 0
+    ) -> DataFrame:
         """Join each row to its group's row in `per_group`; `how` is "inner" or one of the left joins.
 
-        The rows of a hot group are `salted` by the `spread_by` columns.
+        The rows of a hot group are `salted` by the `spread_by` columns. If the result is to be exploded,
+        say how many rows that `yields`, and the join gets tasks in proportion.
         """
-        if not self.hot:
-            return rows.join(per_group, list(self.key), how)
-        salted, repeated = self.salted(rows, per_group, spread_by)
-        return salted.join(repeated, [*self.key, "_salt"], how).drop("_salt")
+        on = [*self.key, "_salt"] if self.hot else list(self.key)
+        if self.hot:
+            rows, per_group = self.salted(rows, per_group, spread_by)
+        return (_dealt(rows, on, yields) if yields else rows).join(per_group, on, how).drop("_salt")
 
     def salted(self, rows: DataFrame, per_group: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
         """Add a `_salt` that divides a hot group's rows by a hash, and repeat its rows in `per_group` for each salt."""
@@ -79,12 +82,13 @@ class Groups:
         repeated = per_group.select("*", *named(_salt=f"explode(sequence(0, if({self._is_hot}, {salts - 1}, 0)))"))
         return salted, repeated
 
-    def gather(self, rows: DataFrame) -> DataFrame:
+    def gather(self, rows: DataFrame, count: int = 0) -> DataFrame:
         """Partition the rows by the key once, so that the steps that follow on it need no shuffle of their own.
 
         If a group is hot the rows stay spread out instead, to be aggregated before they are shuffled.
+        Given a rough `count` of the rows, those steps get tasks in proportion.
         """
-        return rows if self.hot else rows.repartition(*self.key)
+        return rows if self.hot else _dealt(rows, self.key, count)
 
     def with_totals(self, rows: DataFrame, **aggregates: str) -> DataFrame:
         """Give every row aggregates over its whole group, such as ``weight="sum(line_total)"``."""
@@ -125,5 +129,15 @@ class Groups:
         return f"struct({', '.join(self.key)})"
 
 
+def _dealt(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Partition by the key, and leave the number of tasks to Spark only if one per core can hold `count` rows."""
+    spark = rows.sparkSession
+    tasks = tasks_for(spark, count)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(*key)
+    # With fewer partitions than the session's, a join would shuffle the rows again.
+    return rows.repartition(max(tasks, shuffle_partitions(spark)), *key)
+
+
 def _hash_of(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key)})"

@@ -4,6 +4,7 @@ The jobs give the same results on any session. These settings only make them fas
 """
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+ROWS_PER_TASK = 500_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without `master`, the one given to `spark-submit` applies."""
@@ -33,3 +36,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks that keeps every core busy and gives none more than about `ROWS_PER_TASK` rows.
+
+    Adaptive execution sizes tasks by compressed bytes, which for narrow rows are a fraction of the memory needed.
+    """
+    return max(spark.sparkContext.defaultParallelism, ceil(rows / ROWS_PER_TASK))
