@@ -30,12 +30,15 @@ def join_periods(
 
     The calendar is cut into buckets and a period is repeated for each bucket it touches. Joining on
     the bucket as well spreads a busy key over many tasks, and an event meets only nearby periods.
+
+    The join is always a merge. Spark estimates the periods' size as it was before they were repeated,
+    and would otherwise broadcast a table that takes hundreds of megabytes in every executor.
     """
     touched = f"explode(sequence({_bucket(first_day)}, {_bucket(last_day)}))"
     bucketed = periods.where(f"{first_day} <= {last_day}").select("*", *named(_bucket=touched))
     return (
         events.select("*", *named(_bucket=_bucket(day)))
-        .join(bucketed, [*on, "_bucket"])
+        .join(bucketed.hint("merge"), [*on, "_bucket"])
         .where(f"{day} >= {first_day} AND {day} <= {last_day}")
         .drop("_bucket")
     )

@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse import schema
@@ -131,6 +131,20 @@ def stopped_before_publishing() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """A list that gets the plan of every table written in the block, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield plans
+
+
 @contextmanager
 def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[tuple[dict, dict]]]:
     """A list that, after the block, has the job properties and metrics of each of its tasks, from the event log."""
