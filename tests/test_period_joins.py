@@ -9,6 +9,7 @@ from tests.support import written_plans
 
 JOBS_ON_PERIODS = [
     "promo_before_during",
+    "settle_payments",
 ]
 
 
