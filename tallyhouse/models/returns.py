@@ -26,29 +26,32 @@ def return_risk_model(spark: SparkSession, source: Source, *, cutoff: datetime =
     """
     shop = open_shop(spark, source)
     returned = shop["return_items"].selectExpr("order_item_id", "TRUE AS returned").distinct()
+    fold = f"if(order_datetime < {literal(cutoff)}, pmod(hash(order_id), {FOLDS}), {FOLDS})"
+    orders = shop["store_orders"].where(DELIVERED_ORDER).select("order_id", "customer_id", *named(fold=fold))
     lines = materialize(
         shop["order_items"]
-        .join(shop["store_orders"].where(DELIVERED_ORDER), "order_id")
-        .join(shop["products"].select("product_id", "category_id"), "product_id", "left")
+        .join(orders.hint("merge"), "order_id")
         .join(returned, "order_item_id", "left")
         .select(
-            "order_item_id",
-            *PRIOR_LINES,
-            *named(
-                log_price="log1p(greatest(unit_price_at_purchase, 0))",
-                was_returned="returned IS NOT NULL",
-                fold=f"if(order_datetime < {literal(cutoff)}, pmod(hash(order_id), {FOLDS}), {FOLDS})",
-            ),
+            "product_id",
+            "customer_id",
+            "unit_price_at_purchase",
+            "fold",
+            # Only the scored lines need their id, which is the dearest column to move.
+            *named(order_item_id=f"if(fold = {FOLDS}, order_item_id, NULL)", was_returned="returned IS NOT NULL"),
         )
+        .join(shop["products"].select("product_id", "category_id").hint("merge"), "product_id", "left")
     )
     is_example = f"fold < {FOLDS}"
     examples = lines.where(is_example)
     (overall,) = examples.selectExpr("(count_if(was_returned) + 1) / (count(*) + 2)").first()
     records = in_parallel(spark, lambda key: materialize(_track_records(examples, key, overall)), PRIOR_LINES)
-    for key, record in records.items():
-        lines = lines.join(record, key, "left")
+    # A line keeps only its own fold's rate, and meets the few categories after the joins that shuffle it.
+    for key, record in reversed(records.items()):
+        lines = lines.join(record if key == "category_id" else record.hint("merge"), key, "left")
+        lines = lines.selectExpr("*", f"coalesce({key}_record[fold], 0) AS {key}_rate").drop(key, f"{key}_record")
 
-    features = ["log_price", *(f"coalesce({key}_record[fold], 0)" for key in records)]
+    features = ["log1p(greatest(unit_price_at_purchase, 0))", *(f"{key}_rate" for key in records)]
     estimate = named(return_probability=fit_probability(lines.where(is_example), features, "was_returned"))
     return lines.where(f"NOT {is_example}").select("order_item_id", "was_returned", *estimate)
 

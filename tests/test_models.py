@@ -1,5 +1,6 @@
 """The models beat simple baselines on held-out data, and the held-out data never leaks into them."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import islice
@@ -16,7 +17,7 @@ from tallyhouse.models.recommendations import product_recommendations
 from tallyhouse.models.returns import return_risk_model
 from tallyhouse.models.uplift import promo_causal_uplift
 from tallyhouse.statements import statement
-from tests.support import ask, assert_same_rows, rows_of, table, write_shop
+from tests.support import ask, assert_same_rows, rows_of, table, write_shop, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +52,12 @@ def test_return_risk_is_calibrated_and_blind_to_the_scored_lines_returns(spark,
     np.testing.assert_allclose(columns_of(return_risk_model(spark, blinded))[2], risk, rtol=1e-6)
 
 
+def test_return_risk_joins_orders_products_and_customers_alike_at_any_size(spark, small_shop):
+    with written_plans() as plans:
+        return_risk_model(spark, small_shop)
+    assert set(re.findall(r"(\w+Join) \[(?:order|product|customer)_id", "\n".join(plans))) == {"SortMergeJoin"}
+
+
 def test_repeat_purchases_are_predicted_from_the_past_alone(spark, shop, medium_shop):
     customers, past_orders, ordered_again, chance = columns_of(repeat_purchase_model(spark, shop))
     labels = """SELECT customer_id, count_if(order_datetime < '2025-07-01') AS past,
