@@ -14,10 +14,14 @@ from tallyhouse.sources.shop import Shop, Source, open_shop
 BULKY_ABOVE = 32
 
 
-def basket_items(shop: Shop, by_order: Groups) -> DataFrame:
-    """One row of `order_id` and `product_id` for each product in each basket, with the basket's `size`."""
-    lines = by_order.gather(shop["order_items"].where("product_id IS NOT NULL").select("order_id", "product_id"))
-    items = by_order.lookup(lines.distinct(), live_orders(shop).select("order_id"), "product_id")
+def basket_items(shop: Shop, by_order: Groups, *of_order: str) -> DataFrame:
+    """One row of `order_id` and `product_id` for each product in each basket, with the basket's `size`.
+
+    `of_order` names further columns of the order to add.
+    """
+    lines = shop["order_items"].select("order_id", "product_id")
+    lines = by_order.gather(lines.where("product_id IS NOT NULL"), lines.count())
+    items = by_order.lookup(lines.distinct(), live_orders(shop).select("order_id", *of_order), "product_id")
     return by_order.with_totals(items, size="count(*)")
 
 

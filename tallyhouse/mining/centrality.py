@@ -1,8 +1,11 @@
-"""PageRank on the network of products bought together, without ever building that network.
+"""PageRank on the network of products bought together, in work proportional to the basket items.
 
 Two products are linked once for every basket that holds both, so a basket of k products stands for
-k² links. But what a product receives through a basket is simply the basket's total less its own
-contribution. Each step therefore costs two sums over the basket items, however large a basket is.
+k² links. Only those of small baskets are formed. What a product receives through a larger basket is
+simply the basket's total less its own contribution, which costs two sums however large the basket is.
+
+The links are partitioned once and stay in place; each step moves only scores. Products are numbered
+store by store, so that a task sums most of what a product receives before anything is shuffled.
 """
 
 from collections.abc import Iterator
@@ -15,12 +18,17 @@ from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.pairs import join_in_blocks
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.operators.rows import stack
+from tallyhouse.session import tasks_for
 from tallyhouse.sources.scratch import loop_steps, materialize, materialize_outcome
 from tallyhouse.sources.shop import Source, open_shop
 
 STEPS_BETWEEN_CHECKS = 2
 # A basket with more products than this is a giant. The limit changes the work, not the result.
 GIANT_ABOVE = 256
+# A basket with more products than this is pooled instead of paired. This limit too changes only the work.
+POOLED_ABOVE = 8
+# Products are numbered without gaps by their `position`, and are handled 64 to a word.
+WORD = "shiftright(position, 6)"
 
 
 def copurchase_product_rank(
@@ -35,35 +43,73 @@ def copurchase_product_rank(
         raise ValueError("the damping must be from 0 to below 1, and the tolerance above 0")
     shop = open_shop(spark, source)
     by_order = Groups.of(shop["order_items"], "order_id")
-    items = materialize(basket_items(shop, by_order).where("size > 1"))
-    products = materialize(items.groupBy("product_id").agg(*named(weight="sum(size - 1)")))
-    scores = _page_rank(items.drop("size"), products, by_order, damping, tolerance)
-    return materialize_outcome(_neighbour_counts, items).join(scores, "product_id")
+    items = materialize(basket_items(shop, by_order, "store_id").where("size > 1"))
+    products = materialize_outcome(_numbered_products, items)
+    numbers = products.drop("weight").hint("merge")
+    placed = materialize(items.drop("store_id").join(numbers, "product_id"))
+    scores = materialize_outcome(_page_rank, placed, products, by_order, damping, tolerance)
+    neighbours = materialize_outcome(_neighbour_counts, placed, products)
+    return neighbours.join(scores.hint("merge"), "position").select("product_id", "neighbours", "score")
+
+
+def _numbered_products(items: DataFrame) -> DataFrame:
+    """Each product's `position`, the `weight` of its links, and its `kind`: which giant baskets it lies in."""
+    in_giants = f"FILTER (WHERE size > {GIANT_ABOVE})"
+    halves = (f"coalesce(bit_xor(xxhash64({half}, order_id)) {in_giants}, 0)" for half in (0, 1))
+    traits = named(kind=f"array({', '.join(halves)})", home="min(store_id)", weight="sum(size - 1)")
+    numbered = ranked(items.groupBy("product_id").agg(*traits), ["kind", "home", "product_id"])
+    return numbered.select("product_id", "kind", "weight", "position")
+
+
+def _links(items: DataFrame) -> DataFrame:
+    """The `baskets` through which each `target` receives from the product at a `position`.
+
+    The products of a pooled basket have one row each instead, with its `order_id` and themselves as target.
+    """
+    tasks = tasks_for(items.sparkSession, items.count())
+    paired = (
+        items.where(f"size <= {POOLED_ABOVE}")
+        .repartition(tasks, "order_id")
+        .groupBy("order_id")
+        .agg(*named(basket="collect_list(position)"))
+        .selectExpr("basket", "explode(basket) AS position")
+        .selectExpr("position", "explode(array_remove(basket, position)) AS target")
+        .repartition(tasks, "position", "target")
+        .groupBy("position", "target")
+        .agg(*named(baskets="count(*)"))
+    )
+    pooled = items.where(f"size > {POOLED_ABOVE}").selectExpr("position", "position AS target", "order_id")
+    return stack([paired, pooled]).sortWithinPartitions("position", "target")
 
 
 def _page_rank(items: DataFrame, products: DataFrame, by_order: Groups, damping: float, tolerance: float) -> DataFrame:
-    """Each product's `score`. A `residual` is how far one plain step of PageRank would move it."""
-    by_product = Groups.of(items, "product_id")
+    """The `score` at each `position`. A `residual` is how far one plain step of PageRank would move it."""
+    links = materialize(_links(items)).select("*", *named(word=WORD))
     even_share, all_weight = products.selectExpr("1 / greatest(count(*), 1)", "coalesce(sum(weight), 1)").first()
     guess = f"{(1 - damping) * even_share}D + {damping / all_weight}D * weight"
-    state = products.select("product_id", "weight", *named(score=guess, previous=guess))
+    state = products.select("position", "weight", *named(score=guess, previous=guess))
     after_step = named(
         **{name: f"max({name})" for name in ("weight", "score", "previous")},
         residual=f"{(1 - damping) * even_share}D + {damping}D * sum(received) - max(score)",
     )
 
     def spread_scores(current: DataFrame) -> DataFrame:
-        sent = by_product.lookup(items, current.selectExpr("product_id", "score / weight AS sent"), "order_id")
-        received = by_order.with_totals(sent, pooled="sum(sent)").selectExpr("product_id", "pooled - sent AS received")
-        return stack([current, received]).groupBy("product_id").agg(*after_step)
-
-    with loop_steps() as advance:
+        shares = named(shares="map_from_entries(collect_list(struct(position, share)))")
+        per_link = current.select("position", *named(word=WORD, share="score / weight"))
+        words = per_link.repartition("word").groupBy("word").agg(*shares)
+        sent = with_links(words).selectExpr("target", "baskets", "order_id", "shares[position] AS sent")
+        direct = sent.where("order_id IS NULL").selectExpr("target AS position", "baskets * sent AS received")
+        pools = by_order.with_totals(sent.where("order_id IS NOT NULL"), pooled="sum(sent)")
+        pooled = pools.selectExpr("target AS position", "pooled - sent AS received")
+        return stack([current, direct, pooled]).groupBy("position").agg(*after_step)
+
+    with Groups.of(links, "word").repeated_lookup(links, "target, order_id") as with_links, loop_steps() as advance:
         for step, boost in enumerate(_chebyshev_boosts(damping), 1):
             state = advance(spread_scores, state)
             if step % STEPS_BETWEEN_CHECKS == 0 and _is_accurate(state, even_share, damping, tolerance):
-                return materialize(state.selectExpr("product_id", "score + residual AS score"))
+                return materialize(state.selectExpr("position", "score + residual AS score"))
             score = f"previous + {boost}D * (score + residual - previous)"
-            state = state.selectExpr("product_id", "weight", f"{score} AS score", "score AS previous")
+            state = state.selectExpr("position", "weight", f"{score} AS score", "score AS previous")
 
 
 def _chebyshev_boosts(damping: float) -> Iterator[float]:
@@ -87,7 +133,7 @@ def _is_accurate(state: DataFrame, even_share: float, damping: float, tolerance:
     return state.selectExpr(f"coalesce(max({excess_per_weight}) <= min(score / weight), TRUE)").first()[0]
 
 
-def _neighbour_counts(items: DataFrame) -> DataFrame:
+def _neighbour_counts(placed: DataFrame, numbered: DataFrame) -> DataFrame:
     """The number of other products in the union of each product's baskets.
 
     Baskets are bitmaps over dense product numbers, 64 to a word. Products that lie in the same giant
@@ -95,12 +141,8 @@ def _neighbour_counts(items: DataFrame) -> DataFrame:
     baskets, whose size is bounded, are only probed against it.
     """
     is_giant = f"size > {GIANT_ABOVE}"
-    halves = (f"coalesce(bit_xor(xxhash64({half}, order_id)) FILTER (WHERE {is_giant}), 0)" for half in (0, 1))
-    kinds = items.groupBy("product_id").agg(*named(kind=f"array({', '.join(halves)})", home="max_by(order_id, size)"))
-    numbered = materialize(ranked(kinds, ["kind", "home", "product_id"]).select("product_id", "kind", "position"))
-    placed = materialize(items.join(numbered, "product_id"))
     bits, union = named(bits="bit_or(shiftleft(1L, INT(position & 63)))"), named(bits="bit_or(bits)")
-    words = materialize(placed.groupBy("order_id", "size", *named(word="shiftright(position, 6)")).agg(*bits))
+    words = materialize(placed.groupBy("order_id", "size", *named(word=WORD)).agg(*bits))
 
     giants = placed.where(is_giant).select("kind", "order_id", "size").distinct()
     in_giants = join_in_blocks(words.where(is_giant), giants, ["order_id"], size="size", spread_by="word")
@@ -108,11 +150,11 @@ def _neighbour_counts(items: DataFrame) -> DataFrame:
     covers = materialize(covered.groupBy("kind").agg(*named(found="sum(bit_count(covered))")))
     beyond = (
         placed.where(f"NOT {is_giant}")
-        .join(words.where(f"NOT {is_giant}"), "order_id")
-        .groupBy("product_id", "kind", "word")
+        .join(words.where(f"NOT {is_giant}").hint("merge"), "order_id")
+        .groupBy("position", "kind", "word")
         .agg(*union)
         .join(covered, ["kind", "word"], "left")
-        .selectExpr("product_id", "bit_count(bits & ~coalesce(covered, 0)) AS found")
+        .selectExpr("position", "bit_count(bits & ~coalesce(covered, 0)) AS found")
     )
-    found = numbered.join(covers, "kind").select(beyond.columns).unionByName(beyond)
-    return found.groupBy("product_id").agg(*named(neighbours="sum(found) - 1"))
+    found = stack([numbered.join(covers, "kind", "left").select("position", "product_id", "found"), beyond])
+    return found.groupBy("position").agg(*named(product_id="max(product_id)", neighbours="sum(found) - 1"))

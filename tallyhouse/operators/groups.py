@@ -7,9 +7,11 @@ results are the same either way.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +73,28 @@ class Groups:
             rows, per_group = self.salted(rows, per_group, spread_by)
         return (_dealt(rows, on, yields) if yields else rows).join(per_group, on, how).drop("_salt")
 
+    @contextmanager
+    def repeated_lookup(self, rows: DataFrame, spread_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Yield an inner `lookup` for a loop over the same rows: they are shuffled once, then only `per_group` moves.
+
+        Pass a stored table, from which the rows of a lost executor are cheap to fetch again.
+        """
+        tasks = tasks_for(rows.sparkSession, rows.count())
+        on = [*self.key, "_salt"] if self.hot else list(self.key)
+        salted, _ = self.salted(rows, rows, spread_by)
+        placed = salted.repartition(tasks, *on).persist(StorageLevel.DISK_ONLY)
+
+        def lookup(per_group: DataFrame) -> DataFrame:
+            _, repeated = self.salted(rows, per_group, spread_by)
+            return placed.join(repeated.repartition(tasks, *on).hint("shuffle_hash"), on).drop("_salt")
+
+        try:
+            # Spark relies on the partitioning of a cache only once it is filled.
+            placed.count()
+            yield lookup
+        finally:
+            placed.unpersist()
+
     def salted(self, rows: DataFrame, per_group: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
         """Add a `_salt` that divides a hot group's rows by a hash, and repeat its rows in `per_group` for each salt."""
         if not self.hot:

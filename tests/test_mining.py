@@ -56,6 +56,15 @@ def test_product_rank_is_within_one_percent_of_the_exact_solution(request, spark
     np.testing.assert_allclose(scores, exact, rtol=0.01)
 
 
+def test_product_rank_does_not_shuffle_the_baskets_at_every_step(at_scale, tmp_path):
+    baskets = [[n, n + 1] for n in range(40)] * 50 + [[0, leaf] for leaf in range(100, 140)] * 50
+    shop = shop_of_baskets(tmp_path / "landed", baskets)
+    with task_metrics(at_scale, tmp_path) as tasks:
+        assert len(rows_of(copurchase_product_rank(at_scale, shop))) == 81
+    shuffled = sum(metrics["Shuffle Write Metrics"]["Shuffle Records Written"] for _, metrics in tasks)
+    assert shuffled < 10 * sum(map(len, baskets))
+
+
 @pytest.mark.parametrize("bulky_above", [4, 1000])
 def test_frequent_sets_are_exact_whichever_baskets_are_set_aside(spark, tmp_path, bulky_above):
     dice = random.Random(8)

@@ -99,6 +99,13 @@ def test_a_salted_lookup_equals_the_join(skewed, how):
     assert_same_rows(rows_of(salted), rows_of(skewed.join(totals, "key", how)))
 
 
+def test_a_repeated_lookup_equals_the_join_with_and_without_hot_groups(skewed):
+    totals = skewed.where("key % 2 = 0").groupBy("key").count()
+    for groups in (Groups.of(skewed, "key"), Groups(("key",))):
+        with groups.repeated_lookup(skewed, "id") as lookup:
+            assert_same_rows(rows_of(lookup(totals)), rows_of(skewed.join(totals, "key")))
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     assert not Groups.of(spark.range(200_000).selectExpr("id % 40 AS key"), "key").hot
 
