@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import facts
-from tallyhouse.functions.columns import named, summed
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.money import amount, cents, from_cents
 from tallyhouse.operators.groups import Groups
 from tallyhouse.sources.shop import Shop, Source, open_shop
@@ -14,18 +14,10 @@ def order_category_sales(shop: Shop) -> DataFrame:
     """The `revenue` and `cost` per live order and existing category, with the order's own totals.
 
     `order_revenue` and `order_discount` are what a category's share of the discount follows from. All
-    four are in cents. The window sees an order's sums, so never more rows than there are categories.
+    four are in cents.
     """
-    lines = facts.costed_lines(shop).join(shop["categories"], "category_id", "left_semi")
-    lines = lines.select("order_id", "category_id", *named(revenue=facts.LINE_REVENUE, cost=facts.LINE_COST))
-    return (
-        Groups.of(shop["order_items"], "order_id")
-        .gather(lines)
-        .groupBy("order_id", "category_id")
-        .agg(*summed("revenue", "cost"))
-        .select("*", *named(order_revenue="sum(revenue) OVER (PARTITION BY order_id)"))
-        .join(_with_discount(facts.live_orders(shop).select("order_id"), shop), "order_id")
-    )
+    sales = facts.order_sales_by_category(shop).where("is_category")
+    return sales.select("order_id", "category_id", "revenue", "cost", "order_revenue", "order_discount")
 
 
 def _with_discount(orders: DataFrame, shop: Shop) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.columns import named, summed
 from tallyhouse.functions.money import amount_or_zero, cents, total
 from tallyhouse.functions.rules import ACCEPTED_RETURN, LIVE_ORDER
+from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.parallel import in_parallel
-from tallyhouse.operators.rows import stack
+from tallyhouse.operators.rows import sieved, stack
 from tallyhouse.orders.refunds import distinct_return_items
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Shop
@@ -23,6 +24,7 @@ from tallyhouse.sources.shop import Shop
 LINE_REVENUE = cents("line_total")
 LINE_COST = f"quantity * CAST({cents('unit_cost')} AS DECIMAL(18))"
 LINE_MARGIN = f"{LINE_REVENUE} - {LINE_COST}"
+LINE_SUMS = {"revenue": f"sum({LINE_REVENUE})", "cost": f"sum({LINE_COST})", "margin": f"sum({LINE_MARGIN})"}
 
 CONTRIBUTION_PARTS = ("revenue", "cost", "discounts", "refunds")
 
@@ -67,13 +69,42 @@ def categorised_products(shop: Shop) -> DataFrame:
     return products.join(shop["categories"], "category_id", "left_semi")
 
 
-@shareable
 def costed_lines(shop: Shop) -> DataFrame:
     """The lines of any order whose product exists, with its `unit_cost` and `category_id`."""
     lines = shop["order_items"].join(shop["products"], "product_id")
     return lines.select("order_id", "category_id", "quantity", "line_total", "unit_cost")
 
 
+@shareable
+def order_sales(shop: Shop) -> DataFrame:
+    """The `revenue`, `cost` and `margin` in cents of live orders with costed lines; `orders` sums to their number."""
+    orders = live_orders(shop).selectExpr("order_id", "store_id", "1 AS orders")
+    return costed_lines(shop).groupBy("order_id").agg(*named(**LINE_SUMS)).join(orders, "order_id")
+
+
+@shareable
+def order_sales_by_category(shop: Shop) -> DataFrame:
+    """`order_sales` split by `category_id`, with whether that `is_category` and with the order's own totals.
+
+    These are its `order_revenue` in existing categories and its `order_discount`, in cents. The window
+    sees an order's sums, so never more rows than there are category ids.
+    """
+    categories = shop["categories"].selectExpr("category_id", "TRUE AS is_category").distinct()
+    orders = with_promotion_use(live_orders(shop).select("order_id", "store_id"), shop)
+    of_order = named(
+        order_revenue="sum(if(is_category, revenue, NULL)) OVER (PARTITION BY order_id)",
+        orders="INT(category_id <=> min(category_id) OVER (PARTITION BY order_id))",
+    )
+    return (
+        Groups.of(shop["order_items"], "order_id")
+        .gather(costed_lines(shop).join(categories, "category_id", "left"), shop["order_items"].count())
+        .groupBy("order_id", "category_id", "is_category")
+        .agg(*named(**LINE_SUMS))
+        .select("*", *of_order)
+        .join(orders.select("order_id", "store_id", *named(order_discount=cents("total_discount"))), "order_id")
+    )
+
+
 def promotion_totals(applied: DataFrame, **more: str) -> DataFrame:
     """`promos_used`, `total_discount` and further aggregates for each order among some applied promotions."""
     totals = named(promos_used="count(*)", total_discount=total("discount_amount_applied"), **more)
@@ -103,6 +134,7 @@ def accepted_return_items(shop: Shop) -> DataFrame:
     """Each item of an accepted return once, with the order and product of the line that it names."""
     accepted = shop["order_returns"].where(ACCEPTED_RETURN).select("return_id", "return_reason_group")
     lines = shop["order_items"].select("order_item_id", "order_id", "product_id")
+    lines = sieved(lines, shop["return_items"], "order_item_id")
     return distinct_return_items(shop).join(accepted, "return_id").join(lines, "order_item_id")
 
 

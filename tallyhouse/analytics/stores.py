@@ -19,17 +19,10 @@ def store_margin(spark: SparkSession, source: Source, *, min_orders: int = 20, t
     promotions and refunds, and a line whose cost is unknown adds to revenue but not to margin.
     """
     shop = open_shop(spark, source)
-    sums = summed("revenue", "cost", "margin")
-    per_order = (
-        facts.costed_lines(shop)
-        .select("order_id", *named(revenue=facts.LINE_REVENUE, cost=facts.LINE_COST, margin=facts.LINE_MARGIN))
-        .groupBy("order_id")
-        .agg(*sums)
-    )
     return (
-        per_order.join(facts.live_orders(shop), "order_id")
+        facts.order_sales(shop)
         .groupBy("store_id")
-        .agg(*named(orders="count(*)"), *sums)
+        .agg(*summed("orders", "revenue", "cost", "margin"))
         .where(f"orders >= {min_orders:d} AND margin > 0")
         .join(shop["stores"], "store_id")
         .select(

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.columns import named
 
 MOST_ID_RANGES = 32
+SIEVE_WORDS = 2**20
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -47,6 +48,18 @@ def highest_ids(*tables: DataFrame) -> dict[str, int]:
     return ids.agg(*named(**{key: f"coalesce(max({key}), 0)" for key in keys})).first().asDict()
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """All rows whose id occurs in `wanted`, and a few others, found without shuffling the rows.
+
+    The wanted ids are hashed into a bitmap of at most `SIEVE_WORDS` words, which is broadcast. More ids
+    let more other rows through, so this only thins out a large table before an exact join.
+    """
+    hashed = f"xxhash64(BIGINT({column}))"
+    word, bit = f"pmod(shiftright({hashed}, 6), {SIEVE_WORDS})", f"shiftleft(1L, INT({hashed} & 63))"
+    sieve = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+    return rows.join(F.broadcast(sieve), F.expr(f"_word = {word} AND (_bits & {bit}) <> 0"), "left_semi")
+
+
 def id_ranges(rows: DataFrame, column: str) -> str:
     """A condition of a few ranges that covers all values of an id column in these rows, and little else.
 

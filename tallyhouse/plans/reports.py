@@ -1,5 +1,6 @@
 """Publishing the six standing business reports as one job."""
 
+from collections import ChainMap
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from tallyhouse.sources.outputs import Location, OutputFolder
 from tallyhouse.sources.shop import Source, open_shop
 
 HEADLINES = "headlines"
-SHARED_RELATIONS = (facts.promotions_per_order, facts.costed_lines, facts.accepted_return_items)
+SHARED_RELATIONS = (facts.promotions_per_order, facts.order_sales_by_category, facts.accepted_return_items)
 
 
 class Report(NamedTuple):
@@ -60,6 +61,8 @@ def analysis_report_pack(spark: SparkSession, source: Source, output: Location |
     every report row's position, subject and key figure.
     """
     shop = facts.sharing(spark, open_shop(spark, source), *SHARED_RELATIONS)
+    # The split by category has the same sums, so the lines are shuffled by order once for both.
+    shop = ChainMap({facts.order_sales.__name__: facts.order_sales_by_category(shop)}, shop)
     with OutputFolder.at(spark, output, "reports").publish("reports") as version:
 
         def publish(name: str) -> DataFrame:

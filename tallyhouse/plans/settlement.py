@@ -6,7 +6,7 @@ from tallyhouse.functions.columns import first_label, named
 from tallyhouse.functions.money import amount
 from tallyhouse.functions.rules import capped_refund
 from tallyhouse.operators.groups import Groups
-from tallyhouse.operators.rows import cast_to, update_by_key
+from tallyhouse.operators.rows import cast_to, sieved, update_by_key
 from tallyhouse.orders.refunds import distinct_return_items, returnable_orders, with_refund_due
 from tallyhouse.schema import ORDER_RETURNS, RETURN_ITEMS
 from tallyhouse.sources.outputs import Location, OutputFolder
@@ -28,7 +28,7 @@ def refund_settlement(spark: SparkSession, source: Source, output: Location | No
     """
     shop = open_shop(spark, source)
     open_items = distinct_return_items(shop).where("refund_amount IS NULL")
-    quotes = materialize(with_refund_due(open_items, shop["order_items"]))
+    quotes = materialize(with_refund_due(open_items, sieved(shop["order_items"], open_items, "order_item_id")))
 
     with OutputFolder.at(spark, output, "refunds").publish("settlement") as version:
         outcomes = version.write(SETTLEMENT_REPORT, _outcomes(spark, shop, quotes))

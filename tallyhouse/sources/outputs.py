@@ -42,7 +42,7 @@ class Version:
 
     def write(self, name: str, rows: DataFrame, **options: int) -> DataFrame:
         """Write a table and return it as read back from the files."""
-        rows.write.options(**options).parquet(self.table_path(name))
+        rows.write.options(**options).parquet(self.table_path(name), compression="zstd")
         return self.folder.read_versions(name, [self], rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
