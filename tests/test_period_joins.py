@@ -10,6 +10,7 @@ from tests.support import written_plans
 JOBS_ON_PERIODS = [
     "promo_before_during",
     "settle_payments",
+    "capped_promo_discounts",
 ]
 
 
