@@ -11,6 +11,7 @@ JOBS_ON_PERIODS = [
     "promo_before_during",
     "settle_payments",
     "capped_promo_discounts",
+    "checkout_booking",
 ]
 
 
