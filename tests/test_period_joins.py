@@ -12,6 +12,7 @@ JOBS_ON_PERIODS = [
     "settle_payments",
     "capped_promo_discounts",
     "checkout_booking",
+    "stream_checkout_booking",
 ]
 
 
