incremental_load: stop rereading a delivery for every key

Symptom: Appending a small delivery scanned the tables behind it up to seven times each.
Evidence: On sf0.01, 119 of 249 scans were of the landed tables; every primary, unique and foreign key had its own pass to find its id ranges.
Fix: One pass per table finds the ranges of all its id columns, and an addition that comes as DataFrames is computed once into scratch tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1635 -> 1670 s, shuffle 3.23 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 4.79 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 940 -> 940 MB; at 6 GB of input CPU 6757 -> 5979 s, shuffle 38.81 -> 38.84 GB, spill 3.85 -> 2.95 GB, read 61.21 -> 36.08 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 1443 -> 1443 MB; with hot keys, at 1 GB of input CPU 1755 -> 1726 s, shuffle 3.20 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 4.84 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -1,6 +1,6 @@
 """Small whole-table operations."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
 
@@ -13,6 +13,8 @@ from tallyhouse.functions.columns import named
 MOST_ID_RANGES = 32
 SIEVE_WORDS = 2**20
 
+IdSpans = Mapping[str, Sequence[tuple[int, int]]]
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
@@ -60,17 +62,27 @@ def sieved(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return rows.join(F.broadcast(sieve), F.expr(f"_word = {word} AND (_bits & {bit}) <> 0"), "left_semi")
 
 
-def id_ranges(rows: DataFrame, column: str) -> str:
+def id_spans(rows: DataFrame, columns: Sequence[str]) -> IdSpans:
+    """The lowest and highest id of each stretch of nearby ids, in order, for several columns from a single pass."""
+    ids = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (column_no, id)").where("id IS NOT NULL")
+    # A thousand cells per doubling, which bounds the rows collected whatever the ids are.
+    cell = "signum(id) * floor(1000 * log2(abs(DOUBLE(id)) + 1))"
+    cells = ids.groupBy("column_no", F.expr(cell)).agg(F.min("id"), F.max("id")).collect()
+    return {
+        column: sorted((low, high) for column_no, _, low, high in cells if column_no == number)
+        for number, column in enumerate(columns)
+    }
+
+
+def id_ranges(rows: DataFrame, column: str, known: IdSpans | None = None) -> str:
     """A condition of a few ranges that covers all values of an id column in these rows, and little else.
 
     Ids grow with time, so those of a batch lie close together, but for some late or stray ones. The
     widest gaps between them are left out. As a filter on a large table that the batch is about to be
-    joined with, this lets Parquet skip nearly all of that table unread.
+    joined with, this lets Parquet skip nearly all of that table unread. If their `id_spans` are
+    already `known`, the rows are not read again.
     """
-    # A thousand cells per doubling, which bounds the rows collected whatever the ids are.
-    cell = f"signum({column}) * floor(1000 * log2(abs(DOUBLE({column})) + 1))"
-    cells = rows.where(f"{column} IS NOT NULL").groupBy(F.expr(cell)).agg(F.min(column), F.max(column))
-    spans = sorted((low, high) for _, low, high in cells.collect())
+    spans = (known or id_spans(rows, [column]))[column]
     if not spans:
         return "FALSE"
     gaps = [(before[1], after[0]) for before, after in pairwise(spans) if after[0] - before[1] > 1]

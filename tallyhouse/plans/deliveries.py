@@ -17,7 +17,7 @@ from tallyhouse.plans.load import LOAD_REPORT, load_tables
 from tallyhouse.schema import DATABASE, TABLES, TEXT_DATE, Table
 from tallyhouse.sources.outputs import Location, OutputFolder
 from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.shop import DELIVERY_LABEL, Shop, Source, loaded_versions, open_shop
+from tallyhouse.sources.shop import DELIVERY_LABEL, Shop, Source, loaded_versions, open_shop, with_declared_columns
 
 # The column that says when a row came into being. Lines and return items come with the row that theirs names.
 DATED_BY = {
@@ -65,6 +65,8 @@ def append_delivery(
         }
         stored = open_shop(spark, folder.path) if folder.versions() else None
         with scratch_scope(), folder.publish(label) as version:
+            if stored and not isinstance(source, Location):
+                landed |= _computed_once(spark, shop)
             report = load_tables(version, landed, stored, delivery=name)
     return report.withColumnsRenamed({"loaded_rows": "appended_rows", "loaded_id_sum": "appended_id_sum"})
 
@@ -93,6 +95,15 @@ def incremental_load(
     return stack(reports)
 
 
+def _computed_once(spark: SparkSession, delivery: Shop) -> dict[str, DataFrame]:
+    """The delivered tables as scratch tables, for the several passes of a load.
+
+    An addition that comes as DataFrames may be a few rows out of a costly plan, such as a filter over all history.
+    """
+    tables = {table.name: table for table in DATABASE if table.name in delivery}
+    return in_parallel(spark, lambda name: materialize(with_declared_columns(delivery[name], tables[name])), tables)
+
+
 def _with_delivery(shop: Shop, table: Table, cut_at: Sequence[date]) -> DataFrame:
     rows = shop[table.name]
     if table.name not in DATED_BY:

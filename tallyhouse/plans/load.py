@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import literal, named
 from tallyhouse.operators.parallel import in_parallel, together
-from tallyhouse.operators.rows import id_ranges, stack
+from tallyhouse.operators.rows import id_ranges, id_spans, stack
 from tallyhouse.quality.screening import VALID, Screening
 from tallyhouse.schema import DATABASE, ID, ORDER_ITEMS, Table
 from tallyhouse.sources import files
@@ -72,8 +72,11 @@ def load_tables(version: Version, landed: Shop, stored: Shop | None = None, **ta
     loaded, quarantine, counts = {}, {}, {}
 
     def load(table: Table) -> None:
+        rows, ids = screenings[table].landed, [field.name for field in table.fields if field.kind == ID]
+        spans = id_spans(rows, ids) if stored else {}
+
         def stored_near(name: str, key: tuple[str, ...]) -> DataFrame:
-            nearby = id_ranges(screenings[table].landed, key[0]) if table.field(key[0]).kind == ID else "TRUE"
+            nearby = id_ranges(rows, key[0], spans) if key[0] in ids else "TRUE"
             return stored[name].select(*key).where(nearby)
 
         parents, taken = loaded, []
