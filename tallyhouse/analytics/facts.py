@@ -95,9 +95,9 @@ def order_sales_by_category(shop: Shop) -> DataFrame:
         order_revenue="sum(if(is_category, revenue, NULL)) OVER (PARTITION BY order_id)",
         orders="INT(category_id <=> min(category_id) OVER (PARTITION BY order_id))",
     )
+    by_order = Groups.of(shop["order_items"], "order_id")
     return (
-        Groups.of(shop["order_items"], "order_id")
-        .gather(costed_lines(shop).join(categories, "category_id", "left"), shop["order_items"].count())
+        by_order.gather(costed_lines(shop).join(categories, "category_id", "left"), by_order.rough_count)
         .groupBy("order_id", "category_id", "is_category")
         .agg(*named(**LINE_SUMS))
         .select("*", *of_order)

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
@@ -28,10 +28,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Groups:
-    """A grouping key, with the hashes of its hot values."""
+    """A grouping key, with the hashes of its hot values and what else the search for them has shown.
+
+    That is a `rough_count` of all rows, 0 if there are too few to tell, and whether the key `is_unique` for certain.
+    """
 
     key: tuple[str, ...]
     hot: tuple[int, ...] = ()
+    rough_count: int = 0
+    is_unique: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, *key: str) -> "Groups":
@@ -42,16 +47,30 @@ class Groups:
         return cls.of_each(rows, [key])[key]
 
     @classmethod
-    def of_each(cls, rows: DataFrame, keys: Iterable[tuple[str, ...]]) -> dict[tuple[str, ...], "Groups"]:
-        """The groups of several keys of one table, from a single pass over it."""
+    def of_each(
+        cls, rows: DataFrame, keys: Iterable[tuple[str, ...]], row_id: str | None = None
+    ) -> dict[tuple[str, ...], "Groups"]:
+        """The groups of several keys of one table, from a single pass over it.
+
+        If one of the keys is an id column, name it as `row_id` to learn from the same pass whether it `is_unique`.
+        """
         keys, partitions = list(dict.fromkeys(keys)), shuffle_partitions(rows.sparkSession)
-        sampled = rows.select(sorted(set().union(*keys))).sample(SAMPLE_FRACTION, seed=0)
+        narrow, ids = rows.select(sorted(set().union(*keys))), Observation()
         # The null after the hashes is counted once per row, which gives the size of the sample.
-        hashes = sampled.selectExpr(f"posexplode(array({', '.join(map(_hash_of, keys))}, NULL)) AS (key_no, key_hash)")
-        counted = hashes.groupBy("key_no", "key_hash").count().where(f"count > {MIN_SAMPLED_ROWS}")
-        largest = counted.orderBy(F.desc("count")).take(len(keys) * partitions + 1)
-        hot = sorted((number, value) for number, value, size in largest if size > largest[0]["count"] / partitions)
-        found = {key: cls(key, tuple(value for number, value in hot if number == no)) for no, key in enumerate(keys)}
+        hashes = f"{', '.join(map(_hash_of, keys))}, NULL"
+        counted = _count_sample_and_ids(narrow, hashes, row_id, ids) if row_id else _count_sample(narrow, hashes)
+        largest = counted.where(f"count > {MIN_SAMPLED_ROWS}").orderBy(F.desc("count")).take(len(keys) * partitions + 1)
+        sampled = largest[0]["count"] if largest else 0
+        hot = sorted((number, value) for number, value, size in largest if size > sampled / partitions)
+        found = {
+            key: cls(
+                key,
+                tuple(value for number, value in hot if number == no),
+                rough_count=round(sampled / SAMPLE_FRACTION),
+                is_unique=key == (row_id,) and ids.get["repeated"] == 0,
+            )
+            for no, key in enumerate(keys)
+        }
         for key in (key for key in keys if found[key].hot):
             log.info("spreading out %d hot group(s) of %s", len(found[key].hot), ", ".join(key))
         return found
@@ -153,6 +172,23 @@ class Groups:
         return f"struct({', '.join(self.key)})"
 
 
+def _count_sample(rows: DataFrame, hashes: str) -> DataFrame:
+    """The `count` of each value of each of the `hashes`, numbered from 0, in a sample of the rows."""
+    values = rows.sample(SAMPLE_FRACTION, seed=0).selectExpr(f"posexplode(array({hashes})) AS (key_no, value)")
+    return values.groupBy("key_no", "value").count()
+
+
+def _count_sample_and_ids(rows: DataFrame, hashes: str, row_id: str, ids: Observation) -> DataFrame:
+    """Like `_count_sample`. The ids of *all* rows are counted too, as number -1, and `ids` observes the `repeated`."""
+    values = (
+        rows.selectExpr("*", f"rand(0) < {SAMPLE_FRACTION} AS _sampled")
+        .selectExpr(f"posexplode(if(_sampled, array({row_id}, {hashes}), array({row_id}))) AS (place, value)")
+        .selectExpr("place - 1 AS key_no", "value")
+    )
+    repeated = values.groupBy("key_no", "value").count().where("count > 1")
+    return repeated.observe(ids, *named(repeated="count_if(key_no < 0)")).where("key_no >= 0")
+
+
 def _dealt(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     """Partition by the key, and leave the number of tasks to Spark only if one per core can hold `count` rows."""
     spark = rows.sparkSession

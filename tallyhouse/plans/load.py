@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import literal, named
 from tallyhouse.operators.parallel import in_parallel, together
-from tallyhouse.operators.rows import id_ranges, id_spans, stack
+from tallyhouse.operators.rows import id_ranges, id_spans
 from tallyhouse.quality.screening import VALID, Screening
 from tallyhouse.schema import DATABASE, ID, ORDER_ITEMS, Table
 from tallyhouse.sources import files
@@ -63,12 +63,12 @@ def load_tables(version: Version, landed: Shop, stored: Shop | None = None, **ta
     columns. Returns the written report, which also has each table's `loaded_id_sum` and `stored_rows`.
     """
     spark = version.folder.spark
-    screenings, repeats, sizes = together(
+    screenings, sizes = together(
         spark,
-        lambda: in_parallel(spark, lambda table: Screening(landed[table.name], table), DATABASE),
-        lambda: _tables_with_repeated_ids(landed),
+        lambda: in_parallel(spark, lambda table: Screening(landed[table.name], table, count_ids=True), DATABASE),
         lambda: dict(version.folder.read(LOAD_REPORT).select("table_name", "stored_rows").collect()) if stored else {},
     )
+    repeats = _tables_with_repeated_ids(screenings)
     loaded, quarantine, counts = {}, {}, {}
 
     def load(table: Table) -> None:
@@ -102,14 +102,9 @@ def _measures(table: Table) -> list[Column]:
     return named(**_COUNTS, loaded_id_sum=id_sum)
 
 
-def _tables_with_repeated_ids(landed: Shop) -> set[str]:
-    """Look at the primary keys alone, so that only tables that need it are shuffled at full width."""
-    ids = stack(
-        landed[table.name].selectExpr(f"{number} AS number", f"{table.primary_key} AS id")
-        for number, table in enumerate(DATABASE)
-    )
-    numbers = ids.groupBy("number", "id").count().where("count > 1").select("number").distinct()
-    return {DATABASE[row.number].name for row in numbers.collect()}
+def _tables_with_repeated_ids(screenings: Mapping[Table, Screening]) -> set[str]:
+    """The only tables that need to be shuffled by primary key at full width."""
+    return {table.name for table, screening in screenings.items() if screening.ids_repeat}
 
 
 def _write_split(version: Version, table: Table, screened: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -19,14 +19,17 @@ class Screening:
 
     The result has `reasons`, such as 'null:product_id,orphan:order_id,range:quantity', and '' for a
     valid row. Each parent's primary key must be unique. Everything that can be learnt without the
-    parents is found out on construction, so a load can prepare all its tables at once.
+    parents is found out on construction, so a load can prepare all its tables at once. With
+    `count_ids`, that includes whether any `ids_repeat`; without, they are taken to.
     """
 
-    def __init__(self, landed: DataFrame, table: Table):
+    def __init__(self, landed: DataFrame, table: Table, count_ids: bool = False):
         self.table = table
         self.landed = with_declared_columns(landed, table)
         typed = self.landed.select(conformed_columns(table))
-        self._groups = Groups.of_each(typed, [*table.keys, *((field.name,) for field in table.foreign_keys)])
+        keys = [*table.keys, *((field.name,) for field in table.foreign_keys)]
+        self._groups = Groups.of_each(typed, keys, table.primary_key if count_ids else None)
+        self.ids_repeat = not self._groups[table.primary_key,].is_unique
 
     def as_stored(self, parents: Shop) -> DataFrame:
         """Every row unchanged, with the required, range and foreign key rules that it breaks."""
