@@ -7,6 +7,7 @@ every rule, broken or not.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_label, literal, named, one_of
 from tallyhouse.functions.text import match_key
@@ -23,12 +24,17 @@ def _tally(rows: DataFrame, table: Table, counts: Mapping[str, str]) -> DataFram
     )
 
 
-def unmatched_values(shop: Shop, table: Table, field: Field) -> DataFrame:
+def unmatched_values(shop: Shop, table: Table, field: Field, keep_matched: bool = False) -> DataFrame:
     """The values of a foreign key that match no parent, null included, with the `count` of their rows.
 
-    Counting first makes a hot value a single row in the join.
+    Counting first makes a hot value a single row in the join. With `keep_matched` the other values stay,
+    marked as `matched`, so that the counts also add up to the size of the table.
     """
-    return shop[table.name].groupBy(field.name).count().join(shop[field.parent], field.name, "left_anti")
+    counted, parents = shop[table.name].groupBy(field.name).count(), shop[field.parent]
+    if not keep_matched:
+        return counted.join(parents, field.name, "left_anti")
+    matches = parents.alias("parent").where(F.col(f"parent.{field.name}") == F.col(f"child.{field.name}").outer())
+    return counted.alias("child").withColumn("matched", matches.exists())
 
 
 def not_null_violations(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,14 +1,16 @@
 """The health check of a set of tables, and the rows behind its findings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import literal, named, summed
+from tallyhouse.functions.columns import array_of, first_label, literal, named, one_of, summed
 from tallyhouse.functions.money import ONE_CENT
 from tallyhouse.functions.text import match_key
 from tallyhouse.operators.groups import Groups
 from tallyhouse.operators.rows import stack
 from tallyhouse.quality.constraints import unmatched_values
 from tallyhouse.schema import DATABASE, ORDER_ITEMS, PRODUCTS, STORE_ORDERS, Table
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shop import Shop, Source, open_shop
 
 # The foreign keys on which the sales reports depend, by the name of their check.
@@ -19,10 +21,26 @@ ORPHAN_CHECKS = {
     "orphan_orderitems_orders": (ORDER_ITEMS, "order_id"),
     "orphan_orderitems_products": (ORDER_ITEMS, "product_id"),
 }
-
-
-def _check(name: str, rows: DataFrame, count: str = "count(*)") -> DataFrame:
-    return rows.selectExpr(f"{literal(name)} AS check_name", f"coalesce({count}, 0) AS result")
+CHECK_ORDER = (
+    *(f"rows_{table.name}" for table in DATABASE),
+    *ORPHAN_CHECKS,
+    "orders_without_payment",
+    "duplicate_payment_order_ids",
+    "refund_total_mismatches",
+    "refunds_exceeding_amount_paid",
+    "duplicate_customer_emails",
+)
+# The tables whose size comes from a check that sees all their rows anyway.
+SIZED_BY_CHECKS = ("customers", "store_orders", "order_items", "payments", "order_returns")
+
+
+def _check(name: str, rows: DataFrame, count: str, **more: str) -> DataFrame:
+    """The report row of a check, and those of `more` checks that are counted in the same pass over the rows."""
+    totals = rows.agg(*named(totals=f"array({', '.join([count, *more.values()])})"))
+    check_name = first_label({check: f"place = {place}" for place, check in enumerate([name, *more])})
+    return totals.selectExpr("posexplode(totals) AS (place, total)").select(
+        *named(check_name=check_name, result="coalesce(total, 0)")
+    )
 
 
 def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,28 +57,52 @@ def validation_report(spark: SparkSession, source: Source) -> DataFrame:
 
     Returns one count per check, over the rows as stored. Findings never fail the job. A missing
     foreign key counts as an orphan, and a missing email as a duplicate. To run only some checks,
-    filter the result by `check_name`; Spark then leaves the others out.
+    filter the result by `check_name` with = or LIKE; Spark then leaves out the passes that they do not need.
     """
     shop = open_shop(spark, source)
-    paid_orders = shop["payments"].groupBy("order_id").count()
+    other_sizes = table_row_counts(spark, shop).where(f"NOT {one_of('table_name', SIZED_BY_CHECKS)}")
     item_refunds = shop["return_items"].groupBy("return_id").agg(*named(items_total="sum(refund_amount)"))
     returns = shop["order_returns"].join(item_refunds, "return_id", "left")
-    mismatched = returns.where(f"abs(refund_total - coalesce(items_total, 0)) > {ONE_CENT}")
+    mismatched = f"count_if(abs(refund_total - coalesce(items_total, 0)) > {ONE_CENT})"
     exceeding_pairs = "sum(refunds * (running_payments - payments))"
-    return stack(
+    surplus_emails = "count(*) - count(DISTINCT email)"
+    results = stack(
         [
-            table_row_counts(spark, shop).selectExpr("'rows_' || table_name AS check_name", "row_count AS result"),
-            *(
-                _check(name, unmatched_values(shop, table, table.field(column)), "sum(count)")
-                for name, (table, column) in ORPHAN_CHECKS.items()
+            other_sizes.selectExpr("'rows_' || table_name AS check_name", "row_count AS result"),
+            *(_orphan_check(shop, name, table, column) for name, (table, column) in ORPHAN_CHECKS.items()),
+            _check(
+                "orders_without_payment",
+                _orders_and_payments(shop),
+                "sum(if(order_id IS NULL OR payments = 0, orders, 0))",
+                duplicate_payment_order_ids="sum(payments) - count_if(order_id IS NOT NULL AND payments > 0)",
+                rows_store_orders="sum(orders)",
+                rows_payments="sum(payments)",
             ),
-            _check("orders_without_payment", shop["store_orders"].join(paid_orders, "order_id", "left_anti")),
-            _check("duplicate_payment_order_ids", paid_orders, "sum(count) - count(order_id)"),
-            _check("refund_total_mismatches", mismatched),
+            _check("refund_total_mismatches", returns, mismatched, rows_order_returns="count(*)"),
             _check("refunds_exceeding_amount_paid", _amounts_in_order(shop), exceeding_pairs),
-            _check("duplicate_customer_emails", shop["customers"], "count(*) - count(DISTINCT email)"),
+            _check("duplicate_customer_emails", shop["customers"], surplus_emails, rows_customers="count(*)"),
         ]
     )
+    return results.coalesce(1).sortWithinPartitions(F.expr(f"array_position({array_of(CHECK_ORDER)}, check_name)"))
+
+
+def _orphan_check(shop: Shop, name: str, table: Table, column: str) -> DataFrame:
+    """An orphan check. That of the lines by order also gives their number.
+
+    The others do not, since a small parent lets Spark drop the matched rows before it groups them.
+    """
+    if (table, column) != (ORDER_ITEMS, "order_id"):
+        return _check(name, unmatched_values(shop, table, table.field(column)), "sum(count)")
+    orders = unmatched_values(shop, table, table.field(column), keep_matched=True)
+    return _check(name, orders, "sum(if(matched, 0, count))", rows_order_items="sum(count)")
+
+
+def _orders_and_payments(shop: Shop) -> DataFrame:
+    """How many `orders` and `payments` have each order id, null included."""
+    orders = shop["store_orders"].selectExpr("order_id", "TRUE AS is_order")
+    payments = shop["payments"].selectExpr("order_id", "FALSE AS is_order")
+    counts = named(orders="count_if(is_order)", payments="count_if(NOT is_order)")
+    return orders.unionByName(payments).groupBy("order_id").agg(*counts)
 
 
 def _amounts_in_order(shop: Shop) -> DataFrame:
@@ -71,7 +113,7 @@ def _amounts_in_order(shop: Shop) -> DataFrame:
     refunds = shop["order_returns"].selectExpr("order_id", "refund_total AS value", "1 AS refunds", "0 AS payments")
     payments = shop["payments"].selectExpr("order_id", "amount_paid AS value", "0 AS refunds", "1 AS payments")
     payments = payments.join(refunds.select("order_id"), "order_id", "left_semi")
-    amounts = refunds.unionByName(payments).where("order_id IS NOT NULL AND value IS NOT NULL")
+    amounts = materialize(refunds.unionByName(payments).where("order_id IS NOT NULL AND value IS NOT NULL"))
     orders = Groups.of(amounts, "order_id")
     counted = orders.gather(amounts).groupBy("order_id", "value").agg(*summed("refunds", "payments"))
     return orders.ranked(counted, ["value"], sums=["payments"])
